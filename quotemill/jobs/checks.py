@@ -34,10 +34,14 @@ def require_gate(warehouse: Warehouse, run_date: date) -> Row:
     return gate
 
 
-def require_checks(warehouse: Warehouse) -> list[Row]:
-    """Run every check, and only then raise if any has failed."""
-    report = run_checks(warehouse)
+def raise_for_failures(report: list[Row]) -> None:
     if failed := [row for row in report if not row.passed]:
         found = ", ".join(f"{row.table_name}.{row.column_name} {row.check_name} ({row.failures})" for row in failed)
         raise QualityFailure(f"failed checks: {found}", failed)
+
+
+def require_checks(warehouse: Warehouse) -> list[Row]:
+    """Run every check, and only then raise if any has failed."""
+    report = run_checks(warehouse)
+    raise_for_failures(report)
     return report

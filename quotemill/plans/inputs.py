@@ -7,11 +7,13 @@ from datetime import date, datetime, time, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from quotemill.operators.indicators import DEFAULT_WINDOWS, Windows, fct_technical_indicators
+from quotemill.operators.merge import load_outcomes
 from quotemill.operators.performance import daily_metrics, enrich_with_metadata, fct_daily_performance
 from quotemill.operators.portfolio import period_metrics, trailing_period, with_ratings
 from quotemill.operators.staging import active_instruments, clean_bars, stg_stock_prices
 from quotemill.session import scratch_folder
 from quotemill.sources.files import scan_table
+from quotemill.sources.table import FIRST_COMMIT
 from quotemill.sources.warehouse import METADATA, PRICES, Warehouse
 
 # The day that the queries take as today unless they are given another.
@@ -30,6 +32,11 @@ def scratch_warehouse(spark: SparkSession, folder: str, *tables: str) -> Warehou
     return warehouse
 
 
+def loaded_prices(warehouse: Warehouse) -> DataFrame:
+    """A scratch warehouse's price table, showing whether each bar was inserted, updated or kept since the start."""
+    return load_outcomes(warehouse.read(PRICES), FIRST_COMMIT)
+
+
 def raw(spark: SparkSession, folder: str) -> DataFrame:
     return scan_table(spark, folder, PRICES)
 

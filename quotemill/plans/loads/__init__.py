@@ -11,21 +11,15 @@ from pyspark.sql import DataFrame, SparkSession
 from quotemill.functions.sql import literal, named
 from quotemill.jobs import instruments, loads, marts, refresh
 from quotemill.operators.constraints import storable
-from quotemill.operators.merge import load_outcomes
 from quotemill.plans import inputs
-from quotemill.plans.inputs import RUN_DATE, load_time
+from quotemill.plans.inputs import RUN_DATE, load_time, loaded_prices
 from quotemill.sources.table import FIRST_COMMIT
-from quotemill.sources.warehouse import INDICATORS, METADATA, PORTFOLIO, PRICES, Warehouse
+from quotemill.sources.warehouse import INDICATORS, METADATA, PORTFOLIO, PRICES
 
 # What a backfill loads if no instrument is active.
 FALLBACK_TICKERS = ("ZOVQIX",)
 
 
-def loaded_prices(warehouse: Warehouse) -> DataFrame:
-    """The whole price table, showing for each bar whether it was inserted, updated or kept since the start."""
-    return load_outcomes(warehouse.read(PRICES), FIRST_COMMIT)
-
-
 def incremental_load(spark: SparkSession, folder: str, run_date: date = RUN_DATE) -> DataFrame:
     """The price table after the daily load of the active tickers' last week."""
     warehouse = inputs.scratch_warehouse(spark, folder, PRICES, METADATA)

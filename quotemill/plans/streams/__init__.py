@@ -8,8 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quotemill.jobs.refresh import GATE_FAILED
 from quotemill.plans import inputs
-from quotemill.plans.inputs import RUN_DATE, load_time
-from quotemill.plans.loads import loaded_prices
+from quotemill.plans.inputs import RUN_DATE, load_time, loaded_prices
 from quotemill.sources.warehouse import METADATA, PORTFOLIO, PRICES
 from quotemill.streaming import ingest, monitors, prices
 from quotemill.streaming.runner import DRAIN, Pace

@@ -8,7 +8,8 @@ from pyspark.sql import SparkSession
 from quotemill.operators.ordering import GROUP_ROWS_SETTING
 from quotemill.session import SMALL_INPUT_SETTING, build_session
 from quotemill.sources.warehouse import Warehouse
-from tests.support import settings
+from tests.awkward import awkward_tables
+from tests.support import given_tables, input_folder, instrument, settings
 
 
 @pytest.fixture(scope="session")
@@ -39,3 +40,25 @@ def as_if_large(spark: SparkSession) -> Iterator[None]:
 @pytest.fixture
 def warehouse(spark: SparkSession, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))
+
+
+@pytest.fixture(scope="session")
+def given() -> str:
+    return given_tables("sf0.01")
+
+
+@pytest.fixture(scope="session")
+def awkward(tmp_path_factory: pytest.TempPathFactory) -> str:
+    return input_folder(tmp_path_factory.mktemp("awkward"), **awkward_tables())
+
+
+@pytest.fixture(scope="session")
+def barren(tmp_path_factory: pytest.TempPathFactory) -> str:
+    """One active instrument, and nothing else."""
+    return input_folder(tmp_path_factory.mktemp("barren"), stock_metadata=[instrument("ONLY")])
+
+
+@pytest.fixture(params=["given", "awkward", "barren"])
+def folder(request: pytest.FixtureRequest) -> str:
+    """Each of the three sets of input tables in turn."""
+    return request.getfixturevalue(request.param)

@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-import inspect
 import json
 import math
 import os
 import uuid
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import date, datetime, timedelta
 from decimal import Decimal
@@ -18,20 +17,12 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
-from quotemill.plans import feed, loads, marts, quality, reports, research, streams
 from quotemill.plans.statements import statement
 from quotemill.sources.schemas import PRICE, SCHEMAS
 
 RUN_DATE = date(2024, 6, 27)
 NOW = datetime(2024, 6, 28)
 
-QUERIES: dict[str, Callable[..., DataFrame]] = {
-    name: function
-    for module in (marts, reports, quality, feed, research, loads, streams)
-    for name, function in inspect.getmembers(module, inspect.isfunction)
-    if function.__module__ == module.__name__ and name[0] != "_" and "folder" in inspect.signature(function).parameters
-}
-
 _ARROW_TYPES = {
     "string": pa.string(),
     "date": pa.date32(),
