@@ -1,8 +1,9 @@
 """Suspect bars that pass every fixed check.
 
-The model is each ticker's usual move, range and volume: a median and a spread taken from the quartiles, which the
-anomalies themselves cannot distort. A short history says little, so its spread is drawn towards the market's. A bar
-is scored by how many spreads it lies from the median, and its neighbours tell what kind of fault it is likely to be.
+The model is each ticker's usual move, range and volume: a median, and a spread taken from the outer deciles. Rare
+faults cannot distort these, while whatever a ticker does on one day in ten counts as normal for it. A short history
+says little, so its spread is drawn towards the market's. A bar is scored by how many spreads it lies from the median,
+and its neighbours tell what kind of fault it is likely to be.
 """
 
 from __future__ import annotations
@@ -16,8 +17,8 @@ from quotemill.session import checkpointed
 SUSPECT_SCORE = 8.0
 # The market's spread counts for as much as this many bars of a ticker's own.
 PRIOR_BARS = 20
-# The quartiles of a normal distribution lie this many deviations apart.
-QUARTILE_DEVIATIONS = 1.349
+# The first and last deciles of a normal distribution lie this many deviations apart.
+DECILE_DEVIATIONS = 2.563
 # Floors for the spreads, so that a series that hardly ever moves does not make every small change suspect.
 LEAST_SPREADS = {"move": 0.003, "span": 0.003, "turnover": 0.1}
 # Common share splits, as the factor by which the price falls, or rises in a reverse split.
@@ -43,9 +44,9 @@ def usual_bars(measured: DataFrame) -> DataFrame:
     """The model: per ticker, the ``usual_`` value and the ``spread_`` of each measure."""
     summaries = {}
     for name in LEAST_SPREADS:
-        quartiles = f"percentile({name}, array(0.25, 0.5, 0.75))"
-        summaries[f"usual_{name}"] = f"{quartiles}[1]"
-        summaries[f"spread_{name}"] = f"({quartiles}[2] - {quartiles}[0]) / {QUARTILE_DEVIATIONS}"
+        deciles = f"percentile({name}, array(0.1, 0.5, 0.9))"
+        summaries[f"usual_{name}"] = f"{deciles}[1]"
+        summaries[f"spread_{name}"] = f"({deciles}[2] - {deciles}[0]) / {DECILE_DEVIATIONS}"
     own = checkpointed(measured.groupBy("ticker").agg(*named(bars="count(*)", **summaries)))
     market = own.selectExpr(*(f"percentile_approx(nullif(spread_{name}, 0), 0.5)" for name in LEAST_SPREADS)).first()
     blended = {

@@ -9,6 +9,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 
 from quotemill.functions.sql import literal, named, with_columns
+from quotemill.operators.ordering import numbered
 from quotemill.session import checkpointed
 
 PROFILE_COLUMNS = ("volatility_30d", "return_20d", "sharpe_ratio")
@@ -19,6 +20,9 @@ SEED = 7
 
 Centres = Sequence[Sequence[float]]
 
+_AXES = [f"point[{axis}]" for axis in range(len(PROFILE_COLUMNS))]
+_MEAN_POINT = f"array({', '.join(f'avg({axis})' for axis in _AXES)})"
+
 
 def _with_points(rows: DataFrame) -> tuple[DataFrame, int]:
     """Add each row's standardised ``point``, and count the rows."""
@@ -32,7 +36,7 @@ def _with_points(rows: DataFrame) -> tuple[DataFrame, int]:
 
 
 def _squared_distances(centres: Centres) -> str:
-    each = (" + ".join(f"pow(point[{axis}] - {literal(at)}, 2)" for axis, at in enumerate(centre)) for centre in centres)
+    each = (" + ".join(f"pow({axis} - {literal(at)}, 2)" for axis, at in zip(_AXES, centre)) for centre in centres)
     return f"array({', '.join(each)})"
 
 
@@ -41,15 +45,32 @@ def _nearest(centres: Centres) -> str:
     return f"int(array_position({distances}, array_min({distances})) - 1)"
 
 
+def _first_centres(points: DataFrame, count: int, clusters: int) -> Centres:
+    """The centres that k-means finds, unless simply cutting the tickers into bands by Sharpe ratio fits better.
+
+    K-means can stop in a poor local optimum. This way the profiles are never worse than the cut that they replace.
+    """
+    features = points.select(array_to_vector("point").alias("features"))
+    model = KMeans(k=clusters, maxIter=30, tol=0.01, seed=SEED).fit(features)
+
+    size, larger = divmod(count, clusters)
+    band = f"greatest((place - 1) div {size + 1}, (place - 1 - {larger}) div {max(size, 1)})"
+    spread = " + ".join(f"var_pop({axis})" for axis in _AXES)
+    bands = numbered(points, ["sharpe_ratio", "ticker"]).groupBy(*named(band=band))
+    cut = bands.agg(*named(mean=_MEAN_POINT, cost=f"count(*) * ({spread})")).collect()
+    if sum(row.cost for row in cut) < model.summary.trainingCost:
+        return sorted(row.mean for row in cut)
+    return sorted(centre.tolist() for centre in model.clusterCenters())
+
+
 def _settle(points: DataFrame, count: int, centres: Centres, clusters: int) -> tuple[Centres, Centres]:
     """Lloyd's steps until no cluster is missing and few rows would move. Returns the centres and their rows' means.
 
     MLlib stops on how far its centres move, and may end with fewer of them than it was asked for.
     """
-    mean_point = f"array({', '.join(f'avg(point[{axis}])' for axis in range(len(PROFILE_COLUMNS)))})"
     for _ in range(MAX_PASSES):
         assigned = with_columns(points, cluster_id=_nearest(centres), gap=f"array_min({_squared_distances(centres)})")
-        summaries = named(mean=mean_point, mixed="min(point) < max(point)", farthest="max(struct(gap, point))")
+        summaries = named(mean=_MEAN_POINT, mixed="min(point) < max(point)", farthest="max(struct(gap, point))")
         found = sorted(assigned.groupBy("cluster_id").agg(*summaries).collect())
         means = [cluster.mean for cluster in found]
         outliers = [cluster.farthest for cluster in found if cluster.mixed]
@@ -67,9 +88,7 @@ def risk_return_clusters(per_ticker: DataFrame, clusters: int = 5) -> DataFrame:
     points, count = _with_points(checkpointed(per_ticker.select("ticker", *PROFILE_COLUMNS).dropna()))
     centres = means = [[0.0] * len(PROFILE_COLUMNS)]
     if count > 1:
-        features = points.select(array_to_vector("point").alias("features"))
-        model = KMeans(k=clusters, maxIter=30, tol=0.01, seed=SEED).fit(features)
-        centres, means = _settle(points, count, sorted(centre.tolist() for centre in model.clusterCenters()), clusters)
+        centres, means = _settle(points, count, _first_centres(points, count, clusters), clusters)
     return with_columns(points, cluster_id=_nearest(centres)).selectExpr(
         "ticker", *PROFILE_COLUMNS, "cluster_id", f"sqrt({_squared_distances(means)}[cluster_id]) AS distance"
     )

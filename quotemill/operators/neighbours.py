@@ -12,6 +12,7 @@ import math
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -42,7 +43,8 @@ def _unit_vectors(panel: ReturnPanel) -> DataFrame:
 def _cell_centres(panel: ReturnPanel, cells: int) -> np.ndarray:
     share = min(1.0, cells * TRAINING_MEMBERS_PER_CELL / panel.members)
     training = checkpointed(_unit_vectors(panel).sample(fraction=share, seed=SEED))
-    model = KMeans(featuresCol="unit", k=cells, initMode="random", maxIter=10, seed=SEED).fit(training)
+    features = training.select(array_to_vector("unit").alias("features"))
+    model = KMeans(k=cells, initMode="random", maxIter=10, seed=SEED).fit(features)
     centres = np.array(model.clusterCenters())
     return centres / np.linalg.norm(centres, axis=1, keepdims=True).clip(1e-12)
 

@@ -22,8 +22,10 @@ NOTICE_KEYS = {"error_message": "Error Message", "note": "Note", "information":
 
 _STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 _DATE = r"\A(?!0000)\d{4}-\d\d-\d\d\z"
-# The exponent is limited because rescaling a numeral such as 1e-999999999 would exhaust the executor.
-_NUMERAL = r"\A\s*+[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?0*\d{1,4})?\s*+\z"
+_NUMERAL = r"\A\s*+[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\s*+\z"
+_PLAIN_NUMERAL = r"\A[\d.]++\z"
+_ESCAPED_QUOTE_OR_BACKSLASH = r'\\(?:["\\]|u0022)'
+_BAR_TEXT = f"struct<{', '.join(f'`{key}`: string' for key in (*PRICE_KEYS.values(), VOLUME_KEY))}>"
 
 
 def _parsed(text: str, schema: str) -> str:
@@ -37,10 +39,23 @@ def _is_one_json_value(text: str) -> str:
     return f"slice({items}.`end of text`, 2, 2) <=> array({marker})"
 
 
+def _series(text: str, kind: str) -> str:
+    return f"{_parsed(text, f'`{SERIES_KEY}` {kind}')}.`{SERIES_KEY}`"
+
+
 def _series_entries() -> str:
-    """The series as (key, value) pairs of text; null unless it is an object of objects."""
-    fields = ", ".join(f"`{key}`: string" for key in (*PRICE_KEYS.values(), VOLUME_KEY))
-    return f"map_entries({_parsed('body', f'`{SERIES_KEY}` map<string, struct<{fields}>>')}.`{SERIES_KEY}`)"
+    """The series as pairs of a key and a bar's texts; null unless the series is an object.
+
+    One typed pass reads nearly all responses. It cannot tell what went wrong, nor which of two series came last, so
+    the rest are read level by level. Escaped quotes are blanked for that, lest a string pass for an object.
+    """
+    at_once = f"map_entries({_series('body', f'map<string, {_BAR_TEXT}>')})"
+    blanked = f"regexp_replace(body, {literal(_ESCAPED_QUOTE_OR_BACKSLASH)}, '_')"
+    texts = f"map_entries({_parsed(_series(blanked, 'string'), 'map<string, string>')})"
+    by_levels = f"transform({texts}, text -> struct(text.key AS key, {_parsed('text.value', _BAR_TEXT)} AS value))"
+    is_object = f"{_series('body', 'struct<unused: string>')} IS NOT NULL"
+    is_single = f"size(_keys) - size(array_remove(_keys, {literal(SERIES_KEY)})) = 1"
+    return f"coalesce(if({is_single}, {at_once}, NULL), if({is_object}, {by_levels}, NULL))"
 
 
 def _last_of_each_key(entries: str) -> str:
@@ -49,38 +64,42 @@ def _last_of_each_key(entries: str) -> str:
     return f"if(size(array_distinct({entries}.key)) = size({entries}), {entries}, filter({entries}, {is_last}))"
 
 
-def _typed_bar(entry: str) -> str:
-    """An entry as a bar in which every unusable field is null."""
+def _price(text: str) -> str:
+    # A numeral with an exponent is sized as a double first: rescaling 1e-999999999 would exhaust the executor.
+    size = f"abs(try_cast({text} AS double))"
+    scaled = f"CASE WHEN {size} < 1e-5 THEN '0' WHEN {size} < 1e9 THEN {text} END"
+    plain, numeral = (f"{text} RLIKE {literal(pattern)}" for pattern in (_PLAIN_NUMERAL, _NUMERAL))
+    return f"try_cast(CASE WHEN {plain} THEN {text} WHEN {numeral} THEN {scaled} END AS {PRICE})"
 
-    def checked(text: str, pattern: str, kind: str) -> str:
-        return f"if({text} RLIKE {literal(pattern)}, try_cast({text} AS {kind}), NULL)"
 
+def _typed_bar(entry: str) -> str:
+    """An entry as a bar in which every unusable field is null."""
     return struct(
         [
-            f"{checked(f'{entry}.key', _DATE, 'date')} AS date",
-            *(f"{checked(f'{entry}.value.`{key}`', _NUMERAL, PRICE)} AS {name}" for name, key in PRICE_KEYS.items()),
+            f"if({entry}.key RLIKE {literal(_DATE)}, try_cast({entry}.key AS date), NULL) AS date",
+            *(f"{_price(f'{entry}.value.`{key}`')} AS {name}" for name, key in PRICE_KEYS.items()),
             f"try_cast({entry}.value.`{VOLUME_KEY}` AS bigint) AS volume",
         ]
     )
 
 
 def _status() -> str:
-    series_object = f"{_parsed('body', f'`{SERIES_KEY}` struct<`any`: string>')}.`{SERIES_KEY}`"
     has_gap = " OR ".join(f"bar.{name} IS NULL" for name in ("date", *PRICE_KEYS, "volume"))
     rules = {
         "invalid_json": f"_keys IS NULL OR NOT ({_is_one_json_value('body')})",
         **{status: f"array_contains(_keys, {literal(key)})" for status, key in NOTICE_KEYS.items()},
-        "missing_series": f"bars IS NULL AND {series_object} IS NULL",
+        "missing_series": "bars IS NULL",
         "empty_series": "size(bars) = 0",
-        "malformed_bar": f"bars IS NULL OR exists(bars, bar -> {has_gap})",
+        "malformed_bar": f"exists(bars, bar -> {has_gap})",
     }
     return first_match(rules, ACCEPTED)
 
 
-def _computed_once(rows: DataFrame, **expressions: str) -> DataFrame:
-    """Add costly columns through a one-row generator, so that Catalyst does not copy them into later filters."""
-    fields = struct(f"{expression} AS {name}" for name, expression in expressions.items())
-    return rows.selectExpr("*", f"inline(array({fields}))")
+def _computed_in_turn(rows: DataFrame, **expressions: str) -> DataFrame:
+    """Add costly columns through one-row generators, so that Catalyst does not copy them into later filters."""
+    for name, expression in expressions.items():
+        rows = rows.selectExpr("*", f"explode(array({expression})) AS {name}")
+    return rows
 
 
 def screen_payloads(payloads: DataFrame) -> DataFrame:
@@ -88,9 +107,13 @@ def screen_payloads(payloads: DataFrame) -> DataFrame:
     if is_small(payloads):
         # The text is compressed some twenty times, so a file too small to be split still holds work for every core.
         payloads = payloads.repartition(payloads.sparkSession.sparkContext.defaultParallelism, "payload_id")
-    entries = _computed_once(payloads, _keys="json_object_keys(body)", _entries=_series_entries())
-    typed = _computed_once(entries, bars=f"transform({_last_of_each_key('_entries')}, entry -> {_typed_bar('entry')})")
-    judged = _computed_once(typed, status=_status())
+    judged = _computed_in_turn(
+        payloads,
+        _keys="json_object_keys(body)",
+        _entries=_series_entries(),
+        bars=f"transform({_last_of_each_key('_entries')}, entry -> {_typed_bar('entry')})",
+        status=_status(),
+    )
     accepted = f"status = '{ACCEPTED}'"
     return judged.selectExpr(
         *payloads.columns, "status", f"if({accepted}, size(bars), 0L) AS bar_count", f"if({accepted}, bars, NULL) AS bars"

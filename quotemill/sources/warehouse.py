@@ -39,7 +39,7 @@ RUN_DURATIONS = "run_durations"
 _MONTH_COLUMNS = {
     **dict.fromkeys((PRICES, INDICATORS, PERFORMANCE), "date"),
     **dict.fromkeys((SEEN_RUN_EVENTS, RUN_DURATIONS), "execution_date"),
-    SEEN_EXTRACTS: "fetch_date",
+    **dict.fromkeys((SEEN_EXTRACTS, FEED_QUALITY), "fetch_date"),
 }
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import json
 import math
 import os
@@ -11,14 +12,17 @@ from contextlib import contextmanager
 from datetime import date, datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from quotemill.plans.statements import statement
 from quotemill.sources.schemas import PRICE, SCHEMAS
+from quotemill.sources.storage import Storage
 
 RUN_DATE = date(2024, 6, 27)
 NOW = datetime(2024, 6, 28)
@@ -154,3 +158,25 @@ def _alike(got: object, want: object) -> bool:
     if isinstance(got, float) and isinstance(want, float):
         return math.isclose(got, want, rel_tol=1e-10, abs_tol=1e-11) or (math.isnan(got) and math.isnan(want))
     return got == want
+
+
+@contextmanager
+def stopped_before_commit(number: int) -> Iterator[None]:
+    """Let the block die when it has written the data of its ``number``-th change but not committed it.
+
+    No later commit succeeds either, as if the process had been killed.
+    """
+    publish, commits = Storage.publish_text, itertools.count(1)
+
+    def publish_or_stop(storage: Storage, path: str, text: str) -> None:
+        if next(commits) >= number:
+            raise OSError("stopped for the test")
+        publish(storage, path, text)
+
+    with mock.patch.object(Storage, "publish_text", publish_or_stop), pytest.raises(Exception, match="stopped for the test"):
+        yield
+
+
+def as_stored_prices(loaded: pa.Table) -> pa.Table:
+    """The result of a load's statement, laid out as the price table for the statements that follow."""
+    return arrow_table("raw_stock_prices", loaded.to_pylist())
