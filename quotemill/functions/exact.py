@@ -1,73 +1,77 @@
-"""Exact arithmetic on prices, in 64-bit integers.
+"""Exact arithmetic on prices, without wide decimals.
 
-Means of prices often land exactly on half a cent, where doubles round either way, and wide decimals are slow.
-So prices are counted in ticks of 0.0001, two-place metrics in hundredths, and each result is divided and rounded
-once, half away from zero. All functions take and return SQL expressions.
+Means of prices often land exactly on half a cent, where ordinary floating point rounds either way, and Spark's wide
+decimals are slow. So prices are counted in ticks of 0.0001 and two-place metrics in hundredths. Doubles add and
+multiply such whole numbers without error, and each result is divided and rounded only once, half away from zero.
+
+All functions take and return SQL expressions. They name each argument once where they can, because the JVM stops
+compiling a projection whose generated code grows too long.
 """
 
 from __future__ import annotations
 
+import math
+
 TICKS_PER_UNIT = 10_000
 TICKS_PER_CENT = 100
 
+_JUST_OVER_ONE = f"{math.nextafter(1, 2)!r}D"
+
 
 def ticks(price: str) -> str:
     """A ``decimal(12,4)`` price as a whole number of ticks."""
-    return f"bigint({price} * {TICKS_PER_UNIT})"
+    return f"rint(double({price}) * {TICKS_PER_UNIT})"
 
 
 def hundredths(metric: str) -> str:
     """A double that was rounded to two places as a whole number of hundredths."""
-    return f"bigint(rint({metric} * 100))"
+    return f"rint({metric} * 100)"
 
 
-def nearest_quotient(dividend: str, divisor: str) -> str:
-    """The whole number nearest to a quotient of whole numbers; null if the divisor is 0.
+def nearest_whole(value: str) -> str:
+    """Round half away from zero, never to a negative zero.
 
-    Truncating ``2x`` and subtracting the truncated ``x`` rounds ``x`` half away from zero, whatever its sign.
+    ``rint`` sends halves to the even neighbour, so the value is first stretched by the least amount possible. That
+    moves a true half and no other quotient of whole numbers, as long as the dividend is below 2**50. This covers
+    every mean of prices, and percent changes for moves of up to eleven million.
     """
-    return f"if(({divisor}) = 0, NULL, (2 * ({dividend})) div ({divisor}) - ({dividend}) div ({divisor}))"
+    return f"(rint(({value}) * {_JUST_OVER_ONE}) + 0)"
 
 
-def two_places(dividend: str, divisor: str) -> str:
-    """A quotient of whole numbers that counts hundredths, as a double rounded to two places."""
-    return f"{nearest_quotient(dividend, divisor)} / 100D"
+def whole_mean(total: str, count: str) -> str:
+    """A mean rounded to a whole number; null without values. Means so large that a stretch would show are left alone."""
+    mean = f"try_divide({total}, {count})"
+    return f"if(abs({mean}) < {2**50}, {nearest_whole(mean)}, rint({mean}))"
 
 
-def two_places_of_double(in_hundredths: str) -> str:
-    """A double that counts hundredths, rounded to two places. Never gives a negative zero."""
-    return f"(bigint(2 * ({in_hundredths})) - bigint({in_hundredths})) / 100D"
+def two_places(in_hundredths: str) -> str:
+    return f"{nearest_whole(in_hundredths)} / 100"
 
 
 def rounded_price(in_ticks: str, count: str = "1") -> str:
     """An amount of ticks, shared among ``count`` values, as a price rounded to cents."""
-    return two_places(in_ticks, f"{TICKS_PER_CENT}L * ({count})")
+    return two_places(f"({in_ticks}) / ({TICKS_PER_CENT}D * {count})")
 
 
 def percent(part: str, whole: str) -> str:
-    return two_places(f"10000 * ({part})", whole)
+    """``part`` as a percent of ``whole``, to two places; null if ``whole`` is 0."""
+    return two_places(f"try_divide(10000D * ({part}), {whole})")
 
 
 def percent_change(new: str, old: str) -> str:
-    """The change from ``old`` to ``new``, both in ticks, in percent; null if ``old`` is 0."""
     return percent(f"{new} - {old}", old)
 
 
 def rounded_mean(metric: str) -> str:
     """Aggregate: the mean of a two-place metric, itself rounded to two places. Nulls are skipped."""
-    return two_places(f"sum({hundredths(metric)})", f"count({metric})")
-
-
-def square(whole: str) -> str:
-    """The square of a whole number, as a decimal that is wide enough for it."""
-    return f"CAST({whole} AS DECIMAL(19, 0)) * {whole}"
+    return two_places(f"avg({hundredths(metric)})")
 
 
-def sample_variance(count: str, total: str, squares: str, times: str = "1") -> str:
-    """``times`` the sample variance of whole numbers, from their exact sums; null for fewer than two values.
+def deviation(variance: str, count: str, times: str = "1") -> str:
+    """``times`` the sample deviation of ``count`` whole numbers, given their variance as Spark computed it.
 
-    The subtraction is exact and the division comes last, so equal values give exactly 0 and a deviation that lies
-    exactly between two roundings stays there.
+    The true variance times ``count * (count - 1)`` is whole. Snapping to it removes the aggregate's rounding noise,
+    so a deviation that lies exactly between two roundings stays there.
     """
-    spread = f"double({count} * {squares} - {square(total)})"
-    return f"if({count} > 1, {spread} * ({times}) / (bigint({count}) * ({count} - 1)), NULL)"
+    pairs = f"({count} * ({count} - 1D))"
+    return f"sqrt(try_divide(rint({variance} * {pairs}) * pow({times}, 2), {pairs}))"

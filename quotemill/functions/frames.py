@@ -31,7 +31,7 @@ def over_last(aggregate: str, bars: int) -> str:
 
 def trailing_total(running_total: str, bars: int) -> str:
     """The total over the last ``bars`` bars, from a running total, at a cost that does not grow with the frame."""
-    return f"({running_total} - coalesce({earlier(running_total, bars)}, 0))"
+    return f"({running_total} - lag({running_total}, {bars}, 0) OVER ({HISTORY}))"
 
 
 def frame_size(bar_number: str, bars: int) -> str:

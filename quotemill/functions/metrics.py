@@ -46,7 +46,7 @@ def sharpe_ratio(
 ) -> str:
     """Annualised return above the risk-free rate, per unit of annualised deviation; null if the return never varies."""
     ratio = f"({periods} * avg({day_return}) - {risk_free}) / sqrt({periods} * var_samp({day_return}))"
-    return f"if(min({day_return}) < max({day_return}), {exact.two_places_of_double(f'100 * {ratio}')}, NULL)"
+    return f"if(min({day_return}) < max({day_return}), {exact.two_places(f'100 * {ratio}')}, NULL)"
 
 
 def worst_period_return() -> str:

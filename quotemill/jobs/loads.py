@@ -77,9 +77,9 @@ def screen_and_quarantine(warehouse: Warehouse, screened: DataFrame) -> DataFram
     return parsed
 
 
-def upsert_deliveries(warehouse: Warehouse, delivered: DataFrame, now: datetime | None = None) -> int:
-    """Apply the newest version of each delivered bar to the price table. Returns the number of distinct bars."""
-    newest = checkpointed(merge.newest_deliveries(delivered))
+def _upsert(warehouse: Warehouse, newest: DataFrame, now: datetime | None) -> int:
+    """Apply one delivery per bar to the price table, and say how many there were."""
+    newest = checkpointed(newest)
     months = rows_per_month(newest)
     if months:
         prices = warehouse.table(PRICES)
@@ -92,8 +92,8 @@ def load_responses(
 ) -> int:
     """Upsert the bars of ``tickers`` that are dated within ``days``, a first and a last day as SQL expressions."""
     parsed = screen_and_quarantine(warehouse, payloads.bars_dated(payloads.screen_payloads(responses), *days))
-    wanted = storable(parsed, PRICES).join(tickers, "ticker", "left_semi")
-    return upsert_deliveries(warehouse, merge.deliveries(payloads.bars_of(wanted), "payload_id"), now)
+    newest = merge.newest_deliveries(merge.deliveries(payloads.bars_of(storable(parsed, PRICES)), "payload_id"))
+    return _upsert(warehouse, newest.join(tickers, "ticker", "left_semi"), now)
 
 
 def manual_load(
@@ -152,7 +152,7 @@ def _accepted_extracts(warehouse: Warehouse, extracts: DataFrame) -> DataFrame:
 
 def upsert_extracts(warehouse: Warehouse, extracts: DataFrame, now: datetime | None = None) -> int:
     """Merge extract batches so that the newest version of each bar wins. Returns the number of distinct bars."""
-    return upsert_deliveries(warehouse, _accepted_extracts(warehouse, extracts), now)
+    return _upsert(warehouse, merge.newest_deliveries(_accepted_extracts(warehouse, extracts)), now)
 
 
 def insert_missing_bars(warehouse: Warehouse, extracts: DataFrame, now: datetime | None = None) -> int:

@@ -56,8 +56,8 @@ def _first_centres(points: DataFrame, count: int, clusters: int) -> Centres:
     size, larger = divmod(count, clusters)
     band = f"greatest((place - 1) div {size + 1}, (place - 1 - {larger}) div {max(size, 1)})"
     spread = " + ".join(f"var_pop({axis})" for axis in _AXES)
-    bands = numbered(points, ["sharpe_ratio", "ticker"]).groupBy(*named(band=band))
-    cut = bands.agg(*named(mean=_MEAN_POINT, cost=f"count(*) * ({spread})")).collect()
+    placed, _ = numbered(points, ["sharpe_ratio", "ticker"])
+    cut = placed.groupBy(*named(band=band)).agg(*named(mean=_MEAN_POINT, cost=f"count(*) * ({spread})")).collect()
     if sum(row.cost for row in cut) < model.summary.trainingCost:
         return sorted(row.mean for row in cut)
     return sorted(centre.tolist() for centre in model.clusterCenters())

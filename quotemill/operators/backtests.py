@@ -59,7 +59,7 @@ def window_sweep(
     The pairs are columns until the last step, so a larger grid adds no rows to the shuffle or the sort.
     """
     pairs = {f"{short}_{long}": (short, long) for short, long in product(short_windows, long_windows)}
-    running = with_columns(positive_closes(bars), bar=BAR_NUMBER, total=so_far("sum(level)"), next_level=later("level"))
+    running = with_columns(positive_closes(bars), bar=BAR_NUMBER, total=so_far("sum(bigint(level))"), next_level=later("level"))
     framed = with_columns(
         running,
         log_growth=f"log1p({simple_return('next_level', 'level')})",

@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from quotemill.functions.sql import named
+from quotemill.operators.skew import join_summary
 from quotemill.session import checkpointed
 
 
 def _with_least_neighbour(links: DataFrame) -> tuple[DataFrame, DataFrame]:
     least = links.groupBy("node").agg(*named(least="least(node, min(parent))"))
-    return links.join(least, "node"), least
+    return join_summary(links, least, ["node"], spread_by="parent"), least
 
 
 def _large_star(links: DataFrame) -> DataFrame:

@@ -13,13 +13,13 @@ from pyspark.sql import DataFrame
 from quotemill.functions.sql import first_match, literal, named, struct, with_columns
 from quotemill.operators.constraints import with_stored_prices
 from quotemill.operators.merge import VERSION, extract_deliveries, newest_deliveries
-from quotemill.operators.ordering import numbered_within, split_crowded
+from quotemill.operators.ordering import numbered_within
 from quotemill.operators.quality import GATE_DAYS
+from quotemill.operators.skew import salt, split_crowded
 from quotemill.session import checkpointed
 from quotemill.sources.payloads import ACCEPTED
 from quotemill.sources.schemas import BAR_KEY, BAR_VALUES
 
-SALTS = 256
 # A sketch of 2**14 hashes counts exactly up to that number and has a standard error of 0.8 percent beyond.
 SKETCH_BITS = 14
 
@@ -69,7 +69,7 @@ def _versions_by_joins(rows: DataFrame) -> DataFrame:
 def price_revisions(extracts: DataFrame) -> DataFrame:
     """Each bar's versions with the time in which they were current. A return to earlier values is a new version."""
     rows = with_stored_prices(extract_deliveries(extracts))
-    ordinary, crowded = split_crowded(rows, BAR_KEY)
+    ordinary, crowded = split_crowded(rows, BAR_KEY, spread_by="delivery_id")
 
     def distinct_bars(part: DataFrame) -> DataFrame:
         return part.distinct().selectExpr(*BAR_KEY, *VERSION, f"{struct(BAR_VALUES)} AS bar")
@@ -104,7 +104,7 @@ def refetch_list(verdicts: DataFrame, instruments: DataFrame, raw: DataFrame, ru
     responses = checkpointed(
         verdicts.selectExpr(
             "ticker",
-            f"pmod(hash(payload_id), {SALTS}) AS salt",
+            f"{salt(verdicts, 'payload_id')} AS salt",
             "struct(fetched_at, payload_id, status) AS response",
             f"status = '{ACCEPTED}' AS ok",
         )

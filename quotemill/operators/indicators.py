@@ -1,7 +1,7 @@
 """Technical indicators along each ticker's clean bars.
 
-Frames count bars, not days, and are shorter at the start of a history. Every frame total is the difference of two
-exact running totals, so the 200-bar average costs no more than the 12-bar one. All indicators together need one
+Frames count bars, not days, and are shorter at the start of a history. A mean comes from the difference of two
+running totals, so the 200-bar average costs no more than the 12-bar one. All indicators together need one
 shuffle, one sort and two window passes; Catalyst drops the totals of those that are not asked for.
 """
 
@@ -48,30 +48,24 @@ DEFAULT_WINDOWS = Windows()
 
 
 def _frame_totals(bars: DataFrame, windows: Windows) -> DataFrame:
-    """Add the exact totals over every frame, in columns whose names start with an underscore."""
-    whole = bars.selectExpr(
-        "*", f"{exact.ticks('close')} AS _close", f"{exact.hundredths('daily_return_pct')} AS _return"
-    )
-    totals = {
-        "_close_squares": (f"sum({exact.square('_close')})", BAND_BARS),
-        "_return_count": ("count(_return)", windows.volatility),
-        "_return_total": ("sum(_return)", windows.volatility),
-        "_return_squares": (f"sum({exact.square('_return')})", windows.volatility),
-        "_volume_count": ("count(volume)", VOLUME_BARS),
-        "_volume_total": ("sum(CAST(volume AS DECIMAL(19, 0)))", VOLUME_BARS),
-    }
+    """Add what is known about every frame, in ticks and hundredths, as columns whose names start with an underscore."""
+    whole = bars.selectExpr("*", f"{exact.ticks('close')} AS _close", f"{exact.hundredths('daily_return_pct')} AS _return")
     running = whole.selectExpr(
         "*",
-        f"{BAR_NUMBER} AS _bar",
-        f"{so_far('sum(_close)')} AS _closes_so_far",
-        *(f"{so_far(aggregate)} AS {name}_so_far" for name, (aggregate, _) in totals.items()),
-        *(f"{earlier('_close', distance)} AS _close_{distance}_ago" for distance in MOMENTUM_BARS),
+        f"double({BAR_NUMBER}) AS _bar",
+        f"{so_far('sum(bigint(_close))')} AS _closes_so_far",
+        f"{earlier('_close')} AS _close_1_ago",
     )
-    averaged = sorted({windows.short, windows.long, YEARLY_BARS, MACD_FAST_BARS, MACD_SLOW_BARS, BAND_BARS})
+    averaged = sorted({windows.short, windows.long, YEARLY_BARS, MACD_FAST_BARS, MACD_SLOW_BARS})
     return running.selectExpr(
         "*",
         *(f"{trailing_total('_closes_so_far', length)} AS _closes_{length}" for length in averaged),
-        *(f"{trailing_total(f'{name}_so_far', length)} AS {name}" for name, (_, length) in totals.items()),
+        *(f"{earlier('_close', distance)} AS _close_{distance}_ago" for distance in MOMENTUM_BARS if distance > 1),
+        f"{over_last('var_samp(_close)', BAND_BARS)} AS _close_variance",
+        f"{over_last('var_samp(_return)', windows.volatility)} AS _return_variance",
+        f"{over_last('count(_return)', windows.volatility)} AS _return_count",
+        f"{over_last('sum(double(volume))', VOLUME_BARS)} AS _volume_total",
+        f"{over_last('count(volume)', VOLUME_BARS)} AS _volume_count",
         f"{over_last('sum(greatest(_close - _close_1_ago, 0))', windows.rsi)} AS _rises",
         f"{over_last('sum(greatest(_close_1_ago - _close, 0))', windows.rsi)} AS _falls",
     )
@@ -91,14 +85,10 @@ def _formulas(windows: Windows) -> dict[str, str]:
 
     # The bands are worked out on the scale of the short frame's total, so that nothing is divided before rounding.
     centre, scale = f"_closes_{windows.short}", size(windows.short)
-    band_variance = exact.sample_variance(
-        size(BAND_BARS), f"_closes_{BAND_BARS}", "_close_squares", times=f"{BAND_WIDTH**2}D * {scale} * {scale}"
-    )
-    reach = f"sqrt({band_variance})"
-    return_variance = exact.sample_variance("_return_count", "_return_total", "_return_squares")
+    reach = exact.deviation("_close_variance", size(BAND_BARS), times=f"{BAND_WIDTH} * {scale}")
 
     def band(side: str) -> str:
-        return exact.two_places_of_double(f"({centre} {side} {reach}) / ({exact.TICKS_PER_CENT}D * {scale})")
+        return exact.two_places(f"({centre} {side} {reach}) / ({exact.TICKS_PER_CENT}D * {scale})")
 
     return {
         "sma_20": mean_close(windows.short),
@@ -110,14 +100,14 @@ def _formulas(windows: Windows) -> dict[str, str]:
             " - ".join(on_common_divisor(MACD_FAST_BARS, MACD_SLOW_BARS)),
             f"{size(MACD_FAST_BARS)} * {size(MACD_SLOW_BARS)}",
         ),
-        "volatility_30d": exact.two_places_of_double(f"sqrt({return_variance})"),
+        "volatility_30d": exact.two_places(exact.deviation("_return_variance", "_return_count")),
         "bollinger_upper": band("+"),
         "bollinger_lower": band("-"),
         "rsi_14": f"if(_falls = 0, 100D, {exact.percent('_rises', '_rises + _falls')})",
         **{f"price_change_{k}d": exact.rounded_price(f"_close - _close_{k}_ago") for k in MOMENTUM_BARS},
         **{f"pct_change_{k}d": exact.percent_change("_close", f"_close_{k}_ago") for k in (1, 20)},
-        "volume_ma_20": "double(round(try_divide(_volume_total, _volume_count)))",
-        "volume_ratio": exact.two_places("CAST(volume AS DECIMAL(19, 0)) * (100 * _volume_count)", "_volume_total"),
+        "volume_ma_20": exact.whole_mean("_volume_total", "_volume_count"),
+        "volume_ratio": exact.two_places("try_divide(100D * _volume_count * volume, _volume_total)"),
         "trend_signal": labels.trend_signal(*on_common_divisor(windows.short, windows.long)),
         "bollinger_signal": labels.bollinger_signal(f"_close * {scale} - {centre}", reach, f"-{reach}"),
         "rsi_signal": labels.rsi_signal("_rises", "_falls"),

@@ -3,18 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotemill.functions.sql import named, struct, with_columns
-from quotemill.session import checkpointed, is_small
-
-# The most rows of one group that a window may put in one task.
-GROUP_ROWS_SETTING = "spark.quotemill.maxGroupRows"
-GROUP_ROWS = 1_000_000
-MAX_BROADCAST_KEYS = 1_000_000
+from quotemill.operators.skew import join_summary
+from quotemill.session import checkpointed
 
 
 def newest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -39,43 +34,34 @@ def top(rows: DataFrame, order: Sequence[Column], count: int) -> DataFrame:
     return best.withColumn("place", F.row_number().over(Window.orderBy(*order)).cast("bigint"))
 
 
-def numbered(rows: DataFrame, order: Sequence[Column | str], name: str = "place") -> DataFrame:
-    """Number all rows from 1 in an order without ties.
+def _sorted_into_slices(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """Sort into range partitions. ``_slice`` numbers these, and ``_row`` counts up by one within each.
 
-    The rows are sorted into range partitions and numbered within each; only the partitions' sizes are collected, to
-    shift those numbers. Finding the ranges reads ``rows`` a second time, so they should be cheap to read.
+    The result is stored, so the ranges cannot shift between the passes over it. Finding them reads ``rows`` twice.
     """
     in_order = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    sliced = checkpointed(with_columns(in_order, _slice="spark_partition_id()", _row="monotonically_increasing_id()"))
-    spans = sorted(sliced.groupBy("_slice").agg(*named(size="count(*)", start="min(_row)")).collect())
-    shifts = [0] * (spans[-1]["_slice"] + 1 if spans else 1)
-    for span, first in zip(spans, accumulate((span.size for span in spans), initial=1)):
-        shifts[span["_slice"]] = first - span.start
-    shift = f"array({', '.join(f'{value}L' for value in shifts)})[_slice]"
-    return with_columns(sliced, **{name: f"_row + {shift}"}).drop("_slice", "_row")
+    return checkpointed(with_columns(in_order, _slice="spark_partition_id()", _row="monotonically_increasing_id()"))
 
 
-def numbered_within(
-    rows: DataFrame, groups: Sequence[str], order: Sequence[Column | str], name: str = "place"
-) -> DataFrame:
-    """Number each group's rows from 1, for groups too large for a window. Group keys must not be null."""
-    overall = numbered(rows, [*groups, *order], name)
-    starts = overall.groupBy(*groups).agg(*named(_before=f"min({name}) - 1"))
-    return with_columns(overall.join(starts, list(groups)), **{name: f"{name} - _before"}).drop("_before")
+def numbered(rows: DataFrame, order: Sequence[Column | str], name: str = "place") -> tuple[DataFrame, int]:
+    """Number all rows from 1 in an order without ties, and say how many there are.
 
+    Only the size of each partition of the sorted rows is collected, to shift the numbers within it.
+    """
+    sliced = _sorted_into_slices(rows, order)
+    spans = sorted(sliced.groupBy("_slice").agg(*named(size="count(*)", start="min(_row)")).collect())
+    shifts, total = [0] * (spans[-1]["_slice"] + 1 if spans else 1), 0
+    for position, size, start in spans:
+        shifts[position] = total + 1 - start
+        total += size
+    shift = f"array({', '.join(f'{value}L' for value in shifts)})[_slice]"
+    return sliced.selectExpr(*rows.columns, f"_row + {shift} AS {name}"), total
 
-def split_crowded(rows: DataFrame, groups: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
-    """Split rows into those whose group fits one task and those whose group does not, if there are any.
 
-    A caller runs a plain window over the first part and spreads the second with `numbered_within`.
-    """
-    if is_small(rows):
-        return rows, None
-    limit = int(rows.sparkSession.conf.get(GROUP_ROWS_SETTING, str(GROUP_ROWS)))
-    crowded = checkpointed(rows.groupBy(*groups).count().where(f"count > {limit}").select(*groups))
-    found = crowded.count()
-    if not found:
-        return rows, None
-    if found <= MAX_BROADCAST_KEYS:
-        crowded = F.broadcast(crowded)
-    return rows.join(crowded, list(groups), "left_anti"), rows.join(crowded, list(groups), "left_semi")
+def numbered_within(rows: DataFrame, groups: Sequence[str], order: Sequence[Column | str], name: str = "place") -> DataFrame:
+    """Number each group's rows from 1, for groups too large for a window. Group keys must not be null."""
+    sliced, piece = _sorted_into_slices(rows, [*groups, *order]), [*groups, "_slice"]
+    spans = sliced.groupBy(*piece).agg(*named(_size="count(*)", _start="min(_row)"))
+    earlier_rows = f"sum(_size) OVER (PARTITION BY {', '.join(groups)} ORDER BY _slice) - _size"
+    shifts = spans.selectExpr(*piece, f"{earlier_rows} + 1 - _start AS _shift")
+    return join_summary(sliced, shifts, piece, spread_by="_slice").selectExpr(*rows.columns, f"_row + _shift AS {name}")

@@ -15,6 +15,7 @@ from quotemill.functions import kernels
 from quotemill.functions.sql import named, with_columns
 from quotemill.operators.components import connected_components
 from quotemill.operators.returns import MIN_RETURNS, return_series
+from quotemill.operators.skew import join_summary
 
 BLOCK_TICKERS = 1024
 LINK_CORRELATION = 0.8
@@ -23,7 +24,8 @@ LINK_CORRELATION = 0.8
 def _tiles(bars: DataFrame, instruments: DataFrame, min_common: int, block_tickers: int) -> GroupedData:
     classified = instruments.where("industry IS NOT NULL").select("ticker", "industry")
     sizes = classified.groupBy("industry").agg(*named(blocks=f"ceil(count(*) / {block_tickers:d})"))
-    placed = with_columns(classified.join(sizes, "industry"), block="pmod(xxhash64(ticker), blocks)")
+    sized = join_summary(classified, sizes, ["industry"], spread_by="ticker")
+    placed = with_columns(sized, block="pmod(xxhash64(ticker), blocks)")
     series = return_series(bars, min_returns=min_common).join(placed, "ticker")
     copies = series.selectExpr("*", "explode(sequence(0, blocks - 1)) AS other")
     tiled = with_columns(copies, low_block="least(block, other)", high_block="greatest(block, other)")
@@ -66,5 +68,5 @@ def comovement_groups(
     roots = connected_components(links).withColumnRenamed("node", "ticker")
     sizes = roots.groupBy(*named(group_ticker="parent")).agg(*named(others="count(*)"))
     grouped = instruments.join(roots, "ticker", "left").selectExpr("ticker", "coalesce(parent, ticker) AS group_ticker")
-    sized = grouped.join(sizes, "group_ticker", "left")
+    sized = join_summary(grouped, sizes, ["group_ticker"], spread_by="ticker", how="left")
     return sized.selectExpr("ticker", "group_ticker", "1 + coalesce(others, 0) AS group_size")

@@ -9,7 +9,8 @@ from quotemill.functions import labels
 from quotemill.functions.exact import percent_change, ticks
 from quotemill.functions.frames import earlier
 from quotemill.functions.sql import with_columns
-from quotemill.operators.ordering import numbered_within, split_crowded
+from quotemill.operators.ordering import numbered_within
+from quotemill.operators.skew import split_crowded
 from quotemill.session import checkpointed
 from quotemill.sources.schemas import BAR_KEY
 
@@ -50,7 +51,7 @@ def with_daily_ranks(rows: DataFrame, *names: str) -> DataFrame:
     the key and the ranked value.
     """
     ranks = {name: RANKED_BY[name] for name in names or RANKED_BY}
-    ordinary, crowded = split_crowded(rows, ["date"])
+    ordinary, crowded = split_crowded(rows, ["date"], spread_by="ticker")
     ranked = ordinary.selectExpr(
         *rows.columns,
         *(

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from quotemill.functions import exact, labels, metrics
 from quotemill.functions.sql import literal, named, with_columns
+from quotemill.operators.skew import join_summary
 from quotemill.operators.staging import latest_trading_date, since
 from quotemill.session import checkpointed
 
@@ -66,7 +67,7 @@ def sector_excess_returns(per_ticker: DataFrame, sectors: DataFrame) -> DataFram
         f"({exact.hundredths(name)} - {exact.hundredths(f'sector_{name}')}) / 100D AS excess_{name}"
         for name in ("return_1d", "return_20d")
     )
-    benchmarked = per_ticker.join(sectors, ["sector", "analysis_date"], "left")
+    benchmarked = join_summary(per_ticker, sectors, ["sector", "analysis_date"], spread_by="ticker", how="left")
     return benchmarked.selectExpr(*per_ticker.columns, *SECTOR_MEANS, *excess)
 
 

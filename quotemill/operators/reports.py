@@ -59,8 +59,8 @@ def portfolio_leaderboard(portfolio: DataFrame) -> DataFrame:
 
     The second numbering is the first one rotated, so one sort serves both.
     """
-    total, missing = portfolio.selectExpr("count(*)", "count_if(return_20d IS NULL)").collect()[0]
-    placed = numbered(portfolio, _best_return_first())
+    placed, total = numbered(portfolio, _best_return_first())
+    missing = placed.where("return_20d IS NULL").count()
     return fill_portfolio_defaults(with_columns(placed, mart_place=f"(place - 1 + {missing}) % {max(total, 1)} + 1"))
 
 
@@ -101,8 +101,9 @@ def holdings_report(portfolio: DataFrame) -> DataFrame:
     holdings = portfolio.selectExpr(
         "ticker", "company_name", "current_price", *percents, "rsi_14", "recommendation", "performance_grade"
     )
+    placed, _ = numbered(holdings, _best_return_first())
     return with_columns(
-        fill_portfolio_defaults(numbered(holdings, _best_return_first())),
+        fill_portfolio_defaults(placed),
         current_price=text("current_price", 2, prefix="$"),
         **{column: text(column, 2, suffix="%") for column in percents},
         rsi_14=text("rsi_14", 1),
@@ -153,8 +154,7 @@ def _by_volatility(shown: DataFrame, quantile: float) -> tuple[DataFrame, str]:
 
     Spark's exact percentile gathers all distinct values in one task; here only the two around the quantile are read.
     """
-    placed = numbered(shown, [F.desc("volatility_30d"), F.asc("ticker")])
-    total = placed.count()
+    placed, total = numbered(shown, [F.desc("volatility_30d"), F.asc("ticker")])
     if not total:
         return placed, "double(NULL)"
     place = total - Fraction(str(quantile)) * (total - 1)

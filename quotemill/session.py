@@ -6,6 +6,7 @@ import tempfile
 import uuid
 from collections.abc import Mapping
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
 from quotemill.sources.storage import Storage
@@ -19,9 +20,9 @@ RECOMMENDED_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-# Input of this size fits one task with room to spare, however its keys are distributed.
+# Data of this size on disk may be broadcast, and fits one task however its keys are distributed.
 SMALL_INPUT_SETTING = "spark.quotemill.smallInputBytes"
-SMALL_INPUT_BYTES = 32 * 1024 * 1024
+SMALL_INPUT_BYTES = 16 * 1024 * 1024
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -58,7 +59,15 @@ def checkpointed(rows: DataFrame) -> DataFrame:
 
 
 def is_small(rows: DataFrame) -> bool:
-    """Whether everything that ``rows`` reads is small. Goes by file sizes and starts no job."""
-    limit = int(rows.sparkSession.conf.get(SMALL_INPUT_SETTING, str(SMALL_INPUT_BYTES)))
-    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(str(leaves.apply(i).computeStats().sizeInBytes())) for i in range(leaves.size())) < limit
+    """Whether the files and checkpoints that ``rows`` reads are small. Goes by their sizes and starts no job."""
+    spark = rows.sparkSession
+
+    def stored_bytes(source: JavaObject) -> int:
+        if source.nodeName() == "LogicalRDD" and source.rdd().isCheckpointed():
+            folder = source.rdd().getCheckpointFile().get()
+            return Storage(spark, folder).size(folder)
+        return int(str(source.stats().sizeInBytes()))
+
+    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
+    total = sum(stored_bytes(sources.apply(position)) for position in range(sources.size()))
+    return total < int(spark.conf.get(SMALL_INPUT_SETTING, str(SMALL_INPUT_BYTES)))

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from quotemill.functions.sql import first_match, literal, struct, with_columns
+from quotemill.functions.sql import first_match, literal, one_row_each, struct, with_columns
 from quotemill.session import is_small
 from quotemill.sources.schemas import PRICE
 
@@ -21,9 +21,9 @@ VOLUME_KEY = "5. volume"
 NOTICE_KEYS = {"error_message": "Error Message", "note": "Note", "information": "Information"}
 
 _STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
-_DATE = r"\A(?!0000)\d{4}-\d\d-\d\d\z"
+_DATES = r"\A(?:(?!0000)\d{4}-\d\d-\d\d(?:,(?!\z)|\z))*+\z"
 _NUMERAL = r"\A\s*+[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\s*+\z"
-_PLAIN_NUMERAL = r"\A[\d.]++\z"
+_DIGITS = r"\A[-.0123456789]*+\z"
 _ESCAPED_QUOTE_OR_BACKSLASH = r'\\(?:["\\]|u0022)'
 _BAR_TEXT = f"struct<{', '.join(f'`{key}`: string' for key in (*PRICE_KEYS.values(), VOLUME_KEY))}>"
 
@@ -58,66 +58,62 @@ def _series_entries() -> str:
     return f"coalesce(if({is_single}, {at_once}, NULL), if({is_object}, {by_levels}, NULL))"
 
 
-def _last_of_each_key(entries: str) -> str:
-    """Where an object repeats a key, the last value counts."""
-    is_last = f"(entry, i) -> array_position(reverse({entries}.key), entry.key) = size({entries}) - i"
-    return f"if(size(array_distinct({entries}.key)) = size({entries}), {entries}, filter({entries}, {is_last}))"
+def _is_plain(entries: str) -> str:
+    """Whether the entries can be cast as they are: well-formed distinct dates, and ASCII prices without exponents."""
+    prices = f"concat_ws('', {', '.join(f'{entries}.value.`{key}`' for key in PRICE_KEYS.values())})"
+    return (
+        f"concat_ws(',', {entries}.key) RLIKE {literal(_DATES)} AND {prices} RLIKE {literal(_DIGITS)}"
+        f" AND size(array_distinct({entries}.key)) = size({entries})"
+    )
 
 
-def _price(text: str) -> str:
-    # A numeral with an exponent is sized as a double first: rescaling 1e-999999999 would exhaust the executor.
-    size = f"abs(try_cast({text} AS double))"
-    scaled = f"CASE WHEN {size} < 1e-5 THEN '0' WHEN {size} < 1e9 THEN {text} END"
-    plain, numeral = (f"{text} RLIKE {literal(pattern)}" for pattern in (_PLAIN_NUMERAL, _NUMERAL))
-    return f"try_cast(CASE WHEN {plain} THEN {text} WHEN {numeral} THEN {scaled} END AS {PRICE})"
+def _made_plain(entries: str) -> str:
+    """The last entry of each key, with null for every text that a cast would read too generously."""
 
+    def price(text: str) -> str:
+        # A numeral is sized as a double first, because rescaling 1e-999999999 would exhaust the executor.
+        size = f"abs(try_cast(if({text} RLIKE {literal(_NUMERAL)}, {text}, NULL) AS double))"
+        return f"CASE WHEN {size} < 1e-5 THEN '0' WHEN {size} < 1e9 THEN {text} END"
+
+    texts = struct([*(f"{price(f'entry.value.`{key}`')} AS `{key}`" for key in PRICE_KEYS.values()), f"entry.value.`{VOLUME_KEY}`"])
+    day = f"if(entry.key RLIKE {literal(_DATES)}, entry.key, NULL)"
+    is_last = f"(entry, i) -> array_position(reverse({entries}.key), entry.key) = size({entries}) - i"
+    distinct = f"if(size(array_distinct({entries}.key)) = size({entries}), {entries}, filter({entries}, {is_last}))"
+    return f"transform({distinct}, entry -> struct({day} AS key, {texts} AS value))"
 
-def _typed_bar(entry: str) -> str:
-    """An entry as a bar in which every unusable field is null."""
-    return struct(
-        [
-            f"if({entry}.key RLIKE {literal(_DATE)}, try_cast({entry}.key AS date), NULL) AS date",
-            *(f"{_price(f'{entry}.value.`{key}`')} AS {name}" for name, key in PRICE_KEYS.items()),
-            f"try_cast({entry}.value.`{VOLUME_KEY}` AS bigint) AS volume",
-        ]
-    )
+
+def _typed_bars(entries: str) -> str:
+    """The entries as bars in which every unusable field is null. Casting the whole array runs as compiled code."""
+    values = ", ".join([*(f"{name}: {PRICE}" for name in PRICE_KEYS), "volume: bigint"])
+    texts = f"if({_is_plain(entries)}, {entries}, {_made_plain(entries)})"
+    return f"try_cast({texts} AS array<struct<date: date, quote: struct<{values}>>>)"
 
 
 def _status() -> str:
-    has_gap = " OR ".join(f"bar.{name} IS NULL" for name in ("date", *PRICE_KEYS, "volume"))
+    has_gap = " OR ".join(["bar.date IS NULL", *(f"bar.quote.{name} IS NULL" for name in (*PRICE_KEYS, "volume"))])
     rules = {
         "invalid_json": f"_keys IS NULL OR NOT ({_is_one_json_value('body')})",
         **{status: f"array_contains(_keys, {literal(key)})" for status, key in NOTICE_KEYS.items()},
-        "missing_series": "bars IS NULL",
-        "empty_series": "size(bars) = 0",
-        "malformed_bar": f"exists(bars, bar -> {has_gap})",
+        "missing_series": "_bars IS NULL",
+        "empty_series": "size(_bars) = 0",
+        "malformed_bar": f"exists(_bars, bar -> {has_gap})",
     }
     return first_match(rules, ACCEPTED)
 
 
-def _computed_in_turn(rows: DataFrame, **expressions: str) -> DataFrame:
-    """Add costly columns through one-row generators, so that Catalyst does not copy them into later filters."""
-    for name, expression in expressions.items():
-        rows = rows.selectExpr("*", f"explode(array({expression})) AS {name}")
-    return rows
-
-
 def screen_payloads(payloads: DataFrame) -> DataFrame:
     """Add each response's ``status`` and ``bar_count`` and, if it is accepted, its ``bars``. Copies stay."""
+    rows = payloads
     if is_small(payloads):
         # The text is compressed some twenty times, so a file too small to be split still holds work for every core.
-        payloads = payloads.repartition(payloads.sparkSession.sparkContext.defaultParallelism, "payload_id")
-    judged = _computed_in_turn(
-        payloads,
-        _keys="json_object_keys(body)",
-        _entries=_series_entries(),
-        bars=f"transform({_last_of_each_key('_entries')}, entry -> {_typed_bar('entry')})",
-        status=_status(),
-    )
-    accepted = f"status = '{ACCEPTED}'"
-    return judged.selectExpr(
-        *payloads.columns, "status", f"if({accepted}, size(bars), 0L) AS bar_count", f"if({accepted}, bars, NULL) AS bars"
-    )
+        rows = rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, "payload_id")
+    steps = {"_keys": "json_object_keys(body)", "_entries": _series_entries(), "_bars": _typed_bars("_entries"), "_status": _status()}
+    for name, expression in steps.items():
+        rows = rows.selectExpr("*", f"{expression} AS {name}")
+    accepted = f"_status = '{ACCEPTED}'"
+    verdict = {"status": "_status", "bar_count": f"if({accepted}, size(_bars), 0L)", "bars": f"if({accepted}, _bars, NULL)"}
+    # Coming out of a one-row generator keeps Catalyst from copying the parsing into filters on these columns.
+    return rows.selectExpr(*payloads.columns, one_row_each([verdict]))
 
 
 def bars_dated(screened: DataFrame, first: str, last: str) -> DataFrame:
@@ -129,7 +125,7 @@ def bars_of(screened: DataFrame) -> DataFrame:
     """One row per bar of an accepted response. The service has no adjusted close, so the close stands in."""
     delivery = ("payload_id", "fetched_at", "ticker")
     bars = screened.selectExpr(*delivery, "inline(bars)")
-    return bars.selectExpr(*delivery, "date", *PRICE_KEYS, "close AS adj_close", "volume")
+    return bars.selectExpr(*delivery, "date", *(f"quote.{name}" for name in PRICE_KEYS), "quote.close AS adj_close", "quote.volume")
 
 
 def rejects_of(screened: DataFrame) -> DataFrame:

@@ -20,6 +20,10 @@ class Storage:
     def is_file(self, path: str) -> bool:
         return self._files.isFile(self._path(path))
 
+    def size(self, path: str) -> int:
+        """The bytes in a file, or in all files under a folder."""
+        return self._files.getContentSummary(self._path(path)).getLength()
+
     def names(self, folder: str) -> list[str]:
         """The names in ``folder`` in ascending order; none if it does not exist."""
         path = self._path(folder)

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from quotemill.functions.sql import named, with_columns
 from quotemill.operators.quality import GATE_COUNTS
 from quotemill.operators.runs import RUN_KEY, run_durations, timed_events
+from quotemill.operators.skew import join_summary
 from quotemill.session import checkpointed
 from quotemill.sources.files import stream_table
 from quotemill.sources.table import rows_per_month
@@ -38,7 +39,7 @@ def _keep_summarised(
         if months := rows_per_month(batch, seen.month_column):
             seen.append(batch.join(seen.read(months), identity, "left_anti"), months)
             touched = batch.select(*group).distinct()
-            summaries = summarise(seen.read(months).join(touched, list(group), "left_semi"))
+            summaries = summarise(join_summary(seen.read(months), touched, group, spread_by=identity, how="left_semi"))
             replace_groups(warehouse.table(published_name), summaries, touched, group, months)
 
     run_stream(events, warehouse, published_name, update, pace)

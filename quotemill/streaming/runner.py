@@ -7,7 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from quotemill.operators.merge import without_keys
+from quotemill.operators.skew import join_summary
 from quotemill.sources.table import Table
 from quotemill.sources.warehouse import Warehouse
 
@@ -46,7 +46,7 @@ def replace_groups(
     table: Table, rows: DataFrame, groups: DataFrame, keys: Sequence[str], months: Collection[str] | None = None
 ) -> None:
     """Make ``rows`` the content of ``groups`` in a published table. A group without new rows disappears."""
-    content = without_keys(table.read(months), groups, keys).unionByName(rows)
+    content = rows.unionByName(join_summary(table.read(months), groups, keys, spread_by="*", how="left_anti"))
     if months is None:
         table.replace(content)
     else:

@@ -5,7 +5,7 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from quotemill.operators.ordering import GROUP_ROWS_SETTING
+from quotemill.operators.skew import GROUP_ROWS_SETTING
 from quotemill.session import SMALL_INPUT_SETTING, build_session
 from quotemill.sources.warehouse import Warehouse
 from tests.awkward import awkward_tables
