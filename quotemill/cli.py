@@ -9,13 +9,14 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quotemill.jobs import checks, instruments, loads, marts, refresh, reporting
+from quotemill.jobs import checks, imports, instruments, loads, marts, refresh, reporting
 from quotemill.jobs.runlog import utc_now
 from quotemill.operators.indicators import DEFAULT_WINDOWS, Windows
 from quotemill.operators.pages import LOOKBACK_DAYS
 from quotemill.plans.catalog import QUERIES
 from quotemill.session import build_session
-from quotemill.sources.files import scan_table
+from quotemill.sources.files import scan_table, table_path
+from quotemill.sources.imports import read_export, read_response_files
 from quotemill.sources.warehouse import BASE_TABLES, Warehouse
 from quotemill.streaming import ingest, monitors, prices
 from quotemill.streaming.runner import Pace
@@ -51,6 +52,8 @@ _ARGUMENTS: dict[str, dict] = {
     "--every": {"help": "keep running and look for files at this interval, such as '5 minutes'"},
     "--output": {"help": "write the result to this new folder instead of showing its first rows"},
     "--format": {"default": "parquet", "choices": ("parquet", "orc", "csv", "json")},
+    "path": {},
+    "table": {"choices": BASE_TABLES},
     "tables": {"nargs": "+", "choices": BASE_TABLES},
     "stream": {"choices": _STREAMS},
     "report": {"choices": reporting.REPORT_NAMES, "metavar": "REPORT", "help": "one of %(choices)s"},
@@ -76,6 +79,18 @@ def _adopt(spark: SparkSession, args: Namespace) -> None:
     Warehouse(spark, args.warehouse).adopt(args.input, *args.tables)
 
 
+@_command("table", "path", "--warehouse", "--format")
+def _import(spark: SparkSession, args: Namespace) -> None:
+    """add the rows of a database export to a base table"""
+    imports.import_rows(Warehouse(spark, args.warehouse), args.table, read_export(spark, args.table, args.path, args.format))
+
+
+@_command("path", "--landing")
+def _land_responses(spark: SparkSession, args: Namespace) -> None:
+    """append responses that were saved as TICKER.json to the landing area"""
+    read_response_files(spark, args.path).write.mode("append").parquet(table_path(args.landing, "quote_payloads"))
+
+
 @_command("--warehouse", "--landing")
 def _add_instruments(spark: SparkSession, args: Namespace) -> None:
     """create missing base tables and apply the landed 'add' requests"""
@@ -149,6 +164,21 @@ def _build_marts(spark: SparkSession, args: Namespace) -> None:
     marts.build_marts(Warehouse(spark, args.warehouse), args.date, args.windows)
 
 
+@_command("--warehouse", "--output", "--format")
+def _update_indicators(spark: SparkSession, args: Namespace) -> DataFrame:
+    """apply the loads since the last build to the indicator mart, and show the changed rows"""
+    return marts.update_indicators(Warehouse(spark, args.warehouse))
+
+
+@_command("tables", "--warehouse")
+def _compact(spark: SparkSession, args: Namespace) -> str:
+    """rewrite base tables into fresh folders, and list the folders that they no longer use"""
+    tables = [Warehouse(spark, args.warehouse).table(name) for name in args.tables]
+    for table in tables:
+        table.compact()
+    return "\n".join(folder for table in tables for folder in table.unused_folders())
+
+
 @_command("--warehouse")
 def _check(spark: SparkSession, args: Namespace) -> str:
     """run the declared data checks"""

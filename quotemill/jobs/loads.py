@@ -59,9 +59,10 @@ def count_wanted(tickers: DataFrame) -> int:
 
 
 def _ticker_list(warehouse: Warehouse, tickers: DataFrame | Sequence[str]) -> DataFrame:
-    if isinstance(tickers, DataFrame):
-        return tickers.select("ticker").distinct()
-    return warehouse.spark.createDataFrame(pa.table({"ticker": pa.array(list(tickers), pa.string())}))
+    """The distinct tickers of a user's list that the price table can hold."""
+    if not isinstance(tickers, DataFrame):
+        tickers = warehouse.spark.createDataFrame(pa.table({"ticker": pa.array(list(tickers), pa.string())}))
+    return storable(tickers.select("ticker"), PRICES).distinct()
 
 
 def quarantine(warehouse: Warehouse, name: str, rejected: DataFrame, key: str) -> None:
@@ -92,7 +93,7 @@ def load_responses(
 ) -> int:
     """Upsert the bars of ``tickers`` that are dated within ``days``, a first and a last day as SQL expressions."""
     parsed = screen_and_quarantine(warehouse, payloads.bars_dated(payloads.screen_payloads(responses), *days))
-    newest = merge.newest_deliveries(merge.deliveries(payloads.bars_of(storable(parsed, PRICES)), "payload_id"))
+    newest = merge.newest_deliveries(merge.deliveries(payloads.bars_of(parsed), "payload_id"))
     return _upsert(warehouse, newest.join(tickers, "ticker", "left_semi"), now)
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import asdict
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -48,13 +49,20 @@ def open_for_sql(warehouse: Warehouse) -> None:
             warehouse.materialize(table.read(), name, "view")
 
 
+def build_indicators(warehouse: Warehouse, as_of: date, windows: Windows = DEFAULT_WINDOWS) -> DataFrame:
+    """Rebuild the indicator mart, noting what it was built from so that `update_indicators` can go on from there."""
+    prices = warehouse.table(PRICES)
+    mart = fct_technical_indicators(stg_stock_prices(prices.read()), as_of, windows)
+    return warehouse.materialize(mart, INDICATORS, prices=prices.commit, as_of=str(as_of), windows=asdict(windows))
+
+
 def build_marts(warehouse: Warehouse, as_of: date, windows: Windows = DEFAULT_WINDOWS) -> dict[str, DataFrame]:
     """Publish the staging views and rebuild the marts, each from the written one before it.
 
     Returns the five published relations by name.
     """
     staging = publish_staging(warehouse)
-    indicators = warehouse.materialize(fct_technical_indicators(staging[STAGED_PRICES], as_of, windows), INDICATORS)
+    indicators = build_indicators(warehouse, as_of, windows)
     daily = warehouse.materialize(fct_daily_performance(indicators, staging[STAGED_METADATA]), PERFORMANCE)
     portfolio = warehouse.materialize(fct_portfolio_analytics(daily), PORTFOLIO)
     return {**staging, INDICATORS: indicators, PERFORMANCE: daily, PORTFOLIO: portfolio}
@@ -67,17 +75,19 @@ def _first_changes(before: Table, after: Table) -> DataFrame:
     return row_changes(old, new, BAR_KEY).groupBy("ticker").agg(*named(first_change="min(date)"))
 
 
-def update_indicators(
-    warehouse: Warehouse, built_at_commit: int, as_of: date, windows: Windows = DEFAULT_WINDOWS
-) -> DataFrame:
+def update_indicators(warehouse: Warehouse) -> DataFrame:
     """Bring the indicator mart up to date with the price table, and return the rows that changed.
 
-    The mart must have been built from the price table's ``built_at_commit``, with the same ``as_of`` and ``windows``.
     Only tickers with changed bars are recomputed, and only months with changed rows are rewritten. The outcome equals
-    a full rebuild, because an indicator depends on no other ticker and on no later bar.
+    a full rebuild with the mart's own date and windows, because an indicator depends on no other ticker and on no
+    later bar.
     """
     prices, mart = warehouse.table(PRICES), warehouse.table(INDICATORS)
-    changed = checkpointed(_first_changes(warehouse.table(PRICES, commit=built_at_commit), prices))
+    if not mart.notes:
+        raise FileNotFoundError(f"build the indicator mart at {mart.folder} before updating it")
+    as_of, windows = date.fromisoformat(mart.notes["as_of"]), Windows(**mart.notes["windows"])
+    changed = checkpointed(_first_changes(warehouse.table(PRICES, commit=mart.notes["prices"]), prices))
+    mart.notes["prices"] = prices.commit
 
     def affected(indicators: DataFrame) -> DataFrame:
         return indicators.join(changed, "ticker").where("date >= first_change").drop("first_change")

@@ -5,8 +5,9 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from datetime import date, datetime
+from functools import reduce
 
-from pyspark.sql import Row
+from pyspark.sql import DataFrame, Row
 
 from quotemill.jobs.checks import run_checks, run_gate
 from quotemill.jobs.loads import LoadSummary, backfill_load, load_last_week
@@ -37,6 +38,12 @@ class RefreshSummary:
     gate_reason: str | None = None
 
 
+def _row_counts(**frames: DataFrame) -> dict[str, int]:
+    """The sizes of several DataFrames, from one query."""
+    tagged = reduce(DataFrame.union, (rows.selectExpr(f"'{name}' AS name") for name, rows in frames.items()))
+    return dict.fromkeys(frames, 0) | dict(tagged.groupBy("name").count().collect())
+
+
 def refresh_after_load(
     warehouse: Warehouse, run_date: date, load: LoadSummary, windows: Windows = DEFAULT_WINDOWS
 ) -> RefreshSummary:
@@ -51,16 +58,13 @@ def refresh_after_load(
 
     marts = build_marts(warehouse, run_date, windows)
     failed = sum(not check.passed for check in run_checks(warehouse))
-    portfolio = marts[PORTFOLIO].selectExpr("count(*)", "count_if(recommendation = 'Strong Buy')").collect()[0]
-    return replace(
-        summary,
-        indicator_rows=marts[INDICATORS].count(),
-        performance_rows=marts[PERFORMANCE].count(),
-        portfolio_rows=portfolio[0],
-        strong_buys=portfolio[1],
-        failed_checks=failed,
-        status=CHECKS_FAILED if failed else SUCCESS,
+    sizes = _row_counts(
+        indicator_rows=marts[INDICATORS],
+        performance_rows=marts[PERFORMANCE],
+        portfolio_rows=marts[PORTFOLIO],
+        strong_buys=marts[PORTFOLIO].where("recommendation = 'Strong Buy'"),
     )
+    return replace(summary, **sizes, failed_checks=failed, status=CHECKS_FAILED if failed else SUCCESS)
 
 
 def daily_refresh(

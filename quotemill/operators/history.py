@@ -1,14 +1,12 @@
-"""Views of each ticker's whole history of clean bars: coarser bars, gaps and period returns."""
+"""Views of each ticker's whole history of clean bars: coarser bars and period returns."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from quotemill.functions.exact import percent_change, ticks
-from quotemill.functions.frames import earlier
 from quotemill.functions.sql import literal, named, one_row_each, with_columns
 from quotemill.operators.staging import latest_trading_date
 
@@ -30,45 +28,6 @@ def resampled_bars(bars: DataFrame, grains: Sequence[str] = ("week", "month")) -
     return bars.selectExpr("*", periods).groupBy("ticker", "grain", "period_start").agg(*rolled_up)
 
 
-def _calendar(sessions: DataFrame) -> DataFrame:
-    """A row for every day from the one before the first session to the last session.
-
-    Each has the number of sessions so far, the last of them and the next one. Its length is bounded by the calendar,
-    which is why it may be ordered in one task and broadcast.
-    """
-    days = sessions.select("date").distinct()
-    ordered = days.selectExpr(
-        "row_number() OVER (ORDER BY date) AS so_far", "date AS last", "lead(date) OVER (ORDER BY date) AS next"
-    ).union(days.selectExpr("0", "date_sub(min(date), 1)", "min(date)"))
-    filled = ordered.selectExpr("*", "explode(sequence(0, coalesce(datediff(next, last) - 1, 0))) AS since")
-    return filled.selectExpr("date_add(last, since) AS day", "so_far", "last", "next")
-
-
-def missing_sessions(bars: DataFrame, sessions: DataFrame) -> DataFrame:
-    """The runs of trading days that lie between two consecutive bars of a ticker. ``sessions`` gives those days.
-
-    Each pair of bars looks up two session counts, so tickers are never multiplied by the calendar.
-    """
-    first, last = sessions.selectExpr("min(date)", "max(date)").first()
-    calendar = F.broadcast(_calendar(sessions))
-    pairs = bars.selectExpr(
-        "ticker", f"{earlier('date')} AS before", "date", f"{earlier('close')} AS close_before", "close AS close_after"
-    ).where("datediff(date, before) > 1")
-    return (
-        pairs.join(calendar.alias("opening"), F.expr(f"opening.day = greatest(before, date_sub({literal(first)}, 1))"))
-        .join(calendar.alias("closing"), F.expr(f"closing.day = least(date_sub(date, 1), {literal(last)})"))
-        .where("closing.so_far > opening.so_far")
-        .selectExpr(
-            "ticker",
-            "opening.next AS gap_start",
-            "closing.last AS gap_end",
-            "bigint(closing.so_far - opening.so_far) AS missing_days",
-            "close_before",
-            "close_after",
-        )
-    )
-
-
 def asof_returns(bars: DataFrame, lookbacks: Sequence[int] = REPORT_LOOKBACKS) -> DataFrame:
     """Each ticker's return from its last close on or before each lookback's first day to its last close of all.
 

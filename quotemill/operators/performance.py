@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -44,11 +46,21 @@ def ytd_return(bars: DataFrame) -> DataFrame:
     return based.selectExpr(*bars.columns, f"{percent_change(ticks('close'), '_base')} AS ytd_return_pct")
 
 
+def _ranked_by_sorts(rows: DataFrame, ranks: Mapping[str, str]) -> DataFrame:
+    """Only the key and the ranked value go through each sort. The wide rows are shuffled once, to meet their ranks."""
+    ranked = checkpointed(with_columns(rows, _id="monotonically_increasing_id()"))
+    values = checkpointed(ranked.select("_id", *BAR_KEY, *ranks.values()))
+    for name, value in ranks.items():
+        narrow = values.select("_id", *BAR_KEY, value)
+        places = numbered_within(narrow, ["date"], [F.desc_nulls_first(value), "ticker"], name)
+        ranked = ranked.join(places.select("_id", name), "_id")
+    return ranked.drop("_id")
+
+
 def with_daily_ranks(rows: DataFrame, *names: str) -> DataFrame:
     """Add the named ranks, or all three. Each numbers a date's rows downwards, nulls first and ties by ticker.
 
-    A date holds a row for every ticker. Dates that outgrow one task are ranked by range-partitioned sorts of just
-    the key and the ranked value.
+    A date holds a row for every ticker. Dates that outgrow one task are ranked by range-partitioned sorts.
     """
     ranks = {name: RANKED_BY[name] for name in names or RANKED_BY}
     ordinary, crowded = split_crowded(rows, ["date"], spread_by="ticker")
@@ -59,14 +71,7 @@ def with_daily_ranks(rows: DataFrame, *names: str) -> DataFrame:
             for name, value in ranks.items()
         ),
     )
-    if crowded is None:
-        return ranked
-    crowded = checkpointed(crowded)
-    values = checkpointed(crowded.select(*BAR_KEY, *ranks.values()))
-    for name, value in ranks.items():
-        places = numbered_within(values.select(*BAR_KEY, value), ["date"], [F.desc_nulls_first(value), "ticker"], name)
-        crowded = crowded.join(places.drop(value), list(BAR_KEY))
-    return ranked.unionByName(crowded)
+    return ranked if crowded is None else ranked.unionByName(_ranked_by_sorts(crowded, ranks))
 
 
 def daily_gain_rank(indicators: DataFrame) -> DataFrame:

@@ -113,28 +113,37 @@ def checked_relations(raw: DataFrame, metadata: DataFrame) -> dict[str, DataFram
     return {PRICES: raw, METADATA: metadata, STAGED_PRICES: clean_bars(raw), STAGED_METADATA: active_instruments(metadata)}
 
 
-def _count_row_checks(rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
-    """All checks on the single rows of one relation share one scan."""
-    counts = rows.selectExpr(*(f"count_if({check.failing}) AS failures_{i}" for i, check in enumerate(checks)))
-    return counts.selectExpr(one_row_each({**check.label, "failures": f"failures_{i}"} for i, check in enumerate(checks)))
-
-
-def _count_key_check(relations: Mapping[str, DataFrame], check: Check) -> DataFrame:
-    if check.parent is None:
-        return check.violations(relations).agg(*named(**check.label, failures="count(*)"))
-    # Counting per key first sends keys through the join, not rows.
-    per_key = relations[check.table].groupBy(check.column).count()
-    orphans = check.violations({**relations, check.table: per_key})
-    return orphans.agg(*named(**check.label, failures="coalesce(sum(count), 0)"))
+def _count_failures(relations: Mapping[str, DataFrame], checks: Sequence[Check]) -> DataFrame:
+    """Count, in one scan, the failures of checks on one relation, of which at most one is on a key."""
+    rows = relations[checks[0].table]
+    counts = {f"failures_{i}": f"count_if({check.failing or 'true'})" for i, check in enumerate(checks)}
+    for name, check in zip(list(counts), checks):
+        if not check.failing:
+            # Counting per key first sends keys through the shuffle and the join, not rows.
+            rows = rows.groupBy(check.column).agg(*named(**counts))
+            counts = {other: f"sum({other})" for other in counts}
+            if check.parent:
+                known = relations[check.parent].selectExpr(check.column, "true AS known").distinct()
+                rows = rows.join(known, check.column, "left")
+                counts[name] += f" FILTER (WHERE {check.column} IS NOT NULL AND known IS NULL)"
+            else:
+                counts[name] = f"count_if({check.column} IS NOT NULL AND {name} > 1)"
+    per_check = ({**check.label, "failures": f"coalesce({name}, 0)"} for name, check in zip(counts, checks))
+    return rows.agg(*named(**counts)).selectExpr(one_row_each(per_check))
 
 
 def quality_report(relations: Mapping[str, DataFrame], checks: Sequence[Check] = DECLARED_CHECKS) -> DataFrame:
-    """One row per check with its number of failures. All checks run, whatever the others find."""
-    parts = [_count_key_check(relations, check) for check in checks if not check.failing]
-    for table, rows in relations.items():
-        if row_checks := [check for check in checks if check.table == table and check.failing]:
-            parts.append(_count_row_checks(rows, row_checks))
-    return with_columns(reduce(DataFrame.union, parts), passed="failures = 0")
+    """One row per check with its number of failures. All checks run, whatever the others find.
+
+    Each check on a key needs a scan, and a relation's checks on single rows ride along with the first of those.
+    """
+    scans: list[list[Check]] = []
+    for table in dict.fromkeys(check.table for check in checks):
+        on_rows = [check for check in checks if check.table == table and check.failing]
+        on_keys = [check for check in checks if check.table == table and not check.failing]
+        scans += [on_rows + on_keys[:1], *([check] for check in on_keys[1:])]
+    report = reduce(DataFrame.union, (_count_failures(relations, together) for together in scans))
+    return with_columns(report, passed="failures = 0")
 
 
 def check_failures(relations: Mapping[str, DataFrame], checks: Sequence[Check] = DECLARED_CHECKS) -> DataFrame:

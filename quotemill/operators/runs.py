@@ -43,7 +43,7 @@ def run_durations(events: DataFrame, limit_seconds: int = TIME_LIMIT_SECONDS) ->
     minute = [*RUN_KEY, "minute"]
     timed = events.selectExpr(
         "*",
-        "timestampdiff(MINUTE, TIMESTAMP_NTZ '0001-01-01', created_at) AS minute",
+        "(created_at - TIMESTAMP_NTZ '0001-01-01') div INTERVAL '1' MINUTE AS minute",
         "if(status = 'RUNNING', NULL, struct(created_at, id, status)) AS ending",
     )
     backwards = "DESC ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
@@ -56,7 +56,7 @@ def run_durations(events: DataFrame, limit_seconds: int = TIME_LIMIT_SECONDS) ->
     starts = with_columns(timed, ending=own_minute).where("status = 'RUNNING'")
     matched = with_columns(starts.join(later_minutes, minute), ending="coalesce(ending, later)")
 
-    seconds = "timestampdiff(MICROSECOND, created_at, ending.created_at) / 1e6"
+    seconds = "((ending.created_at - created_at) div INTERVAL '0.000001' SECOND) / 1e6"
     in_time = f"{seconds} <= {limit_seconds:d}"
     return matched.selectExpr(
         "id AS start_id",

@@ -10,11 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quotemill.functions.sql import literal, named
 from quotemill.jobs import instruments, loads, marts, refresh
-from quotemill.operators.constraints import storable
 from quotemill.plans import inputs
 from quotemill.plans.inputs import RUN_DATE, load_time, loaded_prices
-from quotemill.sources.table import FIRST_COMMIT
-from quotemill.sources.warehouse import INDICATORS, METADATA, PORTFOLIO, PRICES
+from quotemill.sources.warehouse import METADATA, PORTFOLIO, PRICES
 
 # What a backfill loads if no instrument is active.
 FALLBACK_TICKERS = ("ZOVQIX",)
@@ -42,7 +40,7 @@ def backfill_load(
 
 def manual_load(spark: SparkSession, folder: str, end: date = RUN_DATE, days: int = loads.MANUAL_DAYS) -> DataFrame:
     """The price table after loading the last month of every ticker that someone asked to add."""
-    wanted = storable(instruments.requests_to(inputs.requests(spark, folder), "add").select("ticker"), METADATA)
+    wanted = instruments.requests_to(inputs.requests(spark, folder), "add")
     warehouse = inputs.scratch_warehouse(spark, folder, PRICES)
     loads.manual_load(warehouse, folder, wanted, end - timedelta(days), end, load_time(end))
     return loaded_prices(warehouse)
@@ -94,9 +92,9 @@ def load_audit(spark: SparkSession, folder: str) -> DataFrame:
 def incremental_indicators(spark: SparkSession, folder: str, run_date: date = RUN_DATE) -> DataFrame:
     """The rows of the indicator mart that the daily load changes. The written mart is updated with just those."""
     warehouse = inputs.scratch_warehouse(spark, folder, PRICES, METADATA)
-    warehouse.materialize(inputs.indicators(spark, folder, run_date), INDICATORS)
+    marts.build_indicators(warehouse, run_date)
     loads.load_last_week(warehouse, folder, run_date, load_time(run_date))
-    return marts.update_indicators(warehouse, FIRST_COMMIT, run_date)
+    return marts.update_indicators(warehouse)
 
 
 def daily_refresh(spark: SparkSession, folder: str, run_date: date = RUN_DATE) -> DataFrame:

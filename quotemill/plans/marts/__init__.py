@@ -54,7 +54,7 @@ def latest_prices(spark: SparkSession, folder: str) -> DataFrame:
 
 def technical_indicators(spark: SparkSession, folder: str, as_of: date = RUN_DATE) -> DataFrame:
     """The indicator mart, written and read back."""
-    return inputs.scratch_warehouse(spark, folder).materialize(inputs.indicators(spark, folder, as_of), INDICATORS)
+    return marts.build_indicators(inputs.scratch_warehouse(spark, folder, PRICES), as_of)
 
 
 def custom_window_indicators(

@@ -6,7 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quotemill.operators import history, quality, runs, staging
+from quotemill.operators import calendar, quality, repairs, runs, staging
 from quotemill.plans import inputs
 from quotemill.plans.inputs import RUN_DATE
 from quotemill.sources.files import scan_table
@@ -47,11 +47,32 @@ def orphan_tickers(spark: SparkSession, folder: str) -> DataFrame:
     return quality.orphan_tickers(inputs.raw(spark, folder), inputs.metadata(spark, folder))
 
 
+def ticker_aliases(spark: SparkSession, folder: str) -> DataFrame:
+    """Orphans that are only misspelt, and the bars that correcting them would recover."""
+    return repairs.ticker_aliases(inputs.raw(spark, folder), inputs.metadata(spark, folder))
+
+
+def trading_halts(spark: SparkSession, folder: str) -> DataFrame:
+    """Runs of frozen prices, which make a ticker look free of risk."""
+    return repairs.trading_halts(inputs.clean(spark, folder))
+
+
+def price_freshness(spark: SparkSession, folder: str, as_of: date = RUN_DATE) -> DataFrame:
+    """How far each active ticker's clean bars lag the trading calendar, and which load would catch up."""
+    sessions = scan_table(spark, folder, INDICES)
+    return calendar.price_freshness(inputs.clean(spark, folder), inputs.instruments(spark, folder), sessions, as_of)
+
+
 def missing_sessions(spark: SparkSession, folder: str) -> DataFrame:
     """Runs of trading days without a clean bar, which stretch every frame that spans them."""
-    return history.missing_sessions(inputs.clean(spark, folder), scan_table(spark, folder, INDICES))
+    return calendar.missing_sessions(inputs.clean(spark, folder), scan_table(spark, folder, INDICES))
 
 
 def run_outcomes(spark: SparkSession, folder: str) -> DataFrame:
     """How each loader's run of each day ended."""
     return runs.run_outcomes(scan_table(spark, folder, RUN_LOG))
+
+
+def loader_reliability(spark: SparkSession, folder: str, as_of: date = RUN_DATE) -> DataFrame:
+    """Each loader's trading days loaded, failed and skipped without a trace."""
+    return calendar.loader_reliability(run_outcomes(spark, folder), scan_table(spark, folder, INDICES), as_of)

@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from quotemill.models import anomalies, clusters, forecasts
-from quotemill.operators import backtests, factors, history, market, neighbours, peers, portfolio, risk, smoothing
+from quotemill.operators import backtests, factors, history, market, neighbours, peers, portfolio, repairs, risk, smoothing
 from quotemill.operators.performance import daily_metrics
 from quotemill.operators.returns import ReturnPanel
 from quotemill.plans import inputs
@@ -29,6 +29,11 @@ def asof_returns(spark: SparkSession, folder: str) -> DataFrame:
     return history.asof_returns(inputs.clean(spark, folder))
 
 
+def split_adjusted_prices(spark: SparkSession, folder: str) -> DataFrame:
+    """Closes and volumes restated for the share splits that the bars reveal."""
+    return repairs.split_adjusted_prices(inputs.clean(spark, folder))
+
+
 def exponential_macd(spark: SparkSession, folder: str) -> DataFrame:
     """Exponential averages with MACD line, signal line and histogram."""
     return smoothing.exponential_macd(inputs.clean(spark, folder))

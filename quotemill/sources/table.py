@@ -22,6 +22,8 @@ from quotemill.sources.schemas import Schema, ddl
 from quotemill.sources.storage import Storage
 
 FIRST_COMMIT = 1
+# A small table is rewritten after this many appends, so that logs and quarantines do not pile up tiny files.
+COMPACT_EVERY = 32
 
 
 class ConcurrentCommit(RuntimeError):
@@ -52,6 +54,7 @@ class Table:
     """A table as of its newest commit when it was opened, or as of the given ``commit``.
 
     With a ``month_column``, months can be read and rewritten on their own, and large writes are partitioned by month.
+    Whatever a job puts in ``notes`` is saved with the next commit.
     """
 
     def __init__(
@@ -68,10 +71,11 @@ class Table:
         self.month_column = month_column
         self._storage = Storage(spark, folder)
         self._segments: list[Segment] = []
+        self.notes: dict = {}
         self.commit = self._newest_commit() if commit is None else commit
         if self.commit:
             state = json.loads(self._storage.read_text(self._commit_path(self.commit)))
-            self.schema = state["schema"]
+            self.schema, self.notes = state["schema"], state["notes"]
             self._segments = [Segment(**segment) for segment in state["segments"]]
 
     @property
@@ -120,6 +124,8 @@ class Table:
     def append(self, rows: DataFrame, months: Collection[str] | None = None) -> None:
         """Add ``rows``. Naming the ``months`` that they lie in lets reads of other months skip them."""
         self._publish(self._segments + self._write(rows, months))
+        if len(self._segments) % COMPACT_EVERY == 0 and is_small(self.read()):
+            self.compact()
 
     def replace_months(self, rows: DataFrame, months: Collection[str]) -> None:
         """Make ``rows``, which must all lie in ``months``, the content of these months. Other months stay."""
@@ -157,7 +163,7 @@ class Table:
         return [Segment(f"{path}/{name}", [name.removeprefix("month=")]) for name in written]
 
     def _publish(self, segments: list[Segment]) -> None:
-        state = {"schema": dict(self.schema), "segments": [asdict(segment) for segment in segments]}
+        state = {"schema": dict(self.schema), "notes": self.notes, "segments": list(map(asdict, segments))}
         try:
             self._storage.publish_text(self._commit_path(self.commit + 1), json.dumps(state, indent=1))
         except FileExistsError as error:

@@ -21,7 +21,7 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from quotemill.plans.statements import statement
-from quotemill.sources.schemas import PRICE, SCHEMAS
+from quotemill.sources.schemas import PRICE, SCHEMAS, ddl
 from quotemill.sources.storage import Storage
 
 RUN_DATE = date(2024, 6, 27)
@@ -104,7 +104,7 @@ def arrow_table(name: str, rows: Iterable[Mapping]) -> pa.Table:
 
 
 def frame(spark: SparkSession, name: str, rows: Iterable[Mapping]) -> DataFrame:
-    return spark.createDataFrame(arrow_table(name, rows))
+    return spark.createDataFrame(arrow_table(name, rows), ddl(SCHEMAS[name]))
 
 
 def land(folder: Path | str, **tables: Iterable[Mapping] | pa.Table) -> str:

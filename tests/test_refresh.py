@@ -109,19 +109,18 @@ def test_an_updated_indicator_mart_equals_a_full_rebuild(spark, warehouse, tmp_p
     def rebuilt():
         return fct_technical_indicators(stg_stock_prices(warehouse.read(PRICES)), RUN_DATE, windows)
 
-    warehouse.materialize(rebuilt(), INDICATORS)
-    built_at = warehouse.table(PRICES).commit
+    marts.build_indicators(warehouse, RUN_DATE, windows)
     corrected, spoilt = extract(1, "A", days[20], 99.0), extract(2, "B", days[280], 5.0, high=1.0)
     repeated, added = extract(3, "C", days[0], 10.0), extract(4, "D", days[100], 1.0)
     for batch in ([corrected, repeated], [spoilt, added]):
         loads.upsert_extracts(warehouse, frame(spark, "price_extracts", batch))
 
-    changes = rows_of(marts.update_indicators(warehouse, built_at, RUN_DATE, windows))
+    changes = rows_of(marts.update_indicators(warehouse))
     kinds = {(row["ticker"], row["change_type"]) for row in changes}
     assert kinds == {("A", "updated"), ("B", "deleted"), ("B", "updated"), ("D", "inserted")}
     assert max(row["date"] for row in changes if row["ticker"] == "A") == days[219]
     assert_same_rows(warehouse.read(INDICATORS), rebuilt())
-    assert marts.update_indicators(warehouse, built_at, RUN_DATE, windows).isEmpty()
+    assert marts.update_indicators(warehouse).isEmpty()
 
 
 def healthy_warehouse(spark, path):

@@ -97,3 +97,11 @@ def test_a_cluster_must_name_its_shared_folder():
     cluster = SimpleNamespace(sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None), conf={})
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(cluster)
+
+
+def test_a_small_table_is_compacted_after_many_appends(spark, warehouse, monkeypatch):
+    monkeypatch.setattr("quotemill.sources.table.COMPACT_EVERY", 3)
+    for ticker in "ABC":
+        warehouse.table("diary").append(rows(spark, **{ticker: "05-01"}))
+    assert tickers(warehouse.read("diary")) == "ABC"
+    assert len({Path(file).parent for file in warehouse.read("diary").inputFiles()}) == 1
