@@ -82,7 +82,9 @@ def _adopt(spark: SparkSession, args: Namespace) -> None:
 @_command("table", "path", "--warehouse", "--format")
 def _import(spark: SparkSession, args: Namespace) -> None:
     """add the rows of a database export to a base table"""
-    imports.import_rows(Warehouse(spark, args.warehouse), args.table, read_export(spark, args.table, args.path, args.format))
+    imports.import_rows(
+        Warehouse(spark, args.warehouse), args.table, read_export(spark, args.table, args.path, args.format)
+    )
 
 
 @_command("path", "--landing")
@@ -188,7 +190,9 @@ def _check(spark: SparkSession, args: Namespace) -> str:
 @_command("stream", "--warehouse", "--landing", "--files-per-batch", "--every")
 def _stream(spark: SparkSession, args: Namespace) -> object:
     """run or resume a stream"""
-    return _STREAMS[args.stream](Warehouse(spark, args.warehouse), args.landing, pace=Pace(args.files_per_batch, args.every))
+    return _STREAMS[args.stream](
+        Warehouse(spark, args.warehouse), args.landing, pace=Pace(args.files_per_batch, args.every)
+    )
 
 
 @_command("report", "--warehouse", "--date", "--lookback", "--ticker", "--output", "--format")

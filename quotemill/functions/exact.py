@@ -39,7 +39,7 @@ def nearest_whole(value: str) -> str:
 
 
 def whole_mean(total: str, count: str) -> str:
-    """A mean rounded to a whole number; null without values. Means so large that a stretch would show are left alone."""
+    """A mean rounded to a whole number; null without values. A huge mean is not stretched, as that would show."""
     mean = f"try_divide({total}, {count})"
     return f"if(abs({mean}) < {2**50}, {nearest_whole(mean)}, rint({mean}))"
 

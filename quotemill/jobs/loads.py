@@ -84,7 +84,8 @@ def _upsert(warehouse: Warehouse, newest: DataFrame, now: datetime | None) -> in
     months = rows_per_month(newest)
     if months:
         prices = warehouse.table(PRICES)
-        prices.replace_months(merge.upsert_bars(prices.read(months), newest, prices.commit + 1, now or utc_now()), months)
+        merged = merge.upsert_bars(prices.read(months), newest, prices.commit + 1, now or utc_now())
+        prices.replace_months(merged, months)
     return sum(months.values())
 
 

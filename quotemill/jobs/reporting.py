@@ -29,7 +29,9 @@ _ON_PORTFOLIO: dict[str, Callable[[DataFrame], DataFrame]] = {
 }
 _ON_INDICATORS = {report.__name__: report for report in (pages.indicator_history, pages.recent_indicators)}
 
-REPORT_NAMES = (*_ON_PORTFOLIO, *_ON_INDICATORS, "available_tickers", "ticker_snapshots", "recent_performance", "last_sessions")
+REPORT_NAMES = (
+    *_ON_PORTFOLIO, *_ON_INDICATORS, "available_tickers", "ticker_snapshots", "recent_performance", "last_sessions"
+)
 
 
 def serve_report(

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 
 from quotemill.functions.frames import earlier, later
 from quotemill.functions.sql import first_match, literal, named, with_columns
+from quotemill.operators.repairs import SPLIT_RATIOS
 from quotemill.session import checkpointed
 
 SUSPECT_SCORE = 8.0
@@ -21,8 +22,6 @@ PRIOR_BARS = 20
 DECILE_DEVIATIONS = 2.563
 # Floors for the spreads, so that a series that hardly ever moves does not make every small change suspect.
 LEAST_SPREADS = {"move": 0.003, "span": 0.003, "turnover": 0.1}
-# Common share splits, as the factor by which the price falls, or rises in a reverse split.
-SPLIT_RATIOS = (1.5, 2, 3, 4, 5, 6, 7, 8, 10, 15, 20)
 
 
 def _measured(bars: DataFrame) -> DataFrame:
@@ -49,12 +48,10 @@ def usual_bars(measured: DataFrame) -> DataFrame:
         summaries[f"spread_{name}"] = f"({deciles}[2] - {deciles}[0]) / {DECILE_DEVIATIONS}"
     own = checkpointed(measured.groupBy("ticker").agg(*named(bars="count(*)", **summaries)))
     market = own.selectExpr(*(f"percentile_approx(nullif(spread_{name}, 0), 0.5)" for name in LEAST_SPREADS)).first()
-    blended = {
-        f"spread_{name}": (
-            f"greatest((bars * spread_{name} + {PRIOR_BARS} * {literal(typical or least)}) / (bars + {PRIOR_BARS}), {least})"
-        )
-        for (name, least), typical in zip(LEAST_SPREADS.items(), market)
-    }
+    blended = {}
+    for (name, least), typical in zip(LEAST_SPREADS.items(), market):
+        mixed = f"(bars * spread_{name} + {PRIOR_BARS} * {literal(typical or least)}) / (bars + {PRIOR_BARS})"
+        blended[f"spread_{name}"] = f"greatest({mixed}, {least})"
     return with_columns(own, **blended)
 
 
@@ -89,7 +86,7 @@ def bar_anomalies(bars: DataFrame, threshold: float = SUSPECT_SCORE) -> DataFram
         span_score="(span - usual_span) / greatest(spread_span, usual_span)",
         turnover_score="abs(turnover - usual_turnover) / spread_turnover",
     )
-    suspects = with_columns(scored, score="greatest(move_score, span_score, turnover_score)").where(f"score >= {threshold}")
-    return suspects.selectExpr(
+    overall = with_columns(scored, score="greatest(move_score, span_score, turnover_score)")
+    return overall.where(f"score >= {threshold}").selectExpr(
         "ticker", "date", "close", "prev_close", "volume", "score", f"{_likely_fault(threshold)} AS likely_fault"
     )

@@ -26,7 +26,9 @@ _MEAN_POINT = f"array({', '.join(f'avg({axis})' for axis in _AXES)})"
 
 def _with_points(rows: DataFrame) -> tuple[DataFrame, int]:
     """Add each row's standardised ``point``, and count the rows."""
-    moments = (f"array(avg({name}), if(min({name}) < max({name}), stddev_pop({name}), NULL))" for name in PROFILE_COLUMNS)
+    moments = (
+        f"array(avg({name}), if(min({name}) < max({name}), stddev_pop({name}), NULL))" for name in PROFILE_COLUMNS
+    )
     count, *scales = rows.selectExpr("count(*)", *moments).first()
     axes = (
         f"({name} - {literal(mean)}) / {literal(deviation)}" if deviation else "0D"

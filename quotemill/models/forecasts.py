@@ -41,7 +41,9 @@ _DIRECTION_FEATURES = {
 
 def _fit(estimator: Estimator, training: DataFrame, features: Mapping[str, str], label: str) -> str:
     """Fit a linear model on columns named like ``features`` and return its predictor as an expression."""
-    examples = training.select(array_to_vector(F.array(*features)).alias("features"), F.expr(f"double({label}) AS label"))
+    examples = training.select(
+        array_to_vector(F.array(*features)).alias("features"), F.expr(f"double({label}) AS label")
+    )
     model = estimator.fit(examples)
     terms = (f"{literal(weight)} * {name}" for name, weight in zip(features, model.coefficients.toArray()))
     return " + ".join([literal(model.intercept), *terms])
@@ -87,10 +89,14 @@ def volatility_forecast(indicators: DataFrame, split: date) -> DataFrame:
         recent_volatility=over_last("stddev_samp(daily_return_pct)", FORECAST_BARS),
     )
     features = {
-        f"log_{name}": logarithm(f"coalesce({name}, volatility_30d)") for name in ("week", "month", "ever", "volatility_30d")
+        f"log_{name}": logarithm(f"coalesce({name}, volatility_30d)")
+        for name in ("week", "month", "ever", "volatility_30d")
     }
     labelled = with_columns(
-        measured, **features, actual_volatility=later("recent_volatility", FORECAST_BARS), known_on=later("date", FORECAST_BARS)
+        measured,
+        **features,
+        actual_volatility=later("recent_volatility", FORECAST_BARS),
+        known_on=later("date", FORECAST_BARS),
     )
     rows = checkpointed(labelled.where("volatility_30d IS NOT NULL"))
 

@@ -59,7 +59,9 @@ def window_sweep(
     The pairs are columns until the last step, so a larger grid adds no rows to the shuffle or the sort.
     """
     pairs = {f"{short}_{long}": (short, long) for short, long in product(short_windows, long_windows)}
-    running = with_columns(positive_closes(bars), bar=BAR_NUMBER, total=so_far("sum(bigint(level))"), next_level=later("level"))
+    running = with_columns(
+        positive_closes(bars), bar=BAR_NUMBER, total=so_far("sum(bigint(level))"), next_level=later("level")
+    )
     framed = with_columns(
         running,
         log_growth=f"log1p({simple_return('next_level', 'level')})",
@@ -77,7 +79,11 @@ def window_sweep(
         outcomes[f"entries_{pair}"] = f"count_if(held_{pair} AND was_held_{pair} IS NOT TRUE)"
         outcomes[f"growth_{pair}"] = f"exp(coalesce(sum(if(held_{pair}, log_growth, 0)), 0))"
     per_pair = one_row_each(
-        {"short_window": short, "long_window": long, **{name: f"{name}_{pair}" for name in ("bars_held", "entries", "growth")}}
+        {
+            "short_window": short,
+            "long_window": long,
+            **{name: f"{name}_{pair}" for name in ("bars_held", "entries", "growth")},
+        }
         for pair, (short, long) in pairs.items()
     )
     return marked.groupBy("ticker").agg(*named(**outcomes)).selectExpr("ticker", per_pair, "hold_growth")
@@ -103,4 +109,6 @@ def recommendation_transitions(history: DataFrame) -> DataFrame:
         *named(pair_count="count(*)", priced_pairs=f"count({earned})", mean_return_pct=f"avg({earned})")
     )
     share = "pair_count / sum(pair_count) OVER (PARTITION BY from_recommendation) AS from_share"
-    return counts.selectExpr("from_recommendation", "to_recommendation", "pair_count", share, "priced_pairs", "mean_return_pct")
+    return counts.selectExpr(
+        "from_recommendation", "to_recommendation", "pair_count", share, "priced_pairs", "mean_return_pct"
+    )

@@ -40,7 +40,9 @@ def missing_sessions(bars: DataFrame, sessions: DataFrame) -> DataFrame:
     pairs = bars.selectExpr(
         "ticker", f"{earlier('date')} AS before", "date", f"{earlier('close')} AS close_before", "close AS close_after"
     )
-    apart = with_sessions(pairs.where("datediff(date, before) > 1"), sessions, opening="before", closing="date_sub(date, 1)")
+    apart = with_sessions(
+        pairs.where("datediff(date, before) > 1"), sessions, opening="before", closing="date_sub(date, 1)"
+    )
     return apart.where("closing.so_far > opening.so_far").selectExpr(
         "ticker",
         "opening.next AS gap_start",

@@ -82,4 +82,6 @@ def apply_defaults(rows: DataFrame, schema: Schema, now: datetime, identity: tup
         "is_active": "true",
         **{column: f"`{column}`" for column in rows.columns},
     }
-    return rows.selectExpr(*(f"CAST({values.get(name, 'NULL')} AS {kind}) AS `{name}`" for name, kind in schema.items()))
+    return rows.selectExpr(
+        *(f"CAST({values.get(name, 'NULL')} AS {kind}) AS `{name}`" for name, kind in schema.items())
+    )

@@ -23,6 +23,8 @@ from quotemill.sources.schemas import BAR_KEY, BAR_VALUES
 # A sketch of 2**14 hashes counts exactly up to that number and has a standard error of 0.8 percent beyond.
 SKETCH_BITS = 14
 
+_HAS_KEY = "ticker IS NOT NULL AND date IS NOT NULL"
+
 
 def duplicate_keys(extracts: DataFrame) -> DataFrame:
     """Keys that were delivered more than once. A ``value_count`` above 1 tells a conflict from a harmless repeat."""
@@ -32,7 +34,7 @@ def duplicate_keys(extracts: DataFrame) -> DataFrame:
         batch_count="count(DISTINCT batch_id)",
         value_count=f"count(DISTINCT {struct(BAR_VALUES)})",
     )
-    return extracts.where("ticker IS NOT NULL AND date IS NOT NULL").groupBy(*BAR_KEY).agg(*counts).where("row_count > 1")
+    return extracts.where(_HAS_KEY).groupBy(*BAR_KEY).agg(*counts).where("row_count > 1")
 
 
 def _versions_by_window(rows: DataFrame) -> DataFrame:
@@ -60,7 +62,9 @@ def _versions_by_joins(rows: DataFrame) -> DataFrame:
     # The full join leaves a row without a bar after each key's last one, which closes the last version.
     changes = placed.join(previous, [*BAR_KEY, "position"], "full").where("NOT (bar <=> previous)").drop("previous")
     starts = numbered_within(changes, BAR_KEY, ["position"], "version_number")
-    ends = starts.selectExpr(*BAR_KEY, "version_number - 1 AS version_number", "fetched_at AS valid_to", "position AS next")
+    ends = starts.selectExpr(
+        *BAR_KEY, "version_number - 1 AS version_number", "fetched_at AS valid_to", "position AS next"
+    )
     return starts.join(ends, [*BAR_KEY, "version_number"]).selectExpr(
         *BAR_KEY, "version_number", "bar", "fetched_at AS valid_from", "valid_to", "next - position AS deliveries"
     )
@@ -83,7 +87,8 @@ def price_revisions(extracts: DataFrame) -> DataFrame:
 
 def reconcile_extracts(extracts: DataFrame, raw: DataFrame) -> DataFrame:
     """Per ticker, how many of the newest delivered bars are stored as delivered, stored differently, or missing."""
-    delivered = newest_deliveries(extract_deliveries(extracts)).selectExpr(*BAR_KEY, f"{struct(BAR_VALUES)} AS delivered")
+    newest = newest_deliveries(extract_deliveries(extracts))
+    delivered = newest.selectExpr(*BAR_KEY, f"{struct(BAR_VALUES)} AS delivered")
     stored = raw.selectExpr(*BAR_KEY, f"{struct(BAR_VALUES)} AS stored")
     state = first_match({"missing": "stored IS NULL", "equal": "stored = delivered"}, "different")
     compared = with_columns(delivered.join(stored, list(BAR_KEY), "left"), state=state)
@@ -136,8 +141,7 @@ def approx_feed_coverage(extracts: DataFrame, days: int = GATE_DAYS) -> DataFram
     Rows are sketched once per day and only the sketches are copied into the windows. Theta sketches keep the least
     hashes, so neither repeats nor the order of rows can move an estimate.
     """
-    keyed = extracts.where("ticker IS NOT NULL AND date IS NOT NULL")
-    daily = keyed.groupBy(*named(day="date(fetched_at)")).agg(
+    daily = extracts.where(_HAS_KEY).groupBy(*named(day="date(fetched_at)")).agg(
         *named(
             row_count="count(*)",
             tickers=f"theta_sketch_agg(xxhash64(ticker), {SKETCH_BITS})",

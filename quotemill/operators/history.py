@@ -16,7 +16,9 @@ REPORT_LOOKBACKS = (30, 60, 90, 180, 365)
 
 def resampled_bars(bars: DataFrame, grains: Sequence[str] = ("week", "month")) -> DataFrame:
     """Roll daily bars up to each of ``grains``, which may be week, month, quarter or year. Weeks start on Monday."""
-    periods = one_row_each({"grain": literal(grain), "period_start": f"trunc(date, {literal(grain)})"} for grain in grains)
+    periods = one_row_each(
+        {"grain": literal(grain), "period_start": f"trunc(date, {literal(grain)})"} for grain in grains
+    )
     rolled_up = named(
         open="min_by(open, date)",
         high="max(high)",

@@ -49,7 +49,9 @@ DEFAULT_WINDOWS = Windows()
 
 def _frame_totals(bars: DataFrame, windows: Windows) -> DataFrame:
     """Add what is known about every frame, in ticks and hundredths, as columns whose names start with an underscore."""
-    whole = bars.selectExpr("*", f"{exact.ticks('close')} AS _close", f"{exact.hundredths('daily_return_pct')} AS _return")
+    whole = bars.selectExpr(
+        "*", f"{exact.ticks('close')} AS _close", f"{exact.hundredths('daily_return_pct')} AS _return"
+    )
     running = whole.selectExpr(
         "*",
         f"double({BAR_NUMBER}) AS _bar",
@@ -179,7 +181,7 @@ def gain_loss(bars: DataFrame, length: int = Windows.rsi) -> DataFrame:
 
 
 def retain_recent(rows: DataFrame, as_of: date, years: int = RETENTION_YEARS) -> DataFrame:
-    """Keep the last ``years`` before ``as_of`` and anything later. Apply it after the windows, which need older bars."""
+    """Keep the last ``years`` before ``as_of`` and anything later. Apply it last: the windows need older bars."""
     return rows.where(f"date >= add_months({literal(as_of)}, {-12 * years:d})")
 
 

@@ -36,7 +36,9 @@ def market_breadth(bars: DataFrame, as_of: date) -> DataFrame:
         "new_highs": "level > year_high",
         "new_lows": "level < year_low",
     }
-    counts = named(ticker_count="count(*)", **{name: f"count_if({condition})" for name, condition in conditions.items()})
+    counts = named(
+        ticker_count="count(*)", **{name: f"count_if({condition})" for name, condition in conditions.items()}
+    )
     days = retain_recent(extremes, as_of).groupBy("date").agg(*counts)
     # One row per date is left, so the calendar bounds this window.
     return with_columns(days, advance_decline_line="sum(advancers - decliners) OVER (ORDER BY date)")
@@ -65,7 +67,7 @@ def approx_return_quantiles(bars: DataFrame, instruments: DataFrame, rank_error:
 
 
 def approx_volatility_cutoffs(indicators: DataFrame, rank_error: float = 0.002) -> DataFrame:
-    """Each day's estimated median and upper quartile of volatility, and the exact number of tickers above the latter."""
+    """Each day's estimated median and upper quartile of volatility, and the exact count above the latter."""
     values = checkpointed(indicators.selectExpr("date", "coalesce(volatility_30d, 0) AS volatility"))
     sketch = f"percentile_approx(volatility, array(0.5, 0.75), {round(1 / rank_error)})"
     lines = values.groupBy("date").agg(*named(median_volatility=f"{sketch}[0]", high_risk_cutoff=f"{sketch}[1]"))

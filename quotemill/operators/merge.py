@@ -80,7 +80,9 @@ def without_keys(rows: DataFrame, unwanted: DataFrame, keys: Sequence[str]) -> D
 
 def load_outcomes(prices: DataFrame, since_commit: int) -> DataFrame:
     """The price table with what the loads after ``since_commit`` did to each bar, read from the bars' own lineage."""
-    outcome = first_match({"inserted": f"inserted_in > {since_commit}", "updated": f"written_in > {since_commit}"}, "kept")
+    outcome = first_match(
+        {"inserted": f"inserted_in > {since_commit}", "updated": f"written_in > {since_commit}"}, "kept"
+    )
     kept_id = f"if(inserted_in > {since_commit}, NULL, id)"
     return prices.selectExpr(*BAR_KEY, *BAR_VALUES, "created_at", f"{kept_id} AS kept_id", f"{outcome} AS outcome")
 

@@ -81,16 +81,19 @@ def _routed(panel: ReturnPanel, cells: int, count: int, recall: float) -> DataFr
         seen_before = sizes[nearest].cumsum(axis=1) - sizes[nearest]
         # A member among tiny cells searches on until it has met enough others.
         searched = (sizes[nearest] > 0) & ((np.arange(len(centres)) < depth) | (seen_before <= count))
-        return {"ticker": block.tickers, "unit": kernels.as_lists(block.unit), "cells": kernels.as_lists(nearest, searched)}
+        visited = kernels.as_lists(nearest, searched)
+        return {"ticker": block.tickers, "unit": kernels.as_lists(block.unit), "cells": visited}
 
     return panel.map(route, "ticker string, unit array<double>, cells array<long>")
 
 
 def _tiled(routed: DataFrame) -> DataFrame:
-    """Copy members into tiles of bounded size, such that everyone who searches a cell meets everyone who lives there."""
+    """Copy members into tiles of bounded size, such that all who search a cell meet all who live there."""
     visits = routed.selectExpr("ticker", "unit", "posexplode(cells) AS (depth, cell)")
     traffic = visits.groupBy("cell").agg(
-        *named(height=f"ceil(count(*) / {TILE_ASKERS})", width=f"greatest(ceil(count_if(depth = 0) / {TILE_ANSWERS}), 1)")
+        *named(
+            height=f"ceil(count(*) / {TILE_ASKERS})", width=f"greatest(ceil(count_if(depth = 0) / {TILE_ANSWERS}), 1)"
+        )
     )
     # There are at most MAX_CELLS rows of traffic.
     placed = with_columns(

@@ -58,7 +58,9 @@ def numbered(rows: DataFrame, order: Sequence[Column | str], name: str = "place"
     return sliced.selectExpr(*rows.columns, f"_row + {shift} AS {name}"), total
 
 
-def numbered_within(rows: DataFrame, groups: Sequence[str], order: Sequence[Column | str], name: str = "place") -> DataFrame:
+def numbered_within(
+    rows: DataFrame, groups: Sequence[str], order: Sequence[Column | str], name: str = "place"
+) -> DataFrame:
     """Number each group's rows from 1, for groups too large for a window. Group keys must not be null."""
     sliced, piece = _sorted_into_slices(rows, [*groups, *order]), [*groups, "_slice"]
     spans = sliced.groupBy(*piece).agg(*named(_size="count(*)", _start="min(_row)"))

@@ -92,7 +92,8 @@ def recent_indicators(
 ) -> DataFrame:
     """The table under the charts: the newest ``count`` rows of the chart series."""
     shown = ("date", "close", "sma_20", "sma_50", "rsi_14", "macd", "volatility_30d", "trend_signal", "rsi_signal")
-    return _newest(_chart_rows(indicators, instruments, as_of, days, ticker), count).selectExpr("ticker", "place", *shown)
+    rows = _chart_rows(indicators, instruments, as_of, days, ticker)
+    return _newest(rows, count).selectExpr("ticker", "place", *shown)
 
 
 def last_sessions(daily: DataFrame, count: int = 90, ticker: str | None = None) -> DataFrame:

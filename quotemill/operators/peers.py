@@ -64,7 +64,8 @@ def comovement_groups(
     def links_in_tile(series: pa.Table) -> pa.Table:
         return kernels.spanning_links_in_tile(series, min_common, threshold)
 
-    links = _tiles(bars, instruments, min_common, block_tickers).applyInArrow(links_in_tile, "node string, parent string")
+    tiles = _tiles(bars, instruments, min_common, block_tickers)
+    links = tiles.applyInArrow(links_in_tile, "node string, parent string")
     roots = connected_components(links).withColumnRenamed("node", "ticker")
     sizes = roots.groupBy(*named(group_ticker="parent")).agg(*named(others="count(*)"))
     grouped = instruments.join(roots, "ticker", "left").selectExpr("ticker", "coalesce(parent, ticker) AS group_ticker")

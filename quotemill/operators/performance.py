@@ -41,8 +41,8 @@ def previous_close(bars: DataFrame) -> DataFrame:
 
 def ytd_return(bars: DataFrame) -> DataFrame:
     """Add the percent change since the ticker's first close of the calendar year among these bars."""
-    first_close = f"first({ticks('close')}) OVER (PARTITION BY ticker, year(date) ORDER BY date ROWS UNBOUNDED PRECEDING)"
-    based = with_columns(bars, _base=first_close)
+    this_year = "OVER (PARTITION BY ticker, year(date) ORDER BY date ROWS UNBOUNDED PRECEDING)"
+    based = with_columns(bars, _base=f"first({ticks('close')}) {this_year}")
     return based.selectExpr(*bars.columns, f"{percent_change(ticks('close'), '_base')} AS ytd_return_pct")
 
 

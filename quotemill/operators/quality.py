@@ -33,7 +33,9 @@ def quality_gate(raw: DataFrame, run_date: date, days: int = GATE_DAYS) -> DataF
     """
     counts = since(raw, run_date, days).agg(*named(**GATE_COUNTS))
     reason = first_match({"no_data": "record_count = 0", "null_close": "null_close_count > 0"})
-    return counts.selectExpr(f"{literal(run_date)} AS run_date", "*", f"{reason} IS NULL AS passed", f"{reason} AS reason")
+    return counts.selectExpr(
+        f"{literal(run_date)} AS run_date", "*", f"{reason} IS NULL AS passed", f"{reason} AS reason"
+    )
 
 
 def _is_null(column: str) -> str:
@@ -75,7 +77,11 @@ class Check:
 
     @property
     def label(self) -> dict[str, str]:
-        return {"table_name": literal(self.table), "column_name": literal(self.column), "check_name": literal(self.name)}
+        return {
+            "table_name": literal(self.table),
+            "column_name": literal(self.column),
+            "check_name": literal(self.name),
+        }
 
     def violations(self, relations: Mapping[str, DataFrame]) -> DataFrame:
         rows = relations[self.table]
@@ -110,7 +116,12 @@ DECLARED_CHECKS = (
 
 def checked_relations(raw: DataFrame, metadata: DataFrame) -> dict[str, DataFrame]:
     """The two base tables and their staged forms, by the names that the checks use."""
-    return {PRICES: raw, METADATA: metadata, STAGED_PRICES: clean_bars(raw), STAGED_METADATA: active_instruments(metadata)}
+    return {
+        PRICES: raw,
+        METADATA: metadata,
+        STAGED_PRICES: clean_bars(raw),
+        STAGED_METADATA: active_instruments(metadata),
+    }
 
 
 def _count_failures(relations: Mapping[str, DataFrame], checks: Sequence[Check]) -> DataFrame:

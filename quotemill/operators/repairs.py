@@ -25,13 +25,18 @@ def split_adjusted_prices(bars: DataFrame) -> DataFrame:
     """
     priced = bars.where("close > 0").selectExpr(*BAR_KEY, "close", "volume")
     falls = with_columns(priced, fall=f"ln(double({earlier('close')}) / double(close))")
-    lasting = " AND ".join(f"abs(fall + {other}) > abs(fall) / 2" for other in (f"coalesce({earlier('fall')}, 0)", later("fall")))
+    lasting = " AND ".join(
+        f"abs(fall + {other}) > abs(fall) / 2" for other in (f"coalesce({earlier('fall')}, 0)", later("fall"))
+    )
     ratios = " ".join(f"WHEN abs(abs(fall) - ln({ratio})) < {SPLIT_TOLERANCE} THEN {ratio}" for ratio in SPLIT_RATIOS)
     splits = with_columns(falls, split_ratio=f"if({lasting}, pow(CASE {ratios} END, signum(fall)), NULL)")
 
     after = "OVER (PARTITION BY ticker ORDER BY date DESC ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
     return with_columns(splits, later_splits=f"exp(coalesce(sum(ln(split_ratio)) {after}, 0))").selectExpr(
-        *priced.columns, "split_ratio", "close / later_splits AS adjusted_close", "volume * later_splits AS adjusted_volume"
+        *priced.columns,
+        "split_ratio",
+        "close / later_splits AS adjusted_close",
+        "volume * later_splits AS adjusted_volume",
     )
 
 
@@ -41,11 +46,16 @@ def trading_halts(bars: DataFrame, min_bars: int = HALT_BARS) -> DataFrame:
     They push volatility towards 0 and the RSI to 100, so a ticker looks safest when nobody can trade it.
     """
     marked = with_columns(
-        bars, frozen=f"(close = {earlier('close')} AND (high > low) IS NOT TRUE) IS TRUE", bar=BAR_NUMBER, next_date=later("date")
+        bars,
+        frozen=f"(close = {earlier('close')} AND (high > low) IS NOT TRUE) IS TRUE",
+        bar=BAR_NUMBER,
+        next_date=later("date"),
     )
     runs = with_columns(marked, run=f"bar - {so_far('count_if(frozen)')}").where("frozen")
     halts = runs.groupBy("ticker", "run", "close").agg(
-        *named(first_date="min(date)", last_date="max(date)", frozen_bars="count(*)", resumed_on="max_by(next_date, date)")
+        *named(
+            first_date="min(date)", last_date="max(date)", frozen_bars="count(*)", resumed_on="max_by(next_date, date)"
+        )
     )
     return halts.where(f"frozen_bars >= {min_bars:d}").drop("run")
 
@@ -57,7 +67,9 @@ def ticker_aliases(raw: DataFrame, metadata: DataFrame) -> DataFrame:
     """
     stored = raw.select(*BAR_KEY)
     misspelt = with_columns(stored, known_ticker="upper(trim(ticker))").where("known_ticker <> ticker")
-    strays = check_relationship(misspelt, metadata, "ticker").join(metadata.selectExpr("ticker AS known_ticker"), "known_ticker")
+    strays = check_relationship(misspelt, metadata, "ticker").join(
+        metadata.selectExpr("ticker AS known_ticker"), "known_ticker"
+    )
     taken = stored.selectExpr("ticker AS known_ticker", "date", "true AS taken")
     compared = strays.join(taken, ["known_ticker", "date"], "left").groupBy("ticker", "known_ticker")
     return compared.agg(*named(recoverable_bars="count_if(taken IS NULL)", colliding_bars="count(taken)"))

@@ -139,7 +139,8 @@ def recommendation_lists(portfolio: DataFrame) -> DataFrame:
     listed = portfolio.where("recommendation <> 'Hold'").selectExpr(
         "if(recommendation = 'Strong Sell', 'Sell', recommendation) AS list_name", *shown
     )
-    return fill_portfolio_defaults(numbered_within(listed, ["list_name"], _best_return_first()), "list_name", "place", *shown)
+    placed = numbered_within(listed, ["list_name"], _best_return_first())
+    return fill_portfolio_defaults(placed, "list_name", "place", *shown)
 
 
 def risk_distribution(portfolio: DataFrame) -> DataFrame:
@@ -175,6 +176,7 @@ def risk_return_quadrants(portfolio: DataFrame) -> DataFrame:
 
 def high_risk_screen(portfolio: DataFrame, quantile: float = 0.75) -> DataFrame:
     """The tickers whose volatility is strictly above the portfolio's ``quantile``, most volatile first."""
-    columns = ("ticker", "company_name", "volatility_30d", "return_20d", "sharpe_ratio", "max_drawdown_20d", "risk_category")
+    figures = ("volatility_30d", "return_20d", "sharpe_ratio", "max_drawdown_20d")
+    columns = ("ticker", "company_name", *figures, "risk_category")
     placed, cutoff = _by_volatility(fill_portfolio_defaults(portfolio, *columns), quantile)
     return placed.where(f"volatility_30d > {cutoff}").selectExpr("place", *columns, f"{cutoff} AS cutoff")

@@ -62,7 +62,8 @@ class ReturnPanel:
     @classmethod
     def of(cls, bars: DataFrame, days: int = SERIES_DAYS, min_returns: int = MIN_RETURNS) -> ReturnPanel:
         series = checkpointed(return_series(bars, days, min_returns))
-        ages, members = series.selectExpr("posexplode(ages)").selectExpr("collect_set(col)", "count_if(pos = 0)").first()
+        days_with_returns = series.selectExpr("posexplode(ages) AS (position, age)")
+        ages, members = days_with_returns.selectExpr("collect_set(age)", "count_if(position = 0)").first()
         return cls(series, tuple(sorted(ages)), members)
 
     def map(self, compute: Callable[[kernels.Block], dict], schema: str) -> DataFrame:

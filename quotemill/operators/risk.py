@@ -37,7 +37,9 @@ def peak_drawdowns(bars: DataFrame) -> DataFrame:
             current_drawdown_pct=f"max_by(100 * ({simple_return('last_level', 'peak')}), peak_date)",
         )
     )
-    dates = (f"if(worst.depth < 0, worst.{name}, NULL) AS {name}" for name in ("peak_date", "trough_date", "recovery_date"))
+    dates = (
+        f"if(worst.depth < 0, worst.{name}, NULL) AS {name}" for name in ("peak_date", "trough_date", "recovery_date")
+    )
     return worst.selectExpr("ticker", "worst.depth AS max_drawdown_pct", *dates, "current_drawdown_pct")
 
 
@@ -56,12 +58,16 @@ def value_at_risk(bars: DataFrame, days: int = 365, min_observations: int = MIN_
 
 def benchmark_beta(bars: DataFrame, indices: DataFrame, min_observations: int = MIN_OBSERVATIONS) -> DataFrame:
     """Regress each ticker's returns on each index's, both taken between the dates on which the two have a close."""
-    benchmarks = indices.where("close_price > 0").selectExpr("index_name", "date", f"{ticks('close_price')} AS index_level")
+    benchmarks = indices.where("close_price > 0").selectExpr(
+        "index_name", "date", f"{ticks('close_price')} AS index_level"
+    )
     # While Spark finds the indices small enough to broadcast, bars are shuffled once, before they are multiplied.
     paired = positive_closes(bars).repartition("ticker").join(benchmarks, "date")
     along_pair = "OVER (PARTITION BY ticker, index_name ORDER BY date)"
     stepped = with_columns(paired, previous=f"lag(level) {along_pair}", index_previous=f"lag(index_level) {along_pair}")
-    steps = with_columns(stepped, y=simple_return("level", "previous"), x=simple_return("index_level", "index_previous"))
+    steps = with_columns(
+        stepped, y=simple_return("level", "previous"), x=simple_return("index_level", "index_previous")
+    )
     moments = steps.groupBy("ticker", "index_name").agg(
         *named(
             observations="count(x)",

@@ -50,7 +50,9 @@ def run_durations(events: DataFrame, limit_seconds: int = TIME_LIMIT_SECONDS) ->
     later_minutes = (
         timed.groupBy(*minute)
         .agg(*named(ending="min(ending)"))
-        .selectExpr(*minute, f"min(ending) OVER (PARTITION BY {', '.join(RUN_KEY)} ORDER BY minute {backwards}) AS later")
+        .selectExpr(
+            *minute, f"min(ending) OVER (PARTITION BY {', '.join(RUN_KEY)} ORDER BY minute {backwards}) AS later"
+        )
     )
     own_minute = f"min(ending) OVER (PARTITION BY {', '.join(minute)} ORDER BY created_at DESC)"
     starts = with_columns(timed, ending=own_minute).where("status = 'RUNNING'")

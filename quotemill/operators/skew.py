@@ -20,7 +20,9 @@ def salt(rows: DataFrame, spread_by: str) -> str:
     return f"pmod(xxhash64({spread_by}), {int(rows.sparkSession.conf.get('spark.sql.shuffle.partitions'))})"
 
 
-def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str], spread_by: str, how: str = "inner") -> DataFrame:
+def join_summary(
+    rows: DataFrame, summary: DataFrame, keys: Sequence[str], spread_by: str, how: str = "inner"
+) -> DataFrame:
     """Join ``rows`` to a ``summary`` that has one row per key, without gathering any key's rows in one task.
 
     Spark cannot foresee how small an aggregate is, so the summary is computed first. It is broadcast if its measured

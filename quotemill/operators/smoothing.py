@@ -37,7 +37,10 @@ def with_recursions(rows: DataFrame, **recursions: Recursion) -> DataFrame:
         weights = {name: f"pow({literal(recursion.decay)}, _step)" for name, recursion in alike.items()}
         in_block = "OVER (PARTITION BY ticker, _block ORDER BY _step ROWS UNBOUNDED PRECEDING)"
         before = "OVER (PARTITION BY ticker ORDER BY _block, _step ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-        own = {name: f"{weights[name]} * sum(({inflow}) / {weights[name]}) {in_block}" for name, (_, inflow) in alike.items()}
+        own = {
+            name: f"{weights[name]} * sum(({inflow}) / {weights[name]}) {in_block}"
+            for name, (_, inflow) in alike.items()
+        }
         carried = {
             name: f"{name} + coalesce(last(if(_step = {length}, {name}, NULL), true) {before} * {weight}, 0)"
             for name, weight in weights.items()
@@ -58,7 +61,9 @@ def exponential_average(value: str, span: int) -> Recursion:
 def exponential_macd(bars: DataFrame, fast: int = 12, slow: int = 26, signal: int = 9) -> DataFrame:
     """MACD as charting tools draw it: two exponential averages, their difference, its own average and the gap."""
     closes = bars.selectExpr("ticker", "date", "double(close) AS close", f"{BAR_NUMBER} AS _bar")
-    averages = with_recursions(closes, ewma_12=exponential_average("close", fast), ewma_26=exponential_average("close", slow))
+    averages = with_recursions(
+        closes, ewma_12=exponential_average("close", fast), ewma_26=exponential_average("close", slow)
+    )
     lines = with_recursions(
         with_columns(averages, macd_line="ewma_12 - ewma_26"), signal_line=exponential_average("macd_line", signal)
     )
@@ -71,7 +76,9 @@ def smoothed_rsi_atr(bars: DataFrame, length: int = 14) -> DataFrame:
     if length < 2:
         raise ValueError(f"smoothing needs a length of at least 2, not {length}")
     moves = with_columns(
-        bars.selectExpr("ticker", "date", "high", "low", "close", f"{earlier('close')} AS previous", f"{BAR_NUMBER} AS _bar"),
+        bars.selectExpr(
+            "ticker", "date", "high", "low", "close", f"{earlier('close')} AS previous", f"{BAR_NUMBER} AS _bar"
+        ),
         gain="double(greatest(close - previous, 0))",
         loss="double(greatest(previous - close, 0))",
         true_range="double(greatest(high, low, close, previous) - least(high, low, close, previous))",
@@ -80,7 +87,8 @@ def smoothed_rsi_atr(bars: DataFrame, length: int = 14) -> DataFrame:
     means = with_columns(moves, **{f"mean_{name}": so_far(f"avg({name})") for name in series})
     recursions = {
         f"smooth_{name}": Recursion(
-            1 - 1 / length, f"CASE WHEN _bar < {length} THEN 0 WHEN _bar = {length} THEN mean_{name} ELSE {name} / {length} END"
+            1 - 1 / length,
+            f"CASE WHEN _bar < {length} THEN 0 WHEN _bar = {length} THEN mean_{name} ELSE {name} / {length} END",
         )
         for name in series
     }

@@ -44,7 +44,9 @@ def flag_ohlc_issues(bars: DataFrame) -> DataFrame:
 
 def intraday_return(bars: DataFrame) -> DataFrame:
     """Add the day's own move, from open to close."""
-    return with_columns(bars, daily_return_pct=percent_change(ticks("close"), ticks("open")), price_change="close - open")
+    return with_columns(
+        bars, daily_return_pct=percent_change(ticks("close"), ticks("open")), price_change="close - open"
+    )
 
 
 def intraday_range(bars: DataFrame) -> DataFrame:

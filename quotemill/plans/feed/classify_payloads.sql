@@ -1,6 +1,7 @@
 -- uses: payload_entries
 WITH counted AS (
-    SELECT payload_id, count(*) AS entries, count(*) FILTER (date IS NULL OR open + high + low + close + volume IS NULL) AS bad
+    SELECT payload_id, count(*) AS entries,
+        count(*) FILTER (date IS NULL OR open + high + low + close + volume IS NULL) AS bad
     FROM payload_entries GROUP BY payload_id
 ), documents AS (
     SELECT DISTINCT payload_id, ticker, fetched_at, try_cast(body AS JSON) AS document FROM quote_payloads

@@ -10,4 +10,6 @@ WITH aged AS (
 SELECT m.ticker, last_status, last_ok_at, coalesce(failures, 0) AS failures_since,
     (SELECT max(date) FROM raw_stock_prices r WHERE r.ticker = m.ticker) AS last_stored_date
 FROM active_instruments m LEFT JOIN histories USING (ticker)
-WHERE m.ticker NOT IN (SELECT ticker FROM classify_payloads WHERE status = 'ok' AND fetched_at::DATE = DATE '2024-06-27')
+WHERE m.ticker NOT IN (
+    SELECT ticker FROM classify_payloads WHERE status = 'ok' AND fetched_at::DATE = DATE '2024-06-27'
+)

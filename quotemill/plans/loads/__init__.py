@@ -76,17 +76,25 @@ def cascade_delete(spark: SparkSession, folder: str) -> DataFrame:
     instruments.cascade_delete(warehouse, instruments.requests_to(inputs.requests(spark, folder), "delete"))
     states |= {"bars_after": warehouse.read(PRICES), "known_after": warehouse.read(METADATA)}
 
-    tagged = reduce(DataFrame.union, (rows.selectExpr("ticker", f"'{state}' AS state") for state, rows in states.items()))
+    tagged = reduce(
+        DataFrame.union, (rows.selectExpr("ticker", f"'{state}' AS state") for state, rows in states.items())
+    )
     counts = tagged.groupBy("ticker").agg(*named(**{state: f"count_if(state = '{state}')" for state in states}))
     return counts.selectExpr(
-        "ticker", "known_before > known_after AS deleted", "known_after > 0 AS has_metadata", "bars_before", "bars_after"
+        "ticker",
+        "known_before > known_after AS deleted",
+        "known_after > 0 AS has_metadata",
+        "bars_before",
+        "bars_after",
     )
 
 
 def load_audit(spark: SparkSession, folder: str) -> DataFrame:
     """The run-log entries written for each day on which responses landed."""
     entries = loads.load_audit(inputs.scratch_warehouse(spark, folder, METADATA), folder)
-    return entries.selectExpr("job_name", "execution_date", "status", "records_processed", "tickers_processed", "error_message")
+    return entries.selectExpr(
+        "job_name", "execution_date", "status", "records_processed", "tickers_processed", "error_message"
+    )
 
 
 def incremental_indicators(spark: SparkSession, folder: str, run_date: date = RUN_DATE) -> DataFrame:

@@ -48,7 +48,8 @@ def active_instruments(spark: SparkSession, folder: str) -> DataFrame:
 
 def latest_prices(spark: SparkSession, folder: str) -> DataFrame:
     """Each known instrument's most recent stored bar, published as the view ``vw_latest_prices``."""
-    staging.latest_prices(inputs.raw(spark, folder), inputs.metadata(spark, folder)).createOrReplaceTempView(LATEST_PRICES)
+    latest = staging.latest_prices(inputs.raw(spark, folder), inputs.metadata(spark, folder))
+    latest.createOrReplaceTempView(LATEST_PRICES)
     return spark.table(LATEST_PRICES)
 
 
@@ -97,7 +98,9 @@ def portfolio_history(spark: SparkSession, folder: str, as_of: date = RUN_DATE)
     return portfolio.portfolio_history(inputs.unranked_daily(spark, folder, as_of))
 
 
-def build_marts(spark: SparkSession, folder: str, as_of: date = RUN_DATE, windows: Windows = DEFAULT_WINDOWS) -> DataFrame:
+def build_marts(
+    spark: SparkSession, folder: str, as_of: date = RUN_DATE, windows: Windows = DEFAULT_WINDOWS
+) -> DataFrame:
     """Publish the two staging views and the three marts, and return control totals read from each."""
 
     def totals(name: str, rows: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
--- Every indicator of {bars}, with frames of {short}, {long}, {volatility} and {rsi} bars. Closes are counted in ticks (c)
+-- Every indicator of {bars}, with frames of {short}, {long}, {volatility} and {rsi} bars. Closes are in ticks (c)
 -- and returns in hundredths (r), and each frame is summed on its own.
 WITH whole AS (
     SELECT *, (close * 10000)::HUGEINT AS c, round(daily_return_pct * 100)::HUGEINT AS r FROM {bars}
@@ -51,5 +51,6 @@ SELECT ticker, date, close, adj_close, volume, daily_return_pct,
     round(100 * n_volume * volume::HUGEINT / nullif(s_volume, 0)) / 100 + 0 AS volume_ratio,
     ['Bearish', 'Neutral', 'Bullish'][2 + sign(s_short * n_long - s_long * n_short)] AS trend_signal,
     if(gap * gap * pairs > reach_squared, if(gap > 0, 'Overbought', 'Oversold'), 'Normal') AS bollinger_signal,
-    if(falls > 0 AND 3 * rises > 7 * falls, 'Overbought', if(7 * rises < 3 * falls, 'Oversold', 'Neutral')) AS rsi_signal
+    if(falls > 0 AND 3 * rises > 7 * falls, 'Overbought', if(7 * rises < 3 * falls, 'Oversold', 'Neutral'))
+        AS rsi_signal
 FROM banded

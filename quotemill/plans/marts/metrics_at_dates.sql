@@ -10,7 +10,8 @@ WITH periods AS (
     GROUP BY ALL
 )
 SELECT p.ticker, p.company_name, p.sector, analysis_date,
-    today.price AS current_price, today.volume AS current_volume, today.volatility_30d, today.rsi_14, today.trend_signal,
+    today.price AS current_price, today.volume AS current_volume, today.volatility_30d, today.rsi_14,
+    today.trend_signal,
     today.pct_change_1d AS return_1d, today.pct_change_20d AS return_20d, today.ytd_return_pct AS return_ytd,
     round(10000 * ((today.price - base.price) * 10000)::BIGINT / nullif(base.price * 10000, 0)::BIGINT) / 100 + 0
         AS return_90d,

@@ -7,7 +7,8 @@ SELECT m.*, s.* EXCLUDE (sector, analysis_date, stocks_in_sector),
         if(return_20d > -5, 'D', 'F')) AS performance_grade,
     if(volatility_30d <= 30, if(volatility_30d < 15, 'Low Risk', 'Medium Risk'), 'High Risk') AS risk_category,
     CASE trend_signal
-        WHEN 'Bullish' THEN if(rsi_14 BETWEEN 40 AND 60 AND sharpe_ratio > 0.5, 'Strong Buy', if(return_20d > 0, 'Buy', 'Hold'))
+        WHEN 'Bullish' THEN
+            if(rsi_14 BETWEEN 40 AND 60 AND sharpe_ratio > 0.5, 'Strong Buy', if(return_20d > 0, 'Buy', 'Hold'))
         WHEN 'Bearish' THEN if(rsi_14 > 70, 'Sell', if(return_20d < -5, 'Strong Sell', 'Hold'))
         ELSE 'Hold'
     END AS recommendation

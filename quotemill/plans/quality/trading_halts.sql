@@ -1,6 +1,7 @@
 -- uses: staged_prices
 WITH marked AS (
-    SELECT *, close IS DISTINCT FROM lag(close) OVER w OR coalesce(high > low, false) AS traded, lead(date) OVER w AS next_date
+    SELECT *, close IS DISTINCT FROM lag(close) OVER w OR coalesce(high > low, false) AS traded,
+        lead(date) OVER w AS next_date
     FROM staged_prices WINDOW w AS (PARTITION BY ticker ORDER BY date)
 ), anchored AS (
     SELECT *, max(date) FILTER (traded) OVER (PARTITION BY ticker ORDER BY date) AS last_traded FROM marked

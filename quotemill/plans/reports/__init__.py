@@ -21,7 +21,8 @@ def _stored_portfolio(spark: SparkSession, folder: str, as_of: date) -> DataFram
 
 def portfolio_leaderboard(spark: SparkSession, folder: str, as_of: date = RUN_DATE) -> DataFrame:
     """The portfolio ordered by 20-day return, with defaults for missing values."""
-    return reports.portfolio_leaderboard(checkpointed(fct_portfolio_analytics(inputs.unranked_daily(spark, folder, as_of))))
+    mart = fct_portfolio_analytics(inputs.unranked_daily(spark, folder, as_of))
+    return reports.portfolio_leaderboard(checkpointed(mart))
 
 
 def portfolio_overview(spark: SparkSession, folder: str, as_of: date = RUN_DATE) -> DataFrame:
@@ -101,7 +102,9 @@ def recent_indicators(
     return pages.recent_indicators(indicators, inputs.instruments(spark, folder), as_of, days, ticker)
 
 
-def recent_performance(spark: SparkSession, folder: str, as_of: date = RUN_DATE, days: int = LOOKBACK_DAYS) -> DataFrame:
+def recent_performance(
+    spark: SparkSession, folder: str, as_of: date = RUN_DATE, days: int = LOOKBACK_DAYS
+) -> DataFrame:
     """The daily leaderboards of the last ``days``, newest first."""
     return pages.recent_performance(inputs.daily(spark, folder, as_of), as_of, days)
 

@@ -7,7 +7,18 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from quotemill.models import anomalies, clusters, forecasts
-from quotemill.operators import backtests, factors, history, market, neighbours, peers, portfolio, repairs, risk, smoothing
+from quotemill.operators import (
+    backtests,
+    factors,
+    history,
+    market,
+    neighbours,
+    peers,
+    portfolio,
+    repairs,
+    risk,
+    smoothing,
+)
 from quotemill.operators.performance import daily_metrics
 from quotemill.operators.returns import ReturnPanel
 from quotemill.plans import inputs
@@ -125,12 +136,16 @@ def risk_parity_weights(spark: SparkSession, folder: str) -> DataFrame:
     return factors.risk_parity_weights(ReturnPanel.of(inputs.clean(spark, folder)))
 
 
-def direction_forecast(spark: SparkSession, folder: str, as_of: date = RUN_DATE, split: date = FORECAST_SPLIT) -> DataFrame:
+def direction_forecast(
+    spark: SparkSession, folder: str, as_of: date = RUN_DATE, split: date = FORECAST_SPLIT
+) -> DataFrame:
     """The learned probability that a ticker's next close is higher."""
     return forecasts.direction_forecast(inputs.indicators(spark, folder, as_of), split)
 
 
-def volatility_forecast(spark: SparkSession, folder: str, as_of: date = RUN_DATE, split: date = FORECAST_SPLIT) -> DataFrame:
+def volatility_forecast(
+    spark: SparkSession, folder: str, as_of: date = RUN_DATE, split: date = FORECAST_SPLIT
+) -> DataFrame:
     """The learned estimate of a ticker's volatility over its next 20 bars."""
     return forecasts.volatility_forecast(inputs.indicators(spark, folder, as_of), split)
 

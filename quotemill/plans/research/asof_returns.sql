@@ -1,6 +1,7 @@
 -- uses: staged_prices
 WITH ends AS (
-    SELECT ticker, max(date) AS end_date, arg_max(close, date) AS end_close, unnest([30, 60, 90, 180, 365]) AS lookback_days
+    SELECT ticker, max(date) AS end_date, arg_max(close, date) AS end_close,
+        unnest([30, 60, 90, 180, 365]) AS lookback_days
     FROM staged_prices GROUP BY ticker
 ), starts AS (
     SELECT *, max(end_date) OVER () - lookback_days AS first_day FROM ends

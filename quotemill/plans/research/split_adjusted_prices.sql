@@ -9,7 +9,8 @@ WITH around AS (
     FROM (SELECT *, unnest([2, 3, 4, 5, 10, 20]) AS ratio FROM around)
     WHERE abs(abs(fall) - ln(ratio)) < 0.08 AND 2 * abs(with_previous) > abs(fall) AND 2 * abs(with_next) > abs(fall)
 ), factored AS (
-    SELECT *, (SELECT coalesce(product(split_ratio), 1) FROM splits s WHERE s.ticker = a.ticker AND s.date > a.date) AS factor
+    SELECT *,
+        (SELECT coalesce(product(split_ratio), 1) FROM splits s WHERE s.ticker = a.ticker AND s.date > a.date) AS factor
     FROM around a
 )
 SELECT ticker, date, close, volume, split_ratio, close / factor AS adjusted_close, volume * factor AS adjusted_volume

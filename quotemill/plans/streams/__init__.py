@@ -22,7 +22,7 @@ def stream_ingest(spark: SparkSession, folder: str, pace: Pace = DRAIN, run_date
 
 
 def stream_refresh(spark: SparkSession, folder: str, pace: Pace = DRAIN, run_date: date = RUN_DATE) -> DataFrame:
-    """The portfolio mart after the streamed loads. It has no rows if the last gate failed, as it is then out of date."""
+    """The portfolio mart after the streamed loads; no rows if the last gate failed, as it is then out of date."""
     warehouse = inputs.scratch_warehouse(spark, folder, PRICES, METADATA)
     last = ingest.stream_refresh(warehouse, folder, run_date, pace, now=load_time(run_date))
     mart = warehouse.read(PORTFOLIO)

@@ -35,7 +35,9 @@ def _parsed(text: str, schema: str) -> str:
 def _is_one_json_value(text: str) -> str:
     """Spark ignores what follows the first value, so the text is read as an array that must end in a marker."""
     marker = f"string(xxhash64({text}))"
-    items = _parsed(f"""concat('[', {text}, ',{{"end of text":"', {marker}, '"}}]')""", "array<struct<`end of text`:string>>")
+    items = _parsed(
+        f"""concat('[', {text}, ',{{"end of text":"', {marker}, '"}}]')""", "array<struct<`end of text`:string>>"
+    )
     return f"slice({items}.`end of text`, 2, 2) <=> array({marker})"
 
 
@@ -75,7 +77,9 @@ def _made_plain(entries: str) -> str:
         size = f"abs(try_cast(if({text} RLIKE {literal(_NUMERAL)}, {text}, NULL) AS double))"
         return f"CASE WHEN {size} < 1e-5 THEN '0' WHEN {size} < 1e9 THEN {text} END"
 
-    texts = struct([*(f"{price(f'entry.value.`{key}`')} AS `{key}`" for key in PRICE_KEYS.values()), f"entry.value.`{VOLUME_KEY}`"])
+    texts = struct(
+        [*(f"{price(f'entry.value.`{key}`')} AS `{key}`" for key in PRICE_KEYS.values()), f"entry.value.`{VOLUME_KEY}`"]
+    )
     day = f"if(entry.key RLIKE {literal(_DATES)}, entry.key, NULL)"
     is_last = f"(entry, i) -> array_position(reverse({entries}.key), entry.key) = size({entries}) - i"
     distinct = f"if(size(array_distinct({entries}.key)) = size({entries}), {entries}, filter({entries}, {is_last}))"
@@ -107,11 +111,18 @@ def screen_payloads(payloads: DataFrame) -> DataFrame:
     if is_small(payloads):
         # The text is compressed some twenty times, so a file too small to be split still holds work for every core.
         rows = rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, "payload_id")
-    steps = {"_keys": "json_object_keys(body)", "_entries": _series_entries(), "_bars": _typed_bars("_entries"), "_status": _status()}
+    steps = {
+        "_keys": "json_object_keys(body)",
+        "_entries": _series_entries(),
+        "_bars": _typed_bars("_entries"),
+        "_status": _status(),
+    }
     for name, expression in steps.items():
         rows = rows.selectExpr("*", f"{expression} AS {name}")
     accepted = f"_status = '{ACCEPTED}'"
-    verdict = {"status": "_status", "bar_count": f"if({accepted}, size(_bars), 0L)", "bars": f"if({accepted}, _bars, NULL)"}
+    verdict = {
+        "status": "_status", "bar_count": f"if({accepted}, size(_bars), 0L)", "bars": f"if({accepted}, _bars, NULL)"
+    }
     # Coming out of a one-row generator keeps Catalyst from copying the parsing into filters on these columns.
     return rows.selectExpr(*payloads.columns, one_row_each([verdict]))
 
@@ -125,7 +136,9 @@ def bars_of(screened: DataFrame) -> DataFrame:
     """One row per bar of an accepted response. The service has no adjusted close, so the close stands in."""
     delivery = ("payload_id", "fetched_at", "ticker")
     bars = screened.selectExpr(*delivery, "inline(bars)")
-    return bars.selectExpr(*delivery, "date", *(f"quote.{name}" for name in PRICE_KEYS), "quote.close AS adj_close", "quote.volume")
+    return bars.selectExpr(
+        *delivery, "date", *(f"quote.{name}" for name in PRICE_KEYS), "quote.close AS adj_close", "quote.volume"
+    )
 
 
 def rejects_of(screened: DataFrame) -> DataFrame:

@@ -66,7 +66,9 @@ class Warehouse:
         for name in names:
             self.table(name).create(adopt=table_path(source_folder, name))
 
-    def materialize(self, rows: DataFrame, name: str, kind: Literal["table", "view"] = "table", **notes: object) -> DataFrame:
+    def materialize(
+        self, rows: DataFrame, name: str, kind: Literal["table", "view"] = "table", **notes: object
+    ) -> DataFrame:
         """Publish ``rows`` under a name that SQL can query, and return what was published.
 
         A table is written with its ``notes`` and replaces the earlier one entirely; a view only keeps the plan.

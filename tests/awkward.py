@@ -20,11 +20,15 @@ def _prices(dice: random.Random) -> list[dict]:
     for number, ticker in enumerate(TICKERS):
         close = dice.choice([0.05, 3, 40, 90_000])
         for day in days[-dice.choice([45, 70, 130, 600]) :]:
-            opening, close = close, max(round(close * (1 + market[day] + dice.gauss(0, 0.003 * (number % 6))), 3), 0.001)
+            opening, close = close, max(
+                round(close * (1 + market[day] + dice.gauss(0, 0.003 * (number % 6))), 3), 0.001
+            )
             values = {"open": opening, "high": max(opening, close), "low": min(opening, close)}
             row = bar(ticker, day, close, volume=dice.choice([0, 500, 500, 900, 2**40]), **values)
             faults = [{"open": None}, {"high": None, "low": None}, {"volume": None}, {"volume": -7}, {"low": close + 1}]
-            faults += [{"open": 0, "low": 0}, bar(ticker, day, 0, high=0, low=0), bar(ticker, day, -close, high=None, low=None)]
+            faults += [
+                {"open": 0, "low": 0}, bar(ticker, day, 0, high=0, low=0), bar(ticker, day, -close, high=None, low=None)
+            ]
             if day < RUN_DATE - timedelta(10):
                 faults.append({"close": None})
             if dice.random() > 0.04:
@@ -58,7 +62,13 @@ def _extracts(dice: random.Random) -> list[dict]:
     tickers, days = ["T00"] * 12 + [*TICKERS[:11], None, "ELEVENCHARS"], [*weekdays(6), date(2021, 3, 1), None]
     rows = [
         {
-            **extract(number, dice.choice(tickers), dice.choice(days), dice.choice(closes), volume=dice.choice([0, 5, 5, 5, None])),
+            **extract(
+                number,
+                dice.choice(tickers),
+                dice.choice(days),
+                dice.choice(closes),
+                volume=dice.choice([0, 5, 5, 5, None]),
+            ),
             "batch_id": number % 7,
             "fetched_at": datetime(2024, dice.choice([5, 6]), dice.choice([1, 20, 27]), dice.choice([0, 23])),
         }

@@ -74,7 +74,9 @@ def instrument(ticker: str, **others: object) -> dict:
     return {"ticker": ticker, "company_name": f"{ticker} Works", "sector": "Tools", "is_active": True, **others}
 
 
-def extract(number: int, ticker: str | None, day: date | None, close: float | None, hour: int = 18, **others: object) -> dict:
+def extract(
+    number: int, ticker: str | None, day: date | None, close: float | None, hour: int = 18, **others: object
+) -> dict:
     fetch = {"extract_id": number, "batch_id": 1, "fetched_at": datetime(2024, 6, 27, hour)}
     return {**fetch, **bar(ticker, day, close, **others)}
 
@@ -83,7 +85,9 @@ def quote(close: object, volume: object = "1000") -> dict:
     return {"1. open": close, "2. high": close, "3. low": close, "4. close": close, "5. volume": volume}
 
 
-def response(number: int, ticker: str, closes: Mapping[date, float] | str | None, fetched_at: datetime | None = None) -> dict:
+def response(
+    number: int, ticker: str, closes: Mapping[date, float] | str | None, fetched_at: datetime | None = None
+) -> dict:
     """A landed response with the given closes, or with the given text as its body."""
     body = closes
     if isinstance(closes, Mapping):
@@ -113,7 +117,9 @@ def land(folder: Path | str, **tables: Iterable[Mapping] | pa.Table) -> str:
         target = Path(folder) / f"{name}.parquet"
         target.mkdir(parents=True, exist_ok=True)
         number = len(list(target.iterdir()))
-        pq.write_table(rows if isinstance(rows, pa.Table) else arrow_table(name, rows), target / f"{number:03d}.parquet")
+        pq.write_table(
+            rows if isinstance(rows, pa.Table) else arrow_table(name, rows), target / f"{number:03d}.parquet"
+        )
     return str(folder)
 
 
@@ -173,7 +179,9 @@ def stopped_before_commit(number: int) -> Iterator[None]:
             raise OSError("stopped for the test")
         publish(storage, path, text)
 
-    with mock.patch.object(Storage, "publish_text", publish_or_stop), pytest.raises(Exception, match="stopped for the test"):
+    with mock.patch.object(
+        Storage, "publish_text", publish_or_stop
+    ), pytest.raises(Exception, match="stopped for the test"):
         yield
 
 

@@ -31,7 +31,9 @@ def test_a_warehouses_life_from_the_command_line(warehouse, tmp_path, capsys):
     assert list(csv.DictReader(next(target.glob("*.csv")).read_text().splitlines())) == [{"top": "38.5"}]
 
     assert main(["load-extracts", *where, *source]) == 0
-    assert [main(["gate", *where, *day]), main(["check", *where]), main(["refresh", *where, *source, *day])] == [1, 1, 1]
+    assert [
+        main(["gate", *where, *day]), main(["check", *where]), main(["refresh", *where, *source, *day])
+    ] == [1, 1, 1]
     assert "null_close" in capsys.readouterr().err
 
     assert main(["delete-instruments", *where, *source]) == 0

@@ -32,7 +32,9 @@ def panel_of(spark, returns):
     """A panel whose members have the given returns, up to the rounding of their prices."""
     closes = np.round(1000 * np.cumprod(1 + np.c_[np.zeros(len(returns)), returns], axis=1), 4)
     tickers = [f"T{number:04d}" for number in range(len(returns))]
-    bars = frame(spark, "raw_stock_prices", [row for ticker, past in zip(tickers, closes) for row in history(ticker, past)])
+    bars = frame(
+        spark, "raw_stock_prices", [row for ticker, past in zip(tickers, closes) for row in history(ticker, past)]
+    )
     return ReturnPanel.of(bars), tickers, closes[:, 1:] / closes[:, :-1] - 1
 
 
@@ -70,7 +72,9 @@ def test_market_factor_is_the_leading_eigenvector(spark, market):
     tickers, returns = member_matrix(market)
     values, vectors = np.linalg.eigh(np.corrcoef(returns))
     result = rows_of(QUERIES["market_factor"](spark, market))
-    assert in_order(result, tickers, "loading") == pytest.approx(vectors[:, -1] * np.sign(vectors[:, -1].sum()), abs=1e-10)
+    assert in_order(result, tickers, "loading") == pytest.approx(
+        vectors[:, -1] * np.sign(vectors[:, -1].sum()), abs=1e-10
+    )
     assert in_order(result, tickers, "explained_share") == pytest.approx(values[-1] / len(tickers), abs=1e-12)
 
 

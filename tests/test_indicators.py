@@ -30,7 +30,9 @@ def test_the_days_return_runs_from_open_and_the_change_from_the_last_close(spark
 
 def test_steady_rise_has_plain_means_and_a_neutral_rsi_of_100(spark):
     last = mart(spark, history("A", range(1, 27)))[-1]
-    assert [last[name] for name in ("ema_12", "ema_26", "macd", "rsi_14", "rsi_signal")] == [20.5, 13.5, 7, 100, "Neutral"]
+    assert [
+        last[name] for name in ("ema_12", "ema_26", "macd", "rsi_14", "rsi_signal")
+    ] == [20.5, 13.5, 7, 100, "Neutral"]
 
 
 def test_frames_skip_dropped_bars(spark):
@@ -56,7 +58,9 @@ def test_a_deviation_on_an_exact_half_rounds_up(spark):
 
 def test_flat_prices_sit_on_both_bands(spark):
     last = mart(spark, history("A", [3, 99999999.9999] + [12345678.915] * 20))[-1]
-    assert (last["bollinger_upper"], last["bollinger_lower"], last["bollinger_signal"]) == (12345678.92, 12345678.92, "Normal")
+    assert (
+        last["bollinger_upper"], last["bollinger_lower"], last["bollinger_signal"]
+    ) == (12345678.92, 12345678.92, "Normal")
 
 
 def test_bars_older_than_the_mart_still_fill_its_frames(spark):
@@ -117,7 +121,9 @@ def deviation(values):
 def by_definition(bars, windows):
     """The last bar's indicators in exact fractions."""
     closes = [Fraction(row["close"]) for row in bars]
-    returns = [rounded(100 * (close / Fraction(row["open"]) - 1)) if row["open"] else None for row, close in zip(bars, closes)]
+    returns = [
+        rounded(100 * (close / Fraction(row["open"]) - 1)) if row["open"] else None for row, close in zip(bars, closes)
+    ]
     volumes = [Fraction(row["volume"]) for row in bars[-20:] if row["volume"] is not None]
     moves = [0, *(new - old for old, new in pairwise(closes))][-windows.rsi :]
     rises, falls = sum(max(move, 0) for move in moves), sum(max(-move, 0) for move in moves)
@@ -154,7 +160,10 @@ BARS = st.lists(st.tuples(PRICES, st.none() | PRICES, st.none() | st.integers(-1
 @given(st.lists(BARS, min_size=8, max_size=12), st.builds(Windows, *[st.integers(1, 30)] * 4))
 def test_indicators_equal_their_definitions_in_exact_fractions(spark, series, windows):
     histories = [
-        [bar(f"T{n:02d}", day, close, open=opening, volume=volume) for day, (close, opening, volume) in zip(weekdays(45), rows)]
+        [
+            bar(f"T{n:02d}", day, close, open=opening, volume=volume)
+            for day, (close, opening, volume) in zip(weekdays(45), rows)
+        ]
         for n, rows in enumerate(series)
     ]
     wanted = [by_definition(bars[: end + 1], windows) for bars in histories for end in range(len(bars))]

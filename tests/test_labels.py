@@ -17,7 +17,9 @@ CASES = {
     labels.portfolio_risk_category: risk("High", "Low", "Low", "Medium", "Medium", "High"),
     labels.report_risk_category: risk("Medium", "Low", "Low", "Medium", "High", "High"),
     labels.trend_signal: {(2, 1): "Bullish", (1, 2): "Bearish", (1, 1): "Neutral", (None, 1): "Neutral"},
-    labels.bollinger_signal: {(4, 3, 1): "Overbought", (3, 3, 1): "Normal", (0, 3, 1): "Oversold", (4, None, None): "Normal"},
+    labels.bollinger_signal: {
+        (4, 3, 1): "Overbought", (3, 3, 1): "Normal", (0, 3, 1): "Oversold", (4, None, None): "Normal"
+    },
     labels.rsi_signal: {
         (71, 29): "Overbought",
         (70, 30): "Neutral",
@@ -64,6 +66,8 @@ def test_rule(spark, rule):
     assert list(spark.range(1).selectExpr(*expressions).first()) == list(CASES[rule].values())
 
 
-@pytest.mark.parametrize("value", ["it's", "back\\slash", "${spark.app.name}", "line\nbreak", "\U0001f600", "", -1e-7, 0.1])
+@pytest.mark.parametrize(
+    "value", ["it's", "back\\slash", "${spark.app.name}", "line\nbreak", "\U0001f600", "", -1e-7, 0.1]
+)
 def test_literals_come_back_unchanged(spark, value):
     assert spark.sql(f"SELECT {literal(value)}").first()[0] == value

@@ -1,5 +1,5 @@
 import uuid
-from datetime import date, datetime, timedelta
+from datetime import datetime, timedelta
 from decimal import Decimal
 
 import pytest
@@ -39,7 +39,9 @@ def prepare(warehouse, tmp_path, active=True):
     closes = dict.fromkeys([JANUARY - timedelta(1), JANUARY, TOO_OLD, WEEK_AGO, YESTERDAY, RUN_DATE], 20)
     landing = input_folder(
         tmp_path / "in",
-        raw_stock_prices=[bar("A", day, 10, id=f"stored {day}", created_at=CREATED) for day in (JANUARY, TOO_OLD, YESTERDAY)],
+        raw_stock_prices=[
+            bar("A", day, 10, id=f"stored {day}", created_at=CREATED) for day in (JANUARY, TOO_OLD, YESTERDAY)
+        ],
         stock_metadata=[instrument("A", is_active=active), instrument("OFF", is_active=False)],
         quote_payloads=[
             response(1, "A", closes),
@@ -48,7 +50,9 @@ def prepare(warehouse, tmp_path, active=True):
             response(4, "OFF", closes),
             *[response(5, "A", '{"Note": "slow down"}')] * 2,
         ],
-        run_logs=[{"id": "earlier", "job_name": "old", "execution_date": JANUARY, "status": "SUCCESS", "records_processed": 4}],
+        run_logs=[
+            {"id": "earlier", "job_name": "old", "execution_date": JANUARY, "status": "SUCCESS", "records_processed": 4}
+        ],
     )
     warehouse.adopt(landing, PRICES, METADATA)
     return landing
@@ -62,7 +66,9 @@ def log(warehouse):
     return [(row["status"], row["records_processed"]) for row in rows_of(warehouse.read(RUN_LOG), "created_at")]
 
 
-AFTER_DAILY_LOAD = {("A", JANUARY): 10, ("A", TOO_OLD): 10, ("A", WEEK_AGO): 20, ("A", YESTERDAY): 20, ("A", RUN_DATE): 21}
+AFTER_DAILY_LOAD = {
+    ("A", JANUARY): 10, ("A", TOO_OLD): 10, ("A", WEEK_AGO): 20, ("A", YESTERDAY): 20, ("A", RUN_DATE): 21
+}
 
 
 def test_daily_load_upserts_logs_and_quarantines_and_can_be_repeated(warehouse, tmp_path):
@@ -79,7 +85,9 @@ def test_daily_load_upserts_logs_and_quarantines_and_can_be_repeated(warehouse,
     loads.incremental_load(warehouse, landing, RUN_DATE)
     assert rows_of(warehouse.read(PRICES), "date") == stored
     assert log(warehouse) == [("RUNNING", 0), ("SUCCESS", 3)] * 2
-    assert rows_of(warehouse.read(REJECTED_PAYLOADS)) == [{**response(5, "A", '{"Note": "slow down"}'), "reason": "note"}]
+    assert rows_of(warehouse.read(REJECTED_PAYLOADS)) == [
+        {**response(5, "A", '{"Note": "slow down"}'), "reason": "note"}
+    ]
 
 
 @pytest.mark.parametrize("commit", [1, 2, 3, 4])
@@ -129,7 +137,9 @@ def test_the_audit_leaves_earlier_log_rows_alone(warehouse, tmp_path):
 
 
 def test_a_late_older_extract_does_not_undo_a_correction(spark, warehouse):
-    correction, original = extract(1, "A", RUN_DATE, 1.00005, hour=20, volume=None), extract(2, "A", RUN_DATE, 7.0, hour=18)
+    correction, original = extract(
+        1, "A", RUN_DATE, 1.00005, hour=20, volume=None
+    ), extract(2, "A", RUN_DATE, 7.0, hour=18)
     unusable = [extract(3, "A", RUN_DATE, float("nan"), hour=23), extract(4, None, RUN_DATE, 1e8)]
     for batch in ([correction, *unusable], [original, *unusable]):
         loads.upsert_extracts(warehouse, frame(spark, "price_extracts", batch))
@@ -169,7 +179,9 @@ def test_instruments_are_added_once_and_never_overwritten(spark, warehouse, tmp_
     for _ in range(2):
         instruments.init_warehouse(warehouse, frame(spark, "ticker_requests", requests))
     dimension = rows_of(warehouse.read(METADATA), "ticker")
-    assert [(row["company_name"], row["is_active"]) for row in dimension] == [("A Works", True), ("First", True), ("OFF Works", False)]
+    assert [(row["company_name"], row["is_active"]) for row in dimension] == [
+        ("A Works", True), ("First", True), ("OFF Works", False)
+    ]
     assert column(warehouse.read(REJECTED_REQUESTS), "reason") == ["company_name: too_long"]
     assert all(warehouse.table(name).exists for name in BASE_TABLES)
 

@@ -40,7 +40,9 @@ def test_five_bars_worked_out_by_hand(spark):
     assert {name: [row[name] for row in rows] for name in wanted} == wanted
 
     portfolio = fct_portfolio_analytics(daily)
-    wanted = {"current_price": 99, "sharpe_ratio": -0.67, "win_rate_pct": 40, "avg_volume_30d": 2000, "return_90d": None}
+    wanted = {
+        "current_price": 99, "sharpe_ratio": -0.67, "win_rate_pct": 40, "avg_volume_30d": 2000, "return_90d": None
+    }
     wanted |= {"performance_grade": "F", "risk_category": "Low Risk", "recommendation": "Hold", "excess_return_1d": 0}
     assert rows_of(portfolio.select(*wanted)) == [wanted]
     assert portfolio.dtypes == list(WAREHOUSE_SCHEMAS[PORTFOLIO].items())
@@ -67,7 +69,9 @@ def test_stale_and_inactive_tickers_stay_in_the_portfolio(spark):
     rows = by_ticker(fct_portfolio_analytics(daily_mart(spark, rising + stale + gone + history("OFF", [5, 6]), known)))
 
     assert set(rows) == {"UP", "STALE", "OFF"}
-    ratings = [rows["STALE"][name] for name in ("current_price", "performance_grade", "risk_category", "recommendation")]
+    ratings = [
+        rows["STALE"][name] for name in ("current_price", "performance_grade", "risk_category", "recommendation")
+    ]
     assert ratings == [None, "F", "High Risk", "Hold"]
     assert rows["STALE"]["sharpe_ratio"] is not None
     assert (rows["OFF"]["return_1d"], rows["OFF"]["sector"], rows["OFF"]["sector_return_1d"]) == (20, None, None)
@@ -77,7 +81,9 @@ def test_stale_and_inactive_tickers_stay_in_the_portfolio(spark):
 
 def test_the_90_day_return_needs_a_bar_exactly_90_days_back(spark):
     friday = date(2024, 6, 28)
-    assert column(fct_portfolio_analytics(daily_mart(spark, history("A", range(1, 90), friday))), "return_90d") == [None]
+    assert column(
+        fct_portfolio_analytics(daily_mart(spark, history("A", range(1, 90), friday))), "return_90d"
+    ) == [None]
 
 
 def test_a_month_of_the_history_equals_the_mart_cut_off_there(spark, awkward):
@@ -108,12 +114,16 @@ def test_holdings_round_halves_away_from_zero_and_show_no_negative_zero(spark):
     [("NULL", ["Medium Risk", "High Risk"]), ("'Low Risk'", [None, "Low Risk"])],
 )
 def test_the_fallback_risk_class_applies_only_if_the_column_has_no_value(spark, stored, wanted):
-    mart = spark.sql(f"VALUES ('A', NULL, string(NULL)), ('B', 30D, {stored}) AS t(ticker, volatility_30d, risk_category)")
+    mart = spark.sql(
+        f"VALUES ('A', NULL, string(NULL)), ('B', 30D, {stored}) AS t(ticker, volatility_30d, risk_category)"
+    )
     assert column(reports.fallback_risk_category(mart), "risk_category", "ticker") == wanted
 
 
 def test_charts_get_defaults_for_absent_columns(spark):
-    old_mart = spark.sql(f"VALUES ('A', DATE '{RUN_DATE}', double(NULL)), ('B', DATE '{RUN_DATE}', 1D) AS t(ticker, date, macd)")
+    old_mart = spark.sql(
+        f"VALUES ('A', DATE '{RUN_DATE}', double(NULL)), ('B', DATE '{RUN_DATE}', 1D) AS t(ticker, date, macd)"
+    )
     known = frame(spark, "stock_metadata", [instrument("A"), instrument("B")])
     [row] = rows_of(pages.indicator_history(old_mart, known, RUN_DATE, ticker="A"))
     shown = [row[name] for name in ("ticker", "macd", "sma_20", "rsi_14", "trend_signal", "volume_direction")]

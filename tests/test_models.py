@@ -33,20 +33,28 @@ def test_direction_forecast_holds_up_on_later_days(spark):
     scored = QUERIES["direction_forecast"](spark, folder).toArrow().to_pandas().merge(truth, on=["ticker", "date"])
 
     assert (scored.went_up == scored.rose).all()
-    assert log_loss(scored.p_up, scored.rose) <= 1.01 * log_loss(truth.rose[following.date < FORECAST_SPLIT].mean(), scored.rose)
-    assert area_under_curve(scored.p_up, scored.rose) >= area_under_curve(scored.pct_change_1d.fillna(0), scored.rose) - 0.01
+    assert log_loss(scored.p_up, scored.rose) <= 1.01 * log_loss(
+        truth.rose[following.date < FORECAST_SPLIT].mean(), scored.rose
+    )
+    assert area_under_curve(scored.p_up, scored.rose) >= area_under_curve(
+        scored.pct_change_1d.fillna(0), scored.rose
+    ) - 0.01
 
 
 def test_volatility_forecast_beats_todays_volatility_on_later_days(spark):
     scored = QUERIES["volatility_forecast"](spark, given_tables("sf0.1")).toArrow().to_pandas().dropna()
-    learned, naive = ((scored[name] - scored.actual_volatility).abs().mean() for name in ("predicted_volatility", "volatility_30d"))
+    learned, naive = (
+        (scored[name] - scored.actual_volatility).abs().mean() for name in ("predicted_volatility", "volatility_30d")
+    )
     assert len(scored) > 5000
     assert learned < naive
 
 
 def test_forecasts_score_every_later_row_and_show_its_outcome(spark, folder):
     directions, volatilities = [], []
-    for _, rows in groupby(rows_of(expected(folder, "technical_indicators"), "ticker", "date"), key=lambda row: row["ticker"]):
+    for _, rows in groupby(
+        rows_of(expected(folder, "technical_indicators"), "ticker", "date"), key=lambda row: row["ticker"]
+    ):
         rows = list(rows)
         for position, row in enumerate(rows):
             if row["date"] >= FORECAST_SPLIT:
@@ -60,12 +68,15 @@ def test_forecasts_score_every_later_row_and_show_its_outcome(spark, folder):
     assert [row["went_up"] for row in scored] == directions
     assert all(0 < row["p_up"] < 1 for row in scored)
     scored = rows_of(QUERIES["volatility_forecast"](spark, folder), "ticker", "date")
-    assert [row["actual_volatility"] for row in scored] == [value and pytest.approx(value, rel=1e-10) for value in volatilities]
+    assert [row["actual_volatility"] for row in scored] == [
+        value and pytest.approx(value, rel=1e-10) for value in volatilities
+    ]
     assert all(0 <= row["predicted_volatility"] < np.inf for row in scored)
 
 
 @pytest.mark.parametrize(
-    ("model", "score"), [(forecasts.direction_forecast, "p_up"), (forecasts.volatility_forecast, "predicted_volatility")]
+    ("model", "score"),
+    [(forecasts.direction_forecast, "p_up"), (forecasts.volatility_forecast, "predicted_volatility")],
 )
 def test_later_bars_do_not_change_earlier_scores(spark, awkward, model, score):
     indicators, early = inputs.indicators(spark, awkward, RUN_DATE), f"date <= '{FORECAST_SPLIT}'"
@@ -77,7 +88,9 @@ def test_later_bars_do_not_change_earlier_scores(spark, awkward, model, score):
 def test_without_training_rows_forecasts_fall_back(spark, awkward):
     indicators, too_early = inputs.indicators(spark, awkward, RUN_DATE), date(2000, 1, 1)
     assert set(column(forecasts.direction_forecast(indicators, too_early), "p_up")) == {0.5}
-    assert forecasts.volatility_forecast(indicators, too_early).where("predicted_volatility <> volatility_30d").isEmpty()
+    assert forecasts.volatility_forecast(indicators, too_early).where(
+        "predicted_volatility <> volatility_30d"
+    ).isEmpty()
 
 
 def assert_sound_clusters(result):
@@ -93,7 +106,9 @@ def assert_sound_clusters(result):
     assert np.allclose(rows.distance, own, rtol=0, atol=1e-9)
     assert np.mean(own <= distances.min(axis=1) + 1e-12) >= 0.98
     if len(rows) >= 100:
-        assert (own**2).sum() <= sum(((part - part.mean(axis=0)) ** 2).sum() for part in np.array_split(points, 5)) + 1e-9
+        assert (own**2).sum() <= sum(
+            ((part - part.mean(axis=0)) ** 2).sum() for part in np.array_split(points, 5)
+        ) + 1e-9
 
 
 @pytest.mark.parametrize("scale", ["sf0.001", "sf0.1"])
@@ -109,7 +124,9 @@ def test_clusters_of_the_given_tickers(spark, scale):
     ids=["one row", "one point", "one crowd", "three points", "evenly spread"],
 )
 def test_clusters_of_degenerate_points(spark, sharpes):
-    rows = [{"ticker": f"T{n}", "volatility_30d": 0.1, "return_20d": 3.0, "sharpe_ratio": s} for n, s in enumerate(sharpes)]
+    rows = [
+        {"ticker": f"T{n}", "volatility_30d": 0.1, "return_20d": 3.0, "sharpe_ratio": s} for n, s in enumerate(sharpes)
+    ]
     assert_sound_clusters(clusters.risk_return_clusters(spark.createDataFrame(pa.Table.from_pylist(rows))))
 
 
@@ -120,7 +137,9 @@ def test_no_bars_give_no_rows(spark, barren, name):
 
 def test_planted_faults_are_found_and_named_and_nothing_else_is(spark):
     dice, days = np.random.default_rng(8), weekdays(200)
-    swings = {"CALM": 0.005, "WILD": 0.06, **dict.fromkeys(["DECIMAL", "SPLIT", "REVERSE", "SPIKE", "RANGE", "VOLUME"], 0.015)}
+    swings = {
+        "CALM": 0.005, "WILD": 0.06, **dict.fromkeys(["DECIMAL", "SPLIT", "REVERSE", "SPIKE", "RANGE", "VOLUME"], 0.015)
+    }
     closes = {ticker: 100 * np.exp(np.cumsum(dice.normal(0, swing, 200))) for ticker, swing in swings.items()}
     closes["DECIMAL"][50] *= 10
     closes["SPLIT"][60:] /= 2
@@ -130,7 +149,9 @@ def test_planted_faults_are_found_and_named_and_nothing_else_is(spark):
     closes["CALM"][90:] *= 1.12
     closes["WILD"][90:] *= 1.12
     bars = {
-        (ticker, n): bar(ticker, days[n], close, high=round(close * 1.01, 2), low=close, volume=int(dice.lognormal(10, 0.3)))
+        (ticker, n): bar(
+            ticker, days[n], close, high=round(close * 1.01, 2), low=close, volume=int(dice.lognormal(10, 0.3))
+        )
         for ticker, past in closes.items()
         for n, close in enumerate(past.round(2))
     }

@@ -109,7 +109,9 @@ def test_durations_do_not_depend_on_the_sessions_time_zone(spark):
         {**run, "status": "SUCCESS", "created_at": datetime(2024, 3, 10, 3, 10)},
     ]
     with settings(spark, {"spark.sql.session.timeZone": "America/New_York"}):
-        assert column(runs.run_durations(runs.timed_events(frame(spark, "run_logs", log))), "duration_seconds") == [2400]
+        assert column(
+            runs.run_durations(runs.timed_events(frame(spark, "run_logs", log))), "duration_seconds"
+        ) == [2400]
 
 
 def test_the_reports_shared_scans_count_what_the_single_checks_find(spark, awkward):
@@ -117,5 +119,9 @@ def test_the_reports_shared_scans_count_what_the_single_checks_find(spark, awkwa
     checks = [*quality.DECLARED_CHECKS, quality.Check("raw_stock_prices", "ticker", "unique")]
     report = {row[:3]: row.failures for row in quality.quality_report(relations, checks).collect()}
     assert report == {(check.table, check.column, check.name): check.violations(relations).count() for check in checks}
-    assert quality.check_not_null(relations["raw_stock_prices"], "close").count() == report["raw_stock_prices", "close", "not_null"]
-    assert quality.check_range(relations["stg_stock_prices"], "volume", 0).count() == report["stg_stock_prices", "volume", "accepted_range"]
+    assert quality.check_not_null(relations["raw_stock_prices"], "close").count() == report[
+        "raw_stock_prices", "close", "not_null"
+    ]
+    assert quality.check_range(relations["stg_stock_prices"], "volume", 0).count() == report[
+        "stg_stock_prices", "volume", "accepted_range"
+    ]

@@ -79,13 +79,17 @@ def test_build_marts_publishes_five_relations(spark, folder):
     for name, (query, kind, day, price) in relations.items():
         rows = expected(folder, query)
         assert_same_rows(spark.sql(f"SELECT * FROM {name}"), rows)
-        sums = [pc.min(rows[day]).as_py(), pc.max(rows[day]).as_py(), pc.sum(rows[price]).as_py()] if day else [None] * 3
+        sums = [
+            pc.min(rows[day]).as_py(), pc.max(rows[day]).as_py(), pc.sum(rows[price]).as_py()
+        ] if day else [None] * 3
         assert list(totals[name].values()) == [name, kind, rows.num_rows, len(rows["ticker"].unique()), *sums]
 
 
 def test_incremental_indicators_reports_exactly_the_changed_rows(spark, folder):
     def mart(**tables):
-        return {(row["ticker"], row["date"]): row for row in rows_of(expected(folder, "technical_indicators", **tables))}
+        return {
+            (row["ticker"], row["date"]): row for row in rows_of(expected(folder, "technical_indicators", **tables))
+        }
 
     old, new = mart(), mart(raw_stock_prices=as_stored_prices(expected(folder, "incremental_load")))
     wanted = {

@@ -45,7 +45,9 @@ def assert_cutoffs(result, indicators):
         values = days[row["date"]]
         assert_quantile(row["median_volatility"], values, 0.5, 0.01)
         assert_quantile(row["high_risk_cutoff"], values, 0.75, 0.01)
-        assert (row["ticker_count"], row["high_risk_count"]) == (len(values), sum(v > row["high_risk_cutoff"] for v in values))
+        assert (row["ticker_count"], row["high_risk_count"]) == (
+            len(values), sum(v > row["high_risk_cutoff"] for v in values)
+        )
 
 
 def test_volatility_cutoffs(spark, folder):
@@ -53,17 +55,27 @@ def test_volatility_cutoffs(spark, folder):
 
 
 def test_volatility_cutoffs_once_the_sketches_compress(spark):
-    indicators = spark.range(0, 100_000, 1, 16).selectExpr("DATE '2024-06-27' AS date", "exp(randn(1)) AS volatility_30d")
+    indicators = spark.range(0, 100_000, 1, 16).selectExpr(
+        "DATE '2024-06-27' AS date", "exp(randn(1)) AS volatility_30d"
+    )
     assert_cutoffs(market.approx_volatility_cutoffs(indicators), indicators)
 
 
 def test_feed_coverage(spark, folder):
-    extracts = [row for row in rows_of(pq.read_table(f"{folder}/price_extracts.parquet")) if None not in (row["ticker"], row["date"])]
+    extracts = [
+        row
+        for row in rows_of(pq.read_table(f"{folder}/price_extracts.parquet"))
+        if None not in (row["ticker"], row["date"])
+    ]
     result = rows_of(QUERIES["approx_feed_coverage"](spark, folder), "fetch_date")
     assert [row["fetch_date"] for row in result] == sorted({row["fetched_at"].date() for row in extracts})
     for row in result:
-        keys = [(e["ticker"], e["date"]) for e in extracts if 0 <= (row["fetch_date"] - e["fetched_at"].date()).days <= 7]
-        assert (row["row_count"], row["approx_tickers"], row["approx_bars"]) == (len(keys), len(dict(keys)), len(set(keys)))
+        keys = [
+            (e["ticker"], e["date"]) for e in extracts if 0 <= (row["fetch_date"] - e["fetched_at"].date()).days <= 7
+        ]
+        assert (
+            row["row_count"], row["approx_tickers"], row["approx_bars"]
+        ) == (len(keys), len(dict(keys)), len(set(keys)))
 
 
 def test_large_coverage_estimates_are_close_and_unmoved_by_repeats(spark):
@@ -73,7 +85,9 @@ def test_large_coverage_estimates_are_close_and_unmoved_by_repeats(spark):
         "timestampadd(DAY, id % 2, TIMESTAMP_NTZ '2024-06-26') AS fetched_at",
     )
     repeated = extracts.union(extracts.where("ticker LIKE '%7'")).repartition(13)
-    once, again = (rows_of(feed.approx_feed_coverage(rows).drop("row_count"), "fetch_date") for rows in (extracts, repeated))
+    once, again = (
+        rows_of(feed.approx_feed_coverage(rows).drop("row_count"), "fetch_date") for rows in (extracts, repeated)
+    )
     assert once == again
     assert [(row["approx_tickers"], row["approx_bars"]) for row in once] == [
         pytest.approx((100_000, 200_000), rel=0.03),
@@ -82,6 +96,6 @@ def test_large_coverage_estimates_are_close_and_unmoved_by_repeats(spark):
 
 
 def test_heavy_tickers_are_found_in_a_long_tail(spark):
-    ticker = "CASE WHEN id % 3 = 0 THEN 'HOT' WHEN id > 196900 THEN 'LATE' WHEN id % 250 = 1 THEN 'WARM' ELSE string(id) END"
+    ticker = "if(id % 3 = 0, 'HOT', if(id > 196900, 'LATE', if(id % 250 = 1, 'WARM', string(id))))"
     result = rows_of(feed.approx_heavy_tickers(spark.range(200_000).selectExpr(f"{ticker} AS ticker")), "ticker")
     assert [tuple(row.values()) for row in result] == [("HOT", 66_667, 200_000), ("LATE", 2066, 200_000)]

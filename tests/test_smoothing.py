@@ -42,9 +42,15 @@ def assert_macd(result, bars, spans=(12, 26, 9)):
 def assert_rsi_atr(result, bars, length=14):
     for rows, past in zip(histories(result), histories(bars), strict=True):
         previous = [past[0]["close"], *(row["close"] for row in past)]
-        known = [[p for p in (row["high"], row["low"], row["close"], last) if p is not None] for row, last in zip(past, previous)]
+        known = [
+            [p for p in (row["high"], row["low"], row["close"], last) if p is not None]
+            for row, last in zip(past, previous)
+        ]
         ranges = [float(max(prices) - min(prices)) for prices in known]
-        gains, losses = (wilder((max(sign * (row["close"] - last), 0) for row, last in zip(past, previous)), length) for sign in (1, -1))
+        gains, losses = (
+            wilder((max(sign * (row["close"] - last), 0) for row, last in zip(past, previous)), length)
+            for sign in (1, -1)
+        )
         rsi = [100 * gain / (gain + loss) if loss else 100 for gain, loss in zip(gains, losses)]
         for name, values in {"true_range": ranges, "atr_14": wilder(ranges, length), "smoothed_rsi_14": rsi}.items():
             assert [row[name] for row in rows] == pytest.approx(values, rel=1e-11, abs=0)

@@ -50,7 +50,9 @@ def test_shuffled_batches_with_copies_and_a_crash_give_the_batch_result(warehous
     table, run = STREAMS[name]
     warehouse.adopt(awkward, METADATA, *([PRICES] if name == "stream_ingest" else []))
     rows = pq.read_table(f"{awkward}/{table}.parquet")
-    first, second, third = (rows.take(part) for part in np.array_split(np.random.default_rng(3).permutation(len(rows)), 3))
+    first, second, third = (
+        rows.take(part) for part in np.array_split(np.random.default_rng(3).permutation(len(rows)), 3)
+    )
 
     landing = land(tmp_path / "in", **{table: first})
     run(warehouse, landing, ONE_FILE)
@@ -106,7 +108,12 @@ def test_the_stream_goes_on_after_a_failed_gate_until_a_batch_repairs_it(warehou
 
 def test_a_correction_that_spoils_a_bar_withdraws_it_from_the_indicators(warehouse, tmp_path):
     monday, tuesday = date(2024, 6, 24), date(2024, 6, 25)
-    first = [extract(1, "A", monday, 4.0), extract(2, "A", tuesday, 6.0), extract(3, "B", monday, 1.0), extract(4, "C", monday, 2.0)]
+    first = [
+        extract(1, "A", monday, 4.0),
+        extract(2, "A", tuesday, 6.0),
+        extract(3, "B", monday, 1.0),
+        extract(4, "C", monday, 2.0),
+    ]
     landing = land(tmp_path / "in", price_extracts=first)
     assert column(prices.stream_indicators(warehouse, landing), "sma_20", "ticker") == [5, 1, 2]
 

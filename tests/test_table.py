@@ -56,7 +56,9 @@ def test_reading_a_month_of_a_large_table_opens_only_its_files(spark, warehouse)
 
 def test_a_write_that_fails_half_way_leaves_the_earlier_content(spark, warehouse, layout):
     warehouse.table(INDICATORS).replace(rows(spark, A="04-30"))
-    failing = spark.range(0, 8, 1, 4).selectExpr("if(id = 7, raise_error('lost'), 'B') AS ticker", "DATE '2024-04-30' AS date")
+    failing = spark.range(0, 8, 1, 4).selectExpr(
+        "if(id = 7, raise_error('lost'), 'B') AS ticker", "DATE '2024-04-30' AS date"
+    )
     with pytest.raises(Exception, match="lost"):
         warehouse.table(INDICATORS).replace(failing)
     assert tickers(warehouse.read(INDICATORS)) == "A"
