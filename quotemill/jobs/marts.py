@@ -12,7 +12,8 @@ from quotemill.operators.indicators import DEFAULT_WINDOWS, Windows, fct_technic
 from quotemill.operators.merge import row_changes, without_keys
 from quotemill.operators.performance import fct_daily_performance
 from quotemill.operators.portfolio import fct_portfolio_analytics
-from quotemill.operators.staging import active_instruments, latest_prices, stg_stock_prices
+from quotemill.operators.skew import broadcast_if_small
+from quotemill.operators.staging import active_instruments, latest_prices, since, stg_stock_prices
 from quotemill.session import checkpointed
 from quotemill.sources.schemas import BAR_KEY, BAR_VALUES
 from quotemill.sources.table import Table, rows_per_month
@@ -89,8 +90,11 @@ def update_indicators(warehouse: Warehouse) -> DataFrame:
     changed = checkpointed(_first_changes(warehouse.table(PRICES, commit=mart.notes["prices"]), prices))
     mart.notes["prices"] = prices.commit
 
+    earliest = changed.selectExpr("min(first_change)").first()[0]
+    changed = broadcast_if_small(changed)
+
     def affected(indicators: DataFrame) -> DataFrame:
-        return indicators.join(changed, "ticker").where("date >= first_change").drop("first_change")
+        return since(indicators, earliest, 0).join(changed, "ticker").where("date >= first_change").drop("first_change")
 
     histories = stg_stock_prices(prices.read().join(changed, "ticker", "left_semi"))
     recomputed = fct_technical_indicators(histories, as_of, windows)

@@ -15,7 +15,7 @@ from quotemill.operators.constraints import with_stored_prices
 from quotemill.operators.merge import VERSION, extract_deliveries, newest_deliveries
 from quotemill.operators.ordering import numbered_within
 from quotemill.operators.quality import GATE_DAYS
-from quotemill.operators.skew import salt, split_crowded
+from quotemill.operators.skew import crowded_groups, join_summary, salt
 from quotemill.session import checkpointed
 from quotemill.sources.payloads import ACCEPTED
 from quotemill.sources.schemas import BAR_KEY, BAR_VALUES
@@ -37,10 +37,15 @@ def duplicate_keys(extracts: DataFrame) -> DataFrame:
     return extracts.where(_HAS_KEY).groupBy(*BAR_KEY).agg(*counts).where("row_count > 1")
 
 
+def _distinct_bars(rows: DataFrame) -> DataFrame:
+    return with_stored_prices(rows.distinct()).selectExpr(*BAR_KEY, *VERSION, f"{struct(BAR_VALUES)} AS bar")
+
+
 def _versions_by_window(rows: DataFrame) -> DataFrame:
+    """Partitioning by key first lets one shuffle serve both the removal of copies and the windows."""
     in_order = f"OVER (PARTITION BY ticker, date ORDER BY {', '.join(VERSION)})"
     placed = with_columns(
-        rows,
+        _distinct_bars(rows.repartition(*BAR_KEY)),
         position=f"row_number() {in_order}",
         previous=f"lag(bar) {in_order}",
         total="count(*) OVER (PARTITION BY ticker, date)",
@@ -57,7 +62,7 @@ def _versions_by_window(rows: DataFrame) -> DataFrame:
 
 def _versions_by_joins(rows: DataFrame) -> DataFrame:
     """The same without a window: rows are numbered by a distributed sort and meet their neighbours by number."""
-    placed = numbered_within(rows, BAR_KEY, VERSION, "position")
+    placed = numbered_within(_distinct_bars(rows), BAR_KEY, VERSION, "position")
     previous = placed.selectExpr(*BAR_KEY, "position + 1 AS position", "bar AS previous")
     # The full join leaves a row without a bar after each key's last one, which closes the last version.
     changes = placed.join(previous, [*BAR_KEY, "position"], "full").where("NOT (bar <=> previous)").drop("previous")
@@ -72,16 +77,13 @@ def _versions_by_joins(rows: DataFrame) -> DataFrame:
 
 def price_revisions(extracts: DataFrame) -> DataFrame:
     """Each bar's versions with the time in which they were current. A return to earlier values is a new version."""
-    rows = with_stored_prices(extract_deliveries(extracts))
-    ordinary, crowded = split_crowded(rows, BAR_KEY, spread_by="delivery_id")
-
-    def distinct_bars(part: DataFrame) -> DataFrame:
-        return part.distinct().selectExpr(*BAR_KEY, *VERSION, f"{struct(BAR_VALUES)} AS bar")
-
-    # Partitioning by key first lets one shuffle serve both the removal of copies and the windows.
-    versions = _versions_by_window(distinct_bars(ordinary.repartition(*BAR_KEY)))
-    if crowded is not None:
-        versions = versions.union(_versions_by_joins(distinct_bars(crowded)))
+    rows = extract_deliveries(extracts)
+    crowded = crowded_groups(rows, BAR_KEY)
+    if crowded is None:
+        versions = _versions_by_window(rows)
+    else:
+        calm, busy = (join_summary(rows, crowded, BAR_KEY, "delivery_id", how) for how in ("left_anti", "left_semi"))
+        versions = _versions_by_window(calm).union(_versions_by_joins(busy))
     return versions.selectExpr(*BAR_KEY, "version_number", "bar.*", "valid_from", "valid_to", "deliveries")
 
 

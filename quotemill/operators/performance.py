@@ -12,7 +12,7 @@ from quotemill.functions.exact import percent_change, ticks
 from quotemill.functions.frames import earlier
 from quotemill.functions.sql import with_columns
 from quotemill.operators.ordering import numbered_within
-from quotemill.operators.skew import split_crowded
+from quotemill.operators.skew import crowded_groups
 from quotemill.session import checkpointed
 from quotemill.sources.schemas import BAR_KEY
 
@@ -36,6 +36,7 @@ def enrich_with_metadata(rows: DataFrame, instruments: DataFrame) -> DataFrame:
 
 
 def previous_close(bars: DataFrame) -> DataFrame:
+    """Add the close of the ticker's previous row among these bars."""
     return with_columns(bars, prev_close=earlier("close"))
 
 
@@ -60,29 +61,27 @@ def _ranked_by_sorts(rows: DataFrame, ranks: Mapping[str, str]) -> DataFrame:
 def with_daily_ranks(rows: DataFrame, *names: str) -> DataFrame:
     """Add the named ranks, or all three. Each numbers a date's rows downwards, nulls first and ties by ticker.
 
-    A date holds a row for every ticker. Dates that outgrow one task are ranked by range-partitioned sorts.
+    A date holds a row for every ticker. Once dates outgrow a task, range-partitioned sorts replace the windows.
     """
     ranks = {name: RANKED_BY[name] for name in names or RANKED_BY}
-    ordinary, crowded = split_crowded(rows, ["date"], spread_by="ticker")
-    ranked = ordinary.selectExpr(
-        *rows.columns,
-        *(
-            f"bigint(row_number() OVER (PARTITION BY date ORDER BY {value} DESC NULLS FIRST, ticker)) AS {name}"
-            for name, value in ranks.items()
-        ),
-    )
-    return ranked if crowded is None else ranked.unionByName(_ranked_by_sorts(crowded, ranks))
+    if crowded_groups(rows, ["date"]) is not None:
+        return _ranked_by_sorts(rows, ranks)
+    by_window = "bigint(row_number() OVER (PARTITION BY date ORDER BY {} DESC NULLS FIRST, ticker))"
+    return with_columns(rows, **{name: by_window.format(value) for name, value in ranks.items()})
 
 
 def daily_gain_rank(indicators: DataFrame) -> DataFrame:
+    """Add each row's place on its date by the one-bar change."""
     return with_daily_ranks(indicators, "daily_gain_rank")
 
 
 def volume_rank(indicators: DataFrame) -> DataFrame:
+    """Add each row's place on its date by volume."""
     return with_daily_ranks(indicators, "volume_rank")
 
 
 def volatility_rank(indicators: DataFrame) -> DataFrame:
+    """Add each row's place on its date by volatility."""
     return with_daily_ranks(indicators, "volatility_rank")
 
 

@@ -116,6 +116,7 @@ def _top_by(portfolio: DataFrame, first_key: Column, count: int, *columns: str)
 
 
 def top_gainers(portfolio: DataFrame, count: int = 10) -> DataFrame:
+    """The tickers with the greatest 20-day return, whatever its sign."""
     return _top_by(portfolio, _shown("return_20d").desc(), count, "return_20d", "current_price", "recommendation")
 
 
@@ -125,11 +126,13 @@ def top_losers(portfolio: DataFrame, count: int = 10) -> DataFrame:
 
 
 def top_movers(portfolio: DataFrame, count: int = 10) -> DataFrame:
+    """Gainers and losers in one table. In a small portfolio a ticker can be in both lists."""
     gainers = top_gainers(portfolio, count).selectExpr("'gainers' AS list_name", "*")
     return gainers.union(top_losers(portfolio, count).selectExpr("'losers' AS list_name", "*"))
 
 
 def top_sharpe(portfolio: DataFrame, count: int = 15) -> DataFrame:
+    """The tickers with the greatest Sharpe ratio. A missing one shows as 0 and so outranks a negative one."""
     return _top_by(portfolio, _shown("sharpe_ratio").desc(), count, "sharpe_ratio", "return_20d", "volatility_30d")
 
 

@@ -20,6 +20,11 @@ def salt(rows: DataFrame, spread_by: str) -> str:
     return f"pmod(xxhash64({spread_by}), {int(rows.sparkSession.conf.get('spark.sql.shuffle.partitions'))})"
 
 
+def broadcast_if_small(stored: DataFrame) -> DataFrame:
+    """Mark a table or checkpoint for broadcast if its measured size allows. Spark knows no checkpoint's size."""
+    return F.broadcast(stored) if is_small(stored) else stored
+
+
 def join_summary(
     rows: DataFrame, summary: DataFrame, keys: Sequence[str], spread_by: str, how: str = "inner"
 ) -> DataFrame:
@@ -38,15 +43,13 @@ def join_summary(
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
-def split_crowded(rows: DataFrame, groups: Sequence[str], spread_by: str) -> tuple[DataFrame, DataFrame | None]:
-    """Split rows into those whose group fits one task and, if there are any, those whose group does not.
+def crowded_groups(rows: DataFrame, groups: Sequence[str]) -> DataFrame | None:
+    """The keys of the groups that are too large for a window, or ``None`` if there are none.
 
-    A caller runs a plain window over the first part, and orders the second with `ordering.numbered_within`.
+    Such groups are put in order with `ordering.numbered_within` instead.
     """
     if is_small(rows):
-        return rows, None
+        return None
     limit = int(rows.sparkSession.conf.get(GROUP_ROWS_SETTING, str(GROUP_ROWS)))
     crowded = checkpointed(rows.groupBy(*groups).count().where(f"count > {limit}").select(*groups))
-    if crowded.isEmpty():
-        return rows, None
-    return tuple(join_summary(rows, crowded, groups, spread_by, how) for how in ("left_anti", "left_semi"))
+    return None if crowded.isEmpty() else crowded

@@ -18,6 +18,20 @@ OHLC_ISSUES = {
     "open_outside_range": "open > high OR open < low",
 }
 
+_COMPLETE = "ticker IS NOT NULL AND date IS NOT NULL AND close IS NOT NULL"
+_HAS_ISSUE = f"({' OR '.join(OHLC_ISSUES.values())}) IS TRUE"
+_DERIVED = {
+    "has_data_quality_issue": _HAS_ISSUE,
+    "daily_return_pct": percent_change(ticks("close"), ticks("open")),
+    "intraday_range_pct": percent_change(ticks("high"), ticks("low")),
+    "price_change": "close - open",
+    "is_low_volume": "volume <=> 0",
+}
+
+
+def _with_derived(bars: DataFrame, *names: str) -> DataFrame:
+    return with_columns(bars, **{name: _DERIVED[name] for name in names})
+
 
 def filter_date_range(bars: DataFrame, start: date, end: date) -> DataFrame:
     """Bars from ``start`` to ``end``, both included."""
@@ -35,38 +49,39 @@ def latest_trading_date(bars: DataFrame) -> date | None:
 
 
 def drop_incomplete_bars(bars: DataFrame) -> DataFrame:
-    return bars.where("ticker IS NOT NULL AND date IS NOT NULL AND close IS NOT NULL")
+    """Drop bars without a ticker, a date or a close."""
+    return bars.where(_COMPLETE)
 
 
 def flag_ohlc_issues(bars: DataFrame) -> DataFrame:
-    return with_columns(bars, has_data_quality_issue=f"({' OR '.join(OHLC_ISSUES.values())}) IS TRUE")
+    """Add whether the bar's prices contradict each other."""
+    return _with_derived(bars, "has_data_quality_issue")
 
 
 def intraday_return(bars: DataFrame) -> DataFrame:
     """Add the day's own move, from open to close."""
-    return with_columns(
-        bars, daily_return_pct=percent_change(ticks("close"), ticks("open")), price_change="close - open"
-    )
+    return _with_derived(bars, "daily_return_pct", "price_change")
 
 
 def intraday_range(bars: DataFrame) -> DataFrame:
-    return with_columns(bars, intraday_range_pct=percent_change(ticks("high"), ticks("low")))
+    """Add how far the high lies above the low, in percent."""
+    return _with_derived(bars, "intraday_range_pct")
 
 
 def flag_zero_volume(bars: DataFrame) -> DataFrame:
-    return with_columns(bars, is_low_volume="volume <=> 0")
+    """Add whether nothing was traded. An unknown volume is not 0."""
+    return _with_derived(bars, "is_low_volume")
 
 
 def clean_bars(raw: DataFrame) -> DataFrame:
     """Bars that have a close and no contradicting prices. Zero and negative prices stay; the checks report them."""
-    return flag_ohlc_issues(drop_incomplete_bars(raw)).where("NOT has_data_quality_issue")
+    return raw.where(f"{_COMPLETE} AND NOT ({_HAS_ISSUE})")
 
 
 def stg_stock_prices(raw: DataFrame) -> DataFrame:
     """Clean bars with each day's return, range and volume flag. Needs no shuffle."""
-    bars = clean_bars(raw).transform(intraday_return).transform(intraday_range).transform(flag_zero_volume)
-    derived = ("has_data_quality_issue", "daily_return_pct", "intraday_range_pct", "price_change", "is_low_volume")
-    return bars.selectExpr(*BAR_KEY, *BAR_VALUES, "created_at", *derived)
+    derived = (f"{formula} AS {name}" for name, formula in {**_DERIVED, "has_data_quality_issue": "false"}.items())
+    return clean_bars(raw).selectExpr(*BAR_KEY, *BAR_VALUES, "created_at", *derived)
 
 
 def rejected_bars(raw: DataFrame) -> DataFrame:
@@ -77,6 +92,7 @@ def rejected_bars(raw: DataFrame) -> DataFrame:
 
 
 def active_instruments(metadata: DataFrame) -> DataFrame:
+    """The instruments that are tracked now. An unknown flag does not count as active."""
     return metadata.where("is_active")
 
 

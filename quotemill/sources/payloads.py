@@ -21,82 +21,82 @@ VOLUME_KEY = "5. volume"
 NOTICE_KEYS = {"error_message": "Error Message", "note": "Note", "information": "Information"}
 
 _STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
-_DATES = r"\A(?:(?!0000)\d{4}-\d\d-\d\d(?:,(?!\z)|\z))*+\z"
-_NUMERAL = r"\A\s*+[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\s*+\z"
-_DIGITS = r"\A[-.0123456789]*+\z"
-_ESCAPED_QUOTE_OR_BACKSLASH = r'\\(?:["\\]|u0022)'
-_BAR_TEXT = f"struct<{', '.join(f'`{key}`: string' for key in (*PRICE_KEYS.values(), VOLUME_KEY))}>"
+_DATE_LIST = literal(r"\A(?:(?!0000)\d{4}-\d\d-\d\d(?:,(?!\z)|\z))*+\z")
+_NUMERAL = literal(r"\A\s*+[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\s*+\z")
+_PLAIN_DIGITS = literal(r"\A[-.0123456789]*+\z")
+_ESCAPED_QUOTE_OR_BACKSLASH = literal(r'\\(?:["\\]|u0022)')
 
 
-def _parsed(text: str, schema: str) -> str:
-    return f"from_json({text}, {literal(schema)}, {_STRICT})"
+def _bar_array(date: str, price: str, volume: str) -> str:
+    prices = ", ".join(f"{name}: {price}" for name in PRICE_KEYS)
+    return f"array<struct<date: {date}, quote: struct<{prices}, volume: {volume}>>>"
 
 
-def _is_one_json_value(text: str) -> str:
-    """Spark ignores what follows the first value, so the text is read as an array that must end in a marker."""
-    marker = f"string(xxhash64({text}))"
-    items = _parsed(
-        f"""concat('[', {text}, ',{{"end of text":"', {marker}, '"}}]')""", "array<struct<`end of text`:string>>"
-    )
-    return f"slice({items}.`end of text`, 2, 2) <=> array({marker})"
+def _parsed(text: str, schema: str) -> str:
+    return f"from_json({text}, {literal(schema)}, {_STRICT})"
 
 
-def _series(text: str, kind: str) -> str:
-    return f"{_parsed(text, f'`{SERIES_KEY}` {kind}')}.`{SERIES_KEY}`"
+def _series(text: str, schema: str) -> str:
+    return _parsed(text, f"`{SERIES_KEY}` {schema}") + f".`{SERIES_KEY}`"
 
 
-def _series_entries() -> str:
-    """The series as pairs of a key and a bar's texts; null unless the series is an object.
+def _series_as_text() -> str:
+    """The series as an array of bars whose fields are still text; null unless the series is an object.
 
     One typed pass reads nearly all responses. It cannot tell what went wrong, nor which of two series came last, so
     the rest are read level by level. Escaped quotes are blanked for that, lest a string pass for an object.
     """
-    at_once = f"map_entries({_series('body', f'map<string, {_BAR_TEXT}>')})"
-    blanked = f"regexp_replace(body, {literal(_ESCAPED_QUOTE_OR_BACKSLASH)}, '_')"
-    texts = f"map_entries({_parsed(_series(blanked, 'string'), 'map<string, string>')})"
-    by_levels = f"transform({texts}, text -> struct(text.key AS key, {_parsed('text.value', _BAR_TEXT)} AS value))"
-    is_object = f"{_series('body', 'struct<unused: string>')} IS NOT NULL"
+    fields = ", ".join(f"`{key}`: string" for key in (*PRICE_KEYS.values(), VOLUME_KEY))
+    at_once = _series("body", f"map<string, struct<{fields}>>")
     is_single = f"size(_keys) - size(array_remove(_keys, {literal(SERIES_KEY)})) = 1"
-    return f"coalesce(if({is_single}, {at_once}, NULL), if({is_object}, {by_levels}, NULL))"
 
+    blanked = f"regexp_replace(body, {_ESCAPED_QUOTE_OR_BACKSLASH}, '_')"
+    entries = _parsed(_series(blanked, "string"), "map<string, string>")
+    entry = struct(["entry.key", _parsed("entry.value", f"struct<{fields}>") + " AS value"])
+    is_object = _series("body", "struct<unused: string>") + " IS NOT NULL"
+    return f"""CAST(coalesce(
+        if({is_single}, map_entries({at_once}), NULL),
+        if({is_object}, transform(map_entries({entries}), entry -> {entry}), NULL)
+    ) AS {_bar_array("string", "string", "string")})"""
 
-def _is_plain(entries: str) -> str:
-    """Whether the entries can be cast as they are: well-formed distinct dates, and ASCII prices without exponents."""
-    prices = f"concat_ws('', {', '.join(f'{entries}.value.`{key}`' for key in PRICE_KEYS.values())})"
-    return (
-        f"concat_ws(',', {entries}.key) RLIKE {literal(_DATES)} AND {prices} RLIKE {literal(_DIGITS)}"
-        f" AND size(array_distinct({entries}.key)) = size({entries})"
-    )
 
+def _castable_price(text: str) -> str:
+    """A numeral is sized as a double first, because rescaling 1e-999999999 as a decimal would exhaust the executor."""
+    size = f"abs(try_cast(if({text} RLIKE {_NUMERAL}, {text}, NULL) AS double))"
+    return f"CASE WHEN {size} < 1e-5 THEN '0' WHEN {size} < 1e9 THEN {text} END"
 
-def _made_plain(entries: str) -> str:
-    """The last entry of each key, with null for every text that a cast would read too generously."""
 
-    def price(text: str) -> str:
-        # A numeral is sized as a double first, because rescaling 1e-999999999 would exhaust the executor.
-        size = f"abs(try_cast(if({text} RLIKE {literal(_NUMERAL)}, {text}, NULL) AS double))"
-        return f"CASE WHEN {size} < 1e-5 THEN '0' WHEN {size} < 1e9 THEN {text} END"
+def _typed_bars() -> str:
+    """The last bar of each date, with null for every unusable field.
 
-    texts = struct(
-        [*(f"{price(f'entry.value.`{key}`')} AS `{key}`" for key in PRICE_KEYS.values()), f"entry.value.`{VOLUME_KEY}`"]
-    )
-    day = f"if(entry.key RLIKE {literal(_DATES)}, entry.key, NULL)"
-    is_last = f"(entry, i) -> array_position(reverse({entries}.key), entry.key) = size({entries}) - i"
-    distinct = f"if(size(array_distinct({entries}.key)) = size({entries}), {entries}, filter({entries}, {is_last}))"
-    return f"transform({distinct}, entry -> struct({day} AS key, {texts} AS value))"
+    Usually the dates are distinct and the prices plain digits, and the whole array is cast in compiled code. Otherwise
+    each bar is first cleared of the texts that a cast would read too generously.
+    """
+    no_repeats = "size(array_distinct(_texts.date)) = size(_texts)"
+    all_prices = ", ".join(f"_texts.quote.{name}" for name in PRICE_KEYS)
+    is_plain = f"concat_ws(',', _texts.date) RLIKE {_DATE_LIST} AND concat_ws('', {all_prices}) RLIKE {_PLAIN_DIGITS}"
+
+    last_ones = "filter(_texts, (bar, i) -> array_position(reverse(_texts.date), bar.date) = size(_texts) - i)"
+    prices = [_castable_price(f"bar.quote.{name}") + f" AS {name}" for name in PRICE_KEYS]
+    quote = struct([*prices, "bar.quote.volume"])
+    cleared = f"""transform(
+        if({no_repeats}, _texts, {last_ones}),
+        bar -> struct(if(bar.date RLIKE {_DATE_LIST}, bar.date, NULL) AS date, {quote} AS quote)
+    )"""
+    return f"try_cast(if({no_repeats} AND {is_plain}, _texts, {cleared}) AS {_bar_array('date', PRICE, 'bigint')})"
 
 
-def _typed_bars(entries: str) -> str:
-    """The entries as bars in which every unusable field is null. Casting the whole array runs as compiled code."""
-    values = ", ".join([*(f"{name}: {PRICE}" for name in PRICE_KEYS), "volume: bigint"])
-    texts = f"if({_is_plain(entries)}, {entries}, {_made_plain(entries)})"
-    return f"try_cast({texts} AS array<struct<date: date, quote: struct<{values}>>>)"
+def _body_is_one_json_value() -> str:
+    """Spark ignores what follows the first value, so the body is read as an array that must end in a marker."""
+    marker = "string(xxhash64(body))"
+    wrapped = f"concat('[', body, ',', to_json(map('end_marker', {marker})), ']')"
+    return f"slice({_parsed(wrapped, 'array<struct<end_marker: string>>')}.end_marker, 2, 2) <=> array({marker})"
 
 
 def _status() -> str:
     has_gap = " OR ".join(["bar.date IS NULL", *(f"bar.quote.{name} IS NULL" for name in (*PRICE_KEYS, "volume"))])
     rules = {
-        "invalid_json": f"_keys IS NULL OR NOT ({_is_one_json_value('body')})",
+        "invalid_json": f"_keys IS NULL OR NOT ({_body_is_one_json_value()})",
         **{status: f"array_contains(_keys, {literal(key)})" for status, key in NOTICE_KEYS.items()},
         "missing_series": "_bars IS NULL",
         "empty_series": "size(_bars) = 0",
@@ -107,24 +107,22 @@ def _status() -> str:
 
 def screen_payloads(payloads: DataFrame) -> DataFrame:
     """Add each response's ``status`` and ``bar_count`` and, if it is accepted, its ``bars``. Copies stay."""
-    rows = payloads
     if is_small(payloads):
         # The text is compressed some twenty times, so a file too small to be split still holds work for every core.
-        rows = rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, "payload_id")
-    steps = {
-        "_keys": "json_object_keys(body)",
-        "_entries": _series_entries(),
-        "_bars": _typed_bars("_entries"),
-        "_status": _status(),
-    }
-    for name, expression in steps.items():
-        rows = rows.selectExpr("*", f"{expression} AS {name}")
-    accepted = f"_status = '{ACCEPTED}'"
+        payloads = payloads.repartition(payloads.sparkSession.sparkContext.defaultParallelism, "payload_id")
+    judged = (
+        payloads.selectExpr("*", "json_object_keys(body) AS _keys")
+        .selectExpr("*", f"{_series_as_text()} AS _texts")
+        .selectExpr("*", f"{_typed_bars()} AS _bars")
+        .selectExpr("*", f"{_status()} AS _status")
+    )
     verdict = {
-        "status": "_status", "bar_count": f"if({accepted}, size(_bars), 0L)", "bars": f"if({accepted}, _bars, NULL)"
+        "status": "_status",
+        "bar_count": f"if(_status = '{ACCEPTED}', size(_bars), 0L)",
+        "bars": f"if(_status = '{ACCEPTED}', _bars, NULL)",
     }
     # Coming out of a one-row generator keeps Catalyst from copying the parsing into filters on these columns.
-    return rows.selectExpr(*payloads.columns, one_row_each([verdict]))
+    return judged.selectExpr(*payloads.columns, one_row_each([verdict]))
 
 
 def bars_dated(screened: DataFrame, first: str, last: str) -> DataFrame:

@@ -9,9 +9,10 @@ import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
-from quotemill.operators import indicators
+from quotemill.operators import indicators, staging
 from quotemill.operators.indicators import Windows, fct_technical_indicators
 from quotemill.operators.staging import stg_stock_prices
+from quotemill.sources.files import scan_table
 from tests.support import RUN_DATE, assert_same_rows, bar, frame, history, rows_of, weekdays
 
 
@@ -23,6 +24,13 @@ def mart(spark, bars, **options):
     return rows_of(fct_technical_indicators(staged(spark, bars), RUN_DATE, **options), "ticker", "date")
 
 
+def test_the_single_staging_steps_add_up_to_the_staged_prices(spark, awkward):
+    raw = scan_table(spark, awkward, "raw_stock_prices")
+    clean = staging.flag_ohlc_issues(staging.drop_incomplete_bars(raw)).where("NOT has_data_quality_issue")
+    stepwise = staging.flag_zero_volume(staging.intraday_range(staging.intraday_return(clean)))
+    assert_same_rows(stepwise.select(stg_stock_prices(raw).columns), stg_stock_prices(raw))
+
+
 def test_the_days_return_runs_from_open_and_the_change_from_the_last_close(spark):
     last = mart(spark, history("A", [100, 110]))[-1]
     assert (last["daily_return_pct"], last["pct_change_1d"]) == (0, 10)

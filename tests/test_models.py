@@ -10,10 +10,23 @@ import pyarrow as pa
 import pytest
 
 from quotemill.models import anomalies, clusters, forecasts
+from quotemill.operators.indicators import fct_technical_indicators
+from quotemill.operators.staging import stg_stock_prices
 from quotemill.plans import inputs
 from quotemill.plans.catalog import QUERIES
 from quotemill.plans.research import FORECAST_SPLIT
-from tests.support import RUN_DATE, assert_same_rows, bar, column, expected, frame, given_tables, rows_of, weekdays
+from tests.support import (
+    RUN_DATE,
+    assert_same_rows,
+    bar,
+    column,
+    expected,
+    frame,
+    given_tables,
+    history,
+    rows_of,
+    weekdays,
+)
 
 
 def area_under_curve(scores, labels):
@@ -93,6 +106,17 @@ def test_without_training_rows_forecasts_fall_back(spark, awkward):
     ).isEmpty()
 
 
+@pytest.mark.parametrize(
+    "closes", [[5] * 30, range(1, 31), [5, 6] * 15, [5, 9, 4] * 8], ids=["flat", "rising", "zigzag", "short"]
+)
+def test_forecasts_stay_finite_with_next_to_nothing_to_learn_from(spark, closes):
+    bars = [{**row, "open": 5} for row in history("A", closes, date(2024, 5, 2))]
+    indicators = fct_technical_indicators(stg_stock_prices(frame(spark, "raw_stock_prices", bars)), RUN_DATE)
+    chances = column(forecasts.direction_forecast(indicators, FORECAST_SPLIT), "p_up")
+    volatilities = column(forecasts.volatility_forecast(indicators, FORECAST_SPLIT), "predicted_volatility")
+    assert [0 < chance < 1 for chance in chances] == [0 <= value < 1000 for value in volatilities] == [True, True]
+
+
 def assert_sound_clusters(result):
     rows = result.toArrow().to_pandas().sort_values(["sharpe_ratio", "ticker"])
     values = rows[list(clusters.PROFILE_COLUMNS)].to_numpy()
