@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import Row
 
@@ -19,7 +19,9 @@ class QualityFailure(RuntimeError):
 
 
 def run_gate(warehouse: Warehouse, run_date: date) -> Row:
-    return quality.quality_gate(warehouse.read(PRICES), run_date).collect()[0]
+    """The gate's counts and verdict. Only the most recent months are read."""
+    recent = warehouse.table(PRICES).read_since(run_date - timedelta(quality.GATE_DAYS))
+    return quality.quality_gate(recent, run_date).collect()[0]
 
 
 def run_checks(warehouse: Warehouse) -> list[Row]:
@@ -28,6 +30,7 @@ def run_checks(warehouse: Warehouse) -> list[Row]:
 
 
 def require_gate(warehouse: Warehouse, run_date: date) -> Row:
+    """Run the gate, and raise unless it passes."""
     gate = run_gate(warehouse, run_date)
     if not gate.passed:
         raise QualityFailure(f"the quality gate for {run_date} failed: {gate.reason}", [gate])

@@ -159,8 +159,8 @@ def upsert_extracts(warehouse: Warehouse, extracts: DataFrame, now: datetime | N
 
 def insert_missing_bars(warehouse: Warehouse, extracts: DataFrame, now: datetime | None = None) -> int:
     """Append the first delivered version of each bar that is not stored. Returns how many were appended."""
-    prices = warehouse.table(PRICES)
-    missing = merge.missing_rows(prices.read(), _accepted_extracts(warehouse, extracts), BAR_KEY, merge.VERSION)
+    prices, offered = warehouse.table(PRICES), _accepted_extracts(warehouse, extracts)
+    missing = merge.missing_rows(prices.read(rows_per_month(offered)), offered, BAR_KEY, merge.VERSION)
     missing = checkpointed(with_stored_prices(missing))
     months = rows_per_month(missing)
     if months:

@@ -94,7 +94,7 @@ def update_indicators(warehouse: Warehouse) -> DataFrame:
     changed = broadcast_if_small(changed)
 
     def affected(indicators: DataFrame) -> DataFrame:
-        return since(indicators, earliest, 0).join(changed, "ticker").where("date >= first_change").drop("first_change")
+        return since(indicators, earliest).join(changed, "ticker").where("date >= first_change").drop("first_change")
 
     histories = stg_stock_prices(prices.read().join(changed, "ticker", "left_semi"))
     recomputed = fct_technical_indicators(histories, as_of, windows)

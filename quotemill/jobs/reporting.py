@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 
@@ -41,15 +41,17 @@ def serve_report(
     if name in _ON_PORTFOLIO:
         return _ON_PORTFOLIO[name](reports.fallback_risk_category(warehouse.read(PORTFOLIO)))
     instruments = active_instruments(warehouse.read(METADATA))
+    first_day = as_of - timedelta(lookback)
     if name in _ON_INDICATORS:
-        return _ON_INDICATORS[name](warehouse.read(INDICATORS), instruments, as_of, lookback, ticker)
+        recent = warehouse.table(INDICATORS).read_since(first_day)
+        return _ON_INDICATORS[name](recent, instruments, as_of, lookback, ticker)
     match name:
         case "available_tickers":
             return pages.available_tickers(instruments)
         case "ticker_snapshots":
             return pages.ticker_snapshot(warehouse.read(PORTFOLIO), instruments, ticker)
         case "recent_performance":
-            return pages.recent_performance(warehouse.read(PERFORMANCE), as_of, lookback)
+            return pages.recent_performance(warehouse.table(PERFORMANCE).read_since(first_day), as_of, lookback)
         case "last_sessions":
             return pages.last_sessions(warehouse.read(PERFORMANCE), lookback, ticker)
     raise ValueError(f"unknown report {name!r}; choose from {', '.join(REPORT_NAMES)}")

@@ -17,7 +17,8 @@ from quotemill.sources.files import no_rows
 from quotemill.sources.schemas import ddl
 
 MAX_NEWTON_STEPS = 200
-NEWTON_TOLERANCE = 1e-10
+# A Newton step squares the error, so one taken from this close leaves only rounding noise.
+LAST_STEP_BELOW = 1e-6
 
 
 def market_factor(panel: ReturnPanel) -> DataFrame:
@@ -76,8 +77,8 @@ def _solve_parity(panel: ReturnPanel) -> _Evaluation:
     for _ in range(MAX_NEWTON_STEPS):
         step = np.linalg.solve(current.hessian, current.gradient)
         decrement = np.sqrt(step @ current.gradient)
-        if decrement <= NEWTON_TOLERANCE * (1 + np.linalg.norm(current.path)):
-            return current
+        if decrement < LAST_STEP_BELOW:
+            return _evaluate(panel, current.path - step)
         # Far from the solution a full step can overshoot. Near it, the objective changes by less than its rounding.
         while (trial := _evaluate(panel, current.path - step)).objective > current.objective and decrement > 0.1:
             step, decrement = step / 2, decrement / 2

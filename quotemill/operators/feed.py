@@ -16,6 +16,7 @@ from quotemill.operators.merge import VERSION, extract_deliveries, newest_delive
 from quotemill.operators.ordering import numbered_within
 from quotemill.operators.quality import GATE_DAYS
 from quotemill.operators.skew import crowded_groups, join_summary, salt
+from quotemill.operators.staging import since
 from quotemill.session import checkpointed
 from quotemill.sources.payloads import ACCEPTED
 from quotemill.sources.schemas import BAR_KEY, BAR_VALUES
@@ -91,7 +92,8 @@ def reconcile_extracts(extracts: DataFrame, raw: DataFrame) -> DataFrame:
     """Per ticker, how many of the newest delivered bars are stored as delivered, stored differently, or missing."""
     newest = newest_deliveries(extract_deliveries(extracts))
     delivered = newest.selectExpr(*BAR_KEY, f"{struct(BAR_VALUES)} AS delivered")
-    stored = raw.selectExpr(*BAR_KEY, f"{struct(BAR_VALUES)} AS stored")
+    earliest = extracts.selectExpr("min(date)").first()[0]
+    stored = since(raw, earliest).selectExpr(*BAR_KEY, f"{struct(BAR_VALUES)} AS stored")
     state = first_match({"missing": "stored IS NULL", "equal": "stored = delivered"}, "different")
     compared = with_columns(delivered.join(stored, list(BAR_KEY), "left"), state=state)
     return compared.groupBy("ticker").agg(

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.functions.exact import TICKS_PER_CENT, hundredths, ticks
-from quotemill.functions.frames import HISTORY
 from quotemill.functions.sql import named, with_columns
 from quotemill.operators.indicators import retain_recent, with_indicators
 from quotemill.operators.returns import daily_returns
@@ -20,12 +19,32 @@ DAYS_OF_52_WEEKS = 364
 _SECTOR = "coalesce(sector, 'Unknown')"
 
 
+def _with_past_extremes(rows: DataFrame, days: int) -> DataFrame:
+    """Add ``past_high`` and ``past_low``, the extremes of ``level`` over the ``days`` before each bar.
+
+    Spark would walk a sliding frame of a whole year again for every bar. So time is cut into blocks of ``days``. The
+    days before a bar are the start of its own block and the end of the previous one, and each part is a running
+    extreme: forwards over the bars themselves, and backwards over copies of the bars that are moved one block on.
+    """
+    copies = rows.selectExpr("*", "explode(array(0, 1)) AS _moved")
+    placed = with_columns(
+        copies, _block=f"floor(unix_date(date) / {days:d}) + _moved", _day=f"pmod(unix_date(date), {days:d})"
+    )
+    before = "OVER (PARTITION BY ticker, _block ORDER BY {} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+
+    def extreme(aggregate: str, combine: str) -> str:
+        own_block = f"{aggregate}(if(_moved = 0, level, NULL)) {before.format('_day')}"
+        last_block = f"{aggregate}(if(_moved = 1, level, NULL)) {before.format('_day DESC, _moved DESC')}"
+        return f"{combine}({own_block}, {last_block})"
+
+    extremes = with_columns(placed, past_high=extreme("max", "greatest"), past_low=extreme("min", "least"))
+    return extremes.where("_moved = 0").drop("_moved", "_block", "_day")
+
+
 def market_breadth(bars: DataFrame, as_of: date) -> DataFrame:
     """For each day of the indicator mart, how many tickers rose, fell, trend upwards or set a 52-week high or low."""
     indicators = with_indicators(bars, "pct_change_1d", "sma_200", "trend_signal", "rsi_signal")
-    past_year = f"OVER ({HISTORY} RANGE BETWEEN {DAYS_OF_52_WEEKS} PRECEDING AND 1 PRECEDING)"
-    levels = with_columns(indicators, level=ticks("close"))
-    extremes = with_columns(levels, year_high=f"max(level) {past_year}", year_low=f"min(level) {past_year}")
+    extremes = _with_past_extremes(with_columns(indicators, level=ticks("close")), DAYS_OF_52_WEEKS)
     conditions = {
         "advancers": "pct_change_1d > 0",
         "decliners": "pct_change_1d < 0",
@@ -33,8 +52,8 @@ def market_breadth(bars: DataFrame, as_of: date) -> DataFrame:
         "bullish": "trend_signal = 'Bullish'",
         "overbought": "rsi_signal = 'Overbought'",
         "oversold": "rsi_signal = 'Oversold'",
-        "new_highs": "level > year_high",
-        "new_lows": "level < year_low",
+        "new_highs": "level > past_high",
+        "new_lows": "level < past_low",
     }
     counts = named(
         ticker_count="count(*)", **{name: f"count_if({condition})" for name, condition in conditions.items()}

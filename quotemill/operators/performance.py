@@ -95,8 +95,12 @@ def daily_metrics(indicators: DataFrame) -> DataFrame:
     )
 
 
-def fct_daily_performance(indicators: DataFrame, instruments: DataFrame) -> DataFrame:
-    """The daily mart. All work by ticker comes first, so the ranks add a single shuffle by date."""
-    unranked = enrich_with_metadata(daily_metrics(indicators), instruments)
+def ranked_daily(unranked: DataFrame) -> DataFrame:
+    """Complete whole dates of enriched `daily_metrics` to rows of the daily mart."""
     needed = unranked.selectExpr(*(column for column in PERFORMANCE_COLUMNS if column not in RANKED_BY))
     return with_daily_ranks(needed).selectExpr(*PERFORMANCE_COLUMNS)
+
+
+def fct_daily_performance(indicators: DataFrame, instruments: DataFrame) -> DataFrame:
+    """The daily mart. All work by ticker comes first, so the ranks add a single shuffle by date."""
+    return ranked_daily(enrich_with_metadata(daily_metrics(indicators), instruments))

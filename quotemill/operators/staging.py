@@ -38,7 +38,7 @@ def filter_date_range(bars: DataFrame, start: date, end: date) -> DataFrame:
     return bars.where(f"date BETWEEN {literal(start)} AND {literal(end)}")
 
 
-def since(bars: DataFrame, day: date | None, days_back: int) -> DataFrame:
+def since(bars: DataFrame, day: date | None, days_back: int = 0) -> DataFrame:
     """Bars from ``days_back`` days before ``day`` on, later ones included; none if there is no such day."""
     return bars.where(f"date >= date_sub({literal(day)}, {days_back:d})")
 

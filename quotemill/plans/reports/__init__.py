@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quotemill.operators import pages, reports
 from quotemill.operators.pages import LOOKBACK_DAYS
+from quotemill.operators.performance import ranked_daily
 from quotemill.operators.portfolio import fct_portfolio_analytics
+from quotemill.operators.staging import since
 from quotemill.plans import inputs
 from quotemill.plans.inputs import RUN_DATE
 from quotemill.session import checkpointed
@@ -105,8 +107,8 @@ def recent_indicators(
 def recent_performance(
     spark: SparkSession, folder: str, as_of: date = RUN_DATE, days: int = LOOKBACK_DAYS
 ) -> DataFrame:
-    """The daily leaderboards of the last ``days``, newest first."""
-    return pages.recent_performance(inputs.daily(spark, folder, as_of), as_of, days)
+    """The daily leaderboards of the last ``days``, newest first. Only those days are ranked."""
+    return pages.daily_leaderboard(ranked_daily(since(inputs.unranked_daily(spark, folder, as_of), as_of, days)))
 
 
 def last_sessions(

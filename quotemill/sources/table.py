@@ -9,13 +9,14 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Collection
+from collections.abc import Collection, Iterable
 from dataclasses import asdict, dataclass, field, replace
+from datetime import date
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quotemill.functions.sql import in_months
+from quotemill.functions.sql import in_months, literal
 from quotemill.session import is_small
 from quotemill.sources.files import no_rows
 from quotemill.sources.schemas import Schema, ddl
@@ -84,16 +85,14 @@ class Table:
 
     def read(self, months: Collection[str] | None = None) -> DataFrame:
         """All rows, or those of some months. Folders that cannot hold these months are not even listed."""
-        if self.schema is None:
-            raise FileNotFoundError(f"no table has been published at {self.folder}")
-        paths: dict[tuple[str, ...], list[str]] = {}
-        for segment in self._segments:
-            if months is None or segment.may_hold(months):
-                paths.setdefault(tuple(segment.superseded), []).append(self._location(segment))
-        if not paths:
-            return no_rows(self.spark, self.schema)
-        rows = reduce(DataFrame.union, (self._scan(group, superseded) for superseded, group in paths.items()))
-        return rows if months is None else rows.where(in_months(self.month_column, months))
+        rows = self._read(segment for segment in self._segments if months is None or segment.may_hold(months))
+        return rows.where(in_months(self.month_column, months)) if months else rows
+
+    def read_since(self, day: date) -> DataFrame:
+        """The rows from ``day`` on. Folders that hold only earlier months are not even listed."""
+        month = str(day.replace(day=1))
+        recent = (segment for segment in self._segments if segment.months is None or max(segment.months) >= month)
+        return self._read(recent).where(f"{self.month_column} >= {literal(day)}")
 
     def months_changed_since(self, earlier: Table) -> set[str] | None:
         """The months that can differ from an earlier commit of this table, or ``None`` if any month can."""
@@ -142,6 +141,15 @@ class Table:
         used = {segment.path.split("/")[1] for segment in self._segments if segment.path.startswith("data/")}
         return [f"{self.folder}/data/{name}" for name in self._storage.names(f"{self.folder}/data") if name not in used]
 
+    def _read(self, segments: Iterable[Segment]) -> DataFrame:
+        if self.schema is None:
+            raise FileNotFoundError(f"no table has been published at {self.folder}")
+        paths: dict[tuple[str, ...], list[str]] = {}
+        for segment in segments:
+            paths.setdefault(tuple(segment.superseded), []).append(self._location(segment))
+        scans = [self._scan(group, superseded) for superseded, group in paths.items()]
+        return reduce(DataFrame.union, scans) if scans else no_rows(self.spark, self.schema)
+
     def _scan(self, paths: list[str], superseded: Collection[str]) -> DataFrame:
         rows = self.spark.read.schema(ddl(self.schema)).parquet(*paths)
         return rows.where(f"NOT ({in_months(self.month_column, superseded)})") if superseded else rows

@@ -45,8 +45,8 @@ def assert_equal_risk(result, tickers, returns):
     risks = weights * (shrunk @ weights)
     assert weights.min() > 0
     assert weights.sum() == pytest.approx(1, abs=1e-12)
-    assert risks / risks.sum() == pytest.approx(1 / len(tickers), rel=1e-8)
-    assert in_order(result, tickers, "risk_share") == pytest.approx(1 / len(tickers), rel=1e-8)
+    assert risks / risks.sum() == pytest.approx(1 / len(tickers), rel=1e-10)
+    assert in_order(result, tickers, "risk_share") == pytest.approx(1 / len(tickers), rel=1e-10)
 
 
 def share_of_true_neighbours(result, tickers, returns):

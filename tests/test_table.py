@@ -35,6 +35,7 @@ def test_months_are_replaced_appended_to_and_emptied_on_their_own(spark, warehou
     table.append(rows(spark, F="05-16", G="06-02"), [MAY, JUNE])
     assert tickers(warehouse.read(INDICATORS)) == "ADEFG"
     assert tickers(table.read([APRIL, JUNE])) == "ADG"
+    assert tickers(table.read_since(date(2024, 5, 16))) == "DFG"
 
     table.replace_months(rows(spark, X="06-09").limit(0), [JUNE])
     assert tickers(warehouse.read(INDICATORS)) == "AEF"
@@ -52,6 +53,7 @@ def test_reading_a_month_of_a_large_table_opens_only_its_files(spark, warehouse)
     table = warehouse.table(INDICATORS)
     table.replace(rows(spark, A="04-30", B="05-01", D="06-01"))
     assert [Path(file).parent.name for file in table.read([MAY]).inputFiles()] == [f"month={MAY}"]
+    assert [Path(file).parent.name for file in table.read_since(date(2024, 6, 1)).inputFiles()] == [f"month={JUNE}"]
 
 
 def test_a_write_that_fails_half_way_leaves_the_earlier_content(spark, warehouse, layout):
