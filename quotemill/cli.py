@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import json
 import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from dataclasses import asdict
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -237,6 +239,8 @@ def main(argv: Sequence[str] | None = None) -> int:
         result.write.format(args.format).option("header", True).save(args.output)
     elif isinstance(result, DataFrame):
         result.show(truncate=False)
-    elif result is not None:
+    elif isinstance(result, str):
         print(result)
+    elif result is not None:
+        print(json.dumps(result if isinstance(result, dict) else asdict(result), default=str))
     return int(isinstance(result, refresh.RefreshSummary) and result.status != refresh.SUCCESS)

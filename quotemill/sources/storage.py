@@ -17,6 +17,9 @@ class Storage:
     def absolute(self, path: str) -> str:
         return self._files.makeQualified(self._path(path)).toString()
 
+    def exists(self, path: str) -> bool:
+        return self._files.exists(self._path(path))
+
     def is_file(self, path: str) -> bool:
         return self._files.isFile(self._path(path))
 

@@ -113,7 +113,7 @@ class Table:
         Adopted data is read where it lies. It is neither copied nor changed, and must stay there.
         """
         if not self.exists:
-            self._publish([Segment(Storage(self.spark, adopt).absolute(adopt))] if adopt else [])
+            self._publish([self._adopted(adopt)] if adopt else [])
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole content, and their columns the schema."""
@@ -141,6 +141,12 @@ class Table:
         used = {segment.path.split("/")[1] for segment in self._segments if segment.path.startswith("data/")}
         return [f"{self.folder}/data/{name}" for name in self._storage.names(f"{self.folder}/data") if name not in used]
 
+    def _adopted(self, path: str) -> Segment:
+        source = Storage(self.spark, path)
+        if not source.exists(path):
+            raise FileNotFoundError(f"there is nothing to adopt at {path}")
+        return Segment(source.absolute(path))
+
     def _read(self, segments: Iterable[Segment]) -> DataFrame:
         if self.schema is None:
             raise FileNotFoundError(f"no table has been published at {self.folder}")

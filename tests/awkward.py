@@ -25,7 +25,7 @@ def _prices(dice: random.Random) -> list[dict]:
             )
             values = {"open": opening, "high": max(opening, close), "low": min(opening, close)}
             row = bar(ticker, day, close, volume=dice.choice([0, 500, 500, 900, 2**40]), **values)
-            faults = [{"open": None}, {"high": None, "low": None}, {"volume": None}, {"volume": -7}, {"low": close + 1}]
+            faults = [{"open": None}, {"high": None, "low": None}, {"volume": None}, {"volume": -7}, {"low": 2 * close}]
             faults += [
                 {"open": 0, "low": 0}, bar(ticker, day, 0, high=0, low=0), bar(ticker, day, -close, high=None, low=None)
             ]

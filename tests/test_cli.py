@@ -1,4 +1,5 @@
 import csv
+import json
 from datetime import datetime
 
 import pytest
@@ -39,6 +40,7 @@ def test_a_warehouses_life_from_the_command_line(warehouse, tmp_path, capsys):
     assert main(["delete-instruments", *where, *source]) == 0
     assert main(["stream", "ingest", *where, *source]) == 0
     assert main(["refresh", *where, *source, *day]) == 0
+    assert json.loads(capsys.readouterr().out)["status"] == "SUCCESS"
     assert main(["report", "holdings_report", *where]) == 0
     assert "$39.00" in capsys.readouterr().out
 

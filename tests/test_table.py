@@ -87,6 +87,12 @@ def test_adopted_data_is_neither_copied_nor_changed(warehouse, tmp_path):
     assert {file: file.read_bytes() for file in Path(source).rglob("0*.parquet")} == original
 
 
+def test_a_mistyped_path_is_not_adopted(warehouse, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        warehouse.adopt(str(tmp_path / "nowhere"), PRICES)
+    assert not warehouse.table(PRICES).exists
+
+
 def test_a_base_table_is_empty_until_written_but_an_unbuilt_mart_is_an_error(warehouse):
     assert rows_of(warehouse.read(PRICES)) == []
     with pytest.raises(FileNotFoundError):
