@@ -7,8 +7,9 @@ most one bar a day, which keeps its partition small however many tickers there a
 from __future__ import annotations
 
 HISTORY = "PARTITION BY ticker ORDER BY date"
+BACKWARDS = f"{HISTORY} DESC"
 BAR_NUMBER = f"row_number() OVER ({HISTORY})"
-NEWEST_FIRST = "row_number() OVER (PARTITION BY ticker ORDER BY date DESC)"
+NEWEST_FIRST = f"row_number() OVER ({BACKWARDS})"
 
 
 def earlier(value: str, bars: int = 1) -> str:

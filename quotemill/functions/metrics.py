@@ -9,6 +9,18 @@ from quotemill.functions.sql import literal
 TRADING_DAYS_PER_YEAR = 252
 RISK_FREE_PERCENT = 2
 
+# The portfolio's columns that show one day, and the daily columns that they come from.
+SNAPSHOT = {
+    "current_price": "price",
+    "current_volume": "volume",
+    "volatility_30d": "volatility_30d",
+    "rsi_14": "rsi_14",
+    "trend_signal": "trend_signal",
+    "return_1d": "pct_change_1d",
+    "return_20d": "pct_change_20d",
+    "return_ytd": "ytd_return_pct",
+}
+
 
 def _on_day(value: str, day: str = "analysis_date") -> str:
     return f"max({value}) FILTER (WHERE date = {day})"
@@ -18,27 +30,21 @@ def latest_snapshot() -> dict[str, str]:
     """The values on the analysis date itself. They are null without a bar that day; no older bar stands in."""
     # The trend travels as a number, because text in the buffer would turn the hash aggregation into a sort.
     trends = f"array({', '.join(map(literal, TRENDS))})"
-    return {
-        "current_price": _on_day("price"),
-        "current_volume": _on_day("volume"),
-        "volatility_30d": _on_day("volatility_30d"),
-        "rsi_14": _on_day("rsi_14"),
-        "trend_signal": f"get({trends}, {_on_day(f'int(array_position({trends}, trend_signal)) - 1')})",
-        "return_1d": _on_day("pct_change_1d"),
-        "return_20d": _on_day("pct_change_20d"),
-        "return_ytd": _on_day("ytd_return_pct"),
+    trend_number = _on_day(f"int(array_position({trends}, trend_signal)) - 1")
+    return {name: _on_day(column) for name, column in SNAPSHOT.items()} | {
+        "trend_signal": f"get({trends}, {trend_number})"
     }
 
 
-def period_return(days: int) -> str:
+def period_return(days: int, price: str = "price") -> str:
     """The percent change since exactly ``days`` earlier; null if there is no bar that day, as on a weekend."""
-    base = _on_day("price", f"date_sub(analysis_date, {days:d})")
-    return exact.percent_change(exact.ticks(_on_day("price")), exact.ticks(base))
+    base = _on_day(price, f"date_sub(analysis_date, {days:d})")
+    return exact.percent_change(exact.ticks(_on_day(price)), exact.ticks(base))
 
 
-def average_volume() -> str:
+def average_volume(volume: str = "volume") -> str:
     """The mean volume of the whole period."""
-    return "avg(volume)"
+    return f"avg({volume})"
 
 
 def sharpe_ratio(
@@ -49,11 +55,26 @@ def sharpe_ratio(
     return f"if(min({day_return}) < max({day_return}), {exact.two_places(f'100 * {ratio}')}, NULL)"
 
 
-def worst_period_return() -> str:
+def worst_period_return(change: str = "pct_change_20d") -> str:
     """The worst 20-bar return. It is no peak-to-trough loss and can be positive."""
-    return "min(pct_change_20d)"
+    return f"min({change})"
 
 
-def win_rate(day_return: str = "daily_return_pct") -> str:
+def win_rate(day_return: str = "daily_return_pct", day: str = "date") -> str:
     """Days that closed above their open, as a percent of all days, those without a return included."""
-    return exact.percent(f"count_if({day_return} > 0)", "count(*)")
+    return exact.percent(f"count_if({day_return} > 0)", f"count({day})")
+
+
+def period_figures(days: int, in_period: str = "true") -> dict[str, str]:
+    """All figures of a period of ``days``, over the rows for which ``in_period`` holds."""
+
+    def counted(column: str) -> str:
+        return f"if({in_period}, {column}, NULL)"
+
+    return {
+        "return_90d": period_return(days, counted("price")),
+        "avg_volume_30d": average_volume(counted("volume")),
+        "sharpe_ratio": sharpe_ratio(counted("daily_return_pct")),
+        "max_drawdown_20d": worst_period_return(counted("pct_change_20d")),
+        "win_rate_pct": win_rate(counted("daily_return_pct"), counted("date")),
+    }

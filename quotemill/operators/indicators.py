@@ -13,8 +13,17 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from quotemill.functions import exact, labels
-from quotemill.functions.frames import BAR_NUMBER, earlier, frame_size, over_last, so_far, trailing_total
-from quotemill.functions.sql import literal
+from quotemill.functions.frames import (
+    BACKWARDS,
+    BAR_NUMBER,
+    NEWEST_FIRST,
+    earlier,
+    frame_size,
+    over_last,
+    so_far,
+    trailing_total,
+)
+from quotemill.functions.sql import literal, named, with_columns
 
 # Frames, in bars, that users cannot set, and the bands' distance from their centre in standard deviations.
 YEARLY_BARS = 200
@@ -47,29 +56,40 @@ class Windows:
 DEFAULT_WINDOWS = Windows()
 
 
+def _in_whole_numbers(bars: DataFrame) -> DataFrame:
+    close, day_return = exact.ticks("close"), exact.hundredths("daily_return_pct")
+    return bars.selectExpr("*", f"{close} AS _close", f"{day_return} AS _return")
+
+
+def _averaged_lengths(windows: Windows) -> list[int]:
+    return sorted({windows.short, windows.long, YEARLY_BARS, MACD_FAST_BARS, MACD_SLOW_BARS})
+
+
+def _short_frames(windows: Windows) -> dict[str, tuple[str, int]]:
+    """What the formulas need besides totals of the close, each as an aggregate and the length of its frame."""
+    return {
+        "_close_variance": ("var_samp(_close)", BAND_BARS),
+        "_return_variance": ("var_samp(_return)", windows.volatility),
+        "_return_count": ("count(_return)", windows.volatility),
+        "_volume_total": ("sum(double(volume))", VOLUME_BARS),
+        "_volume_count": ("count(volume)", VOLUME_BARS),
+        "_rises": ("sum(greatest(_close - _close_1_ago, 0))", windows.rsi),
+        "_falls": ("sum(greatest(_close_1_ago - _close, 0))", windows.rsi),
+    }
+
+
 def _frame_totals(bars: DataFrame, windows: Windows) -> DataFrame:
-    """Add what is known about every frame, in ticks and hundredths, as columns whose names start with an underscore."""
-    whole = bars.selectExpr(
-        "*", f"{exact.ticks('close')} AS _close", f"{exact.hundredths('daily_return_pct')} AS _return"
-    )
-    running = whole.selectExpr(
+    """Add the totals of every bar's frames, as columns whose names start with an underscore."""
+    running = _in_whole_numbers(bars).selectExpr(
         "*",
         f"double({BAR_NUMBER}) AS _bar",
         f"{so_far('sum(bigint(_close))')} AS _closes_so_far",
-        f"{earlier('_close')} AS _close_1_ago",
+        *(f"{earlier('_close', distance)} AS _close_{distance}_ago" for distance in MOMENTUM_BARS),
     )
-    averaged = sorted({windows.short, windows.long, YEARLY_BARS, MACD_FAST_BARS, MACD_SLOW_BARS})
     return running.selectExpr(
         "*",
-        *(f"{trailing_total('_closes_so_far', length)} AS _closes_{length}" for length in averaged),
-        *(f"{earlier('_close', distance)} AS _close_{distance}_ago" for distance in MOMENTUM_BARS if distance > 1),
-        f"{over_last('var_samp(_close)', BAND_BARS)} AS _close_variance",
-        f"{over_last('var_samp(_return)', windows.volatility)} AS _return_variance",
-        f"{over_last('count(_return)', windows.volatility)} AS _return_count",
-        f"{over_last('sum(double(volume))', VOLUME_BARS)} AS _volume_total",
-        f"{over_last('count(volume)', VOLUME_BARS)} AS _volume_count",
-        f"{over_last('sum(greatest(_close - _close_1_ago, 0))', windows.rsi)} AS _rises",
-        f"{over_last('sum(greatest(_close_1_ago - _close, 0))', windows.rsi)} AS _falls",
+        *(f"{trailing_total('_closes_so_far', length)} AS _closes_{length}" for length in _averaged_lengths(windows)),
+        *(f"{over_last(*frame)} AS {name}" for name, frame in _short_frames(windows).items()),
     )
 
 
@@ -123,6 +143,27 @@ def with_indicators(bars: DataFrame, *names: str, windows: Windows = DEFAULT_WIN
     return _frame_totals(bars, windows).selectExpr(*bars.columns, *added)
 
 
+def latest_indicators(bars: DataFrame, windows: Windows = DEFAULT_WINDOWS, **figures: str) -> DataFrame:
+    """Each ticker's last staged bar with all its indicators. Frames are summed once per ticker, not once per bar.
+
+    ``figures`` are further aggregates to take in the same pass. They see every bar, with its ``pct_change_20d``.
+    """
+    formulas = _formulas(windows)
+    earlier_closes = {f"_close_{k}_ago": f"lead(_close, {k}) OVER ({BACKWARDS})" for k in MOMENTUM_BARS}
+    aged = with_columns(_in_whole_numbers(bars), _age=NEWEST_FIRST, **earlier_closes)
+    frames = {
+        **{name: (f"max({name})", 1) for name in (*CARRIED_COLUMNS[1:], "_close", *earlier_closes)},
+        **{f"_closes_{length}": ("sum(_close)", length) for length in _averaged_lengths(windows)},
+        **_short_frames(windows),
+    }
+    totals = {name: f"{aggregate} FILTER (WHERE _age <= {length})" for name, (aggregate, length) in frames.items()}
+    histories = with_columns(aged, pct_change_20d=formulas["pct_change_20d"]).groupBy("ticker")
+    indicators = (f"{formula} AS {name}" for name, formula in formulas.items())
+    return histories.agg(
+        *named(_bar="count(*)", **totals, **figures)
+    ).selectExpr(*CARRIED_COLUMNS, *indicators, *figures)
+
+
 def moving_averages(bars: DataFrame, short: int = Windows.short, long: int = Windows.long) -> DataFrame:
     """Add the short, long and yearly mean close, and the trend that the first two give."""
     return with_indicators(bars, "sma_20", "sma_50", "sma_200", "trend_signal", windows=Windows(short, long))
@@ -180,9 +221,14 @@ def gain_loss(bars: DataFrame, length: int = Windows.rsi) -> DataFrame:
     )
 
 
+def is_retained(as_of: date, years: int = RETENTION_YEARS) -> str:
+    """The condition under which the marts keep a bar."""
+    return f"date >= add_months({literal(as_of)}, {-12 * years:d})"
+
+
 def retain_recent(rows: DataFrame, as_of: date, years: int = RETENTION_YEARS) -> DataFrame:
     """Keep the last ``years`` before ``as_of`` and anything later. Apply it last: the windows need older bars."""
-    return rows.where(f"date >= add_months({literal(as_of)}, {-12 * years:d})")
+    return rows.where(is_retained(as_of, years))
 
 
 def fct_technical_indicators(bars: DataFrame, as_of: date, windows: Windows = DEFAULT_WINDOWS) -> DataFrame:

@@ -5,11 +5,14 @@ The portfolio is simply all tickers with recent bars, equally weighted.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.functions import exact, labels, metrics
 from quotemill.functions.sql import literal, named, with_columns
+from quotemill.operators.indicators import is_retained, latest_indicators, retain_recent
 from quotemill.operators.skew import join_summary
 from quotemill.operators.staging import latest_trading_date, since
 from quotemill.session import checkpointed
@@ -43,16 +46,30 @@ def month_end_periods(daily: DataFrame, days: int = PERIOD_DAYS) -> DataFrame:
 def period_metrics(period: DataFrame, days: int = PERIOD_DAYS) -> DataFrame:
     """Reduce each ticker's rows of a period to its snapshot and its period figures, in one aggregation."""
     details = [column for column in ("company_name", "sector") if column in period.columns]
-    return period.groupBy("ticker", *details, "analysis_date").agg(
-        *named(
-            **metrics.latest_snapshot(),
-            return_90d=metrics.period_return(days),
-            avg_volume_30d=metrics.average_volume(),
-            sharpe_ratio=metrics.sharpe_ratio(),
-            max_drawdown_20d=metrics.worst_period_return(),
-            win_rate_pct=metrics.win_rate(),
-        )
+    figures = named(**metrics.latest_snapshot(), **metrics.period_figures(days))
+    return period.groupBy("ticker", *details, "analysis_date").agg(*figures)
+
+
+def current_metrics(bars: DataFrame, as_of: date, days: int = PERIOD_DAYS) -> DataFrame:
+    """The `period_metrics` of the trailing period, straight from staged bars and without company details.
+
+    This is for when no daily mart is at hand. Only the last day's indicators are needed, so no other day's are made.
+    """
+    latest = f"date({literal(latest_trading_date(retain_recent(bars, as_of)))})"
+    in_period = f"{is_retained(as_of)} AND date >= date_sub({latest}, {days:d})"
+    in_year = f"{is_retained(as_of)} AND date >= trunc({latest}, 'year')"
+    figures = metrics.period_figures(days, in_period)
+    per_ticker = latest_indicators(
+        with_columns(bars, price="close", analysis_date=latest),
+        year_base=f"min_by(close, date) FILTER (WHERE {in_year})",
+        **figures,
+    )
+    derived = {"price": "close", "ytd_return_pct": exact.percent_change(exact.ticks("close"), exact.ticks("year_base"))}
+    snapshot = (
+        f"if(date = {latest}, {derived.get(column, column)}, NULL) AS {name}"
+        for name, column in metrics.SNAPSHOT.items()
     )
+    return per_ticker.where(in_period).selectExpr("ticker", f"{latest} AS analysis_date", *snapshot, *figures)
 
 
 def sector_performance(per_ticker: DataFrame) -> DataFrame:
@@ -81,17 +98,17 @@ def with_ratings(per_ticker: DataFrame) -> DataFrame:
     )
 
 
-def _analyse(period: DataFrame) -> DataFrame:
-    # Sector means are aggregated and joined back, since a window would put a whole sector in one task.
-    per_ticker = checkpointed(period_metrics(period))
+def benchmarked_and_rated(per_ticker: DataFrame) -> DataFrame:
+    """Complete per-ticker metrics to the mart. Sector means are joined back, as a window would gather a sector."""
+    per_ticker = checkpointed(per_ticker)
     return with_ratings(sector_excess_returns(per_ticker, sector_performance(per_ticker)))
 
 
 def fct_portfolio_analytics(daily: DataFrame) -> DataFrame:
     """The portfolio mart at the daily mart's latest date. The daily ranks are not needed."""
-    return _analyse(trailing_period(daily))
+    return benchmarked_and_rated(period_metrics(trailing_period(daily)))
 
 
 def portfolio_history(daily: DataFrame) -> DataFrame:
     """The portfolio mart as it would have stood at the end of every month, all months in one pass."""
-    return _analyse(month_end_periods(daily))
+    return benchmarked_and_rated(period_metrics(month_end_periods(daily)))

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from quotemill.operators.indicators import DEFAULT_WINDOWS, Windows, fct_technical_indicators
 from quotemill.operators.merge import load_outcomes
 from quotemill.operators.performance import daily_metrics, enrich_with_metadata, fct_daily_performance
-from quotemill.operators.portfolio import period_metrics, trailing_period, with_ratings
+from quotemill.operators.portfolio import current_metrics, with_ratings
 from quotemill.operators.staging import active_instruments, clean_bars, stg_stock_prices
 from quotemill.session import scratch_folder
 from quotemill.sources.files import scan_table
@@ -83,7 +83,10 @@ def unranked_daily(spark: SparkSession, folder: str, as_of: date) -> DataFrame:
 
 
 def per_ticker(spark: SparkSession, folder: str, as_of: date) -> DataFrame:
-    return period_metrics(trailing_period(unranked_daily(spark, folder, as_of)))
+    """The portfolio mart's own figures of each ticker, without building the two marts before it."""
+    figures = current_metrics(staged(spark, folder), as_of)
+    enriched = enrich_with_metadata(figures, instruments(spark, folder))
+    return enriched.selectExpr("ticker", "company_name", "sector", *figures.columns[1:])
 
 
 def rated(spark: SparkSession, folder: str, as_of: date) -> DataFrame:

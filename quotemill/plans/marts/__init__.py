@@ -89,7 +89,7 @@ def sector_performance(spark: SparkSession, folder: str, as_of: date = RUN_DATE)
 
 def portfolio_analytics(spark: SparkSession, folder: str, as_of: date = RUN_DATE) -> DataFrame:
     """The portfolio mart, written and read back."""
-    mart = portfolio.fct_portfolio_analytics(inputs.unranked_daily(spark, folder, as_of))
+    mart = portfolio.benchmarked_and_rated(inputs.per_ticker(spark, folder, as_of))
     return inputs.scratch_warehouse(spark, folder).materialize(mart, PORTFOLIO)
 
 

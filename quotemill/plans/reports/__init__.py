@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from quotemill.operators import pages, reports
 from quotemill.operators.pages import LOOKBACK_DAYS
 from quotemill.operators.performance import ranked_daily
-from quotemill.operators.portfolio import fct_portfolio_analytics
+from quotemill.operators.portfolio import benchmarked_and_rated
 from quotemill.operators.staging import since
 from quotemill.plans import inputs
 from quotemill.plans.inputs import RUN_DATE
@@ -23,7 +23,7 @@ def _stored_portfolio(spark: SparkSession, folder: str, as_of: date) -> DataFram
 
 def portfolio_leaderboard(spark: SparkSession, folder: str, as_of: date = RUN_DATE) -> DataFrame:
     """The portfolio ordered by 20-day return, with defaults for missing values."""
-    mart = fct_portfolio_analytics(inputs.unranked_daily(spark, folder, as_of))
+    mart = benchmarked_and_rated(inputs.per_ticker(spark, folder, as_of))
     return reports.portfolio_leaderboard(checkpointed(mart))
 
 

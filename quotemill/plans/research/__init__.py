@@ -152,8 +152,7 @@ def volatility_forecast(
 
 def risk_return_clusters(spark: SparkSession, folder: str, as_of: date = RUN_DATE) -> DataFrame:
     """Five learned risk-and-return profiles, and the tickers in each."""
-    period = portfolio.trailing_period(daily_metrics(inputs.indicators(spark, folder, as_of)))
-    return clusters.risk_return_clusters(portfolio.period_metrics(period))
+    return clusters.risk_return_clusters(portfolio.current_metrics(inputs.staged(spark, folder), as_of))
 
 
 def bar_anomalies(spark: SparkSession, folder: str) -> DataFrame:

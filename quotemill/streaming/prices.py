@@ -4,11 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from quotemill.functions.frames import later
-from quotemill.functions.sql import with_columns
 from quotemill.jobs.loads import upsert_extracts
 from quotemill.operators.constraints import with_stored_prices
-from quotemill.operators.indicators import with_indicators
+from quotemill.operators.indicators import latest_indicators
 from quotemill.operators.merge import VERSION, extract_deliveries
 from quotemill.operators.ordering import newest_per_key
 from quotemill.operators.staging import stg_stock_prices
@@ -48,8 +46,7 @@ def stream_indicators(warehouse: Warehouse, landing: str, pace: Pace = DRAIN) ->
         published = warehouse.table(CURRENT_INDICATORS)
         tickers = extracts.select("ticker").distinct()
         bars = stg_stock_prices(warehouse.read(PRICES).join(tickers, "ticker", "left_semi"))
-        latest = with_columns(with_indicators(bars), next_date=later("date")).where("next_date IS NULL")
-        replace_groups(published, latest.select(*published.schema), tickers, ["ticker"])
+        replace_groups(published, latest_indicators(bars).select(*published.schema), tickers, ["ticker"])
 
     extracts = stream_table(warehouse.spark, landing, "price_extracts", pace.files_per_batch)
     run_stream(extracts, warehouse, CURRENT_INDICATORS, publish, pace)

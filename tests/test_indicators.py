@@ -11,6 +11,7 @@ from hypothesis import strategies as st
 
 from quotemill.operators import indicators, staging
 from quotemill.operators.indicators import Windows, fct_technical_indicators
+from quotemill.operators.ordering import newest_per_key
 from quotemill.operators.staging import stg_stock_prices
 from quotemill.sources.files import scan_table
 from tests.support import RUN_DATE, assert_same_rows, bar, frame, history, rows_of, weekdays
@@ -111,6 +112,13 @@ def test_single_operators_add_the_marts_own_columns(spark, operator):
     assert_same_rows(result.select(added), fct_technical_indicators(bars, RUN_DATE).select(added))
 
 
+def test_the_latest_indicators_are_the_last_row_of_each_history(spark, awkward):
+    bars, windows = stg_stock_prices(scan_table(spark, awkward, "raw_stock_prices")), Windows(7, 60, 45, 3)
+    latest = indicators.latest_indicators(bars, windows)
+    every_bar = indicators.with_indicators(bars, windows=windows).select(latest.columns)
+    assert_same_rows(latest, newest_per_key(every_bar, ["ticker"], ["date"]))
+
+
 def rounded(value, places=2):
     if value is None:
         return None

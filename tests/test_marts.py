@@ -4,7 +4,7 @@ import pytest
 
 from quotemill.operators import pages, performance, reports
 from quotemill.operators.indicators import fct_technical_indicators
-from quotemill.operators.portfolio import fct_portfolio_analytics, portfolio_history
+from quotemill.operators.portfolio import fct_portfolio_analytics, period_metrics, portfolio_history, trailing_period
 from quotemill.operators.staging import active_instruments, stg_stock_prices
 from quotemill.plans import inputs
 from quotemill.sources.schemas import WAREHOUSE_SCHEMAS
@@ -92,6 +92,13 @@ def test_a_month_of_the_history_equals_the_mart_cut_off_there(spark, awkward):
     assert_same_rows(march, fct_portfolio_analytics(daily.where("date <= '2024-03-29'")))
 
 
+@pytest.mark.parametrize("as_of", [RUN_DATE, date(2026, 5, 15), date(2030, 1, 1)])
+def test_metrics_straight_from_the_bars_equal_those_from_the_daily_mart(spark, awkward, as_of):
+    """The later dates move the start of retention into the period, and past all bars."""
+    through_marts = period_metrics(trailing_period(inputs.unranked_daily(spark, awkward, as_of)))
+    assert_same_rows(inputs.per_ticker(spark, awkward, as_of), through_marts)
+
+
 def test_reports_count_a_missing_return_as_zero_but_list_it_last(spark):
     bars = history("LOSER", [100] * 20 + [96]) + history("FRESH", [5])
     portfolio = fct_portfolio_analytics(daily_mart(spark, bars, [instrument("LOSER"), instrument("FRESH")]))

@@ -44,6 +44,7 @@ def test_the_marts_share_their_sorts_and_aggregate_by_hash(spark, given):
     assert (plan.count("Sort ["), plan.count("Window [")) == (1, 2)
     assert shuffles(plan_of(inputs.daily(spark, given, RUN_DATE))) == 2
     assert "SortAggregate" not in plan_of(inputs.per_ticker(spark, given, RUN_DATE))
+    assert "SortAggregate" not in plan_of(QUERIES["recommendation_transitions"](spark, given))
 
 
 def test_filters_and_column_choices_reach_the_scan(spark, given):
@@ -59,7 +60,9 @@ def test_responses_are_parsed_once_whatever_filter_follows(spark, given):
     assert plan_of(QUERIES["combine_batches"](spark, given)).count("jsonObjectKeys") == 1
 
 
-@pytest.mark.parametrize("name", ["custom_window_indicators", "indicator_history", "last_sessions", "window_sweep"])
+@pytest.mark.parametrize(
+    "name", ["custom_window_indicators", "indicator_history", "last_sessions", "window_sweep", "period_metrics"]
+)
 def test_generated_methods_are_short_enough_for_the_jvm_to_compile(spark, given, capsys, name):
     with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
         QUERIES[name](spark, given).explain("codegen")
