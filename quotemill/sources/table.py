@@ -8,6 +8,7 @@ see the output of a stopped job. Nothing is deleted; `Table.unused_folders` tell
 from __future__ import annotations
 
 import json
+import re
 import uuid
 from collections.abc import Collection, Iterable
 from dataclasses import asdict, dataclass, field, replace
@@ -43,6 +44,9 @@ class Segment:
         wanted = set(months).difference(self.superseded)
         return bool(wanted if self.months is None else wanted.intersection(self.months))
 
+    def may_reach(self, day: date) -> bool:
+        return self.months is None or any(month >= str(day.replace(day=1)) for month in self.months)
+
     def without(self, months: Collection[str]) -> Segment | None:
         """What is left of the segment once ``months`` have been rewritten elsewhere."""
         if not self.may_hold(months):
@@ -90,8 +94,7 @@ class Table:
 
     def read_since(self, day: date) -> DataFrame:
         """The rows from ``day`` on. Folders that hold only earlier months are not even listed."""
-        month = str(day.replace(day=1))
-        recent = (segment for segment in self._segments if segment.months is None or max(segment.months) >= month)
+        recent = (segment for segment in self._segments if segment.may_reach(day))
         return self._read(recent).where(f"{self.month_column} >= {literal(day)}")
 
     def months_changed_since(self, earlier: Table) -> set[str] | None:
@@ -158,7 +161,7 @@ class Table:
 
     def _scan(self, paths: list[str], superseded: Collection[str]) -> DataFrame:
         rows = self.spark.read.schema(ddl(self.schema)).parquet(*paths)
-        return rows.where(f"NOT ({in_months(self.month_column, superseded)})") if superseded else rows
+        return rows.where(f"({in_months(self.month_column, superseded)}) IS NOT TRUE") if superseded else rows
 
     def _write(self, rows: DataFrame, months: Collection[str] | None = None) -> list[Segment]:
         self.schema = self.schema or dict(rows.dtypes)
@@ -174,7 +177,7 @@ class Table:
         order = [column for column in ("ticker", self.month_column) if column in self.schema]
         by_month.sortWithinPartitions("month", *order).write.partitionBy("month").parquet(target)
         written = [name for name in self._storage.names(target) if name.startswith("month=")]
-        return [Segment(f"{path}/{name}", [name.removeprefix("month=")]) for name in written]
+        return [Segment(f"{path}/{name}", re.findall(r"\d{4}-\d\d-01", name)) for name in written]
 
     def _publish(self, segments: list[Segment]) -> None:
         state = {"schema": dict(self.schema), "notes": self.notes, "segments": list(map(asdict, segments))}

@@ -87,6 +87,15 @@ def test_adopted_data_is_neither_copied_nor_changed(warehouse, tmp_path):
     assert {file: file.read_bytes() for file in Path(source).rglob("0*.parquet")} == original
 
 
+def test_a_row_without_a_date_survives_changes_so_that_the_checks_can_find_it(warehouse, tmp_path, layout):
+    bars = [bar("A", None, 1), bar("B", date(2024, 6, 3), 2)]
+    warehouse.adopt(land(tmp_path / "in", raw_stock_prices=bars), PRICES)
+    prices = warehouse.table(PRICES)
+    prices.replace_months(prices.read([JUNE]), [JUNE])
+    prices.compact()
+    assert (tickers(prices.read()), tickers(prices.read_since(date(2024, 1, 1)))) == ("AB", "B")
+
+
 def test_a_mistyped_path_is_not_adopted(warehouse, tmp_path):
     with pytest.raises(FileNotFoundError):
         warehouse.adopt(str(tmp_path / "nowhere"), PRICES)
