@@ -174,6 +174,12 @@ def _update_indicators(spark: SparkSession, args: Namespace) -> DataFrame:
     return marts.update_indicators(Warehouse(spark, args.warehouse))
 
 
+@_command("--warehouse")
+def _update_marts(spark: SparkSession, args: Namespace) -> None:
+    """apply the loads since the last build to all three marts, without a full rebuild"""
+    marts.update_marts(Warehouse(spark, args.warehouse))
+
+
 @_command("tables", "--warehouse")
 def _compact(spark: SparkSession, args: Namespace) -> str:
     """rewrite base tables into fresh folders, and list the folders that they no longer use"""

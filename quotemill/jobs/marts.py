@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from quotemill.functions.sql import named, struct
 from quotemill.operators.indicators import DEFAULT_WINDOWS, Windows, fct_technical_indicators
 from quotemill.operators.merge import row_changes, without_keys
-from quotemill.operators.performance import fct_daily_performance
+from quotemill.operators.performance import daily_metrics, enrich_with_metadata, fct_daily_performance, ranked_daily
 from quotemill.operators.portfolio import fct_portfolio_analytics
 from quotemill.operators.skew import broadcast_if_small
 from quotemill.operators.staging import active_instruments, latest_prices, since, stg_stock_prices
@@ -57,6 +57,12 @@ def build_indicators(warehouse: Warehouse, as_of: date, windows: Windows = DEFAU
     return warehouse.materialize(mart, INDICATORS, prices=prices.commit, as_of=str(as_of), windows=asdict(windows))
 
 
+def _build_daily(warehouse: Warehouse) -> DataFrame:
+    indicators, dimension = warehouse.table(INDICATORS), warehouse.table(METADATA)
+    mart = fct_daily_performance(indicators.read(), active_instruments(dimension.read()))
+    return warehouse.materialize(mart, PERFORMANCE, indicators=indicators.commit, metadata=dimension.commit)
+
+
 def build_marts(warehouse: Warehouse, as_of: date, windows: Windows = DEFAULT_WINDOWS) -> dict[str, DataFrame]:
     """Publish the staging views and rebuild the marts, each from the written one before it.
 
@@ -64,7 +70,7 @@ def build_marts(warehouse: Warehouse, as_of: date, windows: Windows = DEFAULT_WI
     """
     staging = publish_staging(warehouse)
     indicators = build_indicators(warehouse, as_of, windows)
-    daily = warehouse.materialize(fct_daily_performance(indicators, staging[STAGED_METADATA]), PERFORMANCE)
+    daily = _build_daily(warehouse)
     portfolio = warehouse.materialize(fct_portfolio_analytics(daily), PORTFOLIO)
     return {**staging, INDICATORS: indicators, PERFORMANCE: daily, PORTFOLIO: portfolio}
 
@@ -102,4 +108,35 @@ def update_indicators(warehouse: Warehouse) -> DataFrame:
     if months := rows_per_month(changes):
         current = changes.where("change_type <> 'deleted'").drop("change_type")
         mart.replace_months(without_keys(mart.read(months), changes, BAR_KEY).unionByName(current), months)
+        warehouse.materialize(mart.read(), INDICATORS, "view")
     return changes
+
+
+def _update_daily(warehouse: Warehouse) -> None:
+    """Rebuild the daily mart from the first month with changed indicators on, or all of it if the dimension changed.
+
+    Later months are included because a year's first close is the base of all its year-to-date returns.
+    """
+    indicators, dimension, daily = (warehouse.table(name) for name in (INDICATORS, METADATA, PERFORMANCE))
+    changed = None
+    if daily.notes.get("metadata") == dimension.commit:
+        changed = indicators.months_changed_since(warehouse.table(INDICATORS, commit=daily.notes["indicators"]))
+    if changed is None:
+        _build_daily(warehouse)
+    elif changed:
+        start = date.fromisoformat(min(changed))
+        metrics = since(daily_metrics(indicators.read_since(start.replace(month=1))), start)
+        rows = ranked_daily(enrich_with_metadata(metrics, active_instruments(dimension.read())))
+        daily.notes["indicators"] = indicators.commit
+        daily.replace_months(rows, changed.union(rows_per_month(indicators.read_since(start))))
+        warehouse.materialize(daily.read(), PERFORMANCE, "view")
+
+
+def update_marts(warehouse: Warehouse) -> None:
+    """Bring all three marts up to date and rewrite only their recent months.
+
+    The two years that the marts keep still count from the last full build, so run `build_marts` now and then.
+    """
+    update_indicators(warehouse)
+    _update_daily(warehouse)
+    warehouse.materialize(fct_portfolio_analytics(warehouse.read(PERFORMANCE)), PORTFOLIO)

@@ -47,6 +47,7 @@ def _is_below(column: str, min_value: float, inclusive: bool) -> str:
 
 
 def check_not_null(rows: DataFrame, column: str) -> DataFrame:
+    """Rows without a value in ``column``."""
     return rows.where(_is_null(column))
 
 

@@ -9,7 +9,7 @@ from quotemill.jobs import checks, loads, marts, refresh
 from quotemill.operators.indicators import Windows, fct_technical_indicators
 from quotemill.operators.staging import stg_stock_prices
 from quotemill.plans.catalog import QUERIES
-from quotemill.sources.warehouse import INDICATORS, MARTS, METADATA, PRICES, RUN_LOG, Warehouse
+from quotemill.sources.warehouse import INDICATORS, MARTS, METADATA, PERFORMANCE, PRICES, RUN_LOG, Warehouse
 from tests.support import (
     NOW,
     RUN_DATE,
@@ -143,6 +143,31 @@ def content(warehouse, names=(PRICES, *MARTS)):
     return {name: sorted(map(repr, rows_of(warehouse.read(name).drop("id")))) for name in names}
 
 
+def test_updated_marts_equal_rebuilt_ones_even_after_a_stop(spark, warehouse, tmp_path):
+    bars = history("A", [10 + n % 7 for n in range(200)]) + history("B", [20 - n % 5 for n in range(200)])
+    landing = input_folder(tmp_path / "in", raw_stock_prices=bars, stock_metadata=[instrument("A")])
+    warehouse.adopt(landing, PRICES, METADATA)
+    marts.build_marts(warehouse, RUN_DATE)
+
+    def assert_up_to_date():
+        tables = {name: warehouse.read(name).toArrow() for name in (PRICES, METADATA)}
+        for mart in MARTS:
+            assert_same_rows(spark.table(mart), expected(landing, mart.removeprefix("fct_"), **tables))
+
+    first_close_of_the_year, newcomer = extract(1, "A", date(2024, 1, 1), 50.0), extract(2, "C", RUN_DATE, 3.0)
+    loads.upsert_extracts(warehouse, frame(spark, "price_extracts", [first_close_of_the_year, newcomer]))
+    with stopped_before_commit(2):
+        marts.update_marts(warehouse)
+    marts.update_marts(warehouse)
+    assert_up_to_date()
+    rewritten = warehouse.table(PERFORMANCE).months_changed_since(warehouse.table(PERFORMANCE, commit=1))
+    assert min(rewritten) == "2024-01-01"
+
+    warehouse.table(METADATA).append(frame(spark, METADATA, [instrument("B")]))
+    marts.update_marts(warehouse)
+    assert_up_to_date()
+
+
 @pytest.fixture(scope="module")
 def undisturbed(spark, tmp_path_factory):
     warehouse, landing = healthy_warehouse(spark, tmp_path_factory.mktemp("undisturbed"))
