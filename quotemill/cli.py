@@ -235,6 +235,7 @@ def _parser() -> ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> int:
+    """Run one command and return its exit code."""
     args = _parser().parse_args(argv)
     try:
         result = args.command(SparkSession.getActiveSession() or build_session(), args)

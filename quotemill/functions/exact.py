@@ -45,6 +45,7 @@ def whole_mean(total: str, count: str) -> str:
 
 
 def two_places(in_hundredths: str) -> str:
+    """A number of hundredths, whole or not, as a value rounded to two places."""
     return f"{nearest_whole(in_hundredths)} / 100"
 
 
@@ -59,6 +60,7 @@ def percent(part: str, whole: str) -> str:
 
 
 def percent_change(new: str, old: str) -> str:
+    """The change between two amounts of ticks, in percent to two places; null if ``old`` is 0."""
     return percent(f"{new} - {old}", old)
 
 

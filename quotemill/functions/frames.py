@@ -13,10 +13,12 @@ NEWEST_FIRST = f"row_number() OVER ({BACKWARDS})"
 
 
 def earlier(value: str, bars: int = 1) -> str:
+    """The value ``bars`` bars before this one."""
     return f"lag({value}, {bars}) OVER ({HISTORY})"
 
 
 def later(value: str, bars: int = 1) -> str:
+    """The value ``bars`` bars after this one."""
     return f"lead({value}, {bars}) OVER ({HISTORY})"
 
 

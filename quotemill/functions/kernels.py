@@ -46,11 +46,13 @@ def _blocks(ages: Sequence[int], batches: Iterator[pa.RecordBatch]) -> Iterator[
 
 
 def map_blocks(compute: Callable, ages: Sequence[int], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The columns that ``compute`` makes of each block of a partition."""
     for block in _blocks(ages, batches):
         yield pa.record_batch(compute(block))
 
 
 def sum_blocks(compute: Callable, ages: Sequence[int], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A partition's sum of the arrays that ``compute`` makes of its blocks, as one row per position."""
     total = sum(map(compute, _blocks(ages, batches)))
     if isinstance(total, np.ndarray):
         yield pa.record_batch({"position": np.arange(total.size), "part": total.astype(float)})

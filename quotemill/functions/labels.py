@@ -18,6 +18,7 @@ def trend_signal(short_mean: str = "sma_20", long_mean: str = "sma_50") -> str:
 
 
 def bollinger_signal(close: str = "close", upper: str = "bollinger_upper", lower: str = "bollinger_lower") -> str:
+    """Whether the close lies outside the bands. On a band, or without bands, it is normal."""
     return first_match({"Overbought": f"{close} > {upper}", "Oversold": f"{close} < {lower}"}, "Normal")
 
 
@@ -58,6 +59,7 @@ def report_risk_category(volatility: str = "volatility_30d") -> str:
 
 
 def performance_grade(period_return: str = "return_20d", sharpe: str = "sharpe_ratio") -> str:
+    """A grade by return, in which the two best also need a good Sharpe ratio."""
     rules = {
         "A": f"{period_return} > 10 AND {sharpe} > 1",
         "B": f"{period_return} > 5 AND {sharpe} > 0.5",

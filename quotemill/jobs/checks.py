@@ -38,6 +38,7 @@ def require_gate(warehouse: Warehouse, run_date: date) -> Row:
 
 
 def raise_for_failures(report: list[Row]) -> None:
+    """Raise if any check in the report failed, naming all that did."""
     if failed := [row for row in report if not row.passed]:
         found = ", ".join(f"{row.table_name}.{row.column_name} {row.check_name} ({row.failures})" for row in failed)
         raise QualityFailure(f"failed checks: {found}", failed)

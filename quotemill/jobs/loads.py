@@ -49,10 +49,12 @@ class LoadSummary:
 
 
 def active_tickers(warehouse: Warehouse) -> DataFrame:
+    """The tickers that scheduled loads are for."""
     return active_instruments(warehouse.read(METADATA)).select("ticker")
 
 
 def count_wanted(tickers: DataFrame) -> int:
+    """The number of tickers to load. Raises if there is none."""
     if wanted := tickers.count():
         return wanted
     raise NoActiveTickers(NO_ACTIVE_TICKERS)

@@ -33,6 +33,7 @@ from quotemill.sources.warehouse import (
 
 
 def publish_staging(warehouse: Warehouse) -> dict[str, DataFrame]:
+    """Publish the clean bars and the active instruments as views, and return them by name."""
     views = {
         STAGED_PRICES: stg_stock_prices(warehouse.read(PRICES)),
         STAGED_METADATA: active_instruments(warehouse.read(METADATA)),
@@ -103,7 +104,7 @@ def update_indicators(warehouse: Warehouse) -> DataFrame:
         return since(indicators, earliest).join(changed, "ticker").where("date >= first_change").drop("first_change")
 
     histories = stg_stock_prices(prices.read().join(changed, "ticker", "left_semi"))
-    recomputed = fct_technical_indicators(histories, as_of, windows)
+    recomputed = fct_technical_indicators(histories, as_of, windows, earliest)
     changes = checkpointed(row_changes(affected(mart.read()), affected(recomputed), BAR_KEY))
     if months := rows_per_month(changes):
         current = changes.where("change_type <> 'deleted'").drop("change_type")

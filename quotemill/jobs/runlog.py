@@ -19,6 +19,7 @@ LOAD_JOB = "stock_data_extraction"
 
 
 def utc_now() -> datetime:
+    """The time in UTC without a zone, as the tables keep it."""
     return datetime.now(UTC).replace(tzinfo=None)
 
 
@@ -30,6 +31,7 @@ def append_entries(warehouse: Warehouse, entries: DataFrame) -> DataFrame:
 
 
 def append_entry(warehouse: Warehouse, **values: object) -> None:
+    """Append one entry with the given column values."""
     columns = ", ".join(f"{literal(value)} AS {name}" for name, value in values.items())
     log = warehouse.table(RUN_LOG)
     log.append(apply_defaults(warehouse.spark.sql(f"SELECT {columns}"), log.schema, utc_now()))

@@ -43,7 +43,7 @@ def usual_bars(measured: DataFrame) -> DataFrame:
     """The model: per ticker, the ``usual_`` value and the ``spread_`` of each measure."""
     summaries = {}
     for name in LEAST_SPREADS:
-        deciles = f"percentile({name}, array(0.1, 0.5, 0.9))"
+        deciles = f"percentile_approx({name}, array(0.1, 0.5, 0.9))"
         summaries[f"usual_{name}"] = f"{deciles}[1]"
         summaries[f"spread_{name}"] = f"({deciles}[2] - {deciles}[0]) / {DECILE_DEVIATIONS}"
     own = checkpointed(measured.groupBy("ticker").agg(*named(bars="count(*)", **summaries)))

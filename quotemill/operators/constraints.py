@@ -16,6 +16,8 @@ PRICE_OVERFLOW = "99999999.99995D"
 
 @dataclass(frozen=True)
 class Constraint:
+    """A rule on a column: the name of its violation, and the condition under which it is ``broken``."""
+
     column: str
     violation: str
     broken: str

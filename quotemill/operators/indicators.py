@@ -19,6 +19,7 @@ from quotemill.functions.frames import (
     NEWEST_FIRST,
     earlier,
     frame_size,
+    later,
     over_last,
     so_far,
     trailing_total,
@@ -78,19 +79,29 @@ def _short_frames(windows: Windows) -> dict[str, tuple[str, int]]:
     }
 
 
-def _frame_totals(bars: DataFrame, windows: Windows) -> DataFrame:
-    """Add the totals of every bar's frames, as columns whose names start with an underscore."""
+def _frame_totals(bars: DataFrame, windows: Windows, start: str | None = None) -> DataFrame:
+    """Add the totals of each bar's frames, as columns whose names start with an underscore.
+
+    With a ``start`` date, only bars from then on are returned, and those that no frame of theirs reaches are dropped
+    before the costlier second pass.
+    """
+    longest = max(YEARLY_BARS, *astuple(windows))
     running = _in_whole_numbers(bars).selectExpr(
         "*",
         f"double({BAR_NUMBER}) AS _bar",
         f"{so_far('sum(bigint(_close))')} AS _closes_so_far",
         *(f"{earlier('_close', distance)} AS _close_{distance}_ago" for distance in MOMENTUM_BARS),
+        f"{later('date', longest)} AS _needed_until",
     )
-    return running.selectExpr(
+    if start:
+        # The first test adds nothing, but lets Catalyst drop both passes from a query that reads no indicator.
+        running = running.where(f"date >= {start} OR (_needed_until < {start}) IS NOT TRUE")
+    totals = running.selectExpr(
         "*",
         *(f"{trailing_total('_closes_so_far', length)} AS _closes_{length}" for length in _averaged_lengths(windows)),
         *(f"{over_last(*frame)} AS {name}" for name, frame in _short_frames(windows).items()),
     )
+    return totals.where(f"date >= {start}") if start else totals
 
 
 def _formulas(windows: Windows) -> dict[str, str]:
@@ -136,11 +147,13 @@ def _formulas(windows: Windows) -> dict[str, str]:
     }
 
 
-def with_indicators(bars: DataFrame, *names: str, windows: Windows = DEFAULT_WINDOWS) -> DataFrame:
-    """Add the named indicators to staged bars, or all of them if none is named."""
+def with_indicators(
+    bars: DataFrame, *names: str, windows: Windows = DEFAULT_WINDOWS, start: str | None = None
+) -> DataFrame:
+    """Add the named indicators, or all, to staged bars. ``start`` is an expression for the first date wanted."""
     formulas = _formulas(windows)
     added = (f"{formulas[name]} AS {name}" for name in names or formulas)
-    return _frame_totals(bars, windows).selectExpr(*bars.columns, *added)
+    return _frame_totals(bars, windows, start).selectExpr(*bars.columns, *added)
 
 
 def latest_indicators(bars: DataFrame, windows: Windows = DEFAULT_WINDOWS, **figures: str) -> DataFrame:
@@ -221,16 +234,19 @@ def gain_loss(bars: DataFrame, length: int = Windows.rsi) -> DataFrame:
     )
 
 
-def is_retained(as_of: date, years: int = RETENTION_YEARS) -> str:
-    """The condition under which the marts keep a bar."""
-    return f"date >= add_months({literal(as_of)}, {-12 * years:d})"
+def retention_start(as_of: date, years: int = RETENTION_YEARS) -> str:
+    """The first day that the marts keep, as an expression."""
+    return f"add_months({literal(as_of)}, {-12 * years:d})"
 
 
 def retain_recent(rows: DataFrame, as_of: date, years: int = RETENTION_YEARS) -> DataFrame:
     """Keep the last ``years`` before ``as_of`` and anything later. Apply it last: the windows need older bars."""
-    return rows.where(is_retained(as_of, years))
+    return rows.where(f"date >= {retention_start(as_of, years)}")
 
 
-def fct_technical_indicators(bars: DataFrame, as_of: date, windows: Windows = DEFAULT_WINDOWS) -> DataFrame:
-    """The indicator mart: every indicator for each staged bar of the last two years."""
-    return retain_recent(with_indicators(bars.selectExpr(*CARRIED_COLUMNS), windows=windows), as_of)
+def fct_technical_indicators(
+    bars: DataFrame, as_of: date, windows: Windows = DEFAULT_WINDOWS, first_day: date | None = None
+) -> DataFrame:
+    """The indicator mart: all indicators for the staged bars of two years, or its rows from ``first_day`` on."""
+    start = f"greatest({retention_start(as_of)}, {literal(first_day)})"
+    return with_indicators(bars.selectExpr(*CARRIED_COLUMNS), windows=windows, start=start)

@@ -24,6 +24,7 @@ BAR_IDENTITY = ("date", "ticker")
 
 
 def deliveries(bars: DataFrame, id_column: str) -> DataFrame:
+    """Fetched bars as deliveries, with ``id_column`` to order those fetched at the same time."""
     return bars.selectExpr(*BAR_KEY, *BAR_VALUES, "fetched_at", f"{id_column} AS delivery_id")
 
 
@@ -75,6 +76,7 @@ def insert_missing(stored: DataFrame, offered: DataFrame, keys: Sequence[str], o
 
 
 def without_keys(rows: DataFrame, unwanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose key does not occur in ``unwanted``."""
     return rows.join(unwanted.select(*keys), list(keys), "left_anti").select(*rows.columns)
 
 

@@ -8,6 +8,7 @@ neighbours of a few members are found exactly, and as many cells are searched as
 from __future__ import annotations
 
 import math
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 
 from quotemill.functions import kernels
 from quotemill.functions.sql import named, with_columns
+from quotemill.operators.copies import set_aside_copies, with_copies
 from quotemill.operators.returns import ReturnPanel
 from quotemill.session import checkpointed
 
@@ -103,9 +105,9 @@ def _tiled(routed: DataFrame) -> DataFrame:
     )
     along_row = "transform(sequence(0, width - 1), j -> struct(own_row AS tile_row, j AS tile_column))"
     along_column = "transform(sequence(0, height - 1), i -> struct(i AS tile_row, own_column AS tile_column))"
-    copies = placed.selectExpr("*", f"inline(if(depth = 0, array_union({along_row}, {along_column}), {along_row}))")
+    dealt = placed.selectExpr("*", f"inline(if(depth = 0, array_union({along_row}, {along_column}), {along_row}))")
     roles = ("tile_row = own_row AS asks", "tile_column <=> own_column AS answers")
-    return copies.selectExpr("cell", "tile_row", "tile_column", "ticker", "unit", *roles)
+    return dealt.selectExpr("cell", "tile_row", "tile_column", "ticker", "unit", *roles)
 
 
 def approx_similar_tickers(
@@ -123,8 +125,12 @@ def approx_similar_tickers(
     def best_in_tile(vectors: pa.Table) -> pa.Table:
         return kernels.nearest_in_tile(vectors, count)
 
+    series, copies = set_aside_copies(panel.series, keep=count + 1)
+    if copies is not None:
+        panel = replace(panel, series=series, members=series.count())
     cells = 1 if panel.members <= exact_up_to else min(math.ceil(panel.members / cell_members), MAX_CELLS)
     tiles = _tiled(checkpointed(_routed(panel, cells, count, recall))).groupBy("cell", "tile_row", "tile_column")
     candidates = tiles.applyInArrow(best_in_tile, "ticker string, peer string, correlation double")
     placed = with_columns(candidates, place="row_number() OVER (PARTITION BY ticker ORDER BY correlation DESC, peer)")
-    return placed.where(f"place <= {count:d}").selectExpr("ticker", "bigint(place) AS place", "peer", "correlation")
+    best = placed.where(f"place <= {count:d}").selectExpr("ticker", "bigint(place) AS place", "peer", "correlation")
+    return with_copies(best, copies)

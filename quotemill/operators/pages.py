@@ -113,4 +113,5 @@ def daily_leaderboard(daily: DataFrame) -> DataFrame:
 
 
 def recent_performance(daily: DataFrame, as_of: date, days: int = LOOKBACK_DAYS) -> DataFrame:
+    """The daily leaderboard of the last ``days``."""
     return daily_leaderboard(since(daily, as_of, days))

@@ -14,21 +14,26 @@ from pyspark.sql import DataFrame, GroupedData
 from quotemill.functions import kernels
 from quotemill.functions.sql import named, with_columns
 from quotemill.operators.components import connected_components
+from quotemill.operators.copies import set_aside_copies, with_copies
 from quotemill.operators.returns import MIN_RETURNS, return_series
 from quotemill.operators.skew import join_summary
+from quotemill.session import checkpointed
 
 BLOCK_TICKERS = 1024
 LINK_CORRELATION = 0.8
 
 
-def _tiles(bars: DataFrame, instruments: DataFrame, min_common: int, block_tickers: int) -> GroupedData:
+def _series_by_industry(bars: DataFrame, instruments: DataFrame, min_common: int) -> DataFrame:
     classified = instruments.where("industry IS NOT NULL").select("ticker", "industry")
-    sizes = classified.groupBy("industry").agg(*named(blocks=f"ceil(count(*) / {block_tickers:d})"))
-    sized = join_summary(classified, sizes, ["industry"], spread_by="ticker")
+    return checkpointed(return_series(bars, min_returns=min_common).join(classified, "ticker"))
+
+
+def _tiles(series: DataFrame, block_tickers: int) -> GroupedData:
+    sizes = series.groupBy("industry").agg(*named(blocks=f"ceil(count(*) / {block_tickers:d})"))
+    sized = join_summary(series, sizes, ["industry"], spread_by="ticker")
     placed = with_columns(sized, block="pmod(xxhash64(ticker), blocks)")
-    series = return_series(bars, min_returns=min_common).join(placed, "ticker")
-    copies = series.selectExpr("*", "explode(sequence(0, blocks - 1)) AS other")
-    tiled = with_columns(copies, low_block="least(block, other)", high_block="greatest(block, other)")
+    dealt = placed.selectExpr("*", "explode(sequence(0, blocks - 1)) AS other")
+    tiled = with_columns(dealt, low_block="least(block, other)", high_block="greatest(block, other)")
     return tiled.groupBy("industry", "low_block", "high_block")
 
 
@@ -44,12 +49,13 @@ def correlated_peers(
     def best_in_tile(series: pa.Table) -> pa.Table:
         return kernels.best_peers_in_tile(series, min_common, count)
 
-    candidates = _tiles(bars, instruments, min_common, block_tickers).applyInArrow(
+    series, copies = set_aside_copies(_series_by_industry(bars, instruments, min_common), keep=count + 1)
+    candidates = _tiles(series, block_tickers).applyInArrow(
         best_in_tile, "ticker string, peer string, common_days long, correlation double, score double"
     )
     placed = with_columns(candidates, place="row_number() OVER (PARTITION BY ticker ORDER BY score DESC, peer)")
-    best = placed.where(f"place <= {count:d}")
-    return best.selectExpr("ticker", "peer", "bigint(place) AS place", "common_days", "correlation")
+    shown = ("ticker", "peer", "bigint(place) AS place", "common_days", "correlation")
+    return with_copies(placed.where(f"place <= {count:d}").selectExpr(*shown), copies)
 
 
 def comovement_groups(
@@ -64,8 +70,10 @@ def comovement_groups(
     def links_in_tile(series: pa.Table) -> pa.Table:
         return kernels.spanning_links_in_tile(series, min_common, threshold)
 
-    tiles = _tiles(bars, instruments, min_common, block_tickers)
-    links = tiles.applyInArrow(links_in_tile, "node string, parent string")
+    series, copies = set_aside_copies(_series_by_industry(bars, instruments, min_common), keep=1)
+    links = _tiles(series, block_tickers).applyInArrow(links_in_tile, "node string, parent string")
+    if copies is not None:
+        links = links.union(copies)
     roots = connected_components(links).withColumnRenamed("node", "ticker")
     sizes = roots.groupBy(*named(group_ticker="parent")).agg(*named(others="count(*)"))
     grouped = instruments.join(roots, "ticker", "left").selectExpr("ticker", "coalesce(parent, ticker) AS group_ticker")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from quotemill.functions import exact, labels, metrics
 from quotemill.functions.sql import literal, named, with_columns
-from quotemill.operators.indicators import is_retained, latest_indicators, retain_recent
+from quotemill.operators.indicators import latest_indicators, retain_recent, retention_start
 from quotemill.operators.skew import join_summary
 from quotemill.operators.staging import latest_trading_date, since
 from quotemill.session import checkpointed
@@ -56,8 +56,8 @@ def current_metrics(bars: DataFrame, as_of: date, days: int = PERIOD_DAYS) -> Da
     This is for when no daily mart is at hand. Only the last day's indicators are needed, so no other day's are made.
     """
     latest = f"date({literal(latest_trading_date(retain_recent(bars, as_of)))})"
-    in_period = f"{is_retained(as_of)} AND date >= date_sub({latest}, {days:d})"
-    in_year = f"{is_retained(as_of)} AND date >= trunc({latest}, 'year')"
+    in_period = f"date >= greatest({retention_start(as_of)}, date_sub({latest}, {days:d}))"
+    in_year = f"date >= greatest({retention_start(as_of)}, trunc({latest}, 'year'))"
     figures = metrics.period_figures(days, in_period)
     per_ticker = latest_indicators(
         with_columns(bars, price="close", analysis_date=latest),

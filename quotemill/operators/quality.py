@@ -94,10 +94,12 @@ class Check:
 
 
 def not_null(table: str, *columns: str) -> list[Check]:
+    """Declare that each of ``columns`` must have a value."""
     return [Check(table, column, "not_null", failing=_is_null(column)) for column in columns]
 
 
 def at_least(table: str, column: str, min_value: float, inclusive: bool) -> Check:
+    """Declare a lower bound on a column."""
     return Check(table, column, "accepted_range", failing=_is_below(column, min_value, inclusive))
 
 

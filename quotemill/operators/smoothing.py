@@ -20,6 +20,8 @@ USUAL_BLOCK_BARS = 2048
 
 
 class Recursion(NamedTuple):
+    """``y[t] = decay * y[t-1] + inflow``, starting from 0, where ``inflow`` is an expression over the bar."""
+
     decay: float
     inflow: str
 

@@ -18,6 +18,7 @@ def _header(text: str, keyword: str) -> list[str]:
 
 
 def has_statement(name: str) -> bool:
+    """Whether SQL states the named query's result."""
     return name in _FILES
 
 

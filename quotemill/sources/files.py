@@ -9,6 +9,7 @@ from quotemill.sources.storage import Storage
 
 
 def table_path(folder: str, name: str) -> str:
+    """Where an input folder keeps the named table."""
     return f"{str(folder).rstrip('/')}/{name}.parquet"
 
 

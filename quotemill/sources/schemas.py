@@ -163,4 +163,5 @@ REQUIRED_COLUMNS = {
 
 
 def ddl(schema: Schema) -> str:
+    """The schema in the form that Spark's readers take."""
     return ", ".join(f"`{name}` {kind}" for name, kind in schema.items())

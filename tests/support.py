@@ -112,14 +112,13 @@ def frame(spark: SparkSession, name: str, rows: Iterable[Mapping]) -> DataFrame:
 
 
 def land(folder: Path | str, **tables: Iterable[Mapping] | pa.Table) -> str:
-    """Add one file to each named table of an input folder."""
+    """Add one file to each named table of an input folder, in such a way that a running stream sees it whole."""
     for name, rows in tables.items():
         target = Path(folder) / f"{name}.parquet"
         target.mkdir(parents=True, exist_ok=True)
-        number = len(list(target.iterdir()))
-        pq.write_table(
-            rows if isinstance(rows, pa.Table) else arrow_table(name, rows), target / f"{number:03d}.parquet"
-        )
+        number, draft = len(list(target.iterdir())), target / "_draft"
+        pq.write_table(rows if isinstance(rows, pa.Table) else arrow_table(name, rows), draft)
+        draft.rename(target / f"{number:03d}.parquet")
     return str(folder)
 
 

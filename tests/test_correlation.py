@@ -8,10 +8,11 @@ import pytest
 
 from quotemill.operators import factors, neighbours, peers
 from quotemill.operators.components import connected_components
+from quotemill.operators.copies import set_aside_copies
 from quotemill.operators.returns import ReturnPanel
 from quotemill.plans import inputs
 from quotemill.plans.catalog import QUERIES
-from tests.support import assert_same_rows, expected, frame, history, rows_of
+from tests.support import assert_same_rows, expected, frame, history, input_folder, instrument, rows_of
 
 
 def member_matrix(folder):
@@ -122,6 +123,25 @@ def test_cutting_industries_into_blocks_changes_nothing(spark, awkward, operator
     assert_same_rows(result, expected(awkward, operator.__name__))
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_setting_copies_aside_changes_nothing(spark, tmp_path):
+    dice = np.random.default_rng(7)
+    paths = np.round(100 * np.cumprod(1 + dice.normal(0, 0.01, (12, 40)) + dice.normal(0, 0.02, 40), axis=1), 4)
+    followed = {
+        f"T{number:02d}": path for number, path in enumerate(dice.permutation([0] * 30 + [1] * 6 + [*range(12)]))
+    }
+    folder = input_folder(
+        tmp_path,
+        raw_stock_prices=[row for ticker, path in followed.items() for row in history(ticker, paths[path])],
+        stock_metadata=[instrument(ticker, industry=str(dice.integers(2))) for ticker in followed],
+    )
+    kept, set_aside = set_aside_copies(ReturnPanel.of(inputs.clean(spark, folder)).series, keep=6)
+    assert (kept.count(), set_aside.count()) == (22, 26)
+    for name in ("correlated_peers", "comovement_groups"):
+        assert_same_rows(QUERIES[name](spark, folder), expected(folder, name))
+    assert share_of_true_neighbours(QUERIES["approx_similar_tickers"](spark, folder), *member_matrix(folder)) == 1
+
+
 def test_components_of_a_long_chain_and_a_hub(spark):
     chain = list(range(300))
     random.Random(6).shuffle(chain)

@@ -47,6 +47,10 @@ def test_the_marts_share_their_sorts_and_aggregate_by_hash(spark, given):
     assert "SortAggregate" not in plan_of(QUERIES["recommendation_transitions"](spark, given))
 
 
+def test_counting_a_lazy_marts_dates_computes_no_indicator(spark, given):
+    assert "Window" not in plan_of(inputs.daily(spark, given, RUN_DATE).groupBy("date").count())
+
+
 def test_filters_and_column_choices_reach_the_scan(spark, given):
     with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
         gate = plan_of(QUERIES["quality_gate"](spark, given))

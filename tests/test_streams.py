@@ -1,5 +1,7 @@
 """Streams must end with the batch result, however their input is cut, ordered, repeated and interrupted."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date, datetime
 
 import numpy as np
@@ -77,6 +79,23 @@ def test_a_replayed_batch_is_logged_and_quarantined_once(warehouse, tmp_path):
     assert [warehouse.read(name).count() for name in (PRICES, RUN_LOG, REJECTED_PAYLOADS)] == [1, 1, 1]
 
 
+def test_a_running_stream_picks_up_files_as_they_land(spark, warehouse, tmp_path):
+    landing = land(tmp_path / "in", price_extracts=[extract(1, "A", RUN_DATE, 1.0)])
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(monitors.stream_quality_windows, warehouse, landing, Pace(every="1 second"))
+        while not (spark.streams.active or running.done()):
+            time.sleep(0.1)
+        [query] = spark.streams.active
+        try:
+            query.processAllAvailable()
+            land(landing, price_extracts=[extract(2, "B", RUN_DATE, None)])
+            query.processAllAvailable()
+        finally:
+            query.stop()
+        [day] = rows_of(running.result())
+    assert (day["record_count"], day["passed"]) == (2, False)
+
+
 def test_ingest_refuses_to_run_without_active_tickers(warehouse, tmp_path):
     with pytest.raises(NoActiveTickers):
         ingest.stream_ingest(warehouse, land(tmp_path / "in", quote_payloads=[]))
