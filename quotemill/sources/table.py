@@ -26,6 +26,8 @@ from quotemill.sources.storage import Storage
 FIRST_COMMIT = 1
 # A small table is rewritten after this many appends, so that logs and quarantines do not pile up tiny files.
 COMPACT_EVERY = 32
+# Up to this many months, as in a daily load, each task may write a file for every month, which saves a shuffle.
+FEW_MONTHS = 3
 
 
 class ConcurrentCommit(RuntimeError):
@@ -172,8 +174,10 @@ class Table:
             rows.selectExpr(*columns).write.parquet(target)
             return [Segment(path, None if months is None else sorted(months))]
 
-        # Rebalancing splits a large month over many tasks and gives files of the advisory size.
-        by_month = rows.selectExpr(*columns, f"trunc({self.month_column}, 'month') AS month").hint("rebalance", "month")
+        by_month = rows.selectExpr(*columns, f"trunc({self.month_column}, 'month') AS month")
+        if months is None or len(months) > FEW_MONTHS:
+            # Rebalancing splits a large month over many tasks and gives files of the advisory size.
+            by_month = by_month.hint("rebalance", "month")
         order = [column for column in ("ticker", self.month_column) if column in self.schema]
         by_month.sortWithinPartitions("month", *order).write.partitionBy("month").parquet(target)
         written = [name for name in self._storage.names(target) if name.startswith("month=")]
