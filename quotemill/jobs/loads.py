@@ -100,6 +100,13 @@ def load_responses(
     return _upsert(warehouse, newest.join(tickers, "ticker", "left_semi"), now)
 
 
+def _load_landed(
+    warehouse: Warehouse, landing: str, tickers: DataFrame, start: date, end: date, now: datetime | None
+) -> int:
+    responses = scan_table(warehouse.spark, landing, "quote_payloads")
+    return load_responses(warehouse, responses, tickers, (literal(start), literal(end)), now)
+
+
 def manual_load(
     warehouse: Warehouse,
     landing: str,
@@ -109,21 +116,13 @@ def manual_load(
     now: datetime | None = None,
 ) -> int:
     """Load a date range for the given tickers, tracked or not."""
-    responses = scan_table(warehouse.spark, landing, "quote_payloads")
-    return load_responses(warehouse, responses, _ticker_list(warehouse, tickers), (literal(start), literal(end)), now)
-
-
-def _load_last_days(
-    warehouse: Warehouse, landing: str, tickers: DataFrame, last: date, days: int, now: datetime | None
-) -> int:
-    responses = scan_table(warehouse.spark, landing, "quote_payloads")
-    return load_responses(warehouse, responses, tickers, (literal(last - timedelta(days)), literal(last)), now)
+    return _load_landed(warehouse, landing, _ticker_list(warehouse, tickers), start, end, now)
 
 
 def load_last_week(warehouse: Warehouse, landing: str, run_date: date, now: datetime | None = None) -> LoadSummary:
     """Load the week up to ``run_date`` for the active tickers. Loading a whole week picks up recent corrections."""
-    tickers = active_tickers(warehouse)
-    return LoadSummary(count_wanted(tickers), _load_last_days(warehouse, landing, tickers, run_date, DAILY_DAYS, now))
+    tickers, start = active_tickers(warehouse), run_date - timedelta(DAILY_DAYS)
+    return LoadSummary(count_wanted(tickers), _load_landed(warehouse, landing, tickers, start, run_date, now))
 
 
 def incremental_load(warehouse: Warehouse, landing: str, run_date: date, now: datetime | None = None) -> LoadSummary:
@@ -146,7 +145,7 @@ def backfill_load(
     tickers = active_tickers(warehouse)
     if fallback and tickers.isEmpty():
         tickers = _ticker_list(warehouse, fallback)
-    return _load_last_days(warehouse, landing, tickers, as_of, days, now)
+    return _load_landed(warehouse, landing, tickers, as_of - timedelta(days), as_of, now)
 
 
 def _accepted_extracts(warehouse: Warehouse, extracts: DataFrame) -> DataFrame:
