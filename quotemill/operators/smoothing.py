@@ -37,6 +37,7 @@ def with_recursions(rows: DataFrame, **recursions: Recursion) -> DataFrame:
     for length in sorted({recursion.block_bars for recursion in recursions.values()}):
         alike = {name: recursion for name, recursion in recursions.items() if recursion.block_bars == length}
         weights = {name: f"pow({literal(recursion.decay)}, _step)" for name, recursion in alike.items()}
+        # Both windows want their rows by ticker, block and step, so one sort serves them.
         in_block = "OVER (PARTITION BY ticker, _block ORDER BY _step ROWS UNBOUNDED PRECEDING)"
         before = "OVER (PARTITION BY ticker ORDER BY _block, _step ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
         own = {

@@ -69,17 +69,20 @@ def staged(spark: SparkSession, folder: str) -> DataFrame:
     return stg_stock_prices(raw(spark, folder))
 
 
-def indicators(spark: SparkSession, folder: str, as_of: date, windows: Windows = DEFAULT_WINDOWS) -> DataFrame:
-    return fct_technical_indicators(staged(spark, folder), as_of, windows)
+def indicators(
+    spark: SparkSession, folder: str, as_of: date, windows: Windows = DEFAULT_WINDOWS, first_day: date | None = None
+) -> DataFrame:
+    return fct_technical_indicators(staged(spark, folder), as_of, windows, first_day)
 
 
 def daily(spark: SparkSession, folder: str, as_of: date) -> DataFrame:
     return fct_daily_performance(indicators(spark, folder, as_of), instruments(spark, folder))
 
 
-def unranked_daily(spark: SparkSession, folder: str, as_of: date) -> DataFrame:
-    """The daily mart without its ranks, and so without the shuffle by date."""
-    return enrich_with_metadata(daily_metrics(indicators(spark, folder, as_of)), instruments(spark, folder))
+def unranked_daily(spark: SparkSession, folder: str, as_of: date, first_year: int | None = None) -> DataFrame:
+    """The daily mart without its ranks, and so without the shuffle by date. It can start with any whole year."""
+    rows = indicators(spark, folder, as_of, first_day=date(first_year, 1, 1) if first_year else None)
+    return enrich_with_metadata(daily_metrics(rows), instruments(spark, folder))
 
 
 def per_ticker(spark: SparkSession, folder: str, as_of: date) -> DataFrame:

@@ -7,7 +7,6 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from quotemill.operators import pages, reports
-from quotemill.operators.indicators import fct_technical_indicators
 from quotemill.operators.pages import LOOKBACK_DAYS
 from quotemill.operators.performance import ranked_daily
 from quotemill.operators.portfolio import benchmarked_and_rated
@@ -93,7 +92,7 @@ def indicator_history(
     spark: SparkSession, folder: str, as_of: date = RUN_DATE, days: int = LOOKBACK_DAYS, ticker: str | None = None
 ) -> DataFrame:
     """The chart series of every active ticker, or of one."""
-    indicators = fct_technical_indicators(inputs.staged(spark, folder), as_of, first_day=as_of - timedelta(days))
+    indicators = inputs.indicators(spark, folder, as_of, first_day=as_of - timedelta(days))
     return pages.indicator_history(indicators, inputs.instruments(spark, folder), as_of, days, ticker)
 
 
@@ -101,7 +100,7 @@ def recent_indicators(
     spark: SparkSession, folder: str, as_of: date = RUN_DATE, days: int = LOOKBACK_DAYS, ticker: str | None = None
 ) -> DataFrame:
     """The ten newest indicator rows of every active ticker, or of one."""
-    indicators = fct_technical_indicators(inputs.staged(spark, folder), as_of, first_day=as_of - timedelta(days))
+    indicators = inputs.indicators(spark, folder, as_of, first_day=as_of - timedelta(days))
     return pages.recent_indicators(indicators, inputs.instruments(spark, folder), as_of, days, ticker)
 
 
@@ -109,7 +108,9 @@ def recent_performance(
     spark: SparkSession, folder: str, as_of: date = RUN_DATE, days: int = LOOKBACK_DAYS
 ) -> DataFrame:
     """The daily leaderboards of the last ``days``, newest first. Only those days are ranked."""
-    return pages.daily_leaderboard(ranked_daily(since(inputs.unranked_daily(spark, folder, as_of), as_of, days)))
+    first_day = as_of - timedelta(days)
+    recent = since(inputs.unranked_daily(spark, folder, as_of, first_day.year), first_day)
+    return pages.daily_leaderboard(ranked_daily(recent))
 
 
 def last_sessions(
