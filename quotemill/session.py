@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Mapping
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
@@ -28,6 +29,9 @@ RECOMMENDED_SETTINGS = {
 SMALL_INPUT_SETTING = "spark.quotemill.smallInputBytes"
 SMALL_INPUT_BYTES = 16 * 1024 * 1024
 
+# Computes rows into the shared folder and returns a scan of them.
+Store = Callable[[DataFrame], DataFrame]
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with the recommended settings. The library also works in any session made elsewhere."""
@@ -65,6 +69,25 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def _written(rows: DataFrame, folder: str) -> DataFrame:
+    path = f"{folder}/{uuid.uuid4().hex}"
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def stored(rows: DataFrame) -> DataFrame:
+    """Like `checkpointed`, but as Parquet: compressed, read by column, and of a size that the planner knows."""
+    return _written(rows, scratch_folder(rows.sparkSession, "stored"))
+
+
+@contextmanager
+def working_tables(spark: SparkSession) -> Iterator[Store]:
+    """Give a `stored` for the inner steps of a job. Their tables share one new folder, which goes with the block."""
+    shared = shared_folder(spark)
+    with Storage(spark, shared).borrowed_folder(shared) as folder:
+        yield lambda rows: _written(rows, folder)
+
+
 def is_small(rows: DataFrame) -> bool:
     """Whether the files and checkpoints that ``rows`` reads are small. Goes by their sizes and starts no job."""
     spark = rows.sparkSession

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -59,3 +61,13 @@ class Storage:
             raise FileExistsError(folder)
         self._files.mkdirs(path)
         self._files.deleteOnExit(path)
+
+    @contextmanager
+    def borrowed_folder(self, parent: str) -> Iterator[str]:
+        """Create a folder with a new name in ``parent``, and remove that folder when the block ends."""
+        folder = f"{parent}/working-{uuid.uuid4().hex}"
+        self.make_temporary_folder(folder)
+        try:
+            yield folder
+        finally:
+            self._files.delete(self._path(folder), True)
