@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 
 CHUNK_BYTES = 2 * 1024 * 1024
 
@@ -20,6 +21,18 @@ class Parts(NamedTuple):
     distinct: pa.Array
 
 
+def per_worker[T](spark: SparkSession, make: Callable[[str], T], definition: str) -> Callable[[], T]:
+    """Give tasks ``make(definition)``, built once in each Python worker, so that what it remembers outlasts a task."""
+    shared = spark.sparkContext.broadcast({"definition": definition})
+
+    def get() -> T:
+        if "made" not in shared.value:
+            shared.value["made"] = make(shared.value["definition"])
+        return shared.value["made"]
+
+    return get
+
+
 def text_chunks(batches: Iterable[pa.Array], max_bytes: int = CHUNK_BYTES) -> Iterator[pa.Array]:
     """The same texts in runs of about ``max_bytes``, which bounds working memory. No text is cut; null is empty."""
     for batch in batches:

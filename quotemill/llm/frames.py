@@ -26,6 +26,14 @@ def keyed(rows: DataFrame, id_column: str = "doc_id") -> DataFrame:
     return in_order.select("row", "doc")
 
 
+def unwrapped(rows: DataFrame, /, **changes: str) -> DataFrame:
+    """The columns inside the struct ``doc``, with those added or replaced that ``changes`` compute from ``rows``."""
+    doc = F.col("doc")
+    for name, expression in changes.items():
+        doc = doc.withField(name, F.expr(expression))
+    return rows.select(doc.alias("doc")).select("doc.*")
+
+
 def look_up(rows: DataFrame, table: DataFrame, keys: str | list[str], how: str = "inner") -> DataFrame:
     """Join ``rows`` to a stored ``table``, which is broadcast if its measured size allows.
 

@@ -22,7 +22,7 @@ from tokenizers import AddedToken, Tokenizer
 
 from quotemill.functions.sql import named, with_columns
 from quotemill.llm.batches import ranges, text_chunks, words_of
-from quotemill.llm.frames import look_up
+from quotemill.llm.frames import look_up, unwrapped
 from quotemill.session import stored, working_tables
 
 # Token ids are kept as binary values of little-endian unsigned 32-bit numbers.
@@ -136,7 +136,7 @@ def pack_pieces(
     if not 2 <= fan_in <= group_size:
         raise ValueError("fan_in must be between 2 and group_size")
     described = named(item="monotonically_increasing_id()", length="bigint(coalesce(length, 0))")
-    rows = stored(pieces.select(*described, F.struct("*").alias("piece")))
+    rows = stored(pieces.select(*described, F.struct("*").alias("doc")))
     groups = max(1, math.ceil(rows.count() / group_size))
     items = rows.selectExpr(f"pmod(xxhash64(item), {groups}) AS group", "item", "length")
     with working_tables(pieces.sparkSession) as store:
@@ -152,8 +152,7 @@ def pack_pieces(
             moved = look_up(level, outer, "bin", "left")
             places = with_columns(moved, bin="coalesce(outer_bin, bin)", offset="offset + coalesce(shift, 0)")
         places = stored(places.select("item", "bin", "offset"))
-    complete = F.col("piece").withField("sequence_id", F.col("bin")).withField("offset", F.col("offset"))
-    return look_up(rows, places, "item").select(complete.alias("piece")).select("piece.*")
+    return unwrapped(look_up(rows, places, "item"), sequence_id="bin", offset="offset")
 
 
 def sequences(packed: DataFrame) -> DataFrame:

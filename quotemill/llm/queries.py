@@ -4,8 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quotemill.functions.sql import with_columns
-from quotemill.llm import mixing, packing, quality, sharding
+from quotemill.functions.sql import literal, named, with_columns
+from quotemill.llm import mixing, packing, personal_data, quality, sharding, toxicity
+from quotemill.llm.embedding_dedup import near_duplicate_vectors
+from quotemill.llm.line_dedup import dedup_lines
+from quotemill.llm.near_dedup import near_duplicates
 from quotemill.llm.tables import read_table, tokenizer_file
 from quotemill.llm.token_counts import count_tokens
 from quotemill.session import stored
@@ -18,6 +21,9 @@ SHARDS = 40
 
 TEXT_BYTES = "bigint(coalesce(octet_length(text), 0))"
 
+# A fifth of the ids, whose labels are never learned from, so that scores can be judged on them.
+HELD_OUT = "crc32(string(doc_id)) % 5 = 0"
+
 
 def standard_mix(docs: DataFrame) -> mixing.Mix:
     """As many words as ``docs`` has, with the sources weighing 1, 2, 3, 1, ... and none read more than three times."""
@@ -30,6 +36,12 @@ def packing_plan(docs: DataFrame) -> DataFrame:
     return packing.pack_pieces(with_columns(pieces, ids_crc32="crc32(ids)").drop("ids"), SEQUENCE_TOKENS)
 
 
+def toxicity_lexicon(spark: SparkSession, folder: str) -> toxicity.Lexicon:
+    """The lexicon that the folder's labelled documents teach, without those held out."""
+    labels = read_table(spark, folder, "labels").where(f"NOT ({HELD_OUT})")
+    return toxicity.learn_lexicon(read_table(spark, folder, "documents"), labels)
+
+
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document the standard mix takes, beside its source's target."""
     return standard_mix(read_table(spark, folder, "documents")).ledger()
@@ -54,11 +66,44 @@ def quality_ablations(spark: SparkSession, folder: str) -> DataFrame:
     return quality.rule_ablations(quality.quality_ledger(read_table(spark, folder, "documents")))
 
 
+def embedding_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """Each vector's number of links at a cosine of 0.9 or more, and its group."""
+    return near_duplicate_vectors(read_table(spark, folder, "embeddings"), threshold=0.9)
+
+
 def sequence_packing(spark: SparkSession, folder: str) -> DataFrame:
     """All documents, packed into as few sequences of 4,096 tokens as best fit finds."""
     return packing_plan(read_table(spark, folder, "documents"))
 
 
+def minhash_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's group of near duplicates, by three-word shingles and a similarity of 0.85 or more."""
+    return near_duplicates(read_table(spark, folder, "documents"), shingle_words=3, threshold=0.85)
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's toxicity score and verdict, and whether its label was held out from learning."""
+    scored = toxicity.score_toxicity(read_table(spark, folder, "documents"), toxicity_lexicon(spark, folder))
+    return scored.selectExpr("doc_id", f"{HELD_OUT} AS held_out", "score", "predicted", "size(hits) AS n_hits")
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's spans of personal data, with the counts and a digest of the base spans among them."""
+    found = personal_data.find_personal_data(read_table(spark, folder, "documents"))
+    counts = {
+        f"n_{kind}": f"bigint(size(filter(base, span -> span.kind = {literal(kind)})))"
+        for kind in personal_data.BASE_KINDS
+    }
+    digest = f"sha2({personal_data.span_list('base')}, 256)"
+    with_base = with_columns(found, base="filter(spans, span -> span.is_base)")
+    return with_base.select("doc_id", *named(**counts, base_sha256=digest, spans=personal_data.span_list("spans")))
+
+
+def line_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document without the lines that are within three edits of an earlier line, and how many those were."""
+    return dedup_lines(read_table(spark, folder, "documents").select("doc_id", "text"))
+
+
 def shard_assignment(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's shard of 40 and slot there, and its shard once a 41st is added. Only the id decides."""
     records = read_table(spark, folder, "documents").selectExpr(

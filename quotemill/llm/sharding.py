@@ -11,6 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quotemill.llm.frames import unwrapped
 from quotemill.operators.ordering import numbered_within
 
 # The multiplier of the paper's linear congruential generator.
@@ -51,9 +52,7 @@ def assign_shards(docs: DataFrame, shards: int, key: str = "doc_id") -> DataFram
     stay as they are. No rows give no rows.
     """
     placed = docs.select(shard_of(key, shards).alias("shard"), F.col(key).alias("key"), F.struct("*").alias("doc"))
-    slotted = numbered_within(placed, ["shard"], ["key"])
-    complete = F.col("doc").withField("shard", F.col("shard")).withField("slot", F.col("place") - 1)
-    return slotted.select(complete.alias("doc")).select("doc.*")
+    return unwrapped(numbered_within(placed, ["shard"], ["key"]), shard="shard", slot="place - 1")
 
 
 def shard_moves(docs: DataFrame, shards: int, new_shards: int, key: str = "doc_id") -> DataFrame:

@@ -4,8 +4,7 @@ from __future__ import annotations
 
 import json
 import re
-from collections.abc import Callable, Iterator, Mapping
-from functools import lru_cache
+from collections.abc import Iterator
 from heapq import heapify, heappop, heappush
 from itertools import pairwise
 from pathlib import Path
@@ -16,25 +15,41 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers.pre_tokenizers import ByteLevel
 
-from quotemill.llm.batches import text_chunks
+from quotemill.llm.batches import per_worker, text_chunks
 
-# How many counted words a task remembers.
-REMEMBERED_WORDS = 1 << 18
+# A worker remembers the counts of so many stretches, each of at most so many characters.
+REMEMBERED_STRETCHES = 690_000
+REMEMBERED_LENGTH = 40
 
-# No token reaches from a visible character into the space after it, so a text can be counted in these stretches.
-WORD_START = re.compile(r"(?= )(?<=\S)")
+# No token reaches from a letter or digit into ASCII punctuation, or from a visible character into a space. A text can
+# therefore be counted in stretches that end at such places, and most of those are single words.
+STRETCH = re.compile(r" ?[^\W_]++(?=[ -/:-@])|.+?(?:(?= )(?<=\S)|\Z)", re.DOTALL)
+
+POSITION_BITS = 32
+POSITION_MASK = (1 << POSITION_BITS) - 1
 
 
 class Vocabulary(NamedTuple):
-    """The rank of each pair of symbols that may merge, and the special strings, which are one token each."""
+    """The merges of a tokenizer. Symbols are numbers, of which the first 256 are the bytes."""
+
+    ranks: list[dict[int, int]]
+    products: list[int]
+    special: list[str]
+
+
+def _byte_symbols() -> dict[str, int]:
+    """The byte for each character of the file format: visible ones stand for themselves, the rest follow U+00FF."""
+    visible = {ord(character) for character in ByteLevel.alphabet() if ord(character) < 256}
+    hidden = sorted(set(range(256)) - visible)
+    return {chr(byte): byte for byte in visible} | {chr(256 + place): byte for place, byte in enumerate(hidden)}
 
-    ranks: Mapping[tuple[str, str], int]
-    special: tuple[str, ...]
 
+def parse_vocabulary(definition: str) -> Vocabulary:
+    """Parse a ``tokenizers`` JSON file. Raises ``ValueError`` unless it describes plain byte-level BPE.
 
-def read_vocabulary(path: str) -> Vocabulary:
-    """Read a ``tokenizers`` JSON file. Raises ``ValueError`` unless it describes plain byte-level BPE."""
-    config = json.loads(Path(path).read_text(encoding="utf-8"))
+    ``ranks[left][right]`` is the rank of a merge, and ``products[rank]`` the symbol that it makes.
+    """
+    config = json.loads(definition)
     model, splitter, added = config["model"], config["pre_tokenizer"] or {}, config["added_tokens"]
     extras = [
         config["normalizer"],
@@ -43,60 +58,75 @@ def read_vocabulary(path: str) -> Vocabulary:
         *(token[option] for token in added for option in ("single_word", "lstrip", "rstrip")),
     ]
     if (model["type"], splitter.get("type"), splitter.get("use_regex")) != ("BPE", "ByteLevel", True) or any(extras):
-        raise ValueError(f"{path} is not a plain byte-level BPE tokenizer")
-    pairs = (merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"])
-    special = sorted((token["content"] for token in added), key=len, reverse=True)
-    return Vocabulary({(left, right): rank for rank, (left, right) in enumerate(pairs)}, tuple(special))
+        raise ValueError("only plain byte-level BPE tokenizers can be counted for")
+    merges = [merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"]]
+    symbols = _byte_symbols()
+    products = [symbols.setdefault(left + right, len(symbols)) for left, right in merges]
+    # One more entry serves the symbol -1, which marks the ends of a piece and merges with nothing.
+    ranks: list[dict[int, int]] = [{} for _ in range(len(symbols) + 1)]
+    for rank, (left, right) in enumerate(merges):
+        ranks[symbols[left]][symbols[right]] = rank
+    return Vocabulary(ranks, products, sorted((token["content"] for token in added), key=len, reverse=True))
 
 
-def count_after_merging(piece: str, ranks: Mapping[tuple[str, str], int]) -> int:
-    """The symbols of ``piece`` less the merges that apply to it, in O(n log n) time.
+def count_after_merging(piece: bytes, vocabulary: Vocabulary) -> int:
+    """The bytes of ``piece`` less the merges that apply to it, in O(n log n) time.
 
     The symbols form a doubly linked list. A heap holds the adjacent pairs by rank and then position; an entry that an
     earlier merge has overtaken is recognised by its rank and skipped.
     """
-    size, rank_of = len(piece), ranks.get
-    heap = [(rank, at) for at, rank in enumerate(map(rank_of, pairwise(piece))) if rank is not None]
+    ranks, products, _ = vocabulary
+    heap = [
+        rank << POSITION_BITS | at
+        for at, (left, right) in enumerate(pairwise(piece))
+        if (rank := ranks[left].get(right)) is not None
+    ]
     heapify(heap)
-    # The last entry closes the list at both ends, since position -1 reaches it too.
-    symbols = [*piece, None]
-    before, after = list(range(-1, size)), list(range(1, size + 1))
-    merges = 0
+    size, merges = len(piece), 0
+    symbols, before, after = [*piece, -1], [*range(-1, size)], [*range(1, size + 1)]
     while heap:
-        rank, at = heappop(heap)
+        entry = heappop(heap)
+        at = entry & POSITION_MASK
         partner = after[at]
-        if rank_of((symbols[at], symbols[partner])) != rank:
+        rank = ranks[symbols[at]].get(symbols[partner])
+        if rank != entry >> POSITION_BITS:
             continue
         merges += 1
-        symbols[at] = merged = symbols[at] + symbols[partner]
-        symbols[partner] = None
+        symbols[at] = merged = products[rank]
+        symbols[partner] = -1
         left, right = before[at], after[partner]
         after[at], before[right] = right, at
-        if (rank := rank_of((symbols[left], merged))) is not None:
-            heappush(heap, (rank, left))
-        if (rank := rank_of((merged, symbols[right]))) is not None:
-            heappush(heap, (rank, at))
+        if (rank := ranks[symbols[left]].get(merged)) is not None:
+            heappush(heap, rank << POSITION_BITS | left)
+        if (rank := ranks[merged].get(symbols[right])) is not None:
+            heappush(heap, rank << POSITION_BITS | at)
     return size - merges
 
 
-def token_counter(vocabulary: Vocabulary) -> Callable[[str], int]:
-    """A function that counts a text's tokens and remembers the counts of recent words."""
-    split = ByteLevel(add_prefix_space=False).pre_tokenize_str
-    special = re.compile("|".join(map(re.escape, vocabulary.special)) or "(?!)")
-
-    @lru_cache(REMEMBERED_WORDS)
-    def count_piece(piece: str) -> int:
-        return count_after_merging(piece, vocabulary.ranks)
+class TokenCounter(dict):
+    """Counts the tokens of texts. As a dictionary it holds the counts of recent stretches."""
 
-    @lru_cache(REMEMBERED_WORDS)
-    def count_word(word: str) -> int:
-        return sum([count_piece(piece) for piece, _ in split(word)])
+    def __init__(self, definition: str):
+        super().__init__()
+        self._vocabulary = parse_vocabulary(definition)
+        self._splitter = ByteLevel(add_prefix_space=False)
+        self._special = re.compile("|".join(map(re.escape, self._vocabulary.special)) or "(?!)")
 
-    def count_text(text: str) -> int:
-        ordinary = special.split(text)
-        return len(ordinary) - 1 + sum(sum(map(count_word, WORD_START.split(part))) for part in ordinary)
+    def __missing__(self, stretch: str) -> int:
+        if stretch.removeprefix(" ").isalpha():
+            count = count_after_merging(stretch.encode(), self._vocabulary)
+        else:
+            pieces = (stretch[start:end] for _, (start, end) in self._splitter.pre_tokenize_str(stretch))
+            count = sum(count_after_merging(piece.encode(), self._vocabulary) for piece in pieces)
+        if len(stretch) <= REMEMBERED_LENGTH:
+            if len(self) >= REMEMBERED_STRETCHES:
+                self.clear()
+            self[stretch] = count
+        return count
 
-    return count_text
+    def count(self, text: str) -> int:
+        ordinary = self._special.split(text)
+        return len(ordinary) - 1 + sum(sum(map(self.__getitem__, STRETCH.findall(part))) for part in ordinary)
 
 
 def count_tokens(docs: DataFrame, tokenizer_path: str) -> DataFrame:
@@ -105,12 +135,14 @@ def count_tokens(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     A special string inside a text is one token. A null or empty text has none. Each row is counted by itself and
     nothing is shuffled, so ids, repeated rows and other columns make no difference, and no rows give no rows.
     """
-    vocabulary = read_vocabulary(tokenizer_path)
+    definition = Path(tokenizer_path).read_text(encoding="utf-8")
+    # An unsuitable file is refused here, and not in the middle of a job.
+    parse_vocabulary(definition)
+    counter = per_worker(docs.sparkSession, TokenCounter, definition)
 
     @F.arrow_udf("bigint")
     def n_tokens(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        count = token_counter(vocabulary)
         for texts in text_chunks(batches):
-            yield pa.array(map(count, texts.to_pylist()), pa.int64())
+            yield pa.array(map(counter().count, texts.to_pylist()), pa.int64())
 
     return docs.withColumn("n_tokens", n_tokens("text"))
