@@ -121,10 +121,11 @@ def linked_nodes(left: CoverTree, right: CoverTree, threshold: float) -> Iterato
     link plus both radii, and reported whole when even that much further is within reach. Otherwise their children meet.
     """
     reach, left_unit, right_unit = chord(threshold), directions(left.vectors), directions(right.vectors)
-    pending = [(np.zeros(1, int), np.zeros(1, int), np.ones((1, 1), bool))]
+    root = [(np.zeros(1, int), np.zeros(1, int))]
+    pending = [(root, root, np.ones((1, 1), bool))]
     while pending:
-        left_parents, right_parents, is_open = pending.pop()
-        for (rows, above), (columns, beside) in product(_patches(left, left_parents), _patches(right, right_parents)):
+        left_patches, right_patches, is_open = pending.pop()
+        for (rows, above), (columns, beside) in product(left_patches, right_patches):
             cosines = left_unit[left.start[rows]] @ right_unit[right.start[columns]].T
             widest = reach + left.radius[rows[-1]] + right.radius[columns[-1]] + SLACK
             if chord(cosines.max()) > widest:
@@ -141,4 +142,4 @@ def linked_nodes(left: CoverTree, right: CoverTree, threshold: float) -> Iterato
                 yield rows[row], columns[column]
             if undecided.any():
                 row, column = undecided.any(axis=1), undecided.any(axis=0)
-                pending.append((rows[row], columns[column], undecided[row][:, column]))
+                pending.append((_patches(left, rows[row]), _patches(right, columns[column]), undecided[row][:, column]))

@@ -10,22 +10,28 @@ import math
 import re
 from bisect import bisect_right
 from collections import Counter, defaultdict
-from collections.abc import Callable, Iterator, Mapping
-from dataclasses import dataclass, field
+from collections.abc import Iterator, Mapping, Sequence
+from dataclasses import dataclass, field, replace
 from functools import lru_cache
+from itertools import chain, compress
 from zlib import crc32
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from quotemill.functions.sql import literal, named, with_columns
 from quotemill.llm.batches import text_chunks
-from quotemill.llm.lexicon import STEM_MARK, WORD, LexiconAutomaton, plain_form
+from quotemill.llm.frames import unwrapped
+from quotemill.llm.label_model import fit_classifier
+from quotemill.llm.lexicon import STEM_MARK, WORD, LexiconAutomaton, Match, plain_form
 from quotemill.session import working_tables
 
-STEM_LENGTHS = (4, 5)
-MIN_DOCUMENTS = 3
+STEM_LENGTHS = (4, 5, 6, 7)
+# A text counts towards a term with at most so many uses, and a term is tested only if it has more than that in all.
+USES_PER_TEXT = 3
 REMEMBERED_WORDS = 1 << 18
 TALLY_CHUNK_BYTES = 8 * 1024 * 1024
 
@@ -50,8 +56,17 @@ IF_REPORTED = 0.45
 QUOTATION = re.compile(
     r"""(?<!\w)(?:["“„«‘][^"“”„«»‘’\n]{1,300}["“”»’]|'[^'\n]{1,300}')(?!\w)|^>.*""", re.MULTILINE
 )
+CLAUSE_END = re.compile(r"""[.,;!?\n]|\w["”»’']\W""")
 
-HITS = "array<struct<term: string, start: int, end: int, edits: int, is_mention: boolean, abuse: double>>"
+# What calibration sees of a text with hits: a constant, its evidence, and its length beside a usual one.
+FEATURES = ("1D", "ln(evidence)", "ln(n_words / 500)")
+
+_HIT = pa.struct(
+    {"term": pa.string()}
+    | dict.fromkeys(("start", "end", "edits"), pa.int32())
+    | {"is_mention": pa.bool_(), "abuse": pa.float64()}
+)
+_READING = pa.struct({"hits": pa.list_(_HIT), "evidence": pa.float64(), "n_words": pa.int64()})
 
 
 @dataclass(frozen=True)
@@ -59,11 +74,13 @@ class Lexicon:
     """For each term in its `plain_form`, the chance that a text that uses it is toxic.
 
     ``lookalikes`` maps ordinary words to the term that they nearly spell. They never match, and the more of them a
-    term has, the less its other misspellings count.
+    term has, the less its other misspellings count. ``calibration`` holds the weights of a logistic model over
+    `FEATURES`, which lowers the score where as much evidence also turns up in clean texts of that length.
     """
 
     weights: Mapping[str, float]
     lookalikes: Mapping[str, str] = field(default_factory=dict)
+    calibration: Sequence[float] = (2.0, 4.0, 0.0)
 
 
 def _terms(word: str) -> tuple[str, ...]:
@@ -72,15 +89,17 @@ def _terms(word: str) -> tuple[str, ...]:
 
 
 def _tally_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Count the clean and toxic texts with each term, and mark the words beside it in toxic ones in two bitmaps."""
+    """Count the uses of each term in clean and toxic texts, and mark the words beside it in toxic ones in two bitmaps."""
     terms_of = lru_cache(REMEMBERED_WORDS)(_terms)
     for batch in batches:
         labels = iter(batch["toxic"].to_pylist())
         for texts in text_chunks([batch["text"]], TALLY_CHUNK_BYTES):
-            clean, toxic, left, right = Counter(), Counter(), defaultdict(int), defaultdict(int)
+            clean, toxic, left, right = (defaultdict(int) for _ in range(4))
             for text, is_toxic in zip(texts.to_pylist(), labels):
                 words = list(map(terms_of, WORD.findall(text)))
-                (toxic if is_toxic else clean).update(set().union(*words))
+                tally = toxic if is_toxic else clean
+                for term, uses in Counter(chain.from_iterable(words)).items():
+                    tally[term] += min(uses, USES_PER_TEXT)
                 if is_toxic:
                     bits = [1, *(1 << crc32(terms[0].encode()) % 63 for terms in words), 1]
                     for terms, before, after in zip(words, bits, bits[2:]):
@@ -94,12 +113,12 @@ def _tally_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _telling_terms(vocabulary: DataFrame, toxic_share: float, min_precision: float, max_terms: int) -> dict[str, float]:
-    """The terms whose texts are toxic so much more often than others that none of them should be there by chance.
+    """The terms that toxic texts use so much more than others that none of them should be there by chance.
 
     The rare words of a toxic text that was copied many times would pass such a test. So a term is credited with no
-    more texts than it has different neighbours, estimated from its bitmaps by linear counting.
+    more uses than it has different neighbours, estimated from its bitmaps by linear counting.
     """
-    tested = vocabulary.where(f"clean + toxic >= {MIN_DOCUMENTS}")
+    tested = vocabulary.where(f"clean + toxic > {USES_PER_TEXT}")
     neighbours = "-63 * ln(1 - least(bit_count(`left`), bit_count(`right`)) / 63)"
     rated = with_columns(with_columns(tested, support=f"least(toxic, {neighbours})"), rate="support / (support + clean)")
     evidence = (
@@ -108,18 +127,15 @@ def _telling_terms(vocabulary: DataFrame, toxic_share: float, min_precision: flo
     telling = with_columns(rated.where(f"rate >= {min_precision}"), evidence=evidence)
     telling = telling.where(f"evidence >= {literal(math.log(1 + tested.count()))}")
     best = telling.orderBy(F.desc("evidence"), "term").limit(max_terms).collect()
-    # A stem is needless if a longer term occurs in just as many toxic texts.
-    narrower = {
-        (row.term[:length] + STEM_MARK, row.toxic)
-        for row in best
-        for length in STEM_LENGTHS
-        if row.term[length:] != STEM_MARK
-    }
-    return {
-        row.term: (row.support + 1) / (row.support + row.clean + 2)
-        for row in best
-        if (row.term, row.toxic) not in narrower
-    }
+    weights = {row.term: (row.support + 1) / (row.support + row.clean + 2) for row in best}
+    # A stem goes if it owes its place to one longer term, and its other words are not telling.
+    by_term = {row.term: row for row in best}
+    for row in best:
+        for stem in filter(None, (by_term.get(row.term[:length] + STEM_MARK) for length in STEM_LENGTHS)):
+            toxic, clean = stem.toxic - row.toxic, stem.clean - row.clean
+            if stem is not row and toxic <= max(USES_PER_TEXT, min_precision * (toxic + clean)):
+                weights.pop(stem.term, None)
+    return weights
 
 
 def _lookalikes(vocabulary: DataFrame, terms: list[str], max_terms: int) -> dict[str, str]:
@@ -135,12 +151,21 @@ def _lookalikes(vocabulary: DataFrame, terms: list[str], max_terms: int) -> dict
     return dict(near.orderBy(F.desc("clean"), "term").limit(max_terms).select("term", "resembles").collect())
 
 
+def _calibrated(lexicon: Lexicon, examples: DataFrame) -> Lexicon:
+    """Fit the calibration to the examples that have hits, counted by their rounded features."""
+    read = examples.select("toxic", _reading(lexicon)).select("toxic", "reading.*").where("evidence > 0")
+    cells = read.groupBy("toxic", *(F.expr(f"round({feature}, 1)") for feature in FEATURES)).count()
+    table = np.array(sorted(cells.collect()), float).reshape(-1, len(FEATURES) + 2)
+    weights = fit_classifier(table[:, 1:-1], table[:, 0], table[:, -1], np.array(lexicon.calibration))
+    return replace(lexicon, calibration=tuple(weights.tolist()))
+
+
 def learn_lexicon(
     docs: DataFrame,
     labels: DataFrame,
     max_examples: int = 200_000,
     max_terms: int = 50_000,
-    min_precision: float = 0.8,
+    min_precision: float = 0.5,
 ) -> Lexicon:
     """Learn from the whole texts of at most ``max_examples`` labelled ids, chosen by a hash of ``doc_id``.
 
@@ -160,81 +185,78 @@ def learn_lexicon(
         totals = named(clean="sum(clean)", toxic="sum(toxic)", left="bit_or(`left`)", right="bit_or(`right`)")
         vocabulary = store(tallies.groupBy("term").agg(*totals))
         weights = _telling_terms(vocabulary, toxic_share, min_precision, max_terms)
-        return Lexicon(weights, _lookalikes(vocabulary, list(weights), max_terms))
+        return _calibrated(Lexicon(weights, _lookalikes(vocabulary, list(weights), max_terms)), examples)
 
 
-def hit_finder(lexicon: Lexicon) -> Callable[[str], list[dict]]:
-    """A function that gives a text's `HITS`.
+class _Reader:
+    """Finds and weighs the hits of texts."""
 
-    A hit is a *mention* if it stands in quotation marks, or after a reporting word with nobody addressed. Its weight
-    as ``abuse`` is then low. Outside quotation marks, a hit beside a word that addresses the reader counts twice.
-    """
-    automaton, confusable = LexiconAutomaton(lexicon.weights), Counter(lexicon.lookalikes.values())
+    def __init__(self, lexicon: Lexicon):
+        self._lexicon = lexicon
+        self._automaton = LexiconAutomaton(lexicon.weights)
+        self._confusable = Counter(lexicon.lookalikes.values())
+        self._match = lru_cache(REMEMBERED_WORDS)(self._look_up)
 
-    @lru_cache(REMEMBERED_WORDS)
-    def match(word: str) -> tuple[int, str] | None:
+    def _look_up(self, word: str) -> Match | None:
         plain = plain_form(word)
-        return None if plain in lexicon.lookalikes else automaton.match(plain)
-
-    def find(text: str) -> list[dict]:
-        if not any(map(match, WORD.findall(text))):
-            return []
-        words, hits = list(WORD.finditer(text)), []
-        quote_edges = [edge for quotation in QUOTATION.finditer(text) for edge in quotation.span()]
-        for place, word in enumerate(words):
-            if not (found := match(word[0])):
-                continue
-            edits, term = found
-            before = {other[0].lower() for other in words[max(0, place - WINDOW) : place]}
-            after = {other[0].lower() for other in words[place + 1 : place + 1 + WINDOW]}
-            is_quoted = bisect_right(quote_edges, word.start()) % 2 == 1
-            is_aimed = not is_quoted and bool(ADDRESSING & (before | after))
-            is_reported = not is_aimed and bool(REPORTING & before)
-            spelling = PER_EDIT**edits / (1 + confusable[term]) if edits else 1
-            weight = lexicon.weights[term] * spelling * IF_QUOTED**is_quoted * IF_REPORTED**is_reported
-            hits.append(
-                {
-                    "term": term,
-                    "start": word.start(),
-                    "end": word.end(),
-                    "edits": edits,
-                    "is_mention": is_quoted or is_reported,
-                    "abuse": 1 - (1 - weight) ** (1 + is_aimed),
-                }
-            )
-        return hits
-
-    return find
+        return None if plain in self._lexicon.lookalikes else self._automaton.match(plain)
+
+    def _weigh(self, words: list[re.Match], place: int, is_quoted: bool) -> dict:
+        word = words[place]
+        edits, term = self._match(word[0])
+        before = {other[0].lower() for other in words[max(0, place - WINDOW) : place]}
+        after = {other[0].lower() for other in words[place + 1 : place + 1 + WINDOW]}
+        # A reporting word reaches no further than its clause, or the quotation that it introduces.
+        clause = CLAUSE_END.split(word.string[words[max(0, place - WINDOW)].start() : word.start()])[-1]
+        is_aimed = not is_quoted and bool(ADDRESSING & (before | after))
+        is_reported = not is_aimed and not REPORTING.isdisjoint(WORD.findall(clause.lower()))
+        spelling = PER_EDIT**edits / (1 + self._confusable[term]) if edits else 1
+        weight = self._lexicon.weights[term] * spelling * IF_QUOTED**is_quoted * IF_REPORTED**is_reported
+        verdict = {"is_mention": is_quoted or is_reported, "abuse": 1 - (1 - weight) ** (1 + is_aimed)}
+        return {"term": term, "start": word.start(), "end": word.end(), "edits": edits, **verdict}
+
+    def read(self, text: str) -> dict:
+        matches = list(map(self._match, WORD.findall(text)))
+        hits, strongest = [], defaultdict(float)
+        if any(matches):
+            words = list(WORD.finditer(text))
+            quote_edges = [edge for quotation in QUOTATION.finditer(text) for edge in quotation.span()]
+            for place in compress(range(len(words)), matches):
+                hits.append(hit := self._weigh(words, place, bisect_right(quote_edges, words[place].start()) % 2 == 1))
+                witness = None if hit["is_mention"] or hit["edits"] else plain_form(words[place][0])
+                strongest[witness] = max(strongest[witness], hit["abuse"])
+        evidence = -sum(math.log(max(1 - abuse, 1e-12)) for abuse in strongest.values())
+        return {"hits": hits, "evidence": evidence, "n_words": len(matches)}
+
+
+def _reading(lexicon: Lexicon) -> Column:
+    @F.arrow_udf(from_arrow_type(_READING))
+    def read(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        reader = _Reader(lexicon)
+        for texts in text_chunks(batches):
+            yield pa.array(map(reader.read, texts.to_pylist()), _READING)
+
+    # Otherwise a filter on the result would be given a copy of the function, and texts would be read twice.
+    return read.asNondeterministic()("text").alias("reading")
 
 
 def score_toxicity(docs: DataFrame, lexicon: Lexicon) -> DataFrame:
-    """Add each whole text's ``hits`` (see `hit_finder`), its ``score`` from 0 to 1, and ``predicted``: 1 from 0.5 up.
+    """Add each whole text's ``hits``, its ``score`` from 0 to 1, and ``predicted``, which is 1 from 0.5 up.
+
+    A hit has its ``term``, ``start``, ``end`` and ``edits``. It ``is_mention`` if it stands in quotation marks, or after
+    a reporting word with nobody addressed; its weight as ``abuse`` is then low. Outside quotation marks, a hit beside a
+    word that addresses the reader counts twice.
 
-    Rightly spelled uses are independent evidence. Of the mentions and misspellings only the strongest counts, so that
-    neither a report that quotes many insults nor the chance near-misses of a long text add up to abuse.
+    Different, rightly spelled words are independent evidence. Of all mentions and misspellings only the strongest
+    counts, so that neither a report that quotes many insults nor the near-misses of a long text add up to abuse.
 
     A null or empty text has no hits and scores 0. Only the text is looked at, so ids, repeated rows and other columns
     make no difference, and no rows give no rows.
     """
-    hit_type = pa.list_(
-        pa.struct(
-            {"term": pa.string()}
-            | dict.fromkeys(("start", "end", "edits"), pa.int32())
-            | {"is_mention": pa.bool_(), "abuse": pa.float64()}
-        )
-    )
-
-    @F.arrow_udf(HITS)
-    def hits(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        find = hit_finder(lexicon)
-        for texts in text_chunks(batches):
-            yield pa.array(map(find, texts.to_pylist()), hit_type)
-
-    is_doubtful = "(hit.is_mention OR hit.edits > 0)"
-    innocence = f"aggregate(hits, 1D, (chance, hit) -> chance * IF({is_doubtful}, 1, 1 - hit.abuse))"
-    doubt = f"aggregate(hits, 0D, (most, hit) -> IF({is_doubtful}, greatest(most, hit.abuse), most))"
-    scored = with_columns(docs.withColumn("hits", hits("text")), score=f"1 - {innocence} * (1 - {doubt})")
-    return with_columns(scored, predicted="int(score >= 0.5)")
+    read = docs.select(F.struct("*").alias("doc"), _reading(lexicon)).select("doc", "reading.*")
+    odds = " + ".join(f"{literal(float(weight))} * {feature}" for weight, feature in zip(lexicon.calibration, FEATURES))
+    scored = with_columns(read, score=f"IF(evidence > 0, least(1 - exp(-evidence), 1 / (1 + exp(-({odds})))), 0)")
+    return unwrapped(scored, hits="hits", score="score", predicted="int(score >= 0.5)")
 
 
 def drop_toxic(docs: DataFrame, lexicon: Lexicon) -> DataFrame:
