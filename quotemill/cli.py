@@ -183,10 +183,10 @@ def _update_marts(spark: SparkSession, args: Namespace) -> None:
 @_command("tables", "--warehouse")
 def _compact(spark: SparkSession, args: Namespace) -> str:
     """rewrite base tables into fresh folders, and list the folders that they no longer use"""
-    tables = [Warehouse(spark, args.warehouse).table(name) for name in args.tables]
-    for table in tables:
-        table.compact()
-    return "\n".join(folder for table in tables for folder in table.unused_folders())
+    warehouse = Warehouse(spark, args.warehouse)
+    for name in args.tables:
+        warehouse.table(name).compact()
+    return "\n".join(folder for name in args.tables for folder in warehouse.unused_folders(name))
 
 
 @_command("--warehouse")

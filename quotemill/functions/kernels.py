@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import math
 import sys
 from collections.abc import Callable, Iterator, Sequence
+from itertools import groupby
 from typing import NamedTuple
 
 import numpy as np
@@ -17,6 +19,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # Correlations are compared in billionths, so that rounding noise cannot decide an order.
 SCORE_SCALE = 1e9
 ROWS_AT_ONCE = 1024
+PATCH_ROWS = 256
+DIRECTIONS_AT_ONCE = 1024
 
 
 class Block(NamedTuple):
@@ -58,10 +62,9 @@ def sum_blocks(compute: Callable, ages: Sequence[int], batches: Iterator[pa.Reco
         yield pa.record_batch({"position": np.arange(total.size), "part": total.astype(float)})
 
 
-def as_lists(matrix: np.ndarray, keep: np.ndarray | None = None) -> pa.Array:
-    """Each row, or the entries of it that ``keep`` marks, as an Arrow list."""
-    keep = np.ones(matrix.shape, bool) if keep is None else keep
-    return pa.ListArray.from_arrays(np.r_[0, keep.sum(axis=1).cumsum()].astype(np.int32), matrix[keep])
+def as_lists(matrix: np.ndarray) -> pa.Array:
+    """Each row as an Arrow list."""
+    return pa.ListArray.from_arrays(np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1], matrix.ravel())
 
 
 def parity_exposures(pull: np.ndarray) -> np.ndarray:
@@ -109,69 +112,121 @@ def common_date_correlations(left: np.ndarray, right: np.ndarray, min_common: in
     return common.astype(np.int64), np.where(common >= min_common, correlation.clip(-1, 1), np.nan)
 
 
-class Tile(NamedTuple):
-    """Two blocks of one industry, or one block against itself. ``left`` and ``right`` index the sorted tickers."""
+class Patch(NamedTuple):
+    """Part of a tile's scores. ``left`` and ``right`` index the tile's series."""
 
-    tickers: pa.ChunkedArray
     left: np.ndarray
     right: np.ndarray
     common: np.ndarray
     correlation: np.ndarray
 
 
-def _correlate_tile(series: pa.Table, min_common: int) -> Tile:
-    series = series.sort_by("ticker")
-    left = np.flatnonzero(pc.equal(series["block"], series["low_block"]).to_numpy())
-    on_diagonal = series["low_block"][0] == series["high_block"][0]
-    right = left if on_diagonal else np.setdiff1d(np.arange(series.num_rows), left)
-    matrix = _dense(series, np.unique(pc.list_flatten(series["ages"]).to_numpy()), np.nan)
-    common, correlation = common_date_correlations(matrix[left], matrix[right], min_common)
-    if on_diagonal:
-        correlation = (correlation + correlation.T) / 2
-        np.fill_diagonal(correlation, np.nan)
-    return Tile(series["ticker"], left, right, common, correlation)
+def _unpacked(blocks: pa.Table) -> pa.Table:
+    """The series of a tile's one or two blocks in the order of their tickers, each with the ``side`` that it is on."""
+    series = pa.Table.from_struct_array(pc.list_flatten(blocks["series"]))
+    sides = np.repeat(np.arange(blocks.num_rows), pc.list_value_length(blocks["series"]).to_numpy())
+    return series.append_column("side", [sides]).sort_by("ticker")
 
 
-def best_peers_in_tile(series: pa.Table, min_common: int, count: int) -> pa.Table:
+def _patches(series: pa.Table, min_common: int) -> Iterator[Patch]:
+    """Every pair between the two sides, or within the only one. A patch of rows against themselves has pairs twice."""
+    matrix = _dense(series, np.unique(pc.list_flatten(series["ages"]).to_numpy()), np.nan)
+    side = series["side"].to_numpy()
+    sides = [np.flatnonzero(side == number) for number in range(side.max() + 1)]
+    strips = [np.array_split(rows, math.ceil(len(rows) / PATCH_ROWS)) for rows in sides]
+    for position, left in enumerate(strips[0]):
+        for right in strips[1] if len(strips) > 1 else strips[0][position:]:
+            common, correlation = common_date_correlations(matrix[left], matrix[right], min_common)
+            if left is right:
+                correlation = (correlation + correlation.T) / 2
+                np.fill_diagonal(correlation, np.nan)
+            yield Patch(left, right, common, correlation)
+
+
+def best_peers_in_tile(blocks: pa.Table, min_common: int, count: int) -> pa.Table:
     """Each ticker's ``count`` best partners within the tile."""
-    tile = _correlate_tile(series, min_common)
-    mirrored = Tile(tile.tickers, tile.right, tile.left, tile.common.T, tile.correlation.T)
-    parts = []
-    for side in [tile] if tile.left is tile.right else [tile, mirrored]:
-        scores = np.rint(side.correlation * SCORE_SCALE)
-        rows, columns = best_per_row(scores, count)
-        names = {"ticker": side.tickers.take(side.left[rows]), "peer": side.tickers.take(side.right[columns])}
-        values = {"common_days": side.common, "correlation": side.correlation, "score": scores}
-        parts.append(pa.table({**names, **{name: matrix[rows, columns] for name, matrix in values.items()}}))
-    return pa.concat_tables(parts)
-
-
-def spanning_links_in_tile(series: pa.Table, min_common: int, threshold: float) -> pa.Table:
+    series, found = _unpacked(blocks), []
+    for patch in _patches(series, min_common):
+        mirrored = Patch(patch.right, patch.left, patch.common.T, patch.correlation.T)
+        for left, right, common, correlation in [patch] if patch.left is patch.right else [patch, mirrored]:
+            rows, columns = best_per_row(np.rint(np.ascontiguousarray(correlation) * SCORE_SCALE), count)
+            found.append((left[rows], right[columns], common[rows, columns], correlation[rows, columns]))
+    own, peer, common, correlation = map(np.concatenate, zip(*found))
+    score = np.rint(correlation * SCORE_SCALE)
+    order = np.lexsort((peer, -score, own))
+    best = order[np.arange(len(order)) - np.searchsorted(own[order], own[order]) < count]
+    names = {"ticker": series["ticker"].take(own[best]), "peer": series["ticker"].take(peer[best])}
+    return pa.table({**names, "common_days": common[best], "correlation": correlation[best], "score": score[best]})
+
+
+def spanning_links_in_tile(blocks: pa.Table, min_common: int, threshold: float) -> pa.Table:
     """At most one link per ticker, which together connect whatever all the tile's links connect."""
-    tile = _correlate_tile(series, min_common)
-    rows, columns = np.nonzero(np.rint(tile.correlation * SCORE_SCALE) >= round(threshold * SCORE_SCALE))
-    a, b = tile.left[rows], tile.right[columns]
+    series = _unpacked(blocks)
     root = np.arange(series.num_rows)
-    while a.size:
-        np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
-        while (root[root] != root).any():
-            root = root[root]
-        apart = root[a] != root[b]
-        a, b = root[a[apart]], root[b[apart]]
+    for patch in _patches(series, min_common):
+        rows, columns = np.nonzero(np.rint(patch.correlation * SCORE_SCALE) >= round(threshold * SCORE_SCALE))
+        a, b = root[patch.left[rows]], root[patch.right[columns]]
+        while a.size:
+            np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
+            while (root[root] != root).any():
+                root = root[root]
+            apart = root[a] != root[b]
+            a, b = root[a[apart]], root[b[apart]]
     linked = np.flatnonzero(root != np.arange(series.num_rows))
-    return pa.table({"node": tile.tickers.take(linked), "parent": tile.tickers.take(root[linked])})
-
-
-def nearest_in_tile(vectors: pa.Table, count: int) -> pa.Table:
-    """For each row that ``asks``, the ``count`` best of the other rows that are marked as ``answers``."""
-    vectors = vectors.sort_by("ticker")
-    unit = pc.list_flatten(vectors["unit"]).to_numpy().reshape(vectors.num_rows, -1)
-    askers, answers = (np.flatnonzero(vectors[role].to_numpy()) for role in ("asks", "answers"))
-    parts = []
-    for some in np.array_split(askers, 1 + len(askers) // ROWS_AT_ONCE):
-        scores = np.rint(unit[some] @ unit[answers].T * SCORE_SCALE)
-        scores[some[:, None] == answers] = np.nan
+    return pa.table({"node": series["ticker"].take(linked), "parent": series["ticker"].take(root[linked])})
+
+
+def deal_by_projections(block: Block, deals: Sequence[int], cells: int) -> dict:
+    """Each member once for each deal, with the keys that sort it near similar members.
+
+    Its ``cell`` is the nearest of some random directions, in several steps if there are many cells. Within a cell, which
+    may be crowded, the ``signs`` of further projections split the members again and again.
+    """
+    steps = max(1, math.ceil(math.log(cells, DIRECTIONS_AT_ONCE)))
+    directions, dates = math.ceil(cells ** (1 / steps)), block.unit.shape[1]
+    keys = []
+    for deal in deals:
+        dice = np.random.default_rng(deal)
+        axes = dice.normal(size=(steps, dates, directions))
+        nearest = (block.unit @ (axes / np.linalg.norm(axes, axis=1, keepdims=True))).argmax(axis=2)
+        signs = (block.unit @ dice.normal(size=(dates, 63)) > 0) @ (1 << np.arange(63))
+        keys.append((np.full(len(signs), deal), directions ** np.arange(steps) @ nearest, signs))
+    members = {"ticker": block.tickers, "unit": as_lists(block.unit)}
+    return dict(zip(("deal", "cell", "signs"), map(np.concatenate, zip(*keys)))) | {
+        name: pa.concat_arrays([values] * len(deals)) for name, values in members.items()
+    }
+
+
+def _stretches(batches: Iterator[pa.RecordBatch], most_rows: int) -> Iterator[tuple[int, int, pa.RecordBatch]]:
+    """Sorted members in runs that share a deal and a cell and have at most ``most_rows``."""
+    for batch in batches:
+        deal, cell = batch["deal"].to_numpy(), batch["cell"].to_numpy()
+        changes = np.flatnonzero(np.diff(deal) | np.diff(cell)) + 1
+        starts = np.union1d(changes, np.arange(0, len(batch), most_rows))
+        for start, stop in zip(starts, [*starts[1:], len(batch)]):
+            yield deal[start], cell[start], batch[start:stop]
+
+
+def _buckets(batches: Iterator[pa.RecordBatch], members: int) -> Iterator[pa.Table]:
+    """A bucket for each cell. One of twice the usual ``members`` is cut, and a quarter-sized one joins the next."""
+    for _, stretches in groupby(_stretches(batches, members), key=lambda stretch: stretch[0]):
+        held, size, last_cell = [], 0, None
+        for _, cell, rows in stretches:
+            if size + len(rows) > 2 * members or (cell != last_cell and size > members / 4):
+                yield pa.Table.from_batches(held)
+                held, size = [], 0
+            held.append(rows)
+            size, last_cell = size + len(rows), cell
+        yield pa.Table.from_batches(held)
+
+
+def nearest_in_buckets(batches: Iterator[pa.RecordBatch], count: int, bucket_members: int) -> Iterator[pa.RecordBatch]:
+    """For each of the dealt and sorted members, the ``count`` best of the others in its bucket."""
+    for bucket in _buckets(batches, bucket_members):
+        bucket = bucket.sort_by("ticker")
+        unit = pc.list_flatten(bucket["unit"]).to_numpy().reshape(bucket.num_rows, -1)
+        scores = np.rint(unit @ unit.T * SCORE_SCALE)
+        np.fill_diagonal(scores, np.nan)
         rows, columns = best_per_row(scores, count)
-        names = {"ticker": vectors["ticker"].take(some[rows]), "peer": vectors["ticker"].take(answers[columns])}
-        parts.append(pa.table({**names, "correlation": scores[rows, columns] / SCORE_SCALE}))
-    return pa.concat_tables(parts)
+        names = {"ticker": bucket["ticker"].take(rows), "peer": bucket["ticker"].take(columns)}
+        yield from pa.table({**names, "correlation": scores[rows, columns] / SCORE_SCALE}).to_batches()

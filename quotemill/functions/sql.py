@@ -55,15 +55,6 @@ def one_row_each(variants: Iterable[Mapping[str, object]]) -> str:
     return f"inline(array({', '.join(rows)}))"
 
 
-def in_months(column: str, months: Iterable[str]) -> str:
-    """Whether a date lies in one of ``months``, named by their first days.
-
-    The outer bounds are stated as plain comparisons, which Parquet can test against its statistics.
-    """
-    days = [f"DATE '{month}'" for month in sorted(months)]
-    return f"{column} BETWEEN {days[0]} AND last_day({days[-1]}) AND trunc({column}, 'month') IN ({', '.join(days)})"
-
-
 def name_based_uuid(*parts: str) -> str:
     """A version 3 UUID made from non-null key expressions.
 

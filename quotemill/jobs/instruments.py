@@ -11,7 +11,7 @@ from quotemill.jobs.runlog import utc_now
 from quotemill.operators.constraints import apply_defaults, refused, storable
 from quotemill.operators.merge import missing_rows, without_keys
 from quotemill.session import checkpointed
-from quotemill.sources.table import rows_per_month
+from quotemill.sources.table import BY_MONTH
 from quotemill.sources.warehouse import METADATA, PRICES, REJECTED_REQUESTS, Warehouse
 
 
@@ -40,6 +40,6 @@ def cascade_delete(warehouse: Warehouse, tickers: DataFrame) -> None:
     """
     dimension, prices = warehouse.table(METADATA), warehouse.table(PRICES)
     doomed = checkpointed(tickers.select("ticker").distinct().join(dimension.read(), "ticker", "left_semi"))
-    if months := rows_per_month(prices.read().join(doomed, "ticker", "left_semi")):
-        prices.replace_months(without_keys(prices.read(months), doomed, ["ticker"]), months)
+    if months := BY_MONTH.count(prices.read().join(doomed, "ticker", "left_semi")):
+        prices.replace_periods(without_keys(prices.read(months), doomed, ["ticker"]), months)
     dimension.replace(without_keys(dimension.read(), doomed, ["ticker"]))

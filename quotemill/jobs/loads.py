@@ -22,7 +22,7 @@ from quotemill.session import checkpointed
 from quotemill.sources import payloads
 from quotemill.sources.files import scan_table
 from quotemill.sources.schemas import BAR_KEY
-from quotemill.sources.table import rows_per_month
+from quotemill.sources.table import BY_MONTH, Partitioning
 from quotemill.sources.warehouse import METADATA, PRICES, REJECTED_EXTRACTS, REJECTED_PAYLOADS, Warehouse
 
 # How many calendar days each kind of load reaches back.
@@ -33,6 +33,8 @@ BACKFILL_DAYS = 150
 # The days that a response may still change, as expressions over its own fetch time.
 OWN_WEEK = (f"date_sub(date(fetched_at), {DAILY_DAYS})", "date(fetched_at)")
 
+_BY_DAY = Partitioning("date", "day")
+
 NO_ACTIVE_TICKERS = "no instrument is active, so there is nothing to load"
 
 
@@ -68,9 +70,15 @@ def _ticker_list(warehouse: Warehouse, tickers: DataFrame | Sequence[str]) -> Da
 
 
 def quarantine(warehouse: Warehouse, name: str, rejected: DataFrame, key: str) -> None:
-    """Keep rejected rows for inspection, each once, however often it is delivered or a load is repeated."""
-    table = warehouse.table(name)
-    table.append(rejected.distinct().join(table.read(), key, "left_anti"))
+    """Keep rejected rows for inspection, each once, however often it is delivered or a load is repeated.
+
+    Only the range of their keys is looked up, which lets Parquet skip the older part of a growing quarantine.
+    """
+    first, last = rejected.selectExpr(f"min({key})", f"max({key})").first()
+    if first is not None:
+        table = warehouse.table(name)
+        known = table.read().where(f"{key} BETWEEN {literal(first)} AND {literal(last)}")
+        table.append(rejected.dropDuplicates([key]).join(known, key, "left_anti"))
 
 
 def screen_and_quarantine(warehouse: Warehouse, screened: DataFrame) -> DataFrame:
@@ -81,14 +89,18 @@ def screen_and_quarantine(warehouse: Warehouse, screened: DataFrame) -> DataFram
 
 
 def _upsert(warehouse: Warehouse, newest: DataFrame, now: datetime | None) -> int:
-    """Apply one delivery per bar to the price table, and say how many there were."""
+    """Apply one delivery per bar to the price table, and say how many there were.
+
+    Whole months are rewritten, but only the days with a delivery go through the join.
+    """
     newest = checkpointed(newest)
-    months = rows_per_month(newest)
-    if months:
-        prices = warehouse.table(PRICES)
-        merged = merge.upsert_bars(prices.read(months), newest, prices.commit + 1, now or utc_now())
-        prices.replace_months(merged, months)
-    return sum(months.values())
+    if days := _BY_DAY.count(newest):
+        prices, is_touched = warehouse.table(PRICES), _BY_DAY.within(days)
+        months = {BY_MONTH.period_of(date.fromisoformat(day)) for day in days}
+        before = prices.read(months)
+        merged = merge.upsert_bars(before.where(is_touched), newest, prices.commit + 1, now or utc_now())
+        prices.replace_periods(merged.unionByName(before.where(f"NOT ({is_touched})")), months)
+    return sum(days.values())
 
 
 def load_responses(
@@ -161,9 +173,9 @@ def upsert_extracts(warehouse: Warehouse, extracts: DataFrame, now: datetime | N
 def insert_missing_bars(warehouse: Warehouse, extracts: DataFrame, now: datetime | None = None) -> int:
     """Append the first delivered version of each bar that is not stored. Returns how many were appended."""
     prices, offered = warehouse.table(PRICES), _accepted_extracts(warehouse, extracts)
-    missing = merge.missing_rows(prices.read(rows_per_month(offered)), offered, BAR_KEY, merge.VERSION)
+    missing = merge.missing_rows(prices.read(BY_MONTH.count(offered)), offered, BAR_KEY, merge.VERSION)
     missing = checkpointed(with_stored_prices(missing))
-    months = rows_per_month(missing)
+    months = BY_MONTH.count(missing)
     if months:
         commit = str(prices.commit + 1)
         traced = with_columns(missing, inserted_in=commit, written_in=commit)

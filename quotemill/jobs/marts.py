@@ -10,13 +10,13 @@ from pyspark.sql import DataFrame
 from quotemill.functions.sql import named, struct
 from quotemill.operators.indicators import DEFAULT_WINDOWS, Windows, fct_technical_indicators
 from quotemill.operators.merge import row_changes, without_keys
-from quotemill.operators.performance import daily_metrics, enrich_with_metadata, fct_daily_performance, ranked_daily
+from quotemill.operators.performance import fct_daily_performance
 from quotemill.operators.portfolio import fct_portfolio_analytics
 from quotemill.operators.skew import broadcast_if_small
 from quotemill.operators.staging import active_instruments, latest_prices, since, stg_stock_prices
 from quotemill.session import checkpointed
 from quotemill.sources.schemas import BAR_KEY, BAR_VALUES
-from quotemill.sources.table import Table, rows_per_month
+from quotemill.sources.table import BY_MONTH, Table
 from quotemill.sources.warehouse import (
     BASE_TABLES,
     INDICATORS,
@@ -78,7 +78,7 @@ def build_marts(warehouse: Warehouse, as_of: date, windows: Windows = DEFAULT_WI
 
 def _first_changes(before: Table, after: Table) -> DataFrame:
     """For each ticker whose bars differ between two commits of the price table, the first date that does."""
-    months = after.months_changed_since(before)
+    months = after.periods_changed_since(before)
     old, new = (table.read(months).selectExpr(*BAR_KEY, f"{struct(BAR_VALUES)} AS bar") for table in (before, after))
     return row_changes(old, new, BAR_KEY).groupBy("ticker").agg(*named(first_change="min(date)"))
 
@@ -106,9 +106,9 @@ def update_indicators(warehouse: Warehouse) -> DataFrame:
     histories = stg_stock_prices(prices.read().join(changed, "ticker", "left_semi"))
     recomputed = fct_technical_indicators(histories, as_of, windows, earliest)
     changes = checkpointed(row_changes(affected(mart.read()), affected(recomputed), BAR_KEY))
-    if months := rows_per_month(changes):
+    if months := BY_MONTH.count(changes):
         current = changes.where("change_type <> 'deleted'").drop("change_type")
-        mart.replace_months(without_keys(mart.read(months), changes, BAR_KEY).unionByName(current), months)
+        mart.replace_periods(without_keys(mart.read(months), changes, BAR_KEY).unionByName(current), months)
         warehouse.materialize(mart.read(), INDICATORS, "view")
     return changes
 
@@ -121,15 +121,15 @@ def _update_daily(warehouse: Warehouse) -> None:
     indicators, dimension, daily = (warehouse.table(name) for name in (INDICATORS, METADATA, PERFORMANCE))
     changed = None
     if daily.notes.get("metadata") == dimension.commit:
-        changed = indicators.months_changed_since(warehouse.table(INDICATORS, commit=daily.notes["indicators"]))
+        changed = indicators.periods_changed_since(warehouse.table(INDICATORS, commit=daily.notes["indicators"]))
     if changed is None:
         _build_daily(warehouse)
     elif changed:
         start = date.fromisoformat(min(changed))
-        metrics = since(daily_metrics(indicators.read_since(start.replace(month=1))), start)
-        rows = ranked_daily(enrich_with_metadata(metrics, active_instruments(dimension.read())))
+        whole_years = indicators.read_since(start.replace(month=1))
+        rows = fct_daily_performance(whole_years, active_instruments(dimension.read()), start)
         daily.notes["indicators"] = indicators.commit
-        daily.replace_months(rows, changed.union(rows_per_month(indicators.read_since(start))))
+        daily.replace_periods(rows, changed.union(BY_MONTH.count(indicators.read_since(start))))
         warehouse.materialize(daily.read(), PERFORMANCE, "view")
 
 

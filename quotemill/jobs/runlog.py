@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import UTC, date, datetime
@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 
 from quotemill.functions.sql import literal
 from quotemill.operators.constraints import apply_defaults
+from quotemill.sources.table import Table
 from quotemill.sources.warehouse import RUN_LOG, Warehouse
 
 # The name under which loads of quote responses appear in the log.
@@ -30,18 +31,22 @@ def append_entries(warehouse: Warehouse, entries: DataFrame) -> DataFrame:
     return log.read().where(f"created_at = {literal(now)}")
 
 
+def _append_one(log: Table, values: Mapping[str, object]) -> None:
+    columns = ", ".join(f"{literal(value)} AS {name}" for name, value in values.items())
+    log.append(apply_defaults(log.spark.sql(f"SELECT {columns}"), log.schema, utc_now()))
+
+
 def append_entry(warehouse: Warehouse, **values: object) -> None:
     """Append one entry with the given column values."""
-    columns = ", ".join(f"{literal(value)} AS {name}" for name, value in values.items())
-    log = warehouse.table(RUN_LOG)
-    log.append(apply_defaults(warehouse.spark.sql(f"SELECT {columns}"), log.schema, utc_now()))
+    _append_one(warehouse.table(RUN_LOG), values)
 
 
-def append_entry_once(warehouse: Warehouse, event: str, **values: object) -> None:
-    """Log an event unless it is logged already. Its name gives the entry's id, so a replay finds the first entry."""
-    entry_id = str(uuid.uuid3(uuid.NAMESPACE_URL, event))
-    if warehouse.read(RUN_LOG).where(f"id = '{entry_id}'").isEmpty():
-        append_entry(warehouse, id=entry_id, **values)
+def append_batch_entry(warehouse: Warehouse, stream: str, batch_id: int, **values: object) -> None:
+    """Log a stream's batch once. The entry's commit notes the batch, so a replay need not search the log for it."""
+    log = warehouse.table(RUN_LOG)
+    if log.notes.get(stream) != batch_id:
+        log.notes[stream] = batch_id
+        _append_one(log, {"job_name": stream, **values})
 
 
 @dataclass

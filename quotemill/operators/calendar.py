@@ -5,7 +5,7 @@ Every question here is a difference of two session counts, so tickers are never
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,8 +13,7 @@ from pyspark.sql import functions as F
 from quotemill.functions.frames import earlier
 from quotemill.functions.sql import first_match, literal, named, with_columns
 
-# The daily load reaches back one week, so it cannot catch up with a ticker that is further behind than this.
-SESSIONS_PER_WEEK = 5
+EMPTY_CALENDAR_END = date(1969, 12, 31)
 
 
 def with_sessions(rows: DataFrame, sessions: DataFrame, **days: str) -> DataFrame:
@@ -53,13 +52,35 @@ def missing_sessions(bars: DataFrame, sessions: DataFrame) -> DataFrame:
     )
 
 
-def price_freshness(bars: DataFrame, instruments: DataFrame, sessions: DataFrame, as_of: date) -> DataFrame:
-    """How many sessions each instrument's last bar lies before ``as_of``, and which load would close the gap."""
+def sessions_before(sessions: DataFrame, as_of: date) -> tuple[DataFrame, bool]:
+    """The trading days before ``as_of``, and whether the calendar is stale.
+
+    A calendar that is loaded with the prices stops when they stop, just when it is needed. So every weekday after its
+    end is taken for a trading day; an empty calendar counts all weekdays.
+    """
+    known = sessions.where(f"date < {literal(as_of)}").select("date")
+    last = sessions.selectExpr("max(date)").first()[0] or EMPTY_CALENDAR_END
+    beyond = sessions.sparkSession.range(1, (as_of - last).days).selectExpr(f"date_add({literal(last)}, int(id)) AS date")
+    is_stale = any((last + timedelta(days)).weekday() < 5 for days in range(1, (as_of - last).days))
+    return known.union(beyond.where("weekday(date) < 5")), is_stale
+
+
+def price_freshness(
+    bars: DataFrame, instruments: DataFrame, sessions: DataFrame, as_of: date, daily_days: int
+) -> DataFrame:
+    """How many sessions before ``as_of`` each instrument lacks since its last bar, and which load would close the gap.
+
+    The daily load can if the first missing session is at most ``daily_days`` calendar days ago.
+    """
+    sessions, is_stale = sessions_before(sessions, as_of)
     latest = bars.groupBy("ticker").agg(*named(last_date="max(date)"))
     dated = with_sessions(instruments.join(latest, "ticker", "left"), sessions, had="last_date", due=literal(as_of))
     behind = "if(last_date IS NULL, NULL, greatest(due.so_far - had.so_far, 0))"
-    remedy = first_match({"none": f"{behind} = 0", "daily_load": f"{behind} <= {SESSIONS_PER_WEEK}"}, "backfill")
-    return dated.selectExpr("ticker", "last_date", f"{behind} AS sessions_behind", f"{remedy} AS remedy")
+    in_reach = f"last_date IS NOT NULL AND had.next >= {literal(as_of - timedelta(daily_days))}"
+    remedy = first_match({"none": f"{behind} = 0", "daily_load": in_reach}, "backfill")
+    return dated.selectExpr(
+        "ticker", "last_date", f"{behind} AS sessions_behind", f"{remedy} AS remedy", f"{is_stale} AS calendar_stale"
+    )
 
 
 def loader_reliability(outcomes: DataFrame, sessions: DataFrame, as_of: date) -> DataFrame:
@@ -67,6 +88,7 @@ def loader_reliability(outcomes: DataFrame, sessions: DataFrame, as_of: date) ->
 
     A day on which a loader did not start leaves no trace in the log, so only the calendar can reveal it.
     """
+    sessions, is_stale = sessions_before(sessions, as_of)
     days = with_sessions(outcomes.where(f"execution_date < {literal(as_of)}"), sessions, day="execution_date")
     record = days.where("day.so_far > 0 AND day.last = execution_date").groupBy("job_name").agg(
         *named(
@@ -86,4 +108,5 @@ def loader_reliability(outcomes: DataFrame, sessions: DataFrame, as_of: date) ->
         f"{due} - loaded_days - failed_days AS skipped_days",
         "retries",
         "last_loaded",
+        f"{is_stale} AS calendar_stale",
     )

@@ -11,16 +11,14 @@ from pyspark.sql import DataFrame
 
 from quotemill.functions.sql import named, struct, with_columns
 from quotemill.operators.skew import join_summary
-from quotemill.session import checkpointed, is_small
+from quotemill.session import checkpointed
 
 
-def set_aside_copies(series: DataFrame, keep: int) -> tuple[DataFrame, DataFrame | None]:
+def set_aside_copies(series: DataFrame, keep: int) -> tuple[DataFrame, DataFrame]:
     """Keep the first ``keep`` of rows that differ only in ``ticker``, and map the others to the last one kept.
 
-    The second result has ``ticker`` and ``stand_in``. It is ``None`` for small data, where nothing is set aside.
+    The second result has ``ticker`` and ``stand_in``.
     """
-    if is_small(series):
-        return series, None
     content = struct(column for column in series.columns if column != "ticker")
     marked = checkpointed(with_columns(series, _content=f"sha2(to_json({content}), 256)"))
     # Each task drops its own surplus before the shuffle, since Spark pushes a limit on the row number below it.
@@ -31,10 +29,8 @@ def set_aside_copies(series: DataFrame, keep: int) -> tuple[DataFrame, DataFrame
     return kept.select(*series.columns), others.where("ticker > stand_in").select("ticker", "stand_in")
 
 
-def with_copies(partners: DataFrame, copies: DataFrame | None) -> DataFrame:
+def with_copies(partners: DataFrame, copies: DataFrame) -> DataFrame:
     """Give each ticker that was set aside the few rows of ``partners`` that its stand-in has."""
-    if copies is None:
-        return partners
     partners = checkpointed(partners)
     found = struct(column for column in partners.columns if column != "ticker")
     lists = partners.groupBy(*named(stand_in="ticker")).agg(*named(found=f"collect_list({found})"))

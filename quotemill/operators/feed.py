@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame
 from quotemill.functions.sql import first_match, literal, named, struct, with_columns
 from quotemill.operators.constraints import with_stored_prices
 from quotemill.operators.merge import VERSION, extract_deliveries, newest_deliveries
-from quotemill.operators.ordering import numbered_within
+from quotemill.operators.ordering import sorted_into_slices
 from quotemill.operators.quality import GATE_DAYS
-from quotemill.operators.skew import crowded_groups, join_summary, salt
+from quotemill.operators.skew import salt
 from quotemill.operators.staging import since
 from quotemill.session import checkpointed
 from quotemill.sources.payloads import ACCEPTED
@@ -25,67 +25,76 @@ from quotemill.sources.schemas import BAR_KEY, BAR_VALUES
 SKETCH_BITS = 14
 
 _HAS_KEY = "ticker IS NOT NULL AND date IS NOT NULL"
+_SLICE = [*BAR_KEY, "_slice"]
 
 
 def duplicate_keys(extracts: DataFrame) -> DataFrame:
     """Keys that were delivered more than once. A ``value_count`` above 1 tells a conflict from a harmless repeat."""
+    deliveries = extracts.where(_HAS_KEY).groupBy("extract_id", "batch_id", *BAR_KEY, *BAR_VALUES).count()
     counts = named(
-        row_count="count(*)",
-        delivery_count="count(DISTINCT extract_id)",
+        row_count="sum(count)",
+        delivery_count="count(*)",
         batch_count="count(DISTINCT batch_id)",
         value_count=f"count(DISTINCT {struct(BAR_VALUES)})",
     )
-    return extracts.where(_HAS_KEY).groupBy(*BAR_KEY).agg(*counts).where("row_count > 1")
+    return deliveries.groupBy(*BAR_KEY).agg(*counts).where("row_count > 1")
 
 
-def _distinct_bars(rows: DataFrame) -> DataFrame:
-    return with_stored_prices(rows.distinct()).selectExpr(*BAR_KEY, *VERSION, f"{struct(BAR_VALUES)} AS bar")
+def _seams(runs: DataFrame) -> DataFrame:
+    """What each slice of a key needs to know of the key's other slices. Most keys have only one."""
+    slices = runs.groupBy(*_SLICE).agg(
+        *named(
+            size="max(size)",
+            runs="count(*)",
+            first_bar="min_by(bar, run)",
+            last_bar="max_by(bar, run)",
+            first="min(struct(position, fetched_at))",
+            second="min(struct(position, fetched_at)) FILTER (WHERE run > 1)",
+        )
+    )
+    forwards = "OVER (PARTITION BY ticker, date ORDER BY _slice)"
+    later = "OVER (PARTITION BY ticker, date ORDER BY _slice DESC ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    joined = with_columns(
+        slices, continues=f"first_bar <=> lag(last_bar) {forwards}", rows_before=f"sum(size) {forwards} - size"
+    )
+    opening = "if(continues, second, first)"
+    next_position = f"coalesce(min(rows_before + {opening}.position) {later}, sum(size) OVER (PARTITION BY ticker, date))"
+    return joined.selectExpr(
+        *_SLICE,
+        "continues",
+        f"sum(runs - int(continues)) {forwards} - runs AS versions_before",
+        f"min({opening}.fetched_at) {later} AS next_time",
+        f"{next_position} - rows_before AS next_position",
+    )
+
 
+def price_revisions(extracts: DataFrame) -> DataFrame:
+    """Each bar's versions with the time in which they were current. A return to earlier values is a new version.
 
-def _versions_by_window(rows: DataFrame) -> DataFrame:
-    """Partitioning by key first lets one shuffle serve both the removal of copies and the windows."""
-    in_order = f"OVER (PARTITION BY ticker, date ORDER BY {', '.join(VERSION)})"
+    The deliveries are sorted into slices of even size, so a popular bar is spread. Each slice finds its runs of equal
+    values, and a run that goes on across the seam between two slices is then made one version.
+    """
+    delivered = with_stored_prices(extract_deliveries(extracts).distinct())
+    sliced = sorted_into_slices(delivered.selectExpr(*BAR_KEY, *VERSION, f"{struct(BAR_VALUES)} AS bar"), BAR_KEY + VERSION)
+    in_slice = f"PARTITION BY {', '.join(_SLICE)}"
+    in_order = f"OVER ({in_slice} ORDER BY _row)"
     placed = with_columns(
-        _distinct_bars(rows.repartition(*BAR_KEY)),
-        position=f"row_number() {in_order}",
-        previous=f"lag(bar) {in_order}",
-        total="count(*) OVER (PARTITION BY ticker, date)",
+        sliced, position=f"row_number() {in_order}", previous=f"lag(bar) {in_order}", size=f"count(*) OVER ({in_slice})"
     )
-    return placed.where("NOT (bar <=> previous)").selectExpr(
+    runs = with_columns(
+        placed.where("NOT (bar <=> previous)"),
+        run=f"row_number() {in_order}",
+        following=f"lead(struct(position, fetched_at)) {in_order}",
+    )
+    versions = runs.join(_seams(runs), _SLICE).where("run > 1 OR NOT continues")
+    return versions.selectExpr(
         *BAR_KEY,
-        f"bigint(row_number() {in_order}) AS version_number",
-        "bar",
+        "versions_before + run AS version_number",
+        "bar.*",
         "fetched_at AS valid_from",
-        f"lead(fetched_at) {in_order} AS valid_to",
-        f"coalesce(lead(position) {in_order}, total + 1) - position AS deliveries",
-    )
-
-
-def _versions_by_joins(rows: DataFrame) -> DataFrame:
-    """The same without a window: rows are numbered by a distributed sort and meet their neighbours by number."""
-    placed = numbered_within(_distinct_bars(rows), BAR_KEY, VERSION, "position")
-    previous = placed.selectExpr(*BAR_KEY, "position + 1 AS position", "bar AS previous")
-    # The full join leaves a row without a bar after each key's last one, which closes the last version.
-    changes = placed.join(previous, [*BAR_KEY, "position"], "full").where("NOT (bar <=> previous)").drop("previous")
-    starts = numbered_within(changes, BAR_KEY, ["position"], "version_number")
-    ends = starts.selectExpr(
-        *BAR_KEY, "version_number - 1 AS version_number", "fetched_at AS valid_to", "position AS next"
+        "coalesce(following.fetched_at, next_time) AS valid_to",
+        "coalesce(following.position, next_position) - position AS deliveries",
     )
-    return starts.join(ends, [*BAR_KEY, "version_number"]).selectExpr(
-        *BAR_KEY, "version_number", "bar", "fetched_at AS valid_from", "valid_to", "next - position AS deliveries"
-    )
-
-
-def price_revisions(extracts: DataFrame) -> DataFrame:
-    """Each bar's versions with the time in which they were current. A return to earlier values is a new version."""
-    rows = extract_deliveries(extracts)
-    crowded = crowded_groups(rows, BAR_KEY)
-    if crowded is None:
-        versions = _versions_by_window(rows)
-    else:
-        calm, busy = (join_summary(rows, crowded, BAR_KEY, "delivery_id", how) for how in ("left_anti", "left_semi"))
-        versions = _versions_by_window(calm).union(_versions_by_joins(busy))
-    return versions.selectExpr(*BAR_KEY, "version_number", "bar.*", "valid_from", "valid_to", "deliveries")
 
 
 def reconcile_extracts(extracts: DataFrame, raw: DataFrame) -> DataFrame:

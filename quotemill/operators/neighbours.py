@@ -1,21 +1,20 @@
 """Approximate nearest neighbours by correlation, across the whole market.
 
-This is an inverted-file search. K-means splits the members into cells, and each member is compared only with the
-members of the cells nearest to it. How many cells that takes depends on the data, so it is measured: the true
-neighbours of a few members are found exactly, and as many cells are searched as it takes to reach most of those.
+This is locality-sensitive hashing (Andoni et al., "Practical and Optimal LSH for Angular Distance", 2015). In each
+*deal*, random projections sort the members so that similar ones tend to lie together, that order is cut into buckets of
+bounded size, and the members of a bucket are compared exactly. Deals are repeated until the lists stop improving.
+
+Nothing is fitted or sampled. How many deals it takes depends on the data and is judged from all members' lists: when few
+of the pairs in them were met only once, few better ones are still unmet. Strong structure needs a handful of deals. Pure
+noise is the worst case, where their number grows about with the square root of the market.
 """
 
 from __future__ import annotations
 
 import math
-from dataclasses import replace
+from functools import partial
 
-import numpy as np
-import pyarrow as pa
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from quotemill.functions import kernels
 from quotemill.functions.sql import named, with_columns
@@ -23,114 +22,56 @@ from quotemill.operators.copies import set_aside_copies, with_copies
 from quotemill.operators.returns import ReturnPanel
 from quotemill.session import checkpointed
 
-# A market up to this size is one cell, which makes the search exact.
-EXACT_UP_TO = 16_384
-CELL_MEMBERS = 1024
-MAX_CELLS = 16_384
-TRAINING_MEMBERS_PER_CELL = 64
-MEASURED_MEMBERS = 512
-# A tile compares this many members that search a cell with this many that live in it.
-TILE_ASKERS = 16_384
-TILE_ANSWERS = 4096
-SEED = 7
-
-
-def _unit_vectors(panel: ReturnPanel) -> DataFrame:
-    def vectors(block: kernels.Block) -> dict:
-        return {"ticker": block.tickers, "unit": kernels.as_lists(block.unit)}
-
-    return panel.map(vectors, "ticker string, unit array<double>")
-
-
-def _cell_centres(panel: ReturnPanel, cells: int) -> np.ndarray:
-    share = min(1.0, cells * TRAINING_MEMBERS_PER_CELL / panel.members)
-    training = checkpointed(_unit_vectors(panel).sample(fraction=share, seed=SEED))
-    features = training.select(array_to_vector("unit").alias("features"))
-    model = KMeans(k=cells, initMode="random", maxIter=10, seed=SEED).fit(features)
-    centres = np.array(model.clusterCenters())
-    return centres / np.linalg.norm(centres, axis=1, keepdims=True).clip(1e-12)
-
-
-def _cells_to_search(panel: ReturnPanel, centres: np.ndarray, count: int, recall: float) -> int:
-    """How many of its nearest cells hold ``recall`` of a member's true neighbours, judged by some members."""
-    measured = _unit_vectors(panel).orderBy(F.xxhash64("ticker")).limit(MEASURED_MEMBERS).toArrow()
-    askers = np.array(measured["unit"].to_pylist())
-    cell_order = (-askers @ centres.T).argsort(axis=1, kind="stable").argsort(axis=1)
-
-    def candidates(block: kernels.Block) -> dict:
-        scores = askers @ block.unit.T
-        rows, columns = kernels.best_per_row(scores, count + 1)
-        home = (block.unit @ centres.T).argmax(axis=1)
-        return {"asker": rows, "score": scores[rows, columns], "depth": cell_order[rows, home[columns]] + 1}
-
-    found = panel.map(candidates, "asker long, score double, depth long")
-    placed = with_columns(found, place="row_number() OVER (PARTITION BY asker ORDER BY score DESC, depth)")
-    # The first place is the member itself.
-    depths = placed.where(f"place <= {count + 1:d} AND place > 1").select("depth").toArrow()["depth"]
-    return math.ceil(np.quantile(depths.to_numpy(), recall))
-
-
-def _routed(panel: ReturnPanel, cells: int, count: int, recall: float) -> DataFrame:
-    """Each member's vector with the ``cells`` that it searches, the one it lives in first."""
-    if cells < 2:
-        return with_columns(_unit_vectors(panel), cells="array(0L)")
-    centres = _cell_centres(panel, cells)
-    depth = _cells_to_search(panel, centres, count, recall)
-    sizes = panel.total(lambda block: np.bincount((block.unit @ centres.T).argmax(axis=1), minlength=len(centres)))
-
-    def route(block: kernels.Block) -> dict:
-        nearest = (-(block.unit @ centres.T)).argsort(axis=1, kind="stable")
-        seen_before = sizes[nearest].cumsum(axis=1) - sizes[nearest]
-        # A member among tiny cells searches on until it has met enough others.
-        searched = (sizes[nearest] > 0) & ((np.arange(len(centres)) < depth) | (seen_before <= count))
-        visited = kernels.as_lists(nearest, searched)
-        return {"ticker": block.tickers, "unit": kernels.as_lists(block.unit), "cells": visited}
-
-    return panel.map(route, "ticker string, unit array<double>, cells array<long>")
-
-
-def _tiled(routed: DataFrame) -> DataFrame:
-    """Copy members into tiles of bounded size, such that all who search a cell meet all who live there."""
-    visits = routed.selectExpr("ticker", "unit", "posexplode(cells) AS (depth, cell)")
-    traffic = visits.groupBy("cell").agg(
-        *named(
-            height=f"ceil(count(*) / {TILE_ASKERS})", width=f"greatest(ceil(count_if(depth = 0) / {TILE_ANSWERS}), 1)"
-        )
+BUCKET_MEMBERS = 512
+FIRST_DEALS = 4
+# About how many dealt members one task sorts and compares.
+TASK_ROWS = 32_768
+
+
+def _met_in(panel: ReturnPanel, deals: range, count: int, bucket_members: int) -> DataFrame:
+    """For each member and deal, the ``count`` best of the others in its bucket."""
+    cells = math.ceil(panel.members / bucket_members)
+    dealt = panel.map(
+        partial(kernels.deal_by_projections, deals=deals, cells=cells),
+        "deal long, cell long, signs long, ticker string, unit array<double>",
     )
-    # There are at most MAX_CELLS rows of traffic.
-    placed = with_columns(
-        visits.join(F.broadcast(traffic), "cell"),
-        own_row="pmod(xxhash64(ticker), height)",
-        own_column="if(depth = 0, pmod(xxhash64(ticker), width), NULL)",
+    order = ("deal", "cell", "signs", "ticker")
+    in_order = dealt.repartitionByRange(math.ceil(panel.members * len(deals) / TASK_ROWS) or 1, *order)
+    return in_order.sortWithinPartitions(*order).mapInArrow(
+        partial(kernels.nearest_in_buckets, count=count, bucket_members=bucket_members),
+        "ticker string, peer string, correlation double",
     )
-    along_row = "transform(sequence(0, width - 1), j -> struct(own_row AS tile_row, j AS tile_column))"
-    along_column = "transform(sequence(0, height - 1), i -> struct(i AS tile_row, own_column AS tile_column))"
-    dealt = placed.selectExpr("*", f"inline(if(depth = 0, array_union({along_row}, {along_column}), {along_row}))")
-    roles = ("tile_row = own_row AS asks", "tile_column <=> own_column AS answers")
-    return dealt.selectExpr("cell", "tile_row", "tile_column", "ticker", "unit", *roles)
+
+
+def _best_so_far(met: DataFrame, count: int) -> DataFrame:
+    pairs = met.repartition("ticker").groupBy("ticker", "peer")
+    counted = pairs.agg(*named(correlation="max(correlation)", meetings="sum(meetings)"))
+    placed = with_columns(counted, place="row_number() OVER (PARTITION BY ticker ORDER BY correlation DESC, peer)")
+    return placed.where(f"place <= {count:d}")
+
+
+def _estimated_recall(best: DataFrame, wanted_rows: int) -> float:
+    """The share of the true pairs that the lists hold, from Chao's estimate of how many pairs were never met."""
+    rows, once, twice = best.selectExpr("count(*)", "count_if(meetings = 1)", "count_if(meetings = 2)").first()
+    if rows < wanted_rows:
+        return 0.0
+    return (rows + 1) / (rows + 1 + once * (once - 1) / (2 * twice + 2))
 
 
 def approx_similar_tickers(
-    panel: ReturnPanel,
-    count: int = 5,
-    recall: float = 0.9,
-    cell_members: int = CELL_MEMBERS,
-    exact_up_to: int = EXACT_UP_TO,
+    panel: ReturnPanel, count: int = 5, recall: float = 0.9, bucket_members: int = BUCKET_MEMBERS
 ) -> DataFrame:
     """For every member, ``count`` others that moved most like it; about ``recall`` of them are the truly best.
 
     The correlations shown are exact to nine places.
     """
-
-    def best_in_tile(vectors: pa.Table) -> pa.Table:
-        return kernels.nearest_in_tile(vectors, count)
-
+    if not (0 < recall < 1 and bucket_members > 4 * count):
+        raise ValueError("recall must lie between 0 and 1, and a bucket must hold more than four times the peers")
     series, copies = set_aside_copies(panel.series, keep=count + 1)
-    if copies is not None:
-        panel = replace(panel, series=series, members=series.count())
-    cells = 1 if panel.members <= exact_up_to else min(math.ceil(panel.members / cell_members), MAX_CELLS)
-    tiles = _tiled(checkpointed(_routed(panel, cells, count, recall))).groupBy("cell", "tile_row", "tile_column")
-    candidates = tiles.applyInArrow(best_in_tile, "ticker string, peer string, correlation double")
-    placed = with_columns(candidates, place="row_number() OVER (PARTITION BY ticker ORDER BY correlation DESC, peer)")
-    best = placed.where(f"place <= {count:d}").selectExpr("ticker", "bigint(place) AS place", "peer", "correlation")
-    return with_copies(best, copies)
+    panel = ReturnPanel(series, panel.ages, series.count())
+    deals, best = range(FIRST_DEALS), None
+    while best is None or _estimated_recall(best, panel.members * min(count, panel.members - 1)) < recall:
+        met = with_columns(_met_in(panel, deals, count, bucket_members), meetings="1L")
+        best = checkpointed(_best_so_far(met if best is None else met.union(best.drop("place")), count))
+        deals = range(deals.stop, deals.stop + max(FIRST_DEALS, deals.stop // 2))
+    return with_copies(best.selectExpr("ticker", "bigint(place) AS place", "peer", "correlation"), copies)

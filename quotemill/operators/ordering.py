@@ -34,7 +34,7 @@ def top(rows: DataFrame, order: Sequence[Column], count: int) -> DataFrame:
     return best.withColumn("place", F.row_number().over(Window.orderBy(*order)).cast("bigint"))
 
 
-def _sorted_into_slices(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+def sorted_into_slices(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     """Sort into range partitions. ``_slice`` numbers these, and ``_row`` counts up by one within each.
 
     The result is stored, so the ranges cannot shift between the passes over it. Finding them reads ``rows`` twice.
@@ -48,7 +48,7 @@ def numbered(rows: DataFrame, order: Sequence[Column | str], name: str = "place"
 
     Only the size of each partition of the sorted rows is collected, to shift the numbers within it.
     """
-    sliced = _sorted_into_slices(rows, order)
+    sliced = sorted_into_slices(rows, order)
     spans = sorted(sliced.groupBy("_slice").agg(*named(size="count(*)", start="min(_row)")).collect())
     shifts, total = [0] * (spans[-1]["_slice"] + 1 if spans else 1), 0
     for position, size, start in spans:
@@ -62,7 +62,7 @@ def numbered_within(
     rows: DataFrame, groups: Sequence[str], order: Sequence[Column | str], name: str = "place"
 ) -> DataFrame:
     """Number each group's rows from 1, for groups too large for a window. Group keys must not be null."""
-    sliced, piece = _sorted_into_slices(rows, [*groups, *order]), [*groups, "_slice"]
+    sliced, piece = sorted_into_slices(rows, [*groups, *order]), [*groups, "_slice"]
     spans = sliced.groupBy(*piece).agg(*named(_size="count(*)", _start="min(_row)"))
     earlier_rows = f"sum(_size) OVER (PARTITION BY {', '.join(groups)} ORDER BY _slice) - _size"
     shifts = spans.selectExpr(*piece, f"{earlier_rows} + 1 - _start AS _shift")

@@ -1,9 +1,9 @@
 """Exact correlations between the tickers of one industry.
 
-An exact answer has to score every pair, but no pair need become a row. An industry is hashed into blocks, each two
-blocks meet in one task as a *tile*, and the task scores its tile with a few matrix products. It hands on only a
-ticker's best partners, or just enough links to keep groups connected. So a large industry makes more tasks, never
-larger ones.
+An exact answer has to score every pair, but no pair need become a row. An industry is hashed into blocks, each packed
+into one row. Each two blocks meet in one task as a *tile*, which is scored patch by patch with matrix products. The
+task hands on only a ticker's best partners, or just enough links to keep groups connected. So a large industry makes
+more tasks, never larger ones.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from quotemill.operators.returns import MIN_RETURNS, return_series
 from quotemill.operators.skew import join_summary
 from quotemill.session import checkpointed
 
-BLOCK_TICKERS = 1024
+BLOCK_TICKERS = 8192
 LINK_CORRELATION = 0.8
 
 
@@ -32,7 +32,8 @@ def _tiles(series: DataFrame, block_tickers: int) -> GroupedData:
     sizes = series.groupBy("industry").agg(*named(blocks=f"ceil(count(*) / {block_tickers:d})"))
     sized = join_summary(series, sizes, ["industry"], spread_by="ticker")
     placed = with_columns(sized, block="pmod(xxhash64(ticker), blocks)")
-    dealt = placed.selectExpr("*", "explode(sequence(0, blocks - 1)) AS other")
+    packed = placed.groupBy("industry", "blocks", "block").agg(*named(series="collect_list(struct(ticker, ages, returns))"))
+    dealt = packed.selectExpr("*", "explode(sequence(0, blocks - 1)) AS other")
     tiled = with_columns(dealt, low_block="least(block, other)", high_block="greatest(block, other)")
     return tiled.groupBy("industry", "low_block", "high_block")
 
@@ -46,8 +47,8 @@ def correlated_peers(
 ) -> DataFrame:
     """Each instrument's ``count`` most correlated peers in its industry, over the recent dates that both have."""
 
-    def best_in_tile(series: pa.Table) -> pa.Table:
-        return kernels.best_peers_in_tile(series, min_common, count)
+    def best_in_tile(blocks: pa.Table) -> pa.Table:
+        return kernels.best_peers_in_tile(blocks, min_common, count)
 
     series, copies = set_aside_copies(_series_by_industry(bars, instruments, min_common), keep=count + 1)
     candidates = _tiles(series, block_tickers).applyInArrow(
@@ -67,14 +68,12 @@ def comovement_groups(
 ) -> DataFrame:
     """Group instruments that chains of highly correlated peers connect. A group is named by its least ticker."""
 
-    def links_in_tile(series: pa.Table) -> pa.Table:
-        return kernels.spanning_links_in_tile(series, min_common, threshold)
+    def links_in_tile(blocks: pa.Table) -> pa.Table:
+        return kernels.spanning_links_in_tile(blocks, min_common, threshold)
 
     series, copies = set_aside_copies(_series_by_industry(bars, instruments, min_common), keep=1)
     links = _tiles(series, block_tickers).applyInArrow(links_in_tile, "node string, parent string")
-    if copies is not None:
-        links = links.union(copies)
-    roots = connected_components(links).withColumnRenamed("node", "ticker")
+    roots = connected_components(links.union(copies)).withColumnRenamed("node", "ticker")
     sizes = roots.groupBy(*named(group_ticker="parent")).agg(*named(others="count(*)"))
     grouped = instruments.join(roots, "ticker", "left").selectExpr("ticker", "coalesce(parent, ticker) AS group_ticker")
     sized = join_summary(grouped, sizes, ["group_ticker"], spread_by="ticker", how="left")

@@ -2,21 +2,24 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.functions import labels
-from quotemill.functions.exact import percent_change, ticks
+from quotemill.functions.exact import hundredths, percent_change, ticks
 from quotemill.functions.frames import earlier
-from quotemill.functions.sql import with_columns
+from quotemill.functions.sql import named, one_row_each, with_columns
 from quotemill.operators.ordering import numbered_within
-from quotemill.operators.skew import crowded_groups
-from quotemill.session import checkpointed
+from quotemill.operators.staging import since
 from quotemill.sources.schemas import BAR_KEY
 
-RANKED_BY = {"daily_gain_rank": "pct_change_1d", "volume_rank": "volume", "volatility_rank": "volatility_30d"}
+RANKED_BY = {
+    "daily_gain_rank": f"bigint({hundredths('pct_change_1d')})",
+    "volume_rank": "volume",
+    "volatility_rank": f"bigint({hundredths('volatility_30d')})",
+}
 
 PERFORMANCE_COLUMNS = (
     *("ticker", "company_name", "sector", "exchange", "date", "price", "volume"),
@@ -47,27 +50,21 @@ def ytd_return(bars: DataFrame) -> DataFrame:
     return based.selectExpr(*bars.columns, f"{percent_change(ticks('close'), '_base')} AS ytd_return_pct")
 
 
-def _ranked_by_sorts(rows: DataFrame, ranks: Mapping[str, str]) -> DataFrame:
-    """Only the key and the ranked value go through each sort. The wide rows are shuffled once, to meet their ranks."""
-    ranked = checkpointed(with_columns(rows, _id="monotonically_increasing_id()"))
-    values = checkpointed(ranked.select("_id", *BAR_KEY, *ranks.values()))
-    for name, value in ranks.items():
-        narrow = values.select("_id", *BAR_KEY, value)
-        places = numbered_within(narrow, ["date"], [F.desc_nulls_first(value), "ticker"], name)
-        ranked = ranked.join(places.select("_id", name), "_id")
-    return ranked.drop("_id")
+def daily_ranks(rows: DataFrame, *names: str) -> DataFrame:
+    """Each bar's named ranks, or all three. A rank numbers a date's rows downwards, nulls first and ties by ticker.
 
+    A date holds a row for every ticker, so it gets no window. The ranked values are stacked as whole numbers and go
+    through one range-partitioned sort together. ``rows`` is read twice and should be stored.
+    """
+    ranks = dict(enumerate(names or RANKED_BY))
+    stacked = rows.selectExpr(*BAR_KEY, one_row_each({"rank": n, "value": RANKED_BY[name]} for n, name in ranks.items()))
+    placed = numbered_within(stacked, ["rank", "date"], [F.desc_nulls_first("value"), "ticker"])
+    return placed.groupBy(*BAR_KEY).agg(*named(**{name: f"min(if(rank = {n}, place, NULL))" for n, name in ranks.items()}))
 
-def with_daily_ranks(rows: DataFrame, *names: str) -> DataFrame:
-    """Add the named ranks, or all three. Each numbers a date's rows downwards, nulls first and ties by ticker.
 
-    A date holds a row for every ticker. Once dates outgrow a task, range-partitioned sorts replace the windows.
-    """
-    ranks = {name: RANKED_BY[name] for name in names or RANKED_BY}
-    if crowded_groups(rows, ["date"]) is not None:
-        return _ranked_by_sorts(rows, ranks)
-    by_window = "bigint(row_number() OVER (PARTITION BY date ORDER BY {} DESC NULLS FIRST, ticker))"
-    return with_columns(rows, **{name: by_window.format(value) for name, value in ranks.items()})
+def with_daily_ranks(rows: DataFrame, *names: str) -> DataFrame:
+    """Add the `daily_ranks`."""
+    return rows.join(daily_ranks(rows, *names), list(BAR_KEY), "left").select(*rows.columns, *(names or RANKED_BY))
 
 
 def daily_gain_rank(indicators: DataFrame) -> DataFrame:
@@ -95,12 +92,10 @@ def daily_metrics(indicators: DataFrame) -> DataFrame:
     )
 
 
-def ranked_daily(unranked: DataFrame) -> DataFrame:
-    """Complete whole dates of enriched `daily_metrics` to rows of the daily mart."""
-    needed = unranked.selectExpr(*(column for column in PERFORMANCE_COLUMNS if column not in RANKED_BY))
-    return with_daily_ranks(needed).selectExpr(*PERFORMANCE_COLUMNS)
-
+def fct_daily_performance(indicators: DataFrame, instruments: DataFrame, first_day: date = date.min) -> DataFrame:
+    """The daily mart, or its rows from ``first_day`` on, for which the stored ``indicators`` must cover that whole year.
 
-def fct_daily_performance(indicators: DataFrame, instruments: DataFrame) -> DataFrame:
-    """The daily mart. All work by ticker comes first, so the ranks add a single shuffle by date."""
-    return ranked_daily(enrich_with_metadata(daily_metrics(indicators), instruments))
+    The wide rows never go through the sort that ranks them; they meet their ranks in one join.
+    """
+    ranked = since(daily_metrics(indicators), first_day).join(daily_ranks(since(indicators, first_day)), list(BAR_KEY))
+    return enrich_with_metadata(ranked, instruments).select(*PERFORMANCE_COLUMNS)

@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from quotemill.functions.sql import named, with_columns
+from quotemill.operators.ordering import sorted_into_slices
 
 RUN_KEY = ("job_name", "execution_date")
 TIME_LIMIT_SECONDS = 3600
@@ -37,26 +41,23 @@ def timed_events(log: DataFrame) -> DataFrame:
 def run_durations(events: DataFrame, limit_seconds: int = TIME_LIMIT_SECONDS) -> DataFrame:
     """Match each start with the first end of its job and day that comes at the same time or within the limit.
 
-    This as-of join pairs no rows. A run's events are cut into minutes, so a job that floods the log is spread over
-    many tasks. A start looks for an end in its own minute, and else takes the first end of all later minutes.
+    This as-of join pairs no rows. The events are sorted into slices of even size, so a job that floods the log is
+    spread over many tasks, even if all its rows share one time. A start looks for an end in its own slice, and else
+    takes the first end of all later slices.
     """
-    minute = [*RUN_KEY, "minute"]
-    timed = events.selectExpr(
-        "*",
-        "(created_at - TIMESTAMP_NTZ '0001-01-01') div INTERVAL '1' MINUTE AS minute",
-        "if(status = 'RUNNING', NULL, struct(created_at, id, status)) AS ending",
-    )
-    backwards = "DESC ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-    later_minutes = (
-        timed.groupBy(*minute)
-        .agg(*named(ending="min(ending)"))
-        .selectExpr(
-            *minute, f"min(ending) OVER (PARTITION BY {', '.join(RUN_KEY)} ORDER BY minute {backwards}) AS later"
-        )
-    )
-    own_minute = f"min(ending) OVER (PARTITION BY {', '.join(minute)} ORDER BY created_at DESC)"
-    starts = with_columns(timed, ending=own_minute).where("status = 'RUNNING'")
-    matched = with_columns(starts.join(later_minutes, minute), ending="coalesce(ending, later)")
+    first_ends = events.where("status <> 'RUNNING'").groupBy(*RUN_KEY, "created_at")
+    ends = first_ends.agg(*named(ending="min(struct(created_at, id, status))"))
+    both = events.where("status = 'RUNNING'").drop("status").unionByName(ends, allowMissingColumns=True)
+    sliced, piece = sorted_into_slices(both, [*RUN_KEY, "created_at", F.asc_nulls_last("id")]), [*RUN_KEY, "_slice"]
+
+    def first_end_after(position: str, group: Sequence[str]) -> str:
+        frame = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+        return f"min(ending) OVER (PARTITION BY {', '.join(group)} ORDER BY {position} DESC {frame})"
+
+    per_slice = sliced.groupBy(*piece).agg(*named(ending="min(ending)"))
+    later_slices = per_slice.selectExpr(*piece, f"{first_end_after('_slice', RUN_KEY)} AS later")
+    starts = with_columns(sliced, ending=first_end_after("_row", piece)).where("id IS NOT NULL")
+    matched = with_columns(starts.join(later_slices, piece), ending="coalesce(ending, later)")
 
     seconds = "((ending.created_at - created_at) div INTERVAL '0.000001' SECOND) / 1e6"
     in_time = f"{seconds} <= {limit_seconds:d}"

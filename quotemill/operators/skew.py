@@ -1,4 +1,4 @@
-"""Joins and windows in which one key may hold a large share of all rows."""
+"""Joins in which one key may hold a large share of all rows."""
 
 from __future__ import annotations
 
@@ -10,10 +10,6 @@ from pyspark.sql import functions as F
 from quotemill.functions.sql import with_columns
 from quotemill.session import checkpointed, is_small
 
-# The most rows of one group that a window may put in one task.
-GROUP_ROWS_SETTING = "spark.quotemill.maxGroupRows"
-GROUP_ROWS = 1_000_000
-
 
 def salt(rows: DataFrame, spread_by: str) -> str:
     """An expression that deals a key's rows over all shuffle partitions, the same way when a task runs again."""
@@ -41,15 +37,3 @@ def join_summary(
     salted = with_columns(rows, _salt=salt(rows, spread_by))
     copies = salted.select(*keys, "_salt").distinct().join(summary, list(keys))
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
-
-
-def crowded_groups(rows: DataFrame, groups: Sequence[str]) -> DataFrame | None:
-    """The keys of the groups that are too large for a window, or ``None`` if there are none.
-
-    Such groups are put in order with `ordering.numbered_within` instead.
-    """
-    if is_small(rows):
-        return None
-    limit = int(rows.sparkSession.conf.get(GROUP_ROWS_SETTING, str(GROUP_ROWS)))
-    crowded = checkpointed(rows.groupBy(*groups).count().where(f"count > {limit}").select(*groups))
-    return None if crowded.isEmpty() else crowded

@@ -2,8 +2,7 @@
 
 The recursion ``y[t] = decay * y[t-1] + inflow[t]`` unrolls to ``decay**t`` times a running sum of
 ``inflow[t] / decay**t``. Those powers would overflow on a long history, so they restart with each block of bars and
-the previous block's last value is carried over. A block is long enough that the one before it weighs less than 1e-60,
-far below what a double can show.
+the recursion is run once more over the ends of all earlier blocks.
 """
 
 from __future__ import annotations
@@ -27,9 +26,8 @@ class Recursion(NamedTuple):
 
     @property
     def block_bars(self) -> int:
-        """The usual length if the decay over it lies between 1e-60 and 1e-250, so that most series share a sort."""
-        digits_per_bar = -math.log10(self.decay)
-        return max(math.ceil(60 / digits_per_bar), min(USUAL_BLOCK_BARS, int(250 / digits_per_bar)))
+        """The usual length unless the decay over it is below 1e-250, so that most series share a sort."""
+        return min(USUAL_BLOCK_BARS, int(-250 / math.log10(self.decay)))
 
 
 def with_recursions(rows: DataFrame, **recursions: Recursion) -> DataFrame:
@@ -44,12 +42,13 @@ def with_recursions(rows: DataFrame, **recursions: Recursion) -> DataFrame:
             name: f"{weights[name]} * sum(({inflow}) / {weights[name]}) {in_block}"
             for name, (_, inflow) in alike.items()
         }
+        ends = {f"_ends_{name}": f"collect_list(if(_step = {length}, {name}, NULL)) {before}" for name in alike}
         carried = {
-            name: f"{name} + coalesce(last(if(_step = {length}, {name}, NULL), true) {before} * {weight}, 0)"
-            for name, weight in weights.items()
+            name: f"{name} + {weights[name]} * aggregate(_ends_{name}, 0D, (y, own) -> y * {literal(decay**length)} + own)"
+            for name, (decay, _) in alike.items()
         }
         blocked = with_columns(rows, _block=f"(_bar - 1) div {length}", _step=f"(_bar - 1) % {length} + 1")
-        rows = with_columns(with_columns(blocked, **own), **carried).drop("_block", "_step")
+        rows = with_columns(with_columns(with_columns(blocked, **own), **ends), **carried).drop("_block", "_step", *ends)
     return rows
 
 
@@ -96,10 +95,9 @@ def smoothed_rsi_atr(bars: DataFrame, length: int = 14) -> DataFrame:
         for name in series
     }
     gain, loss, true_range = (f"if(_bar <= {length}, mean_{name}, smooth_{name})" for name in series)
+    rsi = f"if({loss} = 0, 100, 100 * ({gain} / ({gain} + {loss})))"
+    # An unchanged close shrinks both means alike and leaves their ratio, which therefore outlives their underflow.
+    lasting_rsi = so_far(f"last(if(close = previous, NULL, {rsi}), true)")
     return with_recursions(means, **recursions).selectExpr(
-        "ticker",
-        "date",
-        "true_range",
-        f"{true_range} AS atr_14",
-        f"if({loss} = 0, 100, 100 * ({gain} / ({gain} + {loss}))) AS smoothed_rsi_14",
+        "ticker", "date", "true_range", f"{true_range} AS atr_14", f"{lasting_rsi} AS smoothed_rsi_14"
     )

@@ -7,8 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from quotemill.functions.exact import percent_change, ticks
-from quotemill.functions.sql import first_match, literal, with_columns
-from quotemill.operators.ordering import newest_per_key
+from quotemill.functions.sql import first_match, literal, named, with_columns
 from quotemill.sources.schemas import BAR_KEY, BAR_VALUES
 
 # Ways in which a bar's prices contradict each other. A missing price contradicts nothing.
@@ -99,5 +98,5 @@ def active_instruments(metadata: DataFrame) -> DataFrame:
 def latest_prices(raw: DataFrame, metadata: DataFrame) -> DataFrame:
     """The most recent stored bar of every known instrument, active or not, without any cleaning."""
     values = ("date", "close", "volume", "adj_close")
-    latest = newest_per_key(raw.selectExpr("ticker", *values), ["ticker"], ["date"])
+    latest = raw.groupBy("ticker").agg(*named(**{value: f"max_by({value}, date)" for value in values}))
     return latest.join(metadata, "ticker").selectExpr("ticker", "company_name", *values)

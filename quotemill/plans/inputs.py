@@ -8,10 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quotemill.operators.indicators import DEFAULT_WINDOWS, Windows, fct_technical_indicators
 from quotemill.operators.merge import load_outcomes
-from quotemill.operators.performance import daily_metrics, enrich_with_metadata, fct_daily_performance
+from quotemill.operators.performance import (
+    PERFORMANCE_COLUMNS,
+    daily_metrics,
+    enrich_with_metadata,
+    fct_daily_performance,
+)
 from quotemill.operators.portfolio import current_metrics, with_ratings
 from quotemill.operators.staging import active_instruments, clean_bars, stg_stock_prices
-from quotemill.session import scratch_folder
+from quotemill.session import scratch_folder, stored
 from quotemill.sources.files import scan_table
 from quotemill.sources.table import FIRST_COMMIT
 from quotemill.sources.warehouse import METADATA, PRICES, Warehouse
@@ -75,14 +80,16 @@ def indicators(
     return fct_technical_indicators(staged(spark, folder), as_of, windows, first_day)
 
 
-def daily(spark: SparkSession, folder: str, as_of: date) -> DataFrame:
-    return fct_daily_performance(indicators(spark, folder, as_of), instruments(spark, folder))
+def daily(spark: SparkSession, folder: str, as_of: date, first_day: date | None = None) -> DataFrame:
+    """The daily mart, or its rows from ``first_day`` on."""
+    whole_years = indicators(spark, folder, as_of, first_day=first_day and date(first_day.year, 1, 1))
+    needed = whole_years.select("close", *(column for column in whole_years.columns if column in PERFORMANCE_COLUMNS))
+    return fct_daily_performance(stored(needed), instruments(spark, folder), first_day or date.min)
 
 
-def unranked_daily(spark: SparkSession, folder: str, as_of: date, first_year: int | None = None) -> DataFrame:
-    """The daily mart without its ranks, and so without the shuffle by date. It can start with any whole year."""
-    rows = indicators(spark, folder, as_of, first_day=date(first_year, 1, 1) if first_year else None)
-    return enrich_with_metadata(daily_metrics(rows), instruments(spark, folder))
+def unranked_daily(spark: SparkSession, folder: str, as_of: date) -> DataFrame:
+    """The daily mart without its ranks, and so with a single shuffle."""
+    return enrich_with_metadata(daily_metrics(indicators(spark, folder, as_of)), instruments(spark, folder))
 
 
 def per_ticker(spark: SparkSession, folder: str, as_of: date) -> DataFrame:

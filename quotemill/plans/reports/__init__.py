@@ -8,12 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quotemill.operators import pages, reports
 from quotemill.operators.pages import LOOKBACK_DAYS
-from quotemill.operators.performance import ranked_daily
 from quotemill.operators.portfolio import benchmarked_and_rated
-from quotemill.operators.staging import since
 from quotemill.plans import inputs
 from quotemill.plans.inputs import RUN_DATE
-from quotemill.session import checkpointed
+from quotemill.session import checkpointed, stored
 
 
 def _stored_portfolio(spark: SparkSession, folder: str, as_of: date) -> DataFrame:
@@ -108,9 +106,7 @@ def recent_performance(
     spark: SparkSession, folder: str, as_of: date = RUN_DATE, days: int = LOOKBACK_DAYS
 ) -> DataFrame:
     """The daily leaderboards of the last ``days``, newest first. Only those days are ranked."""
-    first_day = as_of - timedelta(days)
-    recent = since(inputs.unranked_daily(spark, folder, as_of, first_day.year), first_day)
-    return pages.daily_leaderboard(ranked_daily(recent))
+    return pages.daily_leaderboard(stored(inputs.daily(spark, folder, as_of, as_of - timedelta(days))))
 
 
 def last_sessions(

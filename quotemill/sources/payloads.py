@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from quotemill.functions.sql import first_match, literal, one_row_each, struct, with_columns
-from quotemill.session import is_small
+from quotemill.operators.skew import broadcast_if_small
+from quotemill.session import is_small, stored
 from quotemill.sources.schemas import PRICE
 
 ACCEPTED = "ok"
@@ -20,11 +21,16 @@ PRICE_KEYS = {"open": "1. open", "high": "2. high", "low": "3. low", "close": "4
 VOLUME_KEY = "5. volume"
 NOTICE_KEYS = {"error_message": "Error Message", "note": "Note", "information": "Information"}
 
+_TEXT_FIELDS = ", ".join(f"`{key}`: string" for key in (*PRICE_KEYS.values(), VOLUME_KEY))
 _STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 _DATE_LIST = literal(r"\A(?:(?!0000)\d{4}-\d\d-\d\d(?:,(?!\z)|\z))*+\z")
 _NUMERAL = literal(r"\A\s*+[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\s*+\z")
+_INTEGER = literal(r"\A\s*+[+-]?\d++\s*+\z")
 _PLAIN_DIGITS = literal(r"\A[-.0123456789]*+\z")
 _ESCAPED_QUOTE_OR_BACKSLASH = literal(r'\\(?:["\\]|u0022)')
+# A numeral outside all strings that has more digits than a double keeps, and everything since the previous one.
+_LONG = r"-?[\d.]{16,}+(?:[eE][+-]?\d++)?"
+_UP_TO_LONG_NUMERAL = literal(rf'\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+"|(?!{_LONG})[-+.\deE]++)*+)({_LONG})')
 
 
 def _bar_array(date: str, price: str, volume: str) -> str:
@@ -40,19 +46,34 @@ def _series(text: str, schema: str) -> str:
     return _parsed(text, f"`{SERIES_KEY}` {schema}") + f".`{SERIES_KEY}`"
 
 
+def _with_long_numerals_quoted() -> str:
+    """The body, changed so that no numeral loses digits: Spark reads an unquoted one as a double, even into text."""
+    quoted = f"regexp_replace(body, {_UP_TO_LONG_NUMERAL}, {literal('$1"$2"')})"
+    return f"if(body RLIKE {literal(rf':\s*+{_LONG}')}, {quoted}, body)"
+
+
+def _before_marker(fields: str = "") -> str:
+    """Spark ignores what follows the first value, so the body is read as an array that must end in a marker."""
+    wrapped = "concat('[', _body, ',', to_json(map('end_marker', _marker)), ']')"
+    return _parsed(wrapped, f"array<struct<{fields}end_marker: string>>")
+
+
+def _is_one_value(parsed: str) -> str:
+    return f"slice({parsed}.end_marker, 2, 2) <=> array(_marker)"
+
+
 def _series_as_text() -> str:
     """The series as an array of bars whose fields are still text; null unless the series is an object.
 
     One typed pass reads nearly all responses. It cannot tell what went wrong, nor which of two series came last, so
     the rest are read level by level. Escaped quotes are blanked for that, lest a string pass for an object.
     """
-    fields = ", ".join(f"`{key}`: string" for key in (*PRICE_KEYS.values(), VOLUME_KEY))
-    at_once = _series("body", f"map<string, struct<{fields}>>")
+    at_once = f"get(_typed, 0).`{SERIES_KEY}`"
     is_single = f"size(_keys) - size(array_remove(_keys, {literal(SERIES_KEY)})) = 1"
 
-    blanked = f"regexp_replace(body, {_ESCAPED_QUOTE_OR_BACKSLASH}, '_')"
+    blanked = f"regexp_replace(_body, {_ESCAPED_QUOTE_OR_BACKSLASH}, '_')"
     entries = _parsed(_series(blanked, "string"), "map<string, string>")
-    entry = struct(["entry.key", _parsed("entry.value", f"struct<{fields}>") + " AS value"])
+    entry = struct(["entry.key", _parsed("entry.value", f"struct<{_TEXT_FIELDS}>") + " AS value"])
     is_object = _series("body", "struct<unused: string>") + " IS NOT NULL"
     return f"""CAST(coalesce(
         if({is_single}, map_entries({at_once}), NULL),
@@ -69,16 +90,16 @@ def _castable_price(text: str) -> str:
 def _typed_bars() -> str:
     """The last bar of each date, with null for every unusable field.
 
-    Usually the dates are distinct and the prices plain digits, and the whole array is cast in compiled code. Otherwise
+    Usually the dates are distinct and the numerals plain digits, and the whole array is cast in compiled code. Otherwise
     each bar is first cleared of the texts that a cast would read too generously.
     """
     no_repeats = "size(array_distinct(_texts.date)) = size(_texts)"
-    all_prices = ", ".join(f"_texts.quote.{name}" for name in PRICE_KEYS)
-    is_plain = f"concat_ws(',', _texts.date) RLIKE {_DATE_LIST} AND concat_ws('', {all_prices}) RLIKE {_PLAIN_DIGITS}"
+    numerals = ", ".join(f"_texts.quote.{name}" for name in (*PRICE_KEYS, "volume"))
+    is_plain = f"concat_ws(',', _texts.date) RLIKE {_DATE_LIST} AND concat_ws('', {numerals}) RLIKE {_PLAIN_DIGITS}"
 
     last_ones = "filter(_texts, (bar, i) -> array_position(reverse(_texts.date), bar.date) = size(_texts) - i)"
     prices = [_castable_price(f"bar.quote.{name}") + f" AS {name}" for name in PRICE_KEYS]
-    quote = struct([*prices, "bar.quote.volume"])
+    quote = struct([*prices, f"if(bar.quote.volume RLIKE {_INTEGER}, bar.quote.volume, NULL) AS volume"])
     cleared = f"""transform(
         if({no_repeats}, _texts, {last_ones}),
         bar -> struct(if(bar.date RLIKE {_DATE_LIST}, bar.date, NULL) AS date, {quote} AS quote)
@@ -86,17 +107,10 @@ def _typed_bars() -> str:
     return f"try_cast(if({no_repeats} AND {is_plain}, _texts, {cleared}) AS {_bar_array('date', PRICE, 'bigint')})"
 
 
-def _body_is_one_json_value() -> str:
-    """Spark ignores what follows the first value, so the body is read as an array that must end in a marker."""
-    marker = "string(xxhash64(body))"
-    wrapped = f"concat('[', body, ',', to_json(map('end_marker', {marker})), ']')"
-    return f"slice({_parsed(wrapped, 'array<struct<end_marker: string>>')}.end_marker, 2, 2) <=> array({marker})"
-
-
 def _status() -> str:
     has_gap = " OR ".join(["bar.date IS NULL", *(f"bar.quote.{name} IS NULL" for name in (*PRICE_KEYS, "volume"))])
     rules = {
-        "invalid_json": f"_keys IS NULL OR NOT ({_body_is_one_json_value()})",
+        "invalid_json": f"_keys IS NULL OR NOT ({_is_one_value('_typed')} OR {_is_one_value(_before_marker())})",
         **{status: f"array_contains(_keys, {literal(key)})" for status, key in NOTICE_KEYS.items()},
         "missing_series": "_bars IS NULL",
         "empty_series": "size(_bars) = 0",
@@ -110,8 +124,10 @@ def screen_payloads(payloads: DataFrame) -> DataFrame:
     if is_small(payloads):
         # The text is compressed some twenty times, so a file too small to be split still holds work for every core.
         payloads = payloads.repartition(payloads.sparkSession.sparkContext.defaultParallelism, "payload_id")
+    typed_pass = _before_marker(f"`{SERIES_KEY}`: map<string, struct<{_TEXT_FIELDS}>>, ")
     judged = (
-        payloads.selectExpr("*", "json_object_keys(body) AS _keys")
+        with_columns(payloads, _body=_with_long_numerals_quoted(), _marker="string(xxhash64(body))")
+        .selectExpr("*", "json_object_keys(body) AS _keys", f"{typed_pass} AS _typed")
         .selectExpr("*", f"{_series_as_text()} AS _texts")
         .selectExpr("*", f"{_typed_bars()} AS _bars")
         .selectExpr("*", f"{_status()} AS _status")
@@ -156,5 +172,7 @@ def classify_payloads(payloads: DataFrame) -> DataFrame:
 
 
 def parse_daily_payloads(payloads: DataFrame) -> DataFrame:
-    """The bars of every distinct accepted response."""
-    return bars_of(screen_payloads(payloads.distinct()))
+    """The bars of every distinct accepted response. The ids alone tell which few responses have copies to remove."""
+    repeated = broadcast_if_small(stored(payloads.groupBy("payload_id").count().where("count > 1").drop("count")))
+    single, copied = (payloads.join(repeated, "payload_id", how) for how in ("left_anti", "left_semi"))
+    return bars_of(screen_payloads(single.union(copied.dropDuplicates(["payload_id"]))))

@@ -122,6 +122,7 @@ WAREHOUSE_SCHEMAS: dict[str, Schema] = {
         **_some("raw_stock_prices", "ticker", "date", "close"),
         **_all("double", "sma_20", "sma_50", "macd", "rsi_14", "pct_change_1d"),
         **_all("string", "trend_signal", "rsi_signal"),
+        "revision": "bigint",
     },
     "seen_extracts": {**_some("price_extracts", "extract_id", "ticker", "close", "volume"), "fetch_date": "date"},
     "feed_quality": {

@@ -10,57 +10,87 @@ from __future__ import annotations
 import json
 import re
 import uuid
+from bisect import bisect_left
 from collections.abc import Collection, Iterable
 from dataclasses import asdict, dataclass, field, replace
 from datetime import date
 from functools import reduce
+from typing import Literal, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quotemill.functions.sql import in_months, literal
-from quotemill.session import is_small
+from quotemill.functions.sql import literal
 from quotemill.sources.files import no_rows
 from quotemill.sources.schemas import Schema, ddl
 from quotemill.sources.storage import Storage
 
 FIRST_COMMIT = 1
-# A small table is rewritten after this many appends, so that logs and quarantines do not pile up tiny files.
-COMPACT_EVERY = 32
-# Up to this many months, as in a daily load, each task may write a file for every month, which saves a shuffle.
-FEW_MONTHS = 3
+# So many appends to one period are merged into one segment, so many of those again, and so on. A row is thus rewritten
+# only a few times, and logs and quarantines of any size stay at few segments.
+COMPACT_EVERY = 16
+# Up to this many periods, as in a daily load, each task may write a file for every period, which saves a shuffle.
+FEW_PERIODS = 3
 
 
 class ConcurrentCommit(RuntimeError):
     """Another writer changed the table after it was opened here. Running the job again is safe."""
 
 
+class Partitioning(NamedTuple):
+    """Cuts a table into the months or days of a date column. A period is named by its first day: ``2024-06-01``."""
+
+    column: str
+    unit: Literal["month", "day"] = "month"
+
+    @property
+    def period(self) -> str:
+        return f"trunc({self.column}, 'month')" if self.unit == "month" else self.column
+
+    def period_of(self, day: date) -> str:
+        return str(day.replace(day=1) if self.unit == "month" else day)
+
+    def within(self, periods: Iterable[str]) -> str:
+        """Whether a row lies in ``periods``. Parquet can test the outer bounds against its statistics."""
+        days = [f"DATE '{period}'" for period in sorted(periods)]
+        return f"{self.column} BETWEEN {days[0]} AND last_day({days[-1]}) AND {self.period} IN ({', '.join(days)})"
+
+    def count(self, rows: DataFrame) -> dict[str, int]:
+        """How many rows each period has. The calendar bounds the size of the answer."""
+        return dict(rows.selectExpr(f"string({self.period}) AS period").groupBy("period").count().collect())
+
+
+BY_MONTH = Partitioning("date")
+
+
 @dataclass(frozen=True)
 class Segment:
-    """Parquet files that belong to a table. A month is named by its first day, such as ``2024-06-01``."""
+    """Parquet files that belong to a table: their ``periods`` if known, and how often their rows have been merged."""
 
     path: str
-    months: list[str] | None = None
+    periods: list[str] | None = None
     superseded: list[str] = field(default_factory=list)
+    merges: int = 0
 
-    def may_hold(self, months: Collection[str]) -> bool:
-        wanted = set(months).difference(self.superseded)
-        return bool(wanted if self.months is None else wanted.intersection(self.months))
+    @property
+    def is_adopted(self) -> bool:
+        return not self.path.startswith("data/")
 
-    def may_reach(self, day: date) -> bool:
-        return self.months is None or any(month >= str(day.replace(day=1)) for month in self.months)
+    def may_hold(self, periods: Collection[str]) -> bool:
+        wanted = set(periods).difference(self.superseded)
+        return bool(wanted if self.periods is None else wanted.intersection(self.periods))
 
-    def without(self, months: Collection[str]) -> Segment | None:
-        """What is left of the segment once ``months`` have been rewritten elsewhere."""
-        if not self.may_hold(months):
+    def without(self, periods: Collection[str]) -> Segment | None:
+        """What is left of the segment once ``periods`` have been rewritten elsewhere."""
+        if not self.may_hold(periods):
             return self
-        rest = replace(self, superseded=sorted({*self.superseded, *months}))
-        return rest if self.months is None or rest.may_hold(self.months) else None
+        rest = replace(self, superseded=sorted({*self.superseded, *periods}))
+        return rest if self.periods is None or rest.may_hold(self.periods) else None
 
 
 class Table:
     """A table as of its newest commit when it was opened, or as of the given ``commit``.
 
-    With a ``month_column``, months can be read and rewritten on their own, and large writes are partitioned by month.
+    With a ``partitioning``, each period is written to its own folder and can be read and rewritten on its own.
     Whatever a job puts in ``notes`` is saved with the next commit.
     """
 
@@ -69,13 +99,13 @@ class Table:
         spark: SparkSession,
         folder: str,
         schema: Schema | None = None,
-        month_column: str | None = None,
+        partitioning: Partitioning | None = None,
         commit: int | None = None,
     ):
         self.spark = spark
         self.folder = folder
         self.schema = schema
-        self.month_column = month_column
+        self.partitioning = partitioning
         self._storage = Storage(spark, folder)
         self._segments: list[Segment] = []
         self.notes: dict = {}
@@ -83,33 +113,38 @@ class Table:
         if self.commit:
             state = json.loads(self._storage.read_text(self._commit_path(self.commit)))
             self.schema, self.notes = state["schema"], state["notes"]
-            self._segments = [Segment(**segment) for segment in state["segments"]]
+            self._segments = [Segment(*segment.values()) for segment in state["segments"]]
 
     @property
     def exists(self) -> bool:
         return self.commit >= FIRST_COMMIT
 
-    def read(self, months: Collection[str] | None = None) -> DataFrame:
-        """All rows, or those of some months. Folders that cannot hold these months are not even listed."""
-        rows = self._read(segment for segment in self._segments if months is None or segment.may_hold(months))
-        return rows.where(in_months(self.month_column, months)) if months else rows
-
-    def read_since(self, day: date) -> DataFrame:
-        """The rows from ``day`` on. Folders that hold only earlier months are not even listed."""
-        recent = (segment for segment in self._segments if segment.may_reach(day))
-        return self._read(recent).where(f"{self.month_column} >= {literal(day)}")
-
-    def months_changed_since(self, earlier: Table) -> set[str] | None:
-        """The months that can differ from an earlier commit of this table, or ``None`` if any month can."""
+    def read(self, periods: Collection[str] | None = None) -> DataFrame:
+        """All rows, or those of some periods. Folders that cannot hold these periods are not even listed."""
+        rows = self._read(segment for segment in self._segments if periods is None or segment.may_hold(periods))
+        return rows.where(self.partitioning.within(periods)) if periods else rows
+
+    def read_since(self, first: date, last: date = date.max) -> DataFrame:
+        """The rows from ``first`` to ``last``. Folders that hold only other periods are not even listed."""
+        start = self.partitioning.period_of(first)
+        overlapping = (
+            segment
+            for segment in self._segments
+            if segment.periods is None or any(start <= period <= str(last) for period in segment.periods)
+        )
+        return self._read(overlapping).where(f"{self.partitioning.column} BETWEEN {literal(first)} AND {literal(last)}")
+
+    def periods_changed_since(self, earlier: Table) -> set[str] | None:
+        """The periods that can differ from an earlier commit of this table, or ``None`` if any period can."""
         old, new = ({segment.path: segment for segment in table._segments} for table in (earlier, self))
         changed: set[str] = set()
         for path, segment in {**old, **new}.items():
             if path in old and path in new:
                 changed.update(set(segment.superseded).difference(old[path].superseded))
-            elif segment.months is None:
+            elif segment.periods is None:
                 return None
             else:
-                changed.update(set(segment.months).difference(segment.superseded))
+                changed.update(set(segment.periods).difference(segment.superseded))
         return changed
 
     def create(self, adopt: str | None = None) -> None:
@@ -125,25 +160,24 @@ class Table:
         self.schema = dict(rows.dtypes)
         self._publish(self._write(rows))
 
-    def append(self, rows: DataFrame, months: Collection[str] | None = None) -> None:
-        """Add ``rows``. Naming the ``months`` that they lie in lets reads of other months skip them."""
-        self._publish(self._segments + self._write(rows, months))
-        if len(self._segments) % COMPACT_EVERY == 0 and is_small(self.read()):
-            self.compact()
+    def append(self, rows: DataFrame, periods: Collection[str] | None = None) -> None:
+        """Add ``rows``. Naming the ``periods`` that they lie in can save a shuffle."""
+        self._publish(self._merged(self._segments + self._write(rows, periods)))
 
-    def replace_months(self, rows: DataFrame, months: Collection[str]) -> None:
-        """Make ``rows``, which must all lie in ``months``, the content of these months. Other months stay."""
-        if months:
-            kept = [rest for segment in self._segments if (rest := segment.without(months))]
-            self._publish(kept + self._write(rows, months))
+    def replace_periods(self, rows: DataFrame, periods: Collection[str]) -> None:
+        """Make ``rows``, which must all lie in ``periods``, the content of these periods. Other periods stay."""
+        if periods:
+            kept = [rest for segment in self._segments if (rest := segment.without(periods))]
+            self._publish(kept + self._write(rows, periods))
 
     def compact(self) -> None:
         """Rewrite the table into one folder, which frees it of adopted data and of many small appends."""
         self.replace(self.read())
 
-    def unused_folders(self) -> list[str]:
-        """Data folders that this commit does not use: replaced ones, and those of stopped or running jobs."""
-        used = {segment.path.split("/")[1] for segment in self._segments if segment.path.startswith("data/")}
+    def unused_folders(self, *still_needed: Table) -> list[str]:
+        """Data folders that neither this commit nor a ``still_needed`` one uses. Those of running jobs are among them."""
+        segments = (segment for table in (self, *still_needed) for segment in table._segments)
+        used = {segment.path.split("/")[1] for segment in segments if not segment.is_adopted}
         return [f"{self.folder}/data/{name}" for name in self._storage.names(f"{self.folder}/data") if name not in used]
 
     def _adopted(self, path: str) -> Segment:
@@ -157,31 +191,45 @@ class Table:
             raise FileNotFoundError(f"no table has been published at {self.folder}")
         paths: dict[tuple[str, ...], list[str]] = {}
         for segment in segments:
-            paths.setdefault(tuple(segment.superseded), []).append(self._location(segment))
+            location = segment.path if segment.is_adopted else f"{self.folder}/{segment.path}"
+            paths.setdefault(tuple(segment.superseded), []).append(location)
         scans = [self._scan(group, superseded) for superseded, group in paths.items()]
         return reduce(DataFrame.union, scans) if scans else no_rows(self.spark, self.schema)
 
     def _scan(self, paths: list[str], superseded: Collection[str]) -> DataFrame:
         rows = self.spark.read.schema(ddl(self.schema)).parquet(*paths)
-        return rows.where(f"({in_months(self.month_column, superseded)}) IS NOT TRUE") if superseded else rows
+        return rows.where(f"({self.partitioning.within(superseded)}) IS NOT TRUE") if superseded else rows
 
-    def _write(self, rows: DataFrame, months: Collection[str] | None = None) -> list[Segment]:
+    def _write(self, rows: DataFrame, periods: Collection[str] | None = None) -> list[Segment]:
         self.schema = self.schema or dict(rows.dtypes)
         columns = [f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in self.schema.items()]
         path = f"data/{self.commit + 1:08d}-{uuid.uuid4().hex}"
         target = f"{self.folder}/{path}"
-        if self.month_column is None or is_small(rows):
+        if self.partitioning is None:
             rows.selectExpr(*columns).write.parquet(target)
-            return [Segment(path, None if months is None else sorted(months))]
-
-        by_month = rows.selectExpr(*columns, f"trunc({self.month_column}, 'month') AS month")
-        if months is None or len(months) > FEW_MONTHS:
-            # Rebalancing splits a large month over many tasks and gives files of the advisory size.
-            by_month = by_month.hint("rebalance", "month")
-        order = [column for column in ("ticker", self.month_column) if column in self.schema]
-        by_month.sortWithinPartitions("month", *order).write.partitionBy("month").parquet(target)
-        written = [name for name in self._storage.names(target) if name.startswith("month=")]
-        return [Segment(f"{path}/{name}", re.findall(r"\d{4}-\d\d-01", name)) for name in written]
+            return [Segment(path)]
+
+        day, unit = self.partitioning
+        by_period = rows.selectExpr(*columns, f"{self.partitioning.period} AS {unit}")
+        if periods is None or len(periods) > FEW_PERIODS:
+            # Rebalancing splits a large period over many tasks and gives files of the advisory size.
+            by_period = by_period.hint("rebalance", unit)
+        order = [column for column in ("ticker", day) if column in self.schema]
+        by_period.sortWithinPartitions(unit, *order).write.partitionBy(unit).parquet(target)
+        written = [name for name in self._storage.names(target) if name.startswith(f"{unit}=")]
+        return [Segment(f"{path}/{name}", re.findall(r"\d{4}-\d\d-\d\d", name)) for name in written]
+
+    def _merged(self, segments: list[Segment]) -> list[Segment]:
+        """The same rows, with every `COMPACT_EVERY` like segments written as one."""
+        alike: dict[tuple, list[Segment]] = {}
+        for segment in segments:
+            if not segment.is_adopted:
+                alike.setdefault((segment.merges, *(segment.periods or ())), []).append(segment)
+        for (merges, *periods), group in alike.items():
+            if len(group) >= COMPACT_EVERY:
+                written = [replace(one, merges=merges + 1) for one in self._write(self._read(group), periods)]
+                return self._merged([segment for segment in segments if segment not in group] + written)
+        return segments
 
     def _publish(self, segments: list[Segment]) -> None:
         state = {"schema": dict(self.schema), "notes": self.notes, "segments": list(map(asdict, segments))}
@@ -192,18 +240,16 @@ class Table:
         self.commit += 1
         self._segments = segments
 
-    def _location(self, segment: Segment) -> str:
-        return f"{self.folder}/{segment.path}" if segment.path.startswith("data/") else segment.path
-
     def _commit_path(self, commit: int) -> str:
         return f"{self.folder}/commit-{commit:08d}.json"
 
     def _newest_commit(self) -> int:
-        names = (name for name in self._storage.names(self.folder) if name.endswith(".json"))
-        return max((int(name.removeprefix("commit-").removesuffix(".json")) for name in names), default=0)
+        """Commits are numbered without gaps, so doubling and bisection find the last with few probes and no listing."""
 
+        def is_missing(commit: int) -> bool:
+            return not self._storage.exists(self._commit_path(commit))
 
-def rows_per_month(rows: DataFrame, column: str = "date") -> dict[str, int]:
-    """How many rows each month has. The calendar bounds the size of the answer."""
-    counts = rows.selectExpr(f"trunc({column}, 'month') AS month").groupBy("month").count()
-    return dict(counts.selectExpr("string(month)", "count").collect())
+        beyond = FIRST_COMMIT
+        while not is_missing(beyond):
+            beyond *= 2
+        return bisect_left(range(beyond), True, beyond // 2 + 1, key=is_missing) - 1

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quotemill.sources.files import table_path
 from quotemill.sources.schemas import WAREHOUSE_SCHEMAS
-from quotemill.sources.table import Table
+from quotemill.sources.table import BY_MONTH, Partitioning, Table
 
 PRICES = "raw_stock_prices"
 METADATA = "stock_metadata"
@@ -36,10 +36,10 @@ FEED_QUALITY = "feed_quality"
 SEEN_RUN_EVENTS = "seen_run_events"
 RUN_DURATIONS = "run_durations"
 
-_MONTH_COLUMNS = {
-    **dict.fromkeys((PRICES, INDICATORS, PERFORMANCE), "date"),
-    **dict.fromkeys((SEEN_RUN_EVENTS, RUN_DURATIONS), "execution_date"),
-    **dict.fromkeys((SEEN_EXTRACTS, FEED_QUALITY), "fetch_date"),
+_PARTITIONINGS = {
+    **dict.fromkeys((PRICES, INDICATORS, PERFORMANCE), BY_MONTH),
+    **dict.fromkeys((SEEN_RUN_EVENTS, RUN_DURATIONS), Partitioning("execution_date", "day")),
+    SEEN_EXTRACTS: Partitioning("fetch_date", "day"),
 }
 
 
@@ -52,7 +52,7 @@ class Warehouse:
 
     def table(self, name: str, commit: int | None = None) -> Table:
         """Open a table as it is now, or as it was at an earlier ``commit``."""
-        return Table(self.spark, f"{self.folder}/{name}", WAREHOUSE_SCHEMAS.get(name), _MONTH_COLUMNS.get(name), commit)
+        return Table(self.spark, f"{self.folder}/{name}", WAREHOUSE_SCHEMAS.get(name), _PARTITIONINGS.get(name), commit)
 
     def read(self, name: str) -> DataFrame:
         return self.table(name).read()
@@ -81,6 +81,11 @@ class Warehouse:
         rows.createOrReplaceTempView(name)
         return rows
 
+    def unused_folders(self, name: str) -> list[str]:
+        """A base table's folders that may be removed. Those of the prices that the marts were built from still count."""
+        built_from = self.table(INDICATORS).notes.get("prices") if name == PRICES else None
+        return self.table(name).unused_folders(self.table(name, built_from))
+
     def checkpoint_folder(self, stream: str) -> str:
         """Where a stream keeps its progress. It lies with the tables, since neither is of use without the other."""
         return f"{self.folder}/checkpoints/{stream}"

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 
 from quotemill.jobs.loads import OWN_WEEK, LoadSummary, active_tickers, count_wanted, load_responses
 from quotemill.jobs.refresh import RefreshSummary, refresh_after_load
-from quotemill.jobs.runlog import append_entry_once, utc_now
+from quotemill.jobs.runlog import append_batch_entry, utc_now
 from quotemill.operators.indicators import DEFAULT_WINDOWS, Windows
 from quotemill.sources.files import stream_table
 from quotemill.sources.warehouse import Warehouse
@@ -35,10 +35,10 @@ def stream_ingest(
     def load(responses: DataFrame, batch_id: int) -> None:
         tickers = active_tickers(warehouse)
         summary = LoadSummary(count_wanted(tickers), load_responses(warehouse, responses, tickers, OWN_WEEK, now))
-        append_entry_once(
+        append_batch_entry(
             warehouse,
-            event=f"{INGEST_STREAM}/{batch_id}",
-            job_name=INGEST_STREAM,
+            INGEST_STREAM,
+            batch_id,
             execution_date=(now or utc_now()).date(),
             status="SUCCESS",
             records_processed=summary.records,

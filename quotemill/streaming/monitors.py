@@ -1,7 +1,7 @@
 """Streams that watch the feed and the run log.
 
 A copy or a missing half can turn up after any delay, so nothing may be forgotten. State that never expires does not
-belong in the executors' state stores. It is kept in tables by month, and a batch reads only the months it touches.
+belong in the executors' state stores. It is kept in tables by day, and a batch reads only the days it touches.
 """
 
 from __future__ import annotations
@@ -16,7 +16,6 @@ from quotemill.operators.runs import RUN_KEY, run_durations, timed_events
 from quotemill.operators.skew import join_summary
 from quotemill.session import checkpointed
 from quotemill.sources.files import stream_table
-from quotemill.sources.table import rows_per_month
 from quotemill.sources.warehouse import FEED_QUALITY, RUN_DURATIONS, SEEN_EXTRACTS, SEEN_RUN_EVENTS, Warehouse
 from quotemill.streaming.runner import DRAIN, Pace, replace_groups, run_stream
 
@@ -36,11 +35,11 @@ def _keep_summarised(
 
     def update(batch: DataFrame, _batch_id: int) -> None:
         seen, batch = warehouse.table(seen_name), checkpointed(batch.distinct())
-        if months := rows_per_month(batch, seen.month_column):
-            seen.append(batch.join(seen.read(months), identity, "left_anti"), months)
-            touched = batch.select(*group).distinct()
-            summaries = summarise(join_summary(seen.read(months), touched, group, spread_by=identity, how="left_semi"))
-            replace_groups(warehouse.table(published_name), summaries, touched, group, months)
+        if days := seen.partitioning.count(batch):
+            seen.append(batch.join(seen.read(days), identity, "left_anti"), days)
+            touched, published = batch.select(*group).distinct(), warehouse.table(published_name)
+            summaries = summarise(join_summary(seen.read(days), touched, group, spread_by=identity, how="left_semi"))
+            replace_groups(published, summaries, touched, group, days if published.partitioning else None)
 
     run_stream(events, warehouse, published_name, update, pace)
     return warehouse.read(published_name)

@@ -2,19 +2,28 @@
 
 from __future__ import annotations
 
+from datetime import date, timedelta
+from functools import reduce
+
 from pyspark.sql import DataFrame
 
+from quotemill.functions.sql import named, with_columns
 from quotemill.jobs.loads import upsert_extracts
 from quotemill.operators.constraints import with_stored_prices
-from quotemill.operators.indicators import latest_indicators
+from quotemill.operators.indicators import DEFAULT_WINDOWS, latest_indicators
 from quotemill.operators.merge import VERSION, extract_deliveries
 from quotemill.operators.ordering import newest_per_key
 from quotemill.operators.staging import stg_stock_prices
-from quotemill.session import checkpointed
+from quotemill.session import checkpointed, stored
 from quotemill.sources.files import stream_table
+from quotemill.sources.table import COMPACT_EVERY, Table
 from quotemill.sources.warehouse import CURRENT_INDICATORS, LATEST_BARS, METADATA, PRICES, Warehouse
 from quotemill.streaming.runner import DRAIN, Pace, replace_groups, run_stream
 
+# The longest frame of a published indicator, and how many days back its bars are looked for, step by step.
+FRAME_BARS = DEFAULT_WINDOWS.long
+REACH_DAYS = (100, 500)
+
 
 def stream_latest_prices(warehouse: Warehouse, landing: str, pace: Pace = DRAIN) -> DataFrame:
     """Keep the newest version of each ticker's latest bar. Returns those of known instruments, with their names.
@@ -34,20 +43,46 @@ def stream_latest_prices(warehouse: Warehouse, landing: str, pace: Pace = DRAIN)
     return warehouse.read(LATEST_BARS).join(warehouse.read(METADATA), "ticker").select("ticker", "company_name", *shown)
 
 
+def _last_bars(prices: Table, tickers: DataFrame, newest: date) -> DataFrame:
+    """At least the last `FRAME_BARS` staged bars of each ticker. Earlier months are opened only while some lack them."""
+    found, last = [], date.max
+    for first in (*(date.fromordinal(max(2, newest.toordinal() - days)) for days in REACH_DAYS), date.min):
+        found.append(stored(stg_stock_prices(prices.read_since(first, last).join(tickers, "ticker", "left_semi"))))
+        bars = reduce(DataFrame.union, found)
+        tickers = stored(tickers.join(bars.groupBy("ticker").count().where(f"count >= {FRAME_BARS}"), "ticker", "left_anti"))
+        if first == date.min or tickers.isEmpty():
+            return bars
+        last = first - timedelta(1)
+
+
+def _newest_revisions(published: Table) -> DataFrame:
+    return newest_per_key(published.read(), ["ticker"], ["revision"]).where("date IS NOT NULL")
+
+
+def current_indicators(warehouse: Warehouse) -> DataFrame:
+    """What `stream_indicators` has published so far: a row for each ticker that has clean bars."""
+    return _newest_revisions(warehouse.table(CURRENT_INDICATORS)).drop("revision")
+
+
 def stream_indicators(warehouse: Warehouse, landing: str, pace: Pace = DRAIN) -> DataFrame:
-    """Upsert each batch into the price table and republish the latest indicators of the tickers in it.
+    """Upsert each batch into the price table and publish the latest indicators of the tickers in it.
 
     A correction can make a bar inconsistent and so pull a bar of any age back into the frames. That is why the state
-    is the whole price table and not a fixed number of closes.
+    is the whole price table and not a fixed number of closes. A batch appends a new revision of its own tickers, with
+    nulls for one that has lost all its bars, and now and then the older revisions are dropped.
     """
 
     def publish(extracts: DataFrame, _batch_id: int) -> None:
-        upsert_extracts(warehouse, extracts)
+        if not upsert_extracts(warehouse, extracts):
+            return
         published = warehouse.table(CURRENT_INDICATORS)
-        tickers = extracts.select("ticker").distinct()
-        bars = stg_stock_prices(warehouse.read(PRICES).join(tickers, "ticker", "left_semi"))
-        replace_groups(published, latest_indicators(bars).select(*published.schema), tickers, ["ticker"])
+        delivered = stored(extract_deliveries(extracts).groupBy("ticker").agg(*named(newest="max(date)")))
+        tickers, newest = delivered.select("ticker"), delivered.selectExpr("max(newest)").first()[0]
+        revised = tickers.join(latest_indicators(_last_bars(warehouse.table(PRICES), tickers, newest)), "ticker", "left")
+        published.append(with_columns(revised, revision=str(published.commit + 1)))
+        if published.commit % COMPACT_EVERY == 0:
+            published.replace(_newest_revisions(published))
 
     extracts = stream_table(warehouse.spark, landing, "price_extracts", pace.files_per_batch)
     run_stream(extracts, warehouse, CURRENT_INDICATORS, publish, pace)
-    return warehouse.read(CURRENT_INDICATORS)
+    return current_indicators(warehouse)

@@ -43,11 +43,11 @@ def run_stream(
 
 
 def replace_groups(
-    table: Table, rows: DataFrame, groups: DataFrame, keys: Sequence[str], months: Collection[str] | None = None
+    table: Table, rows: DataFrame, groups: DataFrame, keys: Sequence[str], periods: Collection[str] | None = None
 ) -> None:
     """Make ``rows`` the content of ``groups`` in a published table. A group without new rows disappears."""
-    content = rows.unionByName(join_summary(table.read(months), groups, keys, spread_by="*", how="left_anti"))
-    if months is None:
+    content = rows.unionByName(join_summary(table.read(periods), groups, keys, spread_by="*", how="left_anti"))
+    if periods is None:
         table.replace(content)
     else:
-        table.replace_months(content, months)
+        table.replace_periods(content, periods)

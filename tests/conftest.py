@@ -5,7 +5,6 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from quotemill.operators.skew import GROUP_ROWS_SETTING
 from quotemill.session import SMALL_INPUT_SETTING, build_session
 from quotemill.sources.warehouse import Warehouse
 from tests.awkward import awkward_tables
@@ -32,8 +31,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 
 @pytest.fixture
 def as_if_large(spark: SparkSession) -> Iterator[None]:
-    """Make small data take the paths meant for large data: partitioned writes, spread groups, shuffled joins."""
-    changes = {SMALL_INPUT_SETTING: "0", GROUP_ROWS_SETTING: "12", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    """Give small data the plans of large data: nothing is broadcast, and joins to summaries are salted."""
+    changes = {SMALL_INPUT_SETTING: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}
     with settings(spark, changes):
         yield
 

@@ -100,14 +100,12 @@ def test_a_market_of_three_gives_each_member_both_others(spark):
 
 
 @pytest.mark.parametrize("structure", [0, 1.5], ids=["pure noise", "industries"])
-def test_searching_cells_reaches_the_wanted_recall(spark, monkeypatch, structure):
+def test_small_buckets_reach_the_wanted_recall(spark, structure):
     dice = np.random.default_rng(4)
     moves = dice.normal(0, 0.01, (1500, 40)) + structure * dice.normal(0, 0.01, (30, 40))[dice.integers(30, size=1500)]
     moves[:100] = moves[0]
     panel, tickers, returns = panel_of(spark, moves)
-    monkeypatch.setattr(neighbours, "TILE_ASKERS", 200)
-    monkeypatch.setattr(neighbours, "TILE_ANSWERS", 40)
-    result = neighbours.approx_similar_tickers(panel, cell_members=50, exact_up_to=0)
+    result = neighbours.approx_similar_tickers(panel, bucket_members=50)
     assert share_of_true_neighbours(result, tickers, returns) > 0.86
 
 

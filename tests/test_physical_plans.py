@@ -1,18 +1,22 @@
 """Properties of the executed plans on which speed at scale depends."""
 
+import itertools
 import re
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
+from unittest import mock
 
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from quotemill.operators import quality, runs
+from quotemill.operators import feed, quality, runs
 from quotemill.operators.ordering import numbered, numbered_within
+from quotemill.operators.performance import fct_daily_performance
 from quotemill.operators.skew import join_summary
 from quotemill.plans import inputs
 from quotemill.plans.catalog import QUERIES
-from quotemill.session import SMALL_INPUT_SETTING
+from quotemill.session import SMALL_INPUT_SETTING, stored
+from quotemill.sources.schemas import PRICE_COLUMNS
 from tests.support import RUN_DATE, assert_same_rows, column, frame, settings
 
 
@@ -29,7 +33,7 @@ def shuffles(plan):
     {
         **dict.fromkeys(["staged_prices", "rejected_bars"], 0),
         **dict.fromkeys(["custom_window_indicators", "period_metrics", "gain_loss", "indicator_history"], 1),
-        **dict.fromkeys(["exponential_macd", "smoothed_rsi_atr", "window_sweep", "trend_trades", "price_revisions"], 1),
+        **dict.fromkeys(["exponential_macd", "smoothed_rsi_atr", "window_sweep", "trend_trades"], 1),
         **dict.fromkeys(["peak_drawdowns", "value_at_risk", "benchmark_beta", "asof_returns", "latest_prices"], 1),
     }.items(),
 )
@@ -42,13 +46,35 @@ def test_shuffles_are_as_few_as_the_work_allows(spark, given, name, wanted):
 def test_the_marts_share_their_sorts_and_aggregate_by_hash(spark, given):
     plan = plan_of(inputs.indicators(spark, given, RUN_DATE))
     assert (plan.count("Sort ["), plan.count("Window [")) == (1, 2)
-    assert shuffles(plan_of(inputs.daily(spark, given, RUN_DATE))) == 2
     assert "SortAggregate" not in plan_of(inputs.per_ticker(spark, given, RUN_DATE))
     assert "SortAggregate" not in plan_of(QUERIES["recommendation_transitions"](spark, given))
 
 
-def test_counting_a_lazy_marts_dates_computes_no_indicator(spark, given):
-    assert "Window" not in plan_of(inputs.daily(spark, given, RUN_DATE).groupBy("date").count())
+@pytest.mark.parametrize("small_bytes", ["0", "1000000000"])
+def test_the_daily_ranks_take_one_sort_and_few_jobs_at_any_size(spark, given, small_bytes):
+    indicators, context = stored(inputs.indicators(spark, given, RUN_DATE)), spark.sparkContext
+    kind = type(indicators)
+    with (
+        settings(spark, {SMALL_INPUT_SETTING: small_bytes}),
+        mock.patch.object(kind, "checkpoint", autospec=True, side_effect=kind.checkpoint) as checkpoint,
+    ):
+        context.setLocalProperty("spark.jobGroup.id", f"ranks-{small_bytes}")
+        mart = fct_daily_performance(indicators, inputs.instruments(spark, given))
+        mart.write.format("noop").mode("overwrite").save()
+        context.setLocalProperty("spark.jobGroup.id", None)
+    kept = [call.args[0] for call in checkpoint.call_args_list]
+    assert len(kept) <= 2 and max(len(rows.columns) for rows in kept) <= 6
+    assert sum("rangepartitioning" in plan_of(rows) for rows in [*kept, mart]) == 1
+    assert len(context.statusTracker().getJobIdsForGroup(f"ranks-{small_bytes}")) <= 16
+
+
+def test_latest_prices_need_no_sort(spark, given):
+    assert "Sort" not in plan_of(QUERIES["latest_prices"](spark, given))
+
+
+def test_no_response_is_shuffled_by_its_text(spark, given):
+    keys = re.findall(r"partitioning\(([^)]*)\)", plan_of(QUERIES["parse_payloads"](spark, given)))
+    assert keys and not any("body" in key for key in keys)
 
 
 def test_filters_and_column_choices_reach_the_scan(spark, given):
@@ -108,6 +134,37 @@ def test_a_summary_is_broadcast_if_small_and_salted_if_not(spark, skewed, how, s
     assert largest_share(joined) < 0.4
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_a_flood_of_log_rows_with_one_time_is_spread(skewed):
+    events = skewed.selectExpr(
+        "string(id) AS id",
+        "'load' AS job_name",
+        "DATE '2024-06-27' AS execution_date",
+        "CASE WHEN id % 10 > 0 THEN 'RUNNING' WHEN id = 0 THEN 'FAILED' ELSE 'SUCCESS' END AS status",
+        "TIMESTAMP_NTZ '2024-06-27 18:00:00' AS created_at",
+    )
+    durations = runs.run_durations(events)
+    assert durations.groupBy("outcome", "duration_seconds").count().collect() == [("FAILED", 0, 18_000)]
+    assert largest_share(durations) < 0.55
+
+
+@pytest.mark.parametrize("run_length", [1, 7, 6000])
+def test_the_versions_of_one_popular_bar_are_joined_across_slices(skewed, run_length):
+    extracts = skewed.selectExpr(
+        "id AS extract_id",
+        "TIMESTAMP_NTZ '2024-06-27' + id * INTERVAL '1' SECOND AS fetched_at",
+        "'A' AS ticker",
+        "DATE '2024-06-26' AS date",
+        *(f"double(id div {run_length} % 2) AS {price}" for price in PRICE_COLUMNS),
+        "1L AS volume",
+    )
+    starts = range(0, 20_000, run_length)
+    times = [datetime(2024, 6, 27) + timedelta(seconds=start) for start in starts]
+    versions = feed.price_revisions(extracts).select("version_number", "valid_from", "valid_to", "deliveries")
+    deliveries = (min(run_length, 20_000 - start) for start in starts)
+    assert sorted(versions.collect()) == list(zip(itertools.count(1), times, [*times[1:], None], deliveries))
+
+
 def test_durations_do_not_depend_on_the_sessions_time_zone(spark):
     """In New York, 02:30 did not exist on that day."""
     run = {"job_name": "load", "execution_date": date(2024, 3, 8)}

@@ -160,7 +160,7 @@ def test_updated_marts_equal_rebuilt_ones_even_after_a_stop(spark, warehouse, tm
         marts.update_marts(warehouse)
     marts.update_marts(warehouse)
     assert_up_to_date()
-    rewritten = warehouse.table(PERFORMANCE).months_changed_since(warehouse.table(PERFORMANCE, commit=1))
+    rewritten = warehouse.table(PERFORMANCE).periods_changed_since(warehouse.table(PERFORMANCE, commit=1))
     assert min(rewritten) == "2024-01-01"
 
     warehouse.table(METADATA).append(frame(spark, METADATA, [instrument("B")]))

@@ -81,3 +81,11 @@ def test_averages_carry_over_from_block_to_block(decades, spans):
 
 def test_the_rsi_survives_a_long_halt(decades):
     assert_rsi_atr(smoothing.smoothed_rsi_atr(decades), decades)
+
+
+@pytest.mark.parametrize("flat_bars", [4_200, 12_000])
+def test_moves_of_any_age_still_decide_the_rsi(spark, flat_bars):
+    bars = clean_bars(frame(spark, "raw_stock_prices", history("FLAT", [10, 12, *[11] * flat_bars])))
+    rows = rows_of(smoothing.smoothed_rsi_atr(bars), "date")
+    assert [row["smoothed_rsi_14"] for row in rows[2:]] == pytest.approx([200 / 3] * flat_bars)
+    assert rows[4_199]["atr_14"] == pytest.approx(3 / 14 * (13 / 14) ** (4_200 - 14), rel=1e-9, abs=0)

@@ -1,24 +1,21 @@
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
+from unittest import mock
 
 import pytest
 
+from quotemill.jobs.loads import upsert_extracts
+from quotemill.jobs.marts import build_indicators
 from quotemill.session import scratch_folder, shared_folder
+from quotemill.sources.storage import Storage
 from quotemill.sources.table import ConcurrentCommit
 from quotemill.sources.warehouse import INDICATORS, PRICES
-from tests.support import bar, column, land, rows_of
+from tests.support import RUN_DATE, bar, column, extract, frame, land, rows_of
 
 APRIL, MAY, JUNE = "2024-04-01", "2024-05-01", "2024-06-01"
 
 
-@pytest.fixture(params=["flat", "partitioned"])
-def layout(request):
-    if request.param == "partitioned":
-        request.getfixturevalue("as_if_large")
-    return request.param
-
-
 def rows(spark, **days):
     values = ", ".join(f"('{ticker}', DATE '2024-{day}')" for ticker, day in days.items())
     return spark.sql(f"VALUES {values} AS t(ticker, date)")
@@ -28,35 +25,34 @@ def tickers(result):
     return "".join(column(result, "ticker", "ticker"))
 
 
-def test_months_are_replaced_appended_to_and_emptied_on_their_own(spark, warehouse, layout):
+def test_months_are_replaced_appended_to_and_emptied_on_their_own(spark, warehouse):
     table = warehouse.table(INDICATORS)
     table.replace(rows(spark, A="04-30", B="05-01", C="05-31", D="06-01"))
-    table.replace_months(rows(spark, E="05-15"), [MAY])
+    table.replace_periods(rows(spark, E="05-15"), [MAY])
     table.append(rows(spark, F="05-16", G="06-02"), [MAY, JUNE])
     assert tickers(warehouse.read(INDICATORS)) == "ADEFG"
     assert tickers(table.read([APRIL, JUNE])) == "ADG"
     assert tickers(table.read_since(date(2024, 5, 16))) == "DFG"
 
-    table.replace_months(rows(spark, X="06-09").limit(0), [JUNE])
+    table.replace_periods(rows(spark, X="06-09").limit(0), [JUNE])
     assert tickers(warehouse.read(INDICATORS)) == "AEF"
     assert tickers(warehouse.table(INDICATORS, commit=1).read()) == "ABCD"
-    assert table.months_changed_since(warehouse.table(INDICATORS, commit=1)) == {MAY, JUNE}
-    assert table.months_changed_since(warehouse.table(INDICATORS, commit=3)) == {JUNE}
+    assert table.periods_changed_since(warehouse.table(INDICATORS, commit=1)) == {MAY, JUNE}
+    assert table.periods_changed_since(warehouse.table(INDICATORS, commit=3)) == {JUNE}
 
     table.compact()
     assert tickers(warehouse.read(INDICATORS)) == "AEF"
     assert len(table.unused_folders()) == 4
 
 
-@pytest.mark.usefixtures("as_if_large")
-def test_reading_a_month_of_a_large_table_opens_only_its_files(spark, warehouse):
+def test_reading_a_month_opens_only_its_files(spark, warehouse):
     table = warehouse.table(INDICATORS)
     table.replace(rows(spark, A="04-30", B="05-01", D="06-01"))
     assert [Path(file).parent.name for file in table.read([MAY]).inputFiles()] == [f"month={MAY}"]
     assert [Path(file).parent.name for file in table.read_since(date(2024, 6, 1)).inputFiles()] == [f"month={JUNE}"]
 
 
-def test_a_write_that_fails_half_way_leaves_the_earlier_content(spark, warehouse, layout):
+def test_a_write_that_fails_half_way_leaves_the_earlier_content(spark, warehouse):
     warehouse.table(INDICATORS).replace(rows(spark, A="04-30"))
     failing = spark.range(0, 8, 1, 4).selectExpr(
         "if(id = 7, raise_error('lost'), 'B') AS ticker", "DATE '2024-04-30' AS date"
@@ -81,17 +77,17 @@ def test_adopted_data_is_neither_copied_nor_changed(warehouse, tmp_path):
     assert not list(Path(warehouse.folder).rglob("*.parquet"))
 
     prices = warehouse.table(PRICES)
-    prices.replace_months(prices.read([JUNE]).replace("B", "C"), [JUNE])
+    prices.replace_periods(prices.read([JUNE]).replace("B", "C"), [JUNE])
     warehouse.adopt(source, PRICES)
     assert tickers(warehouse.read(PRICES)) == "AC"
     assert {file: file.read_bytes() for file in Path(source).rglob("0*.parquet")} == original
 
 
-def test_a_row_without_a_date_survives_changes_so_that_the_checks_can_find_it(warehouse, tmp_path, layout):
+def test_a_row_without_a_date_survives_changes_so_that_the_checks_can_find_it(warehouse, tmp_path):
     bars = [bar("A", None, 1), bar("B", date(2024, 6, 3), 2)]
     warehouse.adopt(land(tmp_path / "in", raw_stock_prices=bars), PRICES)
     prices = warehouse.table(PRICES)
-    prices.replace_months(prices.read([JUNE]), [JUNE])
+    prices.replace_periods(prices.read([JUNE]), [JUNE])
     prices.compact()
     assert (tickers(prices.read()), tickers(prices.read_since(date(2024, 1, 1)))) == ("AB", "B")
 
@@ -118,9 +114,34 @@ def test_a_cluster_must_name_its_shared_folder():
         shared_folder(cluster)
 
 
-def test_a_small_table_is_compacted_after_many_appends(spark, warehouse, monkeypatch):
+@pytest.mark.parametrize("name", ["diary", INDICATORS])
+def test_appends_are_merged_in_tiers(spark, warehouse, monkeypatch, name):
     monkeypatch.setattr("quotemill.sources.table.COMPACT_EVERY", 3)
-    for ticker in "ABC":
-        warehouse.table("diary").append(rows(spark, **{ticker: "05-01"}))
-    assert tickers(warehouse.read("diary")) == "ABC"
-    assert len({Path(file).parent for file in warehouse.read("diary").inputFiles()}) == 1
+    folders = []
+    for ticker in "ABCDEFGHI":
+        warehouse.table(name).append(rows(spark, **{ticker: "05-01"}))
+        folders.append(len({Path(file).parent for file in warehouse.read(name).inputFiles()}))
+    assert tickers(warehouse.read(name)) == "ABCDEFGHI"
+    assert folders == [1, 2, 1, 2, 3, 2, 3, 4, 1]
+
+
+def test_opening_an_old_table_takes_few_probes_and_no_listing(warehouse):
+    warehouse.table(PRICES).create()
+    [first] = Path(warehouse.folder).glob("*/commit-*.json")
+    for commit in range(2, 8641):
+        first.with_name(f"commit-{commit:08d}.json").write_text(first.read_text())
+    with (
+        mock.patch.object(Storage, "exists", autospec=True, side_effect=Storage.exists) as probe,
+        mock.patch.object(Storage, "names", side_effect=AssertionError),
+    ):
+        assert warehouse.table(PRICES).commit == 8640
+    assert probe.call_count < 30
+
+
+def test_folders_that_the_marts_were_built_from_are_not_offered_for_removal(spark, warehouse):
+    upsert_extracts(warehouse, frame(spark, "price_extracts", [extract(1, "A", RUN_DATE, 1.0)]))
+    build_indicators(warehouse, RUN_DATE)
+    warehouse.table(PRICES).compact()
+    assert warehouse.unused_folders(PRICES) == []
+    build_indicators(warehouse, RUN_DATE)
+    assert len(warehouse.unused_folders(PRICES)) == 1
