@@ -11,17 +11,17 @@ from __future__ import annotations
 import math
 from bisect import bisect_left, insort
 from collections.abc import Iterator
-from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import AddedToken, Tokenizer
 
 from quotemill.functions.sql import named, with_columns
-from quotemill.llm.batches import ranges, text_chunks, words_of
+from quotemill.llm.batches import per_worker, ranges, text_chunks, words_of
 from quotemill.llm.frames import look_up, unwrapped
 from quotemill.session import stored, working_tables
 
@@ -29,32 +29,54 @@ from quotemill.session import stored, working_tables
 ID_TYPE = np.dtype("<u4")
 
 # The more text is encoded together, the more often its words repeat.
-WORDWISE_CHUNK_BYTES = 16 * 1024 * 1024
-WORDS_PER_CALL = 500
-
-
-def _drops_white_space(tokenizer: Tokenizer) -> bool:
-    """Whether white space only parts words, so that a text's ids are those of its words one after the other."""
-    words = ["One", "two,", "(3)", "it's", "é", "!", "x"]
-    text = "".join(gap + word for gap, word in zip([" ", "  ", "\t", "\n\n", "\v", "\f", "\r\n"], words)) + " "
-    whole, *apart = (tokenizer.encode(part, add_special_tokens=False).ids for part in [text, *words])
-    return whole == list(chain.from_iterable(apart))
-
-
-def _encode(tokenizer: Tokenizer, text: str) -> np.ndarray:
-    return np.array(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, ID_TYPE)
-
-
-def _encode_wordwise(tokenizer: Tokenizer, texts: pa.Array) -> Iterator[np.ndarray]:
-    """Encode each distinct word once. The tokenizer must give a line break an id of its own, to part their ids."""
-    words = words_of(texts)
-    calls = (words.distinct[at : at + WORDS_PER_CALL] for at in range(0, len(words.distinct) + 1, WORDS_PER_CALL))
-    ids = np.concatenate([_encode(tokenizer, "\n".join([*call.to_pylist(), ""])) for call in calls])
-    ends = np.flatnonzero(ids == tokenizer.token_to_id("\n"))
-    lengths = np.diff(ends, prepend=-1) - 1
-    starts = ends - lengths
-    for codes in np.split(words.code, np.searchsorted(words.owner, np.arange(1, len(texts), dtype=np.int32))):
-        yield ids[ranges(starts[codes], lengths[codes])]
+CHUNK_BYTES = 16 * 1024 * 1024
+WORDS_PER_CALL = 100
+
+# A worker remembers the ids of the first words that it meets, which include the frequent ones, up to this size.
+REMEMBERED_BYTES = 48 * 1024 * 1024
+
+
+class _Encoder:
+    """A tokenizer that encodes each distinct word only once, if white space does nothing in it but part words."""
+
+    def __init__(self, definition: str):
+        self._tokenizer = Tokenizer.from_str(definition)
+        self._tokenizer.no_truncation()
+        self._tokenizer.no_padding()
+        self._is_wordwise = self._drops_white_space()
+        if self._is_wordwise:
+            self._tokenizer.add_tokens([AddedToken("\n", normalized=False)])
+        # The known words, and their ids with that of a line break after each.
+        self._words, self._ids = pa.array([], pa.large_string()), np.zeros(0, ID_TYPE)
+
+    def _encode(self, text: str) -> np.ndarray:
+        return np.array(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, ID_TYPE)
+
+    def _drops_white_space(self) -> bool:
+        words = ["One", "two,", "(3)", "it's", "é", "!", "x"]
+        text = "".join(gap + word for gap, word in zip([" ", "  ", "\t", "\n\n", "\v", "\f", "\r\n"], words)) + " "
+        return np.array_equal(self._encode(text), np.concatenate([self._encode(word) for word in words]))
+
+    def _wordwise(self, texts: pa.Array) -> Iterator[np.ndarray]:
+        words = words_of(texts)
+        distinct = words.distinct.cast(pa.large_string())
+        place_of_known = pc.index_in(self._words, distinct).fill_null(-1).to_numpy()
+        numbers = np.full(len(distinct), -1, np.int32)
+        numbers[place_of_known[place_of_known >= 0]] = np.flatnonzero(place_of_known >= 0)
+        new = distinct.filter(numbers < 0)
+        numbers[numbers < 0] = len(self._words) + np.arange(len(new))
+        calls = (new[at : at + WORDS_PER_CALL].to_pylist() for at in range(0, len(new), WORDS_PER_CALL))
+        ids = np.concatenate([self._ids, *(self._encode("\n".join([*call, ""])) for call in calls)])
+        if self._words.nbytes + new.nbytes + ids.nbytes <= REMEMBERED_BYTES:
+            self._words, self._ids = pa.concat_arrays([self._words, new]), ids
+        ends = np.flatnonzero(ids == self._tokenizer.token_to_id("\n"))
+        lengths = (np.diff(ends, prepend=-1) - 1)[numbers]
+        starts = ends[numbers] - lengths
+        for codes in np.split(words.code, np.searchsorted(words.owner, np.arange(1, len(texts), dtype=np.int32))):
+            yield ids[ranges(starts[codes], lengths[codes])]
+
+    def encode_all(self, texts: pa.Array) -> Iterator[np.ndarray]:
+        return self._wordwise(texts) if self._is_wordwise else map(self._encode, texts.to_pylist())
 
 
 def token_pieces(docs: DataFrame, tokenizer_path: str, max_tokens: int, end_id: int) -> DataFrame:
@@ -64,7 +86,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, max_tokens: int, end_id:
     `ID_TYPE`). A null or empty text is one piece that holds ``end_id``. A row that is repeated or has no id is encoded
     like any other, other columns are ignored, and no rows give no rows.
     """
-    definition = Path(tokenizer_path).read_text(encoding="utf-8")
+    encoder = per_worker(docs.sparkSession, _Encoder, Path(tokenizer_path).read_text(encoding="utf-8"))
     ending, step = np.array([end_id], ID_TYPE).tobytes(), max_tokens * ID_TYPE.itemsize
 
     def cut(ids: np.ndarray) -> list[bytes]:
@@ -73,16 +95,8 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, max_tokens: int, end_id:
 
     @F.arrow_udf("array<binary>")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        tokenizer = Tokenizer.from_str(definition)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        if _drops_white_space(tokenizer):
-            tokenizer.add_tokens([AddedToken("\n", normalized=False)])
-            chunks = (_encode_wordwise(tokenizer, texts) for texts in text_chunks(batches, WORDWISE_CHUNK_BYTES))
-        else:
-            chunks = ((_encode(tokenizer, text) for text in texts.to_pylist()) for texts in text_chunks(batches))
-        for chunk in chunks:
-            yield pa.array(map(cut, chunk), pa.list_(pa.binary()))
+        for texts in text_chunks(batches, CHUNK_BYTES):
+            yield pa.array(map(cut, encoder().encode_all(texts)), pa.list_(pa.binary()))
 
     pieces = docs.select("doc_id", F.posexplode(encode("text")).alias("piece", "ids"))
     place = named(start=f"piece * {max_tokens}L", length=f"length(ids) DIV {ID_TYPE.itemsize}")
@@ -152,7 +166,7 @@ def pack_pieces(
             moved = look_up(level, outer, "bin", "left")
             places = with_columns(moved, bin="coalesce(outer_bin, bin)", offset="offset + coalesce(shift, 0)")
         places = stored(places.select("item", "bin", "offset"))
-    return unwrapped(look_up(rows, places, "item"), sequence_id="bin", offset="offset")
+    return unwrapped(rows.join(places, "item"), sequence_id="bin", offset="offset")
 
 
 def sequences(packed: DataFrame) -> DataFrame:
