@@ -47,13 +47,18 @@ def estimate_reliabilities(votes: np.ndarray, counts: np.ndarray, prior: float)
     return reliabilities
 
 
-def fit_classifier(features: np.ndarray, truth: np.ndarray, counts: np.ndarray, start: np.ndarray) -> np.ndarray:
-    """Logistic regression on soft labels, by damped Newton steps. A unit Gaussian prior holds it near ``start``."""
+def fit_classifier(
+    features: np.ndarray, truth: np.ndarray, counts: np.ndarray, start: np.ndarray, leeway: float = 1.0
+) -> np.ndarray:
+    """Logistic regression on soft labels, by damped Newton steps.
+
+    A Gaussian prior with the deviation ``leeway`` holds the weights near ``start`` where the examples say little.
+    """
     weights = start
     for _ in range(MAX_STEPS):
         predicted = sigmoid(features @ weights)
-        slope = features.T @ (counts * (predicted - truth)) + weights - start
-        curvature = features.T * (counts * predicted * (1 - predicted)) @ features + np.eye(len(start))
+        slope = features.T @ (counts * (predicted - truth)) + (weights - start) / leeway**2
+        curvature = features.T * (counts * predicted * (1 - predicted)) @ features + np.eye(len(start)) / leeway**2
         step = np.linalg.solve(curvature, slope)
         weights = weights - step / max(1, np.abs(step).max())
         if np.abs(step).max() < TOLERANCE:

@@ -156,7 +156,7 @@ def _calibrated(lexicon: Lexicon, examples: DataFrame) -> Lexicon:
     read = examples.select("toxic", _reading(lexicon)).select("toxic", "reading.*").where("evidence > 0")
     cells = read.groupBy("toxic", *(F.expr(f"round({feature}, 1)") for feature in FEATURES)).count()
     table = np.array(sorted(cells.collect()), float).reshape(-1, len(FEATURES) + 2)
-    weights = fit_classifier(table[:, 1:-1], table[:, 0], table[:, -1], np.array(lexicon.calibration))
+    weights = fit_classifier(table[:, 1:-1], table[:, 0], table[:, -1], np.array(lexicon.calibration), leeway=4)
     return replace(lexicon, calibration=tuple(weights.tolist()))
 
 
