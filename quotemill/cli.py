@@ -20,12 +20,13 @@ from quotemill.session import build_session
 from quotemill.sources.files import scan_table, table_path
 from quotemill.sources.imports import read_export, read_response_files
 from quotemill.sources.warehouse import BASE_TABLES, Warehouse
-from quotemill.streaming import ingest, monitors, prices
+from quotemill.streaming import ingest, monitors, prices, ratings
 from quotemill.streaming.runner import Pace
 
+_REBUILDING_STREAMS = {"refresh": ingest.stream_refresh, "rating-changes": ratings.stream_rating_changes}
 _STREAMS = {
     "ingest": ingest.stream_ingest,
-    "refresh": ingest.stream_refresh,
+    **_REBUILDING_STREAMS,
     "latest-prices": prices.stream_latest_prices,
     "indicators": prices.stream_indicators,
     "quality-windows": monitors.stream_quality_windows,
@@ -48,6 +49,7 @@ _ARGUMENTS: dict[str, dict] = {
     "--fallback": {"nargs": "*", "default": (), "help": "tickers to load if none is active"},
     "--windows": {"type": _windows, "default": DEFAULT_WINDOWS, "metavar": "SHORT,LONG,VOLATILITY,RSI"},
     "--only-missing": {"action": "store_true", "help": "never change a stored bar"},
+    "--foreign-key": {"action": "store_true", "help": "refuse bars of tickers that have no metadata"},
     "--lookback": {"type": int, "default": LOOKBACK_DAYS},
     "--ticker": {"help": "show one ticker only"},
     "--files-per-batch": {"type": int},
@@ -75,10 +77,16 @@ def _command(*arguments: str) -> Callable[[Command], Command]:
     return register
 
 
-@_command("tables", "--warehouse", "--input")
+@_command("tables", "--warehouse", "--input", "--foreign-key")
 def _adopt(spark: SparkSession, args: Namespace) -> None:
-    """start base tables from existing Parquet data, without copying it"""
-    Warehouse(spark, args.warehouse).adopt(args.input, *args.tables)
+    """copy existing Parquet data into new base tables, and quarantine the rows that they cannot hold"""
+    imports.adopt_warehouse(Warehouse(spark, args.warehouse), args.input, args.foreign_key, args.tables)
+
+
+@_command("tables", "--warehouse", "--input")
+def _adopt_in_place(spark: SparkSession, args: Namespace) -> None:
+    """start base tables from existing Parquet data without copying it, if it has no faults"""
+    imports.adopt_in_place(Warehouse(spark, args.warehouse), args.input, args.tables)
 
 
 @_command("table", "path", "--warehouse", "--format")
@@ -108,6 +116,13 @@ def _delete_instruments(spark: SparkSession, args: Namespace) -> None:
     instruments.cascade_delete(Warehouse(spark, args.warehouse), requests)
 
 
+@_command("--warehouse", "--landing", "--date", "--windows")
+def _refresh_watchlist(spark: SparkSession, args: Namespace) -> None:
+    """apply each ticker's newest request, backfill the requested tickers and rebuild the marts"""
+    requests = scan_table(spark, args.landing, "ticker_requests")
+    instruments.watchlist_refresh(Warehouse(spark, args.warehouse), args.landing, requests, args.date, args.windows)
+
+
 @_command("--warehouse", "--landing", "--date", "--fallback", "--windows")
 def _setup(spark: SparkSession, args: Namespace) -> None:
     """create the tables, backfill, build the marts and run the checks"""
@@ -134,20 +149,28 @@ def _backfill(spark: SparkSession, args: Namespace) -> str:
     return f"{bars} bars offered"
 
 
-@_command("--warehouse", "--landing", "--tickers", "--start", "--date")
+@_command("--warehouse", "--landing", "--tickers", "--start", "--date", "--foreign-key")
 def _load_tickers(spark: SparkSession, args: Namespace) -> str:
     """load a date range for some tickers, tracked or not"""
-    bars = loads.manual_load(Warehouse(spark, args.warehouse), args.landing, args.tickers, args.start, args.date)
+    warehouse = Warehouse(spark, args.warehouse)
+    bars = loads.manual_load(warehouse, args.landing, args.tickers, args.start, args.date, foreign_key=args.foreign_key)
     return f"{bars} bars offered"
 
 
-@_command("--warehouse", "--landing", "--only-missing")
+@_command("--warehouse", "--landing", "--only-missing", "--foreign-key")
 def _load_extracts(spark: SparkSession, args: Namespace) -> str:
-    """merge the landed extract batches"""
+    """merge the landed extracts, row by row"""
     warehouse, extracts = Warehouse(spark, args.warehouse), scan_table(spark, args.landing, "price_extracts")
     if args.only_missing:
-        return f"{loads.insert_missing_bars(warehouse, extracts)} bars appended"
-    return f"{loads.upsert_extracts(warehouse, extracts)} bars offered"
+        return f"{loads.insert_missing_bars(warehouse, extracts, foreign_key=args.foreign_key)} bars appended"
+    return f"{loads.upsert_extracts(warehouse, extracts, foreign_key=args.foreign_key)} bars offered"
+
+
+@_command("--warehouse", "--landing", "--foreign-key", "--output", "--format")
+def _load_batches(spark: SparkSession, args: Namespace) -> DataFrame:
+    """merge the landed extracts, each batch wholly or not at all"""
+    extracts = scan_table(spark, args.landing, "price_extracts")
+    return loads.load_whole_batches(Warehouse(spark, args.warehouse), extracts, foreign_key=args.foreign_key)
 
 
 @_command("--warehouse", "--landing")
@@ -191,16 +214,31 @@ def _compact(spark: SparkSession, args: Namespace) -> str:
 
 @_command("--warehouse")
 def _check(spark: SparkSession, args: Namespace) -> str:
-    """run the declared data checks"""
-    return f"{len(checks.require_checks(Warehouse(spark, args.warehouse)))} checks passed"
+    """run the declared data checks, and test the stored keys"""
+    warehouse = Warehouse(spark, args.warehouse)
+    checks.require_unique_keys(warehouse)
+    return f"{len(checks.require_checks(warehouse))} checks passed, and no key is repeated"
+
+
+@_command("--warehouse", "--output", "--format")
+def _repeated_keys(spark: SparkSession, args: Namespace) -> DataFrame:
+    """list the keys that the price and index tables hold more than once"""
+    return checks.repeated_keys(Warehouse(spark, args.warehouse))
 
 
-@_command("stream", "--warehouse", "--landing", "--files-per-batch", "--every")
+@_command("stream", "--warehouse", "--landing", "--files-per-batch", "--every", "--date", "--windows")
 def _stream(spark: SparkSession, args: Namespace) -> object:
-    """run or resume a stream"""
-    return _STREAMS[args.stream](
-        Warehouse(spark, args.warehouse), args.landing, pace=Pace(args.files_per_batch, args.every)
-    )
+    """run or resume a stream; the date and the windows are for those that rebuild the marts"""
+    marts_of = {"run_date": args.date, "windows": args.windows} if args.stream in _REBUILDING_STREAMS else {}
+    pace = Pace(args.files_per_batch, args.every)
+    return _STREAMS[args.stream](Warehouse(spark, args.warehouse), args.landing, pace=pace, **marts_of)
+
+
+@_command("path", "--warehouse", "--date", "--lookback")
+def _publish_reports(spark: SparkSession, args: Namespace) -> str:
+    """write all dashboard reports into a folder, from one build of the marts"""
+    published = reporting.publish_reports(Warehouse(spark, args.warehouse), args.path, args.date, args.lookback)
+    return f"{len(published)} reports published"
 
 
 @_command("report", "--warehouse", "--date", "--lookback", "--ticker", "--output", "--format")
@@ -230,7 +268,8 @@ def _parser() -> ArgumentParser:
         options = commands.add_parser(command.__name__.strip("_").replace("_", "-"), help=command.__doc__)
         for name in arguments:
             options.add_argument(name, **_ARGUMENTS[name])
-        options.set_defaults(command=command, date=utc_now().date())
+        # A stream can run for days, so it takes the date of each batch unless it is given one.
+        options.set_defaults(command=command, date=None if command is _stream else utc_now().date())
     return parser
 
 

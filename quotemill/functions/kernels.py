@@ -122,20 +122,21 @@ class Patch(NamedTuple):
 
 
 def _unpacked(blocks: pa.Table) -> pa.Table:
-    """The series of a tile's one or two blocks in the order of their tickers, each with the ``side`` that it is on."""
+    """The series of a tile in the order of their tickers, each marked if it ``is_left`` or ``is_right`` or both."""
     series = pa.Table.from_struct_array(pc.list_flatten(blocks["series"]))
-    sides = np.repeat(np.arange(blocks.num_rows), pc.list_value_length(blocks["series"]).to_numpy())
-    return series.append_column("side", [sides]).sort_by("ticker")
+    sizes = pc.list_value_length(blocks["series"]).to_numpy()
+    for side, bound in (("is_left", "low_block"), ("is_right", "high_block")):
+        series = series.append_column(side, [np.repeat(pc.equal(blocks["block"], blocks[bound]).to_numpy(), sizes)])
+    return series.sort_by("ticker")
 
 
 def _patches(series: pa.Table, min_common: int) -> Iterator[Patch]:
-    """Every pair between the two sides, or within the only one. A patch of rows against themselves has pairs twice."""
+    """Every pair between the two sides. Only a patch of rows against themselves has each pair twice."""
     matrix = _dense(series, np.unique(pc.list_flatten(series["ages"]).to_numpy()), np.nan)
-    side = series["side"].to_numpy()
-    sides = [np.flatnonzero(side == number) for number in range(side.max() + 1)]
-    strips = [np.array_split(rows, math.ceil(len(rows) / PATCH_ROWS)) for rows in sides]
+    sides = [np.flatnonzero(series[side].to_numpy()) for side in ("is_left", "is_right")]
+    strips = [[rows[at : at + PATCH_ROWS] for at in range(0, len(rows), PATCH_ROWS)] for rows in sides]
     for position, left in enumerate(strips[0]):
-        for right in strips[1] if len(strips) > 1 else strips[0][position:]:
+        for right in strips[0][position:] if np.array_equal(*sides) else strips[1]:
             common, correlation = common_date_correlations(matrix[left], matrix[right], min_common)
             if left is right:
                 correlation = (correlation + correlation.T) / 2

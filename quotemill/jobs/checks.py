@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from datetime import date, timedelta
 
-from pyspark.sql import Row
+from pyspark.sql import DataFrame, Row
 
 from quotemill.operators import quality
-from quotemill.sources.warehouse import METADATA, PRICES, Warehouse
+from quotemill.sources.warehouse import INDICES, METADATA, PRICES, Warehouse
 
 
 class QualityFailure(RuntimeError):
@@ -49,3 +49,16 @@ def require_checks(warehouse: Warehouse) -> list[Row]:
     report = run_checks(warehouse)
     raise_for_failures(report)
     return report
+
+
+def repeated_keys(warehouse: Warehouse) -> DataFrame:
+    """The repeated keys of the price and index tables, with a total for each table."""
+    return quality.stored_key_check(warehouse.read(PRICES), warehouse.read(INDICES))
+
+
+def require_unique_keys(warehouse: Warehouse) -> None:
+    """Check both tables, and then raise if either repeats a key."""
+    totals = repeated_keys(warehouse).where("series_name IS NULL AND date IS NULL").collect()
+    if failed := [row for row in totals if row.surplus_rows]:
+        found = ", ".join(f"{row.table_name} ({row.surplus_rows})" for row in failed)
+        raise QualityFailure(f"rows that repeat a key: {found}", failed)

@@ -1,28 +1,96 @@
-"""Moving an existing database's rows into a warehouse."""
+"""Moving an existing database's rows into a warehouse. No row is lost unnoticed, and no key gets in twice."""
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 
+from quotemill.functions.sql import first_match, named, struct, with_columns
 from quotemill.jobs.checks import QualityFailure
 from quotemill.jobs.runlog import utc_now
-from quotemill.operators.constraints import apply_defaults, refused
-from quotemill.operators.merge import BAR_IDENTITY, missing_rows
+from quotemill.operators.constraints import apply_defaults, constraints_of, refused, with_known_ticker
+from quotemill.operators.merge import BAR_IDENTITY, without_keys
+from quotemill.operators.quality import check_unique
+from quotemill.operators.skew import join_summary
 from quotemill.session import checkpointed
-from quotemill.sources.warehouse import INDICES, METADATA, PRICES, RUN_LOG, Warehouse
+from quotemill.sources.files import scan_table
+from quotemill.sources.warehouse import BASE_TABLES, INDICES, METADATA, PRICES, RUN_LOG, Warehouse, quarantine_of
 
-_KEYS = {PRICES: BAR_IDENTITY, METADATA: ("ticker",), INDICES: ("date", "index_name"), RUN_LOG: ("id",)}
+# The dimension comes first, since the foreign key of the prices refers to what is stored of it.
+_KEYS = {METADATA: ("ticker",), PRICES: BAR_IDENTITY, INDICES: ("date", "index_name"), RUN_LOG: ("id",)}
+
+# How many offending keys a refusal names.
+_EXAMPLES = 5
+
+
+def _refuse_any(found: DataFrame, complaint: str) -> None:
+    if examples := found.take(_EXAMPLES):
+        raise QualityFailure(f"{complaint}: {[row.asDict() for row in examples]}", examples)
+
+
+def _require_sound(name: str, rows: DataFrame) -> None:
+    _refuse_any(refused(rows, name).groupBy("reason").count(), f"{name} cannot hold some rows")
+    if set(_KEYS[name]) <= set(rows.columns):
+        _refuse_any(check_unique(rows, _KEYS[name]), f"the rows for {name} repeat keys, such as")
 
 
 def import_rows(warehouse: Warehouse, name: str, rows: DataFrame, now: datetime | None = None) -> None:
-    """Add the rows whose key a base table lacks, with defaults for omitted columns.
+    """Add rows to a base table, with defaults for omitted columns. Rows that it already holds are skipped.
+
+    One row that breaks the table's rules, repeats a key, or contradicts a stored row stops the whole import.
+    """
+    rows, table, key = checkpointed(rows), warehouse.table(name), _KEYS[name]
+    _require_sound(name, rows)
+    complete = apply_defaults(rows, table.schema, now or utc_now(), key)
+    brought = struct(column for column in table.schema if column in rows.columns)
+    offered, held = complete.selectExpr(*key, f"{brought} AS offered"), table.read().selectExpr(*key, f"{brought} AS held")
+    _refuse_any(offered.join(held, list(key)).where("offered <> held").select(*key), f"{name} holds other values for")
+    table.append(without_keys(complete, held, key))
+
+
+def adopt_in_place(warehouse: Warehouse, source: str, tables: Collection[str] = BASE_TABLES) -> None:
+    """Start base tables from Parquet data without a copy. Nothing can be set aside then, so any fault refuses all."""
+    for name in tables:
+        _require_sound(name, scan_table(warehouse.spark, source, name))
+    warehouse.adopt(source, *tables)
+
+
+def _with_reasons(rows: DataFrame, name: str, dimension: DataFrame | None) -> DataFrame:
+    """Add why each row cannot be stored, or null. Only the rows of repeated keys are put in order."""
+    key, arrival, rules = _KEYS[name], "_arrival", constraints_of(name, rows.columns)
+    reasons = {
+        reason: " OR ".join(rule.broken for rule in rules if rule.violation == violation)
+        for reason, violation in (("too_long", "too_long"), ("missing_value", "not_null"))
+    }
+    marked = with_columns(rows, _arrival=struct(["created_at IS NULL AS undated", "created_at", rows.columns[0]]))
+    rivals = join_summary(marked, check_unique(rows, key), key, spread_by=arrival, how="left_semi")
+    marked = join_summary(marked, rivals.groupBy(*key).agg(*named(_first=f"min({arrival})")), key, arrival, "left")
+    if dimension is not None:
+        marked, reasons["unknown_ticker"] = with_known_ticker(marked, dimension), "NOT is_known"
+    return marked.selectExpr(*rows.columns, f"{first_match({**reasons, 'duplicate_key': f'{arrival} > _first'})} AS reason")
+
+
+def adopt_warehouse(
+    warehouse: Warehouse, source: str, foreign_key: bool = False, tables: Collection[str] = BASE_TABLES
+) -> None:
+    """Copy base tables into a new warehouse, and put each row that they cannot hold into its `quarantine_of`.
 
-    A migration should lose nothing unnoticed, so one row that breaks the table's rules stops the whole import.
+    Such a row has a text that is ``too_long``, a ``missing_value``, an ``unknown_ticker`` under the ``foreign_key``, or
+    the ``duplicate_key`` of an earlier row, going by creation time and then id. A table's own commit comes last and
+    notes its source, so a stopped run goes on where it was.
     """
-    rows = checkpointed(rows)
-    if broken := refused(rows, name).groupBy("reason").count().collect():
-        raise QualityFailure(f"{name} cannot hold some rows: {dict(broken)}", broken)
-    table, key = warehouse.table(name), _KEYS[name]
-    table.append(apply_defaults(missing_rows(table.read(), rows, key), table.schema, now or utc_now(), key))
+    for name in (name for name in _KEYS if name in tables):
+        table = warehouse.table(name)
+        if table.notes.get("adopted_from") == source:
+            continue
+        if not table.read().isEmpty():
+            raise FileExistsError(f"{name} has rows already; import into it instead")
+        dimension = warehouse.read(METADATA) if foreign_key and name == PRICES else None
+        judged = _with_reasons(scan_table(warehouse.spark, source, name), name, dimension)
+        accepted = judged.where("reason IS NULL")
+        _refuse_any(check_unique(accepted, _KEYS[name]), f"nothing tells apart the rows for {name} with")
+        warehouse.table(quarantine_of(name)).replace(judged.where("reason IS NOT NULL"))
+        table.notes["adopted_from"] = source
+        table.replace(apply_defaults(accepted, table.schema, utc_now()))

@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame
 
-from quotemill.jobs.loads import quarantine
+from quotemill.jobs.loads import BACKFILL_DAYS, active_tickers, manual_load, quarantine
+from quotemill.jobs.marts import build_marts
 from quotemill.jobs.runlog import utc_now
 from quotemill.operators.constraints import apply_defaults, refused, storable
+from quotemill.operators.indicators import DEFAULT_WINDOWS, Windows
 from quotemill.operators.merge import missing_rows, without_keys
+from quotemill.operators.ordering import newest_per_key
 from quotemill.session import checkpointed
 from quotemill.sources.table import BY_MONTH
 from quotemill.sources.warehouse import METADATA, PRICES, REJECTED_REQUESTS, Warehouse
@@ -43,3 +46,24 @@ def cascade_delete(warehouse: Warehouse, tickers: DataFrame) -> None:
     if months := BY_MONTH.count(prices.read().join(doomed, "ticker", "left_semi")):
         prices.replace_periods(without_keys(prices.read(months), doomed, ["ticker"]), months)
     dimension.replace(without_keys(dimension.read(), doomed, ["ticker"]))
+
+
+def watchlist_refresh(
+    warehouse: Warehouse,
+    landing: str,
+    requests: DataFrame,
+    as_of: date,
+    windows: Windows = DEFAULT_WINDOWS,
+    now: datetime | None = None,
+) -> None:
+    """Apply each ticker's newest request, backfill the requested tickers that are then active, and rebuild the marts.
+
+    What to backfill follows from the requests and not from what this run inserted, so a stopped run can be repeated.
+    """
+    understood = requests.where("request_type IN ('add', 'delete')")
+    newest = checkpointed(newest_per_key(understood, ["ticker"], ["requested_at", "request_id"]))
+    init_warehouse(warehouse, newest, now)
+    cascade_delete(warehouse, requests_to(newest, "delete"))
+    wanted = active_tickers(warehouse).join(requests_to(newest, "add"), "ticker", "left_semi")
+    manual_load(warehouse, landing, wanted, as_of - timedelta(BACKFILL_DAYS), as_of, now)
+    build_marts(warehouse, as_of, windows)

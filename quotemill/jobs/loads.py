@@ -14,9 +14,19 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from quotemill.functions.sql import literal, named, with_columns
+from quotemill.jobs.checks import QualityFailure
 from quotemill.jobs.runlog import LOAD_JOB, append_entries, logged_attempt, utc_now
 from quotemill.operators import merge
-from quotemill.operators.constraints import apply_defaults, refused, storable, with_stored_prices
+from quotemill.operators.constraints import (
+    apply_defaults,
+    first_violation,
+    refused,
+    storable,
+    with_known_ticker,
+    with_stored_prices,
+)
+from quotemill.operators.quality import check_relationship
+from quotemill.operators.skew import join_summary
 from quotemill.operators.staging import active_instruments
 from quotemill.session import checkpointed
 from quotemill.sources import payloads
@@ -126,9 +136,13 @@ def manual_load(
     start: date,
     end: date,
     now: datetime | None = None,
+    foreign_key: bool = False,
 ) -> int:
-    """Load a date range for the given tickers, tracked or not."""
-    return _load_landed(warehouse, landing, _ticker_list(warehouse, tickers), start, end, now)
+    """Load a date range for the given tickers, tracked or not. Under the ``foreign_key`` an unknown one refuses all."""
+    tickers = _ticker_list(warehouse, tickers)
+    if foreign_key and (unknown := check_relationship(tickers, warehouse.read(METADATA), "ticker").take(1)):
+        raise QualityFailure(f"the dimension does not know {unknown[0].ticker}", unknown)
+    return _load_landed(warehouse, landing, tickers, start, end, now)
 
 
 def load_last_week(warehouse: Warehouse, landing: str, run_date: date, now: datetime | None = None) -> LoadSummary:
@@ -160,19 +174,66 @@ def backfill_load(
     return _load_landed(warehouse, landing, tickers, as_of - timedelta(days), as_of, now)
 
 
-def _accepted_extracts(warehouse: Warehouse, extracts: DataFrame) -> DataFrame:
+def _under_key(warehouse: Warehouse, rows: DataFrame, foreign_key: bool) -> DataFrame:
+    return with_known_ticker(rows, warehouse.read(METADATA)) if foreign_key else rows
+
+
+def _accepted_extracts(warehouse: Warehouse, extracts: DataFrame, foreign_key: bool) -> DataFrame:
+    extracts = _under_key(warehouse, extracts, foreign_key)
     quarantine(warehouse, REJECTED_EXTRACTS, refused(extracts, PRICES), "extract_id")
     return merge.extract_deliveries(extracts)
 
 
-def upsert_extracts(warehouse: Warehouse, extracts: DataFrame, now: datetime | None = None) -> int:
-    """Merge extract batches so that the newest version of each bar wins. Returns the number of distinct bars."""
-    return _upsert(warehouse, merge.newest_deliveries(_accepted_extracts(warehouse, extracts)), now)
+def upsert_extracts(
+    warehouse: Warehouse, extracts: DataFrame, now: datetime | None = None, foreign_key: bool = False
+) -> int:
+    """Merge extracts so that the newest version of each bar wins. Returns the number of distinct bars.
 
+    Under the ``foreign_key``, bars of tickers that the dimension does not know are quarantined too.
+    """
+    return _upsert(warehouse, merge.newest_deliveries(_accepted_extracts(warehouse, extracts, foreign_key)), now)
 
-def insert_missing_bars(warehouse: Warehouse, extracts: DataFrame, now: datetime | None = None) -> int:
+
+def load_whole_batches(
+    warehouse: Warehouse, extracts: DataFrame, now: datetime | None = None, foreign_key: bool = False
+) -> DataFrame:
+    """Like `upsert_extracts`, but one refused row sends its whole batch to quarantine. Returns a row for each batch.
+
+    That row has the batch's status and counts, and the bars for which it delivered the newest version.
+    """
+    extracts = _under_key(warehouse, extracts, foreign_key)
+    judged, is_unknown = with_columns(extracts, reason=first_violation(extracts, PRICES)), "reason = 'ticker: unknown'"
+    counts = named(
+        status="if(count(reason) = 0, 'SUCCESS', 'FAILED')",
+        delivered_rows="count(*)",
+        invalid_rows=f"count_if(NOT {is_unknown})",
+        unknown_rows=f"count_if({is_unknown})",
+    )
+    batches = checkpointed(judged.select("batch_id", "extract_id", "reason").distinct().groupBy("batch_id").agg(*counts))
+    judged = join_summary(judged, batches.select("batch_id", "status"), ["batch_id"], spread_by="extract_id")
+    rolled_back = with_columns(judged.where("status = 'FAILED'"), reason="coalesce(reason, 'batch: rolled_back')")
+    quarantine(warehouse, REJECTED_EXTRACTS, rolled_back, "extract_id")
+
+    offered = merge.deliveries(judged.where("status = 'SUCCESS'"), "extract_id", "batch_id")
+    newest, commit_before = checkpointed(merge.newest_deliveries(offered)), warehouse.table(PRICES).commit
+    _upsert(warehouse, newest, now)
+    written = warehouse.table(PRICES).read(BY_MONTH.count(newest)).join(newest.select(*BAR_KEY, "batch_id"), list(BAR_KEY))
+    is_inserted = f"(inserted_in > {commit_before}) IS TRUE"
+    effects = named(
+        inserted_bars=f"count_if({is_inserted})",
+        updated_bars=f"count_if(NOT {is_inserted})",
+        close_sum="sum(CAST(close AS DECIMAL(28, 4)))",
+    )
+    return batches.join(written.groupBy("batch_id").agg(*effects), "batch_id", "left").fillna(
+        0, ["inserted_bars", "updated_bars"]
+    )
+
+
+def insert_missing_bars(
+    warehouse: Warehouse, extracts: DataFrame, now: datetime | None = None, foreign_key: bool = False
+) -> int:
     """Append the first delivered version of each bar that is not stored. Returns how many were appended."""
-    prices, offered = warehouse.table(PRICES), _accepted_extracts(warehouse, extracts)
+    prices, offered = warehouse.table(PRICES), _accepted_extracts(warehouse, extracts, foreign_key)
     missing = merge.missing_rows(prices.read(BY_MONTH.count(offered)), offered, BAR_KEY, merge.VERSION)
     missing = checkpointed(with_stored_prices(missing))
     months = BY_MONTH.count(missing)

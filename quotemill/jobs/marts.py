@@ -64,6 +64,23 @@ def _build_daily(warehouse: Warehouse) -> DataFrame:
     return warehouse.materialize(mart, PERFORMANCE, indicators=indicators.commit, metadata=dimension.commit)
 
 
+def _build_portfolio(warehouse: Warehouse) -> DataFrame:
+    daily = warehouse.table(PERFORMANCE)
+    return warehouse.materialize(fct_portfolio_analytics(daily.read()), PORTFOLIO, daily=daily.commit)
+
+
+def last_complete_build(warehouse: Warehouse) -> Warehouse:
+    """The marts, prices and instruments as the newest portfolio mart saw them, whatever has been written since."""
+    portfolio = warehouse.table(PORTFOLIO)
+    if not portfolio.notes:
+        raise FileNotFoundError(f"build the marts in {warehouse.folder} first")
+    daily = warehouse.table(PERFORMANCE, portfolio.notes["daily"])
+    indicators = warehouse.table(INDICATORS, daily.notes["indicators"])
+    commits = {PORTFOLIO: portfolio.commit, PERFORMANCE: daily.commit, INDICATORS: indicators.commit}
+    sources = {METADATA: daily.notes["metadata"], PRICES: indicators.notes["prices"]}
+    return Warehouse(warehouse.spark, warehouse.folder, commits | sources)
+
+
 def build_marts(warehouse: Warehouse, as_of: date, windows: Windows = DEFAULT_WINDOWS) -> dict[str, DataFrame]:
     """Publish the staging views and rebuild the marts, each from the written one before it.
 
@@ -72,7 +89,7 @@ def build_marts(warehouse: Warehouse, as_of: date, windows: Windows = DEFAULT_WI
     staging = publish_staging(warehouse)
     indicators = build_indicators(warehouse, as_of, windows)
     daily = _build_daily(warehouse)
-    portfolio = warehouse.materialize(fct_portfolio_analytics(daily), PORTFOLIO)
+    portfolio = _build_portfolio(warehouse)
     return {**staging, INDICATORS: indicators, PERFORMANCE: daily, PORTFOLIO: portfolio}
 
 
@@ -140,4 +157,4 @@ def update_marts(warehouse: Warehouse) -> None:
     """
     update_indicators(warehouse)
     _update_daily(warehouse)
-    warehouse.materialize(fct_portfolio_analytics(warehouse.read(PERFORMANCE)), PORTFOLIO)
+    _build_portfolio(warehouse)

@@ -6,10 +6,15 @@ from collections.abc import Callable
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from quotemill.jobs.marts import last_complete_build
 from quotemill.operators import pages, reports
-from quotemill.operators.staging import active_instruments
-from quotemill.sources.warehouse import INDICATORS, METADATA, PERFORMANCE, PORTFOLIO, Warehouse
+from quotemill.operators.ordering import numbered
+from quotemill.operators.staging import active_instruments, latest_prices
+from quotemill.session import checkpointed
+from quotemill.sources.table import Table
+from quotemill.sources.warehouse import INDICATORS, METADATA, PERFORMANCE, PORTFOLIO, PRICES, Warehouse
 
 _ON_PORTFOLIO: dict[str, Callable[[DataFrame], DataFrame]] = {
     report.__name__: report
@@ -29,15 +34,23 @@ _ON_PORTFOLIO: dict[str, Callable[[DataFrame], DataFrame]] = {
 }
 _ON_INDICATORS = {report.__name__: report for report in (pages.indicator_history, pages.recent_indicators)}
 
-REPORT_NAMES = (
-    *_ON_PORTFOLIO, *_ON_INDICATORS, "available_tickers", "ticker_snapshots", "recent_performance", "last_sessions"
-)
+_LISTS = "array_position(array('gainers', 'losers', 'Strong Buy', 'Buy', 'Sell'), list_name)"
 
+# The reports of the dashboard, each with the order in which a user reads it.
+DASHBOARD = {
+    **dict.fromkeys(("portfolio_leaderboard", "holdings_report", "risk_distribution"), ("place",)),
+    **dict.fromkeys(("high_risk_screen", "top_sharpe", "recent_performance"), ("place",)),
+    **dict.fromkeys(("indicator_history", "recent_indicators", "last_sessions"), ("ticker", "place")),
+    **dict.fromkeys(("latest_prices", "ticker_snapshots", "risk_return_quadrants"), ("ticker",)),
+    **dict.fromkeys(("top_movers", "recommendation_lists"), (_LISTS, "place")),
+    "sector_summary": ("sector",),
+    "portfolio_overview": ("top_ticker",),
+}
+READING_ORDERS = DASHBOARD | dict.fromkeys(("top_performer", "available_tickers"), ("ticker",))
+REPORT_NAMES = tuple(READING_ORDERS)
 
-def serve_report(
-    warehouse: Warehouse, name: str, as_of: date, lookback: int = pages.LOOKBACK_DAYS, ticker: str | None = None
-) -> DataFrame:
-    """The named report. ``lookback`` counts days, or rows for ``last_sessions``; ``ticker`` narrows the stock pages."""
+
+def _report_rows(warehouse: Warehouse, name: str, as_of: date, lookback: int, ticker: str | None = None) -> DataFrame:
     if name in _ON_PORTFOLIO:
         return _ON_PORTFOLIO[name](reports.fallback_risk_category(warehouse.read(PORTFOLIO)))
     instruments = active_instruments(warehouse.read(METADATA))
@@ -48,6 +61,8 @@ def serve_report(
     match name:
         case "available_tickers":
             return pages.available_tickers(instruments)
+        case "latest_prices":
+            return latest_prices(warehouse.read(PRICES), warehouse.read(METADATA))
         case "ticker_snapshots":
             return pages.ticker_snapshot(warehouse.read(PORTFOLIO), instruments, ticker)
         case "recent_performance":
@@ -55,3 +70,30 @@ def serve_report(
         case "last_sessions":
             return pages.last_sessions(warehouse.read(PERFORMANCE), lookback, ticker)
     raise ValueError(f"unknown report {name!r}; choose from {', '.join(REPORT_NAMES)}")
+
+
+def serve_report(
+    warehouse: Warehouse, name: str, as_of: date, lookback: int = pages.LOOKBACK_DAYS, ticker: str | None = None
+) -> DataFrame:
+    """The named report in reading order.
+
+    ``lookback`` counts days, or rows for ``last_sessions``; ``ticker`` narrows the stock pages.
+    """
+    return _report_rows(warehouse, name, as_of, lookback, ticker).orderBy(*map(F.expr, READING_ORDERS[name]))
+
+
+def publish_reports(
+    warehouse: Warehouse, output: str, as_of: date, lookback: int = pages.LOOKBACK_DAYS
+) -> dict[str, DataFrame]:
+    """Write the whole `DASHBOARD` from one build of the marts, and return each report as it was written.
+
+    A report is a table under ``output`` that is replaced atomically. Its rows lie in reading order, and carry their
+    ``line_number`` for readers that do not keep the order of files.
+    """
+    build, published = last_complete_build(warehouse), {}
+    for name, order in DASHBOARD.items():
+        rows = checkpointed(_report_rows(build, name, as_of, lookback))
+        table = Table(warehouse.spark, f"{output}/{name}")
+        table.replace(numbered(rows, list(map(F.expr, order)), "line_number")[0])
+        published[name] = table.read()
+    return published

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 
 from quotemill.functions.frames import earlier, later
 from quotemill.functions.sql import first_match, literal, named, with_columns
-from quotemill.operators.repairs import SPLIT_RATIOS
+from quotemill.operators.corporate import with_split_like_ratio
 from quotemill.session import checkpointed
 
 SUSPECT_SCORE = 8.0
@@ -26,11 +26,12 @@ LEAST_SPREADS = {"move": 0.003, "span": 0.003, "turnover": 0.1}
 
 def _measured(bars: DataFrame) -> DataFrame:
     """Each bar's ``move``, ``span`` and ``turnover`` as logarithms, with the moves before and after it."""
-    levels = bars.where("close > 0").selectExpr(
+    levels = with_split_like_ratio(bars.where("close > 0")).selectExpr(
         "ticker",
         "date",
         "close",
         "volume",
+        "split_ratio",
         f"{earlier('close')} AS prev_close",
         "if(low > 0, ln(double(high) / double(low)), NULL) AS span",
         "ln(volume) AS turnover",
@@ -66,9 +67,9 @@ def _likely_fault(threshold: float) -> str:
 
     jumped, came_back = f"move_score >= {threshold}", _undone_by("move", "next_move")
     rules = {
+        "unadjusted_split": "split_ratio IS NOT NULL",
         "misplaced_decimal": f"{jumped} AND ({came_back}) IS NOT FALSE AND {moved_by((10, 100, 1000))}",
         "price_spike": f"{jumped} AND {came_back}",
-        "unadjusted_split": f"{jumped} AND {moved_by(SPLIT_RATIOS)}",
         "price_jump": jumped,
         "wide_range": f"span_score >= {threshold}",
     }
@@ -76,7 +77,7 @@ def _likely_fault(threshold: float) -> str:
 
 
 def bar_anomalies(bars: DataFrame, threshold: float = SUSPECT_SCORE) -> DataFrame:
-    """The clean bars whose ``score`` reaches ``threshold``, each with the ``likely_fault``."""
+    """The clean bars whose ``score`` reaches ``threshold``, and the split-like ones, each with the ``likely_fault``."""
     measured = _measured(bars)
     # The bar after a spike only returns to normal, so it is judged by its move over both days.
     after_spike = f"abs(last_move) >= {threshold} * spread_move AND {_undone_by('last_move', 'move')}"
@@ -87,6 +88,6 @@ def bar_anomalies(bars: DataFrame, threshold: float = SUSPECT_SCORE) -> DataFram
         turnover_score="abs(turnover - usual_turnover) / spread_turnover",
     )
     overall = with_columns(scored, score="greatest(move_score, span_score, turnover_score)")
-    return overall.where(f"score >= {threshold}").selectExpr(
+    return overall.where(f"score >= {threshold} OR split_ratio IS NOT NULL").selectExpr(
         "ticker", "date", "close", "prev_close", "volume", "score", f"{_likely_fault(threshold)} AS likely_fault"
     )

@@ -6,11 +6,13 @@ from collections.abc import Sequence
 from itertools import product
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from quotemill.functions.exact import percent_change, ticks
 from quotemill.functions.frames import BAR_NUMBER, earlier, frame_size, later, so_far, trailing_total
 from quotemill.functions.sql import named, one_row_each, with_columns
 from quotemill.operators.returns import positive_closes, simple_return
+from quotemill.session import checkpointed
 
 
 def _earned(new: str, old: str) -> str:
@@ -112,3 +114,36 @@ def recommendation_transitions(history: DataFrame) -> DataFrame:
     return counts.selectExpr(
         "from_recommendation", "to_recommendation", "pair_count", share, "priced_pairs", "mean_return_pct"
     )
+
+
+def recommendation_backtest(history: DataFrame, prices: DataFrame, trading_days: DataFrame) -> DataFrame:
+    """The daily value of 100 that is spread evenly, at each ``analysis_date``, over the ``buys`` or over ``all`` tickers.
+
+    A pick needs an ``adj_close`` in ``prices`` on that very day. Each later bar of it adds its change to the strategy, so
+    a ticker without a bar keeps its last price without being multiplied by the calendar. Without picks the value rests.
+    """
+    strategies = "explode(if(recommendation IN ('Buy', 'Strong Buy'), array('buys', 'all'), array('all'))) AS strategy"
+    costs = prices.selectExpr("ticker", "date AS analysis_date", "adj_close AS cost")
+    picks = history.join(costs, ["ticker", "analysis_date"]).selectExpr("ticker", "analysis_date", "cost", strategies)
+
+    # These tables have a row or two per date, so the calendar bounds their windows and the broadcast.
+    before = "ORDER BY date ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    month_ends = history.selectExpr("analysis_date AS date", "analysis_date AS rebalanced").distinct()
+    days = trading_days.select("date").distinct().join(month_ends, "date", "left")
+    days = with_columns(days, analysis_date=f"max(rebalanced) OVER ({before})")
+    days = checkpointed(days.where("coalesce(rebalanced, analysis_date) IS NOT NULL"))
+    changes = prices.selectExpr("ticker", "date", f"adj_close - {earlier('adj_close')} AS change")
+    held = changes.join(F.broadcast(days), "date").join(picks, ["ticker", "analysis_date"])
+    gains = held.groupBy("strategy", "date").agg(*named(gain="sum(change / cost)"))
+    sizes = picks.groupBy("strategy", *named(date="analysis_date")).agg(*named(picked="count(*)"))
+    ledger = days.selectExpr("*", "explode(array('buys', 'all')) AS strategy")
+    ledger = ledger.join(gains, ["strategy", "date"], "left").join(sizes, ["strategy", "date"], "left").fillna(0)
+
+    in_order = "OVER (PARTITION BY strategy ORDER BY date)"
+    sized = with_columns(ledger, holdings=f"last(if(rebalanced IS NULL, NULL, picked), true) {in_order}")
+    gained = "sum(gain) OVER (PARTITION BY strategy, analysis_date ORDER BY date)"
+    grown = with_columns(sized, growth=f"1 + coalesce(try_divide({gained}, lag(holdings) {in_order}), 0)")
+    earlier_months = f"sum(if(rebalanced IS NULL, 0, ln(growth))) OVER (PARTITION BY strategy {before})"
+    valued = with_columns(grown, value=f"100 * growth * exp(coalesce({earlier_months}, 0))")
+    drawdown = f"(value / max(value) {in_order} - 1) * 100 AS drawdown_pct"
+    return valued.selectExpr("strategy", "date", "value", "holdings", drawdown)

@@ -23,8 +23,14 @@ class Constraint:
     broken: str
 
 
+def with_known_ticker(rows: DataFrame, dimension: DataFrame) -> DataFrame:
+    """Put bars under the optional foreign key, by adding whether their ticker ``is_known`` to the dimension."""
+    marked = rows.join(dimension.selectExpr("ticker", "true AS is_known"), "ticker", "left")
+    return marked.selectExpr(*rows.columns, "is_known IS NOT NULL AS is_known")
+
+
 def constraints_of(table: str, columns: list[str]) -> list[Constraint]:
-    """The rules that ``table`` sets for new rows that bring ``columns``. A value breaks at most one of them."""
+    """The rules that ``table`` sets for new rows that bring ``columns``. The foreign key, if they are under it, is last."""
     schema, rules = SCHEMAS[table], []
     for column in (name for name in schema if name in columns):
         if column in REQUIRED_COLUMNS[table]:
@@ -36,6 +42,8 @@ def constraints_of(table: str, columns: list[str]) -> list[Constraint]:
             size, infinity = f"abs(double({column}))", "double('Infinity')"
             rules.append(Constraint(column, "not_finite", f"{size} >= {infinity}"))
             rules.append(Constraint(column, "out_of_range", f"{size} >= {PRICE_OVERFLOW} AND {size} < {infinity}"))
+    if "is_known" in columns:
+        rules.append(Constraint("ticker", "unknown", "NOT is_known"))
     return rules
 
 
@@ -48,11 +56,15 @@ def storable(rows: DataFrame, table: str) -> DataFrame:
     return rows.where(f"NOT ({_breaks_any(constraints_of(table, rows.columns))})")
 
 
+def first_violation(rows: DataFrame, table: str) -> str:
+    """An expression for the first rule of ``table`` that a row breaks, such as ``date: not_null``; null if none."""
+    return first_match({f"{rule.column}: {rule.violation}": rule.broken for rule in constraints_of(table, rows.columns)})
+
+
 def refused(rows: DataFrame, table: str) -> DataFrame:
     """The rows that ``table`` does not accept, with the first broken rule as ``reason``."""
-    rules = constraints_of(table, rows.columns)
-    reason = first_match({f"{rule.column}: {rule.violation}": rule.broken for rule in rules})
-    return with_columns(rows.where(_breaks_any(rules)), reason=reason)
+    broken = rows.where(_breaks_any(constraints_of(table, rows.columns)))
+    return with_columns(broken, reason=first_violation(rows, table))
 
 
 def check_schema_contract(rows: DataFrame, table: str, shown: list[str]) -> DataFrame:

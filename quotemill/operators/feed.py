@@ -58,7 +58,8 @@ def _seams(runs: DataFrame) -> DataFrame:
         slices, continues=f"first_bar <=> lag(last_bar) {forwards}", rows_before=f"sum(size) {forwards} - size"
     )
     opening = "if(continues, second, first)"
-    next_position = f"coalesce(min(rows_before + {opening}.position) {later}, sum(size) OVER (PARTITION BY ticker, date))"
+    after_last = "1 + sum(size) OVER (PARTITION BY ticker, date)"
+    next_position = f"coalesce(min(rows_before + {opening}.position) {later}, {after_last})"
     return joined.selectExpr(
         *_SLICE,
         "continues",

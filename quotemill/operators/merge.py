@@ -23,9 +23,9 @@ VERSION = ("fetched_at", "delivery_id")
 BAR_IDENTITY = ("date", "ticker")
 
 
-def deliveries(bars: DataFrame, id_column: str) -> DataFrame:
+def deliveries(bars: DataFrame, id_column: str, *carried: str) -> DataFrame:
     """Fetched bars as deliveries, with ``id_column`` to order those fetched at the same time."""
-    return bars.selectExpr(*BAR_KEY, *BAR_VALUES, "fetched_at", f"{id_column} AS delivery_id")
+    return bars.selectExpr(*BAR_KEY, *BAR_VALUES, "fetched_at", f"{id_column} AS delivery_id", *carried)
 
 
 def extract_deliveries(extracts: DataFrame) -> DataFrame:

@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame
 
 from quotemill.functions.sql import first_match, literal, named, one_row_each, with_columns
 from quotemill.operators.staging import active_instruments, clean_bars, since
-from quotemill.sources.warehouse import METADATA, PRICES, STAGED_METADATA, STAGED_PRICES
+from quotemill.sources.schemas import BAR_VALUES
+from quotemill.sources.warehouse import INDICES, METADATA, PRICES, STAGED_METADATA, STAGED_PRICES
 
 GATE_DAYS = 7
 
@@ -175,6 +176,25 @@ def check_failures(relations: Mapping[str, DataFrame], checks: Sequence[Check] =
     return reduce(DataFrame.union, (part.selectExpr("check_name", "column_name", *shown) for part in parts))
 
 
+def _repeated_keys(rows: DataFrame, table: str, series: str, values: Sequence[str]) -> DataFrame:
+    differs = " OR ".join(f"min({value}) < max({value}) OR count({value}) NOT IN (0, count(*))" for value in values)
+    keys = rows.groupBy(*named(series_name=series), "date").agg(
+        *named(row_count="count(*)", surplus_rows="count(*) - 1", conflicting=f"({differs}) IS TRUE")
+    )
+    totals = ("coalesce(sum(row_count), 0)", "coalesce(sum(surplus_rows), 0)", "any(conflicting) IS TRUE")
+    listed = keys.where("row_count > 1").union(keys.selectExpr("string(NULL)", "date(NULL)", *totals))
+    return listed.selectExpr(f"{literal(table)} AS table_name", "*")
+
+
+def stored_key_check(raw: DataFrame, indices: DataFrame) -> DataFrame:
+    """The (ticker, date) and (index_name, date) keys that are stored twice, which would distort every frame over them.
+
+    A key is ``conflicting`` if its rows differ in a value. Each table also has a total, without a name or a date.
+    """
+    prices = _repeated_keys(raw, PRICES, "ticker", BAR_VALUES)
+    return prices.union(_repeated_keys(indices, INDICES, "index_name", ("close_price", "volume")))
+
+
 def _bars_per_ticker(raw: DataFrame) -> DataFrame:
     return raw.groupBy("ticker").agg(*named(bar_count="count(*)", first_date="min(date)", last_date="max(date)"))
 

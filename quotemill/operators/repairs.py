@@ -1,4 +1,4 @@
-"""Faults that pass every check on single bars and still distort the marts: splits, halts and misspelt tickers."""
+"""Faults that pass every check on single bars and still distort the marts: frozen prices and misspelt tickers."""
 
 from __future__ import annotations
 
@@ -9,41 +9,14 @@ from quotemill.functions.sql import named, with_columns
 from quotemill.operators.quality import check_relationship
 from quotemill.sources.schemas import BAR_KEY
 
-# Splits that are recognised, as new shares per old one; a reverse split is the reciprocal. Ratios nearer to 1 are
-# left out, because an ordinary bad day looks the same.
-SPLIT_RATIOS = (2, 3, 4, 5, 10, 20)
-# How far, as a logarithm, the price may have moved for other reasons on the day of a split.
-SPLIT_TOLERANCE = 0.08
 HALT_BARS = 3
 
 
-def split_adjusted_prices(bars: DataFrame) -> DataFrame:
-    """Restate positive closes and their volumes in today's shares. The quote service adjusts nothing itself.
-
-    A split is a jump by a common ratio that neither undoes the previous move nor is undone by the next, as happens
-    around a misplaced decimal. So a jump on a ticker's last bar counts only once another bar confirms it.
-    """
-    priced = bars.where("close > 0").selectExpr(*BAR_KEY, "close", "volume")
-    falls = with_columns(priced, fall=f"ln(double({earlier('close')}) / double(close))")
-    lasting = " AND ".join(
-        f"abs(fall + {other}) > abs(fall) / 2" for other in (f"coalesce({earlier('fall')}, 0)", later("fall"))
-    )
-    ratios = " ".join(f"WHEN abs(abs(fall) - ln({ratio})) < {SPLIT_TOLERANCE} THEN {ratio}" for ratio in SPLIT_RATIOS)
-    splits = with_columns(falls, split_ratio=f"if({lasting}, pow(CASE {ratios} END, signum(fall)), NULL)")
-
-    after = "OVER (PARTITION BY ticker ORDER BY date DESC ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-    return with_columns(splits, later_splits=f"exp(coalesce(sum(ln(split_ratio)) {after}, 0))").selectExpr(
-        *priced.columns,
-        "split_ratio",
-        "close / later_splits AS adjusted_close",
-        "volume * later_splits AS adjusted_volume",
-    )
-
-
 def trading_halts(bars: DataFrame, min_bars: int = HALT_BARS) -> DataFrame:
-    """Runs of bars that repeat the previous close and show no range: a halt, or a source that serves stale quotes.
+    """Runs of bars that repeat the previous close and show no range.
 
-    They push volatility towards 0 and the RSI to 100, so a ticker looks safest when nobody can trade it.
+    They push volatility towards 0 and the RSI to 100, so a ticker looks safest when nobody can trade it. The
+    ``kind`` of a run is ``stale_quotes`` if shares were traded all the same, and otherwise ``halt``.
     """
     marked = with_columns(
         bars,
@@ -54,7 +27,12 @@ def trading_halts(bars: DataFrame, min_bars: int = HALT_BARS) -> DataFrame:
     runs = with_columns(marked, run=f"bar - {so_far('count_if(frozen)')}").where("frozen")
     halts = runs.groupBy("ticker", "run", "close").agg(
         *named(
-            first_date="min(date)", last_date="max(date)", frozen_bars="count(*)", resumed_on="max_by(next_date, date)"
+            first_date="min(date)",
+            last_date="max(date)",
+            frozen_bars="count(*)",
+            resumed_on="max_by(next_date, date)",
+            traded_bars="count_if(volume > 0)",
+            kind="if(any(volume > 0), 'stale_quotes', 'halt')",
         )
     )
     return halts.where(f"frozen_bars >= {min_bars:d}").drop("run")

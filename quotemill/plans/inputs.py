@@ -62,6 +62,10 @@ def requests(spark: SparkSession, folder: str) -> DataFrame:
     return scan_table(spark, folder, "ticker_requests")
 
 
+def notices(spark: SparkSession, folder: str) -> DataFrame:
+    return scan_table(spark, folder, "corporate_actions")
+
+
 def instruments(spark: SparkSession, folder: str) -> DataFrame:
     return active_instruments(metadata(spark, folder))
 

@@ -8,11 +8,11 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quotemill.functions.sql import literal, named
-from quotemill.jobs import instruments, loads, marts, refresh
+from quotemill.functions.sql import first_match, literal, named
+from quotemill.jobs import imports, instruments, loads, marts, refresh
 from quotemill.plans import inputs
 from quotemill.plans.inputs import RUN_DATE, load_time, loaded_prices
-from quotemill.sources.warehouse import METADATA, PORTFOLIO, PRICES
+from quotemill.sources.warehouse import BASE_TABLES, INDICATORS, METADATA, PORTFOLIO, PRICES, quarantine_of
 
 # What a backfill loads if no instrument is active.
 FALLBACK_TICKERS = ("ZOVQIX",)
@@ -53,6 +53,12 @@ def upsert_extracts(spark: SparkSession, folder: str, run_date: date = RUN_DATE)
     return loaded_prices(warehouse)
 
 
+def foreign_key_load(spark: SparkSession, folder: str, run_date: date = RUN_DATE) -> DataFrame:
+    """What became of each extract batch, if one invalid bar or unknown ticker rolls back its whole batch."""
+    warehouse = inputs.scratch_warehouse(spark, folder, PRICES, METADATA)
+    return loads.load_whole_batches(warehouse, inputs.extracts(spark, folder), load_time(run_date), foreign_key=True)
+
+
 def insert_missing_bars(spark: SparkSession, folder: str, run_date: date = RUN_DATE) -> DataFrame:
     """The price table after appending the first version of each extracted bar that it lacked."""
     warehouse = inputs.scratch_warehouse(spark, folder, PRICES)
@@ -69,18 +75,18 @@ def init_warehouse(spark: SparkSession, folder: str, run_date: date = RUN_DATE)
     return dimension.join(known, "ticker", "left").selectExpr(*dimension.columns, "known IS NULL AS inserted")
 
 
+def _rows_per_ticker(**tables: DataFrame) -> DataFrame:
+    tagged = reduce(DataFrame.union, (rows.selectExpr("ticker", f"'{name}' AS name") for name, rows in tables.items()))
+    return tagged.groupBy("ticker").agg(*named(**{name: f"count_if(name = '{name}')" for name in tables}))
+
+
 def cascade_delete(spark: SparkSession, folder: str) -> DataFrame:
     """Delete the requested instruments with their bars, and show what each ticker had before and has afterwards."""
     warehouse = inputs.scratch_warehouse(spark, folder, PRICES, METADATA)
     states = {"bars_before": warehouse.read(PRICES), "known_before": warehouse.read(METADATA)}
     instruments.cascade_delete(warehouse, instruments.requests_to(inputs.requests(spark, folder), "delete"))
     states |= {"bars_after": warehouse.read(PRICES), "known_after": warehouse.read(METADATA)}
-
-    tagged = reduce(
-        DataFrame.union, (rows.selectExpr("ticker", f"'{state}' AS state") for state, rows in states.items())
-    )
-    counts = tagged.groupBy("ticker").agg(*named(**{state: f"count_if(state = '{state}')" for state in states}))
-    return counts.selectExpr(
+    return _rows_per_ticker(**states).selectExpr(
         "ticker",
         "known_before > known_after AS deleted",
         "known_after > 0 AS has_metadata",
@@ -89,6 +95,34 @@ def cascade_delete(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def watchlist_refresh(spark: SparkSession, folder: str, as_of: date = RUN_DATE) -> DataFrame:
+    """What each instrument gains or loses when the newest requests are applied, backfilled and built into the marts."""
+    warehouse = inputs.scratch_warehouse(spark, folder, PRICES, METADATA)
+    before = {"bars_before": warehouse.read(PRICES), "known_before": warehouse.read(METADATA)}
+    instruments.watchlist_refresh(warehouse, folder, inputs.requests(spark, folder), as_of, now=load_time(as_of))
+    after = {"bars_after": PRICES, "known_after": METADATA, "indicator_rows": INDICATORS}
+    counts = _rows_per_ticker(**before, **{name: warehouse.read(table) for name, table in after.items()})
+    change_type = first_match({"added": "known_before = 0", "deleted": "known_after = 0"}, "kept")
+    return counts.where("known_before + known_after > 0").join(warehouse.read(PORTFOLIO), "ticker", "left").selectExpr(
+        "ticker",
+        f"{change_type} AS change_type",
+        *("bars_before", "bars_after", "indicator_rows"),
+        *("sector", "current_price", "return_20d", "excess_return_20d", "recommendation"),
+    )
+
+
+def adopt_warehouse(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each row of the four base tables is stored by a new warehouse under the foreign key, or why it is not."""
+    warehouse = inputs.scratch_warehouse(spark, folder)
+    imports.adopt_warehouse(warehouse, folder, foreign_key=True)
+    places = (
+        warehouse.read(place).selectExpr(f"'{name}' AS table_name", f"{key} AS row_key", f"{outcome} AS outcome")
+        for name, key in (dict.fromkeys(BASE_TABLES, "id") | {METADATA: "ticker"}).items()
+        for place, outcome in ((name, "'stored'"), (quarantine_of(name), "reason"))
+    )
+    return reduce(DataFrame.union, places)
+
+
 def load_audit(spark: SparkSession, folder: str) -> DataFrame:
     """The run-log entries written for each day on which responses landed."""
     entries = loads.load_audit(inputs.scratch_warehouse(spark, folder, METADATA), folder)

@@ -6,6 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quotemill.jobs.loads import DAILY_DAYS
 from quotemill.operators import calendar, quality, repairs, runs, staging
 from quotemill.plans import inputs
 from quotemill.plans.inputs import RUN_DATE
@@ -32,6 +33,11 @@ def check_failures(spark: SparkSession, folder: str) -> DataFrame:
     return quality.check_failures(_relations(spark, folder))
 
 
+def stored_key_check(spark: SparkSession, folder: str) -> DataFrame:
+    """The keys that the price and index tables hold more than once, and a total for each table."""
+    return quality.stored_key_check(inputs.raw(spark, folder), scan_table(spark, folder, INDICES))
+
+
 def rejected_bars(spark: SparkSession, folder: str) -> DataFrame:
     """The stored bars that staging drops, and why."""
     return staging.rejected_bars(inputs.raw(spark, folder))
@@ -59,8 +65,8 @@ def trading_halts(spark: SparkSession, folder: str) -> DataFrame:
 
 def price_freshness(spark: SparkSession, folder: str, as_of: date = RUN_DATE) -> DataFrame:
     """How far each active ticker's clean bars lag the trading calendar, and which load would catch up."""
-    sessions = scan_table(spark, folder, INDICES)
-    return calendar.price_freshness(inputs.clean(spark, folder), inputs.instruments(spark, folder), sessions, as_of)
+    bars, sessions = inputs.clean(spark, folder), scan_table(spark, folder, INDICES)
+    return calendar.price_freshness(bars, inputs.instruments(spark, folder), sessions, as_of, DAILY_DAYS)
 
 
 def missing_sessions(spark: SparkSession, folder: str) -> DataFrame:

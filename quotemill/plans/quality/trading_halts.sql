@@ -7,5 +7,6 @@ WITH marked AS (
     SELECT *, max(date) FILTER (traded) OVER (PARTITION BY ticker ORDER BY date) AS last_traded FROM marked
 )
 SELECT ticker, close, min(date) AS first_date, max(date) AS last_date, count(*) AS frozen_bars,
-    last(next_date ORDER BY date) AS resumed_on
+    last(next_date ORDER BY date) AS resumed_on, count(*) FILTER (volume > 0) AS traded_bars,
+    if(traded_bars > 0, 'stale_quotes', 'halt') AS kind
 FROM anchored WHERE NOT traded GROUP BY ticker, last_traded, close HAVING count(*) >= 3

@@ -3,15 +3,18 @@
 from __future__ import annotations
 
 from datetime import date, timedelta
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quotemill.jobs import marts, reporting
 from quotemill.operators import pages, reports
 from quotemill.operators.pages import LOOKBACK_DAYS
 from quotemill.operators.portfolio import benchmarked_and_rated
 from quotemill.plans import inputs
 from quotemill.plans.inputs import RUN_DATE
 from quotemill.session import checkpointed, stored
+from quotemill.sources.warehouse import METADATA, PRICES
 
 
 def _stored_portfolio(spark: SparkSession, folder: str, as_of: date) -> DataFrame:
@@ -114,3 +117,20 @@ def last_sessions(
 ) -> DataFrame:
     """The last ``count`` rows of the daily mart for every ticker, or for one."""
     return pages.last_sessions(inputs.daily(spark, folder, as_of), count, ticker)
+
+
+def publish_reports(spark: SparkSession, folder: str, as_of: date = RUN_DATE, days: int = LOOKBACK_DAYS) -> DataFrame:
+    """Build the marts, publish the whole dashboard, and list what each published line is about."""
+    warehouse = inputs.scratch_warehouse(spark, folder, PRICES, METADATA)
+    marts.build_marts(warehouse, as_of)
+    subjects = {"sector_summary": "sector", "risk_distribution": "risk_category", "portfolio_overview": "top_ticker"}
+    contents = (
+        rows.selectExpr(
+            f"'{name}' AS report_name",
+            "line_number",
+            f"{subjects.get(name, 'ticker')} AS entry",
+            "date" if "date" in rows.columns else "date(NULL) AS date",
+        )
+        for name, rows in reporting.publish_reports(warehouse, f"{warehouse.folder}/reports", as_of, days).items()
+    )
+    return reduce(DataFrame.union, contents)

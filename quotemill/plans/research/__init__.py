@@ -9,13 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from quotemill.models import anomalies, clusters, forecasts
 from quotemill.operators import (
     backtests,
+    corporate,
     factors,
     history,
     market,
     neighbours,
     peers,
     portfolio,
-    repairs,
     risk,
     smoothing,
 )
@@ -23,6 +23,7 @@ from quotemill.operators.performance import daily_metrics
 from quotemill.operators.returns import ReturnPanel
 from quotemill.plans import inputs
 from quotemill.plans.inputs import RUN_DATE
+from quotemill.session import stored
 from quotemill.sources.files import scan_table
 from quotemill.sources.warehouse import INDICES
 
@@ -41,8 +42,18 @@ def asof_returns(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def split_adjusted_prices(spark: SparkSession, folder: str) -> DataFrame:
-    """Closes and volumes restated for the share splits that the bars reveal."""
-    return repairs.split_adjusted_prices(inputs.clean(spark, folder))
+    """Closes and volumes restated for the announced share splits that show in the bars."""
+    return corporate.split_adjusted_prices(inputs.clean(spark, folder), inputs.notices(spark, folder))
+
+
+def split_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Which announced splits the prices show, and which split-like jumps no notice explains."""
+    return corporate.split_audit(inputs.clean(spark, folder), inputs.notices(spark, folder))
+
+
+def total_return_prices(spark: SparkSession, folder: str) -> DataFrame:
+    """Closes adjusted for splits and reinvested dividends, with each bar's total return and trailing yield."""
+    return corporate.total_return_prices(inputs.clean(spark, folder), inputs.notices(spark, folder))
 
 
 def exponential_macd(spark: SparkSession, folder: str) -> DataFrame:
@@ -90,10 +101,23 @@ def window_sweep(spark: SparkSession, folder: str) -> DataFrame:
     return backtests.window_sweep(inputs.clean(spark, folder))
 
 
+def _month_end_ratings(spark: SparkSession, folder: str, as_of: date) -> DataFrame:
+    periods = portfolio.month_end_periods(daily_metrics(inputs.indicators(spark, folder, as_of)))
+    return portfolio.with_ratings(portfolio.period_metrics(periods))
+
+
 def recommendation_transitions(spark: SparkSession, folder: str, as_of: date = RUN_DATE) -> DataFrame:
     """How recommendations changed from one month's end to the next, and what holding earned."""
-    periods = portfolio.month_end_periods(daily_metrics(inputs.indicators(spark, folder, as_of)))
-    return backtests.recommendation_transitions(portfolio.with_ratings(portfolio.period_metrics(periods)))
+    return backtests.recommendation_transitions(_month_end_ratings(spark, folder, as_of))
+
+
+def recommendation_backtest(spark: SparkSession, folder: str, as_of: date = RUN_DATE) -> DataFrame:
+    """The daily value of following the buy recommendations from month to month, beside holding every ticker."""
+    return backtests.recommendation_backtest(
+        stored(_month_end_ratings(spark, folder, as_of).select("ticker", "analysis_date", "recommendation")),
+        stored(total_return_prices(spark, folder).select("ticker", "date", "adj_close")),
+        inputs.clean(spark, folder),
+    )
 
 
 def peak_drawdowns(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,17 +1,5 @@
--- uses: staged_prices
-WITH around AS (
-    SELECT ticker, date, close, volume, ln(lag(close) OVER w / close) AS fall,
-        ln(coalesce(lag(close, 2) OVER w, lag(close) OVER w) / close) AS with_previous,
-        ln(lag(close) OVER w / lead(close) OVER w) AS with_next
-    FROM staged_prices WHERE close > 0 WINDOW w AS (PARTITION BY ticker ORDER BY date)
-), splits AS (
-    SELECT ticker, date, if(fall > 0, ratio, 1 / ratio) AS split_ratio
-    FROM (SELECT *, unnest([2, 3, 4, 5, 10, 20]) AS ratio FROM around)
-    WHERE abs(abs(fall) - ln(ratio)) < 0.08 AND 2 * abs(with_previous) > abs(fall) AND 2 * abs(with_next) > abs(fall)
-), factored AS (
-    SELECT *,
-        (SELECT coalesce(product(split_ratio), 1) FROM splits s WHERE s.ticker = a.ticker AND s.date > a.date) AS factor
-    FROM around a
-)
-SELECT ticker, date, close, volume, split_ratio, close / factor AS adjusted_close, volume * factor AS adjusted_volume
-FROM factored LEFT JOIN splits USING (ticker, date)
+-- uses: announced_splits
+SELECT b.ticker, b.date, close, volume, coalesce(product(ratio), 1) AS split_factor,
+    close / split_factor AS restated_close, volume * split_factor AS restated_volume
+FROM staged_prices b LEFT JOIN (FROM announced_splits WHERE applies) s ON s.ticker = b.ticker AND ex_date > b.date
+GROUP BY b.ticker, b.date, close, volume

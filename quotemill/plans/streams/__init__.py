@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from quotemill.jobs.refresh import GATE_FAILED
+from quotemill.operators.indicators import Windows
 from quotemill.plans import inputs
 from quotemill.plans.inputs import RUN_DATE, load_time, loaded_prices
+from quotemill.plans.marts import FASTER_WINDOWS
 from quotemill.sources.warehouse import METADATA, PORTFOLIO, PRICES
-from quotemill.streaming import ingest, monitors, prices
+from quotemill.streaming import ingest, monitors, prices, ratings
 from quotemill.streaming.runner import DRAIN, Pace
 
 
@@ -29,6 +31,18 @@ def stream_refresh(spark: SparkSession, folder: str, pace: Pace = DRAIN, run_dat
     return mart.limit(0) if last.status == GATE_FAILED else mart
 
 
+def stream_rating_changes(
+    spark: SparkSession,
+    folder: str,
+    pace: Pace = DRAIN,
+    run_date: date = RUN_DATE + timedelta(1),
+    windows: Windows = FASTER_WINDOWS,
+) -> DataFrame:
+    """The recommendations, grades, risk classes and trends that the streamed loads change, under a user's windows."""
+    warehouse = inputs.scratch_warehouse(spark, folder, PRICES, METADATA)
+    return ratings.stream_rating_changes(warehouse, folder, run_date, pace, windows, load_time(run_date))
+
+
 def stream_latest_prices(spark: SparkSession, folder: str, pace: Pace = DRAIN) -> DataFrame:
     """Each known instrument's latest bar among the streamed extracts."""
     return prices.stream_latest_prices(inputs.scratch_warehouse(spark, folder, METADATA), folder, pace)

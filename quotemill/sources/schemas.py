@@ -77,6 +77,17 @@ SCHEMAS: dict[str, Schema] = {
         "sector": "string",
         "exchange": "string",
     },
+    "corporate_actions": {
+        "notice_id": "bigint",
+        "announced_at": "timestamp_ntz",
+        "ticker": "string",
+        "ex_date": "date",
+        "action_type": "string",
+        "new_shares": "int",
+        "old_shares": "int",
+        "cash_amount": PRICE,
+        "is_cancelled": "boolean",
+    },
 }
 
 

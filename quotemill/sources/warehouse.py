@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,6 +36,8 @@ SEEN_EXTRACTS = "seen_extracts"
 FEED_QUALITY = "feed_quality"
 SEEN_RUN_EVENTS = "seen_run_events"
 RUN_DURATIONS = "run_durations"
+FIRST_RATINGS = "first_ratings"
+RATING_CHANGES = "rating_changes"
 
 _PARTITIONINGS = {
     **dict.fromkeys((PRICES, INDICATORS, PERFORMANCE), BY_MONTH),
@@ -43,15 +46,25 @@ _PARTITIONINGS = {
 }
 
 
+def quarantine_of(base_table: str) -> str:
+    """The table that holds the rows which were refused when a base table was adopted."""
+    return f"rejected_{base_table}"
+
+
 class Warehouse:
-    """The tables under ``folder``. One writer at a time may change a table; readers are never disturbed."""
+    """The tables under ``folder``. One writer at a time may change a table; readers are never disturbed.
+
+    A table that is ``pinned`` to a commit is always opened as it was then.
+    """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, pinned: Mapping[str, int] | None = None):
         self.spark = spark
         self.folder = str(folder).rstrip("/")
+        self._pinned = pinned or {}
 
     def table(self, name: str, commit: int | None = None) -> Table:
         """Open a table as it is now, or as it was at an earlier ``commit``."""
+        commit = self._pinned.get(name) if commit is None else commit
         return Table(self.spark, f"{self.folder}/{name}", WAREHOUSE_SCHEMAS.get(name), _PARTITIONINGS.get(name), commit)
 
     def read(self, name: str) -> DataFrame:
@@ -62,7 +75,7 @@ class Warehouse:
             self.table(name).create()
 
     def adopt(self, source_folder: str, *names: str) -> None:
-        """Start base tables that do not exist yet from the Parquet data in ``source_folder``, without a copy."""
+        """Start base tables that do not exist yet from the Parquet data in ``source_folder``, unchecked."""
         for name in names:
             self.table(name).create(adopt=table_path(source_folder, name))
 

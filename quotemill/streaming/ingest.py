@@ -58,6 +58,7 @@ def stream_refresh(
     pace: Pace = DRAIN,
     windows: Windows = DEFAULT_WINDOWS,
     now: datetime | None = None,
+    after_refresh: Callable[[RefreshSummary], None] | None = None,
 ) -> RefreshSummary:
     """Follow each streamed load with the gate, the marts and the checks. Returns the summary of the last refresh.
 
@@ -69,6 +70,8 @@ def stream_refresh(
     def refresh(load: LoadSummary) -> None:
         nonlocal last
         last = refresh_after_load(warehouse, run_date or utc_now().date(), load, windows)
+        if after_refresh:
+            after_refresh(last)
 
     stream_ingest(warehouse, landing, pace, now, after_load=refresh)
     if last is None:

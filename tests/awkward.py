@@ -5,7 +5,7 @@ from __future__ import annotations
 import random
 from datetime import date, datetime, timedelta
 
-from tests.support import RUN_DATE, bar, extract, history, instrument, response, weekdays
+from tests.support import RUN_DATE, bar, extract, history, instrument, notice, response, weekdays
 
 # Text that sorts differently by bytes than by UTF-16 units, differs only in case or padding, or needs quoting in SQL.
 ODD_TICKERS = ("abc", "ABC", "ABC ", "", "^IDX", "￮", "\U0001f600", "O'${x}\\", "ÄÖÜÄÖÜÄÖÜÄ")
@@ -125,6 +125,18 @@ def _indices(dice: random.Random) -> list[dict]:
     return broad + [{"index_name": "Frozen", "date": day, "close_price": 50} for day in days[-40:]]
 
 
+def _notices(dice: random.Random) -> list[dict]:
+    days = [None, *(RUN_DATE - timedelta(back) for back in (-5, 1, 4, 5, 30, 364, 365, 2000))]
+    splits = [{"new_shares": new, "old_shares": old} for new, old in [(2, 1), (101, 100), (99, 100), (0, 1), (2, None)]]
+    terms = [*splits, *({"cash_amount": cash} for cash in (0.01, 0.01, 2, 0, -1, None))]
+    extras = [{}, {}, {}, {"is_cancelled": True}, {"action_type": "SPLIT"}, {"announced_at": datetime(2023, 1, 1)}]
+    rows = [
+        notice(number, dice.choice([*TICKERS, None]), dice.choice(days), **dice.choice(terms), **dice.choice(extras))
+        for number in range(400)
+    ]
+    return rows + rows[:20]
+
+
 def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
     dice = random.Random(seed)
     return {
@@ -135,4 +147,5 @@ def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
         "ticker_requests": _requests(dice),
         "run_logs": _log(dice),
         "market_indices": _indices(dice),
+        "corporate_actions": _notices(dice),
     }

@@ -6,6 +6,7 @@ import itertools
 import json
 import math
 import os
+import re
 import uuid
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
@@ -18,7 +19,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
 from quotemill.plans.statements import statement
 from quotemill.sources.schemas import PRICE, SCHEMAS, ddl
@@ -40,6 +41,8 @@ _ARROW_TYPES = {
 
 
 def given_tables(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
@@ -95,6 +98,12 @@ def response(
     return {"payload_id": number, "ticker": ticker, "fetched_at": fetched_at or datetime(2024, 6, 27, 18), "body": body}
 
 
+def notice(number: int, ticker: str | None, ex_date: date | None, **terms: object) -> dict:
+    """A notice of a dividend if the terms have a cash amount, and otherwise of a split."""
+    action = {"ticker": ticker, "ex_date": ex_date, "action_type": "dividend" if "cash_amount" in terms else "split"}
+    return {"notice_id": number, "announced_at": datetime(2024, 1, 1), **action, **terms}
+
+
 def arrow_table(name: str, rows: Iterable[Mapping]) -> pa.Table:
     """``rows`` in the layout of an input table. Missing values are null, except for ids."""
     schema = SCHEMAS[name]
@@ -149,9 +158,10 @@ def column(result: DataFrame, name: str, *order: str) -> list:
 
 
 def assert_same_rows(actual: DataFrame | pa.Table, wanted: DataFrame | pa.Table) -> None:
-    """The same columns and the same rows in any order. Doubles may differ by rounding noise, and nothing else may."""
+    """The same columns, types and rows, in any order. Doubles may differ by rounding noise, and nothing else may."""
     actual, wanted = (side.toArrow() if isinstance(side, DataFrame) else side for side in (actual, wanted))
     assert actual.column_names == wanted.column_names
+    assert actual.schema.types == wanted.schema.types, f"{actual.schema.types} instead of {wanted.schema.types}"
     assert actual.num_rows == wanted.num_rows, f"{actual.num_rows} rows instead of {wanted.num_rows}"
     exact_first = sorted(actual.column_names, key=lambda name: pa.types.is_floating(actual[name].type))
     for got, want in zip(rows_of(actual, *exact_first), rows_of(wanted, *exact_first)):
@@ -184,6 +194,19 @@ def stopped_before_commit(number: int) -> Iterator[None]:
         yield
 
 
+@contextmanager
+def opened_periods() -> Iterator[set[str]]:
+    """The months and days whose folders are read in the block."""
+    periods, read = set(), DataFrameReader.parquet
+
+    def note_and_read(reader: DataFrameReader, *paths: str) -> DataFrame:
+        periods.update(re.findall(r"/(?:month|day)=([\d-]+)", " ".join(paths)))
+        return read(reader, *paths)
+
+    with mock.patch.object(DataFrameReader, "parquet", note_and_read):
+        yield periods
+
+
 def as_stored_prices(loaded: pa.Table) -> pa.Table:
     """The result of a load's statement, laid out as the price table for the statements that follow."""
     return arrow_table("raw_stock_prices", loaded.to_pylist())

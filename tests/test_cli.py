@@ -1,13 +1,27 @@
 import csv
 import json
+import shutil
 from datetime import datetime
 
+import pyarrow.parquet as pq
 import pytest
 
 from quotemill.cli import main
-from quotemill.jobs import marts, reporting
-from quotemill.sources.warehouse import METADATA, PRICES, Warehouse
-from tests.support import RUN_DATE, assert_same_rows, column, expected, extract, input_folder, response, weekdays
+from quotemill.jobs import loads, marts, reporting
+from quotemill.plans.catalog import QUERIES
+from quotemill.sources.warehouse import INDICATORS, METADATA, PRICES, Warehouse
+from tests.support import (
+    RUN_DATE,
+    assert_same_rows,
+    column,
+    expected,
+    extract,
+    frame,
+    input_folder,
+    instrument,
+    response,
+    weekdays,
+)
 
 
 def test_a_warehouses_life_from_the_command_line(warehouse, tmp_path, capsys):
@@ -66,3 +80,37 @@ def test_reports_served_from_written_marts(built, awkward, name):
         assert column(served, "ticker") == expected(awkward, "portfolio_overview")["top_ticker"].to_pylist()
     else:
         assert_same_rows(served, expected(awkward, name))
+
+
+def test_reports_are_published_and_served_in_reading_order_from_one_build(spark, built, awkward, tmp_path):
+    pinned = marts.last_complete_build(built)
+    served = {name: reporting.serve_report(pinned, name, RUN_DATE).collect() for name in reporting.DASHBOARD}
+    half_rebuilt = Warehouse(spark, shutil.copytree(built.folder, tmp_path / "copy"))
+    loads.upsert_extracts(half_rebuilt, frame(spark, "price_extracts", [extract(1, "FLAT", RUN_DATE, 99.0)]))
+    marts.build_indicators(half_rebuilt, RUN_DATE)
+
+    lists = [None, "gainers", "losers", "Strong Buy", "Buy", "Sell"]
+    for name, published in reporting.publish_reports(half_rebuilt, str(tmp_path / "out"), RUN_DATE).items():
+        assert_same_rows(published.drop("line_number"), expected(awkward, name))
+        rows = pq.read_table(sorted((tmp_path / "out" / name).rglob("*.parquet"))).to_pylist()
+        assert [row.pop("line_number") for row in rows] == list(range(1, len(rows) + 1))
+        assert rows == [row.asDict() for row in served[name]]
+        by_ticker = "place" not in published.columns or name in ("indicator_history", "recent_indicators", "last_sessions")
+        order = [
+            (lists.index(row.get("list_name")), by_ticker and row.get("ticker", row.get("sector")), row.get("place"))
+            for row in rows
+        ]
+        assert order == sorted(order)
+
+
+def test_empty_reports_are_published_without_lines(spark, barren):
+    assert QUERIES["publish_reports"](spark, barren).collect() == [("portfolio_overview", 1, None, None)]
+
+
+def test_a_streamed_refresh_keeps_the_users_date_and_windows(warehouse, tmp_path):
+    closes = dict(zip(weekdays(4), [1, 1, 2, 4]))
+    landing = input_folder(tmp_path / "in", stock_metadata=[instrument("A")], quote_payloads=[response(1, "A", closes)])
+    warehouse.adopt(landing, METADATA)
+    options = ["--warehouse", warehouse.folder, "--landing", landing, "--date", str(RUN_DATE), "--windows", "2,3,30,14"]
+    assert main(["stream", "refresh", *options]) == 0
+    assert column(warehouse.read(INDICATORS), "sma_20", "date") == [1, 1, 1.5, 3]

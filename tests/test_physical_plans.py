@@ -117,8 +117,8 @@ def test_numbering_equals_a_window_and_spreads_the_hot_key(skewed):
     overall, total = numbered(skewed, order)
     within = numbered_within(skewed, ["key"], order)
     assert total == 20_000
-    assert_same_rows(overall, skewed.withColumn("place", F.row_number().over(Window.orderBy(*order))))
-    assert_same_rows(within, skewed.withColumn("place", F.row_number().over(Window.partitionBy("key").orderBy(*order))))
+    for result, window in ((overall, Window.orderBy(*order)), (within, Window.partitionBy("key").orderBy(*order))):
+        assert_same_rows(result, skewed.withColumn("place", F.row_number().over(window).cast("bigint")))
     assert max(largest_share(overall), largest_share(within)) < 0.4
 
 

@@ -3,16 +3,22 @@
 import time
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date, datetime
+from unittest import mock
 
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
+from quotemill.jobs import marts
 from quotemill.jobs.loads import NoActiveTickers
+from quotemill.operators.constraints import apply_defaults
+from quotemill.operators.indicators import Windows
+from quotemill.plans import inputs
 from quotemill.plans.catalog import QUERIES
 from quotemill.plans.inputs import loaded_prices
+from quotemill.plans.marts import FASTER_WINDOWS
 from quotemill.sources.warehouse import METADATA, PORTFOLIO, PRICES, REJECTED_PAYLOADS, RUN_LOG
-from quotemill.streaming import ingest, monitors, prices
+from quotemill.streaming import ingest, monitors, prices, ratings
 from quotemill.streaming.runner import Pace
 from tests.support import (
     NOW,
@@ -25,9 +31,11 @@ from tests.support import (
     history,
     instrument,
     land,
+    opened_periods,
     response,
     rows_of,
     stopped_before_commit,
+    weekdays,
 )
 
 ONE_FILE = Pace(files_per_batch=1)
@@ -139,3 +147,47 @@ def test_a_correction_that_spoils_a_bar_withdraws_it_from_the_indicators(warehou
     land(landing, price_extracts=[extract(5, "A", tuesday, 6.0, high=1.0), extract(6, "B", monday, None)])
     current = rows_of(prices.stream_indicators(warehouse, landing), "ticker")
     assert [(row["ticker"], row["date"], row["sma_20"]) for row in current] == [("A", monday, 4), ("C", monday, 2)]
+
+
+def test_a_batch_opens_older_months_only_for_a_ticker_that_needs_them(warehouse, tmp_path, monkeypatch):
+    monkeypatch.setattr(prices, "COMPACT_EVERY", 2)
+    *past, today = weekdays(500)
+    first = [extract(number, "BUSY", day, 1.0) for number, day in enumerate(past)] + [extract(600, "RARE", past[0], 1.0)]
+    landing = land(tmp_path / "in", price_extracts=first)
+    prices.stream_indicators(warehouse, landing)
+
+    with opened_periods() as periods:
+        prices.stream_indicators(warehouse, land(landing, price_extracts=[extract(601, "BUSY", today, 51.0)]))
+    assert min(periods) == "2024-03-01"
+    current = prices.stream_indicators(warehouse, land(landing, price_extracts=[extract(602, "RARE", today, 5.0)]))
+    assert column(current, "sma_50", "ticker") == [2, 3]
+
+
+@pytest.mark.parametrize("name", ["stream_quality_windows", "stream_run_durations"])
+def test_a_small_batch_opens_only_its_own_day_of_the_state(warehouse, given, tmp_path, name):
+    table, run = STREAMS[name]
+    rows = pq.read_table(f"{given}/{table}.parquet")
+    run(warehouse, land(tmp_path / "in", **{table: rows.slice(1)}), ONE_FILE)
+    with opened_periods() as periods, mock.patch.object(type(warehouse), "read"):
+        run(warehouse, land(tmp_path / "in", **{table: rows.slice(0, 1)}), ONE_FILE)
+    assert len(periods) == 1
+
+
+def test_rating_changes_compare_the_portfolios_before_and_after_the_stream(spark, given):
+    def ratings_of(bars):
+        warehouse = inputs.scratch_warehouse(spark, given, METADATA)
+        warehouse.table(PRICES).append(apply_defaults(bars, warehouse.table(PRICES).schema, NOW))
+        portfolio = marts.build_marts(warehouse, NOW.date(), FASTER_WINDOWS)[PORTFOLIO]
+        return {(row.ticker, rating): row[rating] for row in portfolio.collect() for rating in ratings.RATINGS}
+
+    old, new = ratings_of(inputs.raw(spark, given)), ratings_of(spark.createDataFrame(expected(given, "stream_ingest")))
+    wanted = [(*key, old.get(key), new.get(key)) for key in sorted(old | new) if old.get(key) != new.get(key)]
+    assert wanted and sorted(QUERIES["stream_rating_changes"](spark, given).collect()) == wanted
+
+
+def test_a_rating_change_that_a_later_run_undoes_leaves_no_row(warehouse, tmp_path):
+    landing = land(tmp_path / "in", raw_stock_prices=history("A", [5, 5]), stock_metadata=[instrument("A")])
+    warehouse.adopt(landing, PRICES, METADATA)
+    for number, (close, changes) in enumerate([(6, [("A", "trend_signal", "Neutral", "Bullish")]), (5, [])]):
+        land(landing, quote_payloads=[response(number, "A", {RUN_DATE: close})])
+        assert ratings.stream_rating_changes(warehouse, landing, RUN_DATE, windows=Windows(1, 2)).collect() == changes
