@@ -18,6 +18,7 @@ from quotemill.llm import queries
 from quotemill.llm.frames import unwrapped
 from quotemill.llm.line_dedup import dedup_lines
 from quotemill.llm.near_dedup import drop_near_duplicates
+from quotemill.llm.packing import pack_pieces
 from quotemill.llm.tables import read_table
 from quotemill.llm.toxicity import drop_toxic
 from quotemill.session import build_session, scratch_folder
@@ -51,8 +52,8 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place the pieces of every row, repeats included, in sequences of 4,096 tokens."""
-    return queries.packing_plan(docs)
+    """The token ids of every row, repeats included, in pieces with their place in sequences of 4,096 tokens."""
+    return pack_pieces(queries.standard_pieces(docs), queries.SEQUENCE_TOKENS)
 
 
 STAGES = [

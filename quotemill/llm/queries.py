@@ -30,10 +30,10 @@ def standard_mix(docs: DataFrame) -> mixing.Mix:
     return mixing.mix_sources(docs, mixing.cycled_weights(docs, SOURCE_WEIGHTS), max_epochs=3)
 
 
-def packing_plan(docs: DataFrame) -> DataFrame:
-    """Where each piece of ``docs`` lies in sequences of 4,096 tokens, with the checksum of its ids."""
+def standard_pieces(docs: DataFrame) -> DataFrame:
+    """The token ids of ``docs`` in pieces that fit a sequence, each with the checksum of its ids."""
     pieces = packing.token_pieces(docs, tokenizer_file("word_bpe_49k.json"), SEQUENCE_TOKENS, END_OF_DOCUMENT)
-    return packing.pack_pieces(with_columns(pieces, ids_crc32="crc32(ids)").drop("ids"), SEQUENCE_TOKENS)
+    return with_columns(pieces, ids_crc32="crc32(ids)")
 
 
 def toxicity_lexicon(spark: SparkSession, folder: str) -> toxicity.Lexicon:
@@ -72,8 +72,8 @@ def embedding_dedup(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sequence_packing(spark: SparkSession, folder: str) -> DataFrame:
-    """All documents, packed into as few sequences of 4,096 tokens as best fit finds."""
-    return packing_plan(read_table(spark, folder, "documents"))
+    """Where each piece of each document lies in as few sequences of 4,096 tokens as best fit finds."""
+    return packing.pack_pieces(standard_pieces(read_table(spark, folder, "documents")).drop("ids"), SEQUENCE_TOKENS)
 
 
 def minhash_dedup(spark: SparkSession, folder: str) -> DataFrame:

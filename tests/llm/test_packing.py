@@ -84,5 +84,6 @@ def test_the_query_has_the_ids_of_the_library_in_nearly_the_fewest_sequences(spa
 
 
 def test_no_rows_and_repeated_documents(spark):
-    assert queries.packing_plan(corpus(spark, [])).collect() == []
-    assert sorted(row.offset for row in queries.packing_plan(corpus(spark, ["a"] * 3, [5, 5, None])).collect()) == [0, 2, 4]
+    nothing, repeated = (queries.standard_pieces(corpus(spark, ["a"] * len(ids), ids)) for ids in ([], [5, 5, None]))
+    assert pack_pieces(nothing, 10).collect() == []
+    assert sorted(row.offset for row in pack_pieces(repeated, 10).collect()) == [0, 2, 4]
