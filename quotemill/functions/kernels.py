@@ -180,8 +180,8 @@ def spanning_links_in_tile(blocks: pa.Table, min_common: int, threshold: float)
 def deal_by_projections(block: Block, deals: Sequence[int], cells: int) -> dict:
     """Each member once for each deal, with the keys that sort it near similar members.
 
-    Its ``cell`` is the nearest of some random directions, in several steps if there are many cells. Within a cell, which
-    may be crowded, the ``signs`` of further projections split the members again and again.
+    Its ``cell`` is the nearest of some random directions, in several steps if there are many cells. Within a cell,
+    which may be crowded, the ``signs`` of further projections split the members again and again.
     """
     steps = max(1, math.ceil(math.log(cells, DIRECTIONS_AT_ONCE)))
     directions, dates = math.ceil(cells ** (1 / steps)), block.unit.shape[1]

@@ -45,7 +45,8 @@ def import_rows(warehouse: Warehouse, name: str, rows: DataFrame, now: datetime
     _require_sound(name, rows)
     complete = apply_defaults(rows, table.schema, now or utc_now(), key)
     brought = struct(column for column in table.schema if column in rows.columns)
-    offered, held = complete.selectExpr(*key, f"{brought} AS offered"), table.read().selectExpr(*key, f"{brought} AS held")
+    offered = complete.selectExpr(*key, f"{brought} AS offered")
+    held = table.read().selectExpr(*key, f"{brought} AS held")
     _refuse_any(offered.join(held, list(key)).where("offered <> held").select(*key), f"{name} holds other values for")
     table.append(without_keys(complete, held, key))
 
@@ -69,7 +70,8 @@ def _with_reasons(rows: DataFrame, name: str, dimension: DataFrame | None) -> Da
     marked = join_summary(marked, rivals.groupBy(*key).agg(*named(_first=f"min({arrival})")), key, arrival, "left")
     if dimension is not None:
         marked, reasons["unknown_ticker"] = with_known_ticker(marked, dimension), "NOT is_known"
-    return marked.selectExpr(*rows.columns, f"{first_match({**reasons, 'duplicate_key': f'{arrival} > _first'})} AS reason")
+    reasons["duplicate_key"] = f"{arrival} > _first"
+    return marked.selectExpr(*rows.columns, f"{first_match(reasons)} AS reason")
 
 
 def adopt_warehouse(

@@ -209,7 +209,8 @@ def load_whole_batches(
         invalid_rows=f"count_if(NOT {is_unknown})",
         unknown_rows=f"count_if({is_unknown})",
     )
-    batches = checkpointed(judged.select("batch_id", "extract_id", "reason").distinct().groupBy("batch_id").agg(*counts))
+    verdicts = judged.select("batch_id", "extract_id", "reason").distinct()
+    batches = checkpointed(verdicts.groupBy("batch_id").agg(*counts))
     judged = join_summary(judged, batches.select("batch_id", "status"), ["batch_id"], spread_by="extract_id")
     rolled_back = with_columns(judged.where("status = 'FAILED'"), reason="coalesce(reason, 'batch: rolled_back')")
     quarantine(warehouse, REJECTED_EXTRACTS, rolled_back, "extract_id")
@@ -217,7 +218,8 @@ def load_whole_batches(
     offered = merge.deliveries(judged.where("status = 'SUCCESS'"), "extract_id", "batch_id")
     newest, commit_before = checkpointed(merge.newest_deliveries(offered)), warehouse.table(PRICES).commit
     _upsert(warehouse, newest, now)
-    written = warehouse.table(PRICES).read(BY_MONTH.count(newest)).join(newest.select(*BAR_KEY, "batch_id"), list(BAR_KEY))
+    winners = newest.select(*BAR_KEY, "batch_id")
+    written = warehouse.table(PRICES).read(BY_MONTH.count(winners)).join(winners, list(BAR_KEY))
     is_inserted = f"(inserted_in > {commit_before}) IS TRUE"
     effects = named(
         inserted_bars=f"count_if({is_inserted})",

@@ -117,10 +117,11 @@ def recommendation_transitions(history: DataFrame) -> DataFrame:
 
 
 def recommendation_backtest(history: DataFrame, prices: DataFrame, trading_days: DataFrame) -> DataFrame:
-    """The daily value of 100 that is spread evenly, at each ``analysis_date``, over the ``buys`` or over ``all`` tickers.
+    """The daily value of 100, spread evenly at each ``analysis_date`` over the ``buys`` or over ``all`` tickers.
 
-    A pick needs an ``adj_close`` in ``prices`` on that very day. Each later bar of it adds its change to the strategy, so
-    a ticker without a bar keeps its last price without being multiplied by the calendar. Without picks the value rests.
+    A pick needs an ``adj_close`` in ``prices`` on that very day. Each later bar of it adds its change to the strategy,
+    so a ticker without a bar keeps its last price without being multiplied by the calendar. Without picks the value
+    rests.
     """
     strategies = "explode(if(recommendation IN ('Buy', 'Strong Buy'), array('buys', 'all'), array('all'))) AS strategy"
     costs = prices.selectExpr("ticker", "date AS analysis_date", "adj_close AS cost")

@@ -60,8 +60,9 @@ def sessions_before(sessions: DataFrame, as_of: date) -> tuple[DataFrame, bool]:
     """
     known = sessions.where(f"date < {literal(as_of)}").select("date")
     last = sessions.selectExpr("max(date)").first()[0] or EMPTY_CALENDAR_END
-    beyond = sessions.sparkSession.range(1, (as_of - last).days).selectExpr(f"date_add({literal(last)}, int(id)) AS date")
-    is_stale = any((last + timedelta(days)).weekday() < 5 for days in range(1, (as_of - last).days))
+    gap = (as_of - last).days
+    beyond = sessions.sparkSession.range(1, gap).selectExpr(f"date_add({literal(last)}, int(id)) AS date")
+    is_stale = any((last + timedelta(days)).weekday() < 5 for days in range(1, gap))
     return known.union(beyond.where("weekday(date) < 5")), is_stale
 
 

@@ -30,7 +30,7 @@ def with_known_ticker(rows: DataFrame, dimension: DataFrame) -> DataFrame:
 
 
 def constraints_of(table: str, columns: list[str]) -> list[Constraint]:
-    """The rules that ``table`` sets for new rows that bring ``columns``. The foreign key, if they are under it, is last."""
+    """The rules that ``table`` sets for new rows that bring ``columns``. The foreign key, if any, comes last."""
     schema, rules = SCHEMAS[table], []
     for column in (name for name in schema if name in columns):
         if column in REQUIRED_COLUMNS[table]:
@@ -58,7 +58,9 @@ def storable(rows: DataFrame, table: str) -> DataFrame:
 
 def first_violation(rows: DataFrame, table: str) -> str:
     """An expression for the first rule of ``table`` that a row breaks, such as ``date: not_null``; null if none."""
-    return first_match({f"{rule.column}: {rule.violation}": rule.broken for rule in constraints_of(table, rows.columns)})
+    return first_match(
+        {f"{rule.column}: {rule.violation}": rule.broken for rule in constraints_of(table, rows.columns)}
+    )
 
 
 def refused(rows: DataFrame, table: str) -> DataFrame:

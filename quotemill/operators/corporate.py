@@ -14,8 +14,8 @@ from quotemill.functions.sql import first_match, named, with_columns
 from quotemill.operators.ordering import newest_per_key
 from quotemill.sources.schemas import BAR_KEY
 
-# The splits that bars alone can reveal, as new shares per old one; a reverse split is the reciprocal. Ratios nearer to 1
-# are left out, because an ordinary bad day looks the same.
+# The splits that bars alone can reveal, as new shares per old one; a reverse split is the reciprocal. Ratios nearer to
+# 1 are left out, because an ordinary bad day looks the same.
 SPLIT_RATIOS = (2, 3, 4, 5, 10)
 YIELD_DAYS = 365
 
@@ -51,7 +51,9 @@ def with_split_like_ratio(priced: DataFrame) -> DataFrame:
     The three closes before must lie within a tenth of the last of them. So must, in the old shares, the bar's open, its
     close and the next two closes. Thus neither a fall during the day nor an error of one or two bars is split-like.
     """
-    sides = {"old": [earlier("close", n) for n in (1, 2, 3)], "new": ["open", "close", later("close"), later("close", 2)]}
+    sides = {
+        "old": [earlier("close", n) for n in (1, 2, 3)], "new": ["open", "close", later("close"), later("close", 2)]
+    }
     bounds = {
         f"_{side}_{bound}": f"if({' + '.join(values)} IS NULL, NULL, {bound}({', '.join(values)}))"
         for side, values in sides.items()
@@ -59,7 +61,8 @@ def with_split_like_ratio(priced: DataFrame) -> DataFrame:
     }
 
     def is_steady(side: str, new: int = 1, old: int = 1) -> str:
-        return f"{10 * new} * _{side}_least >= {9 * old} * _last AND {10 * new} * _{side}_greatest <= {11 * old} * _last"
+        least, greatest = f"{10 * new} * _{side}_least", f"{10 * new} * _{side}_greatest"
+        return f"{least} >= {9 * old} * _last AND {greatest} <= {11 * old} * _last"
 
     terms = [pair for ratio in SPLIT_RATIOS for pair in ((ratio, 1), (1, ratio))]
     cases = " ".join(f"WHEN {is_steady('new', new, old)} THEN {new} / {old}" for new, old in terms)
@@ -75,7 +78,7 @@ def revealed_splits(bars: DataFrame) -> DataFrame:
 
 
 def split_audit(bars: DataFrame, notices: DataFrame) -> DataFrame:
-    """Each announced split as ``applied``, ``not_in_prices`` or ``no_bars``, and the ``unexplained`` split-like bars."""
+    """Announced splits as ``applied``, ``not_in_prices`` or ``no_bars``, and ``unexplained`` split-like bars."""
     announced, figures = announced_splits(bars, notices), ("ratio", "observed_ratio")
     status = first_match({"no_bars": "observed_ratio IS NULL", "applied": "applies"}, "not_in_prices")
     unexplained = revealed_splits(bars).join(announced.where("applies"), list(BAR_KEY), "left_anti")
@@ -109,8 +112,8 @@ def split_adjusted_prices(bars: DataFrame, notices: DataFrame | None = None) ->
 def total_return_prices(bars: DataFrame, notices: DataFrame) -> DataFrame:
     """For each positive close: its ``dividend``, ``total_return``, a truly adjusted close, and the year's yield.
 
-    A payment belongs to the first bar from its ex-date on, and is ignored on a ticker's first bar. ``adj_close`` ends at
-    the last close and moves with the total return, as if every payment had bought more shares.
+    A payment belongs to the first bar from its ex-date on, and is ignored on a ticker's first bar. ``adj_close`` ends
+    at the last close and moves with the total return, as if every payment had bought more shares.
     """
     payments = standing_notices(notices, "dividend").where("cash_amount > 0")
     restated = _with_list(split_adjusted_prices(bars, notices).where("close > 0"), payments, "ex_date", "cash_amount")
@@ -119,7 +122,8 @@ def total_return_prices(bars: DataFrame, notices: DataFrame) -> DataFrame:
         with_columns(restated, before=earlier("date"), previous=earlier("restated_close")),
         dividend=f"aggregate({due}, 0D, (total, payment) -> total + payment.cash_amount) / split_factor",
     )
-    bought = f"sum(log1p(dividend / restated_close)) OVER ({BACKWARDS} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    afterwards = f"{BACKWARDS} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    bought = f"sum(log1p(dividend / restated_close)) OVER ({afterwards})"
     long_ago = f"PARTITION BY ticker ORDER BY date RANGE BETWEEN UNBOUNDED PRECEDING AND {YIELD_DAYS} PRECEDING"
     this_year = f"{so_far('sum(dividend)')} - coalesce(sum(dividend) OVER ({long_ago}), 0)"
     return paid.selectExpr(

@@ -76,7 +76,9 @@ def price_revisions(extracts: DataFrame) -> DataFrame:
     values, and a run that goes on across the seam between two slices is then made one version.
     """
     delivered = with_stored_prices(extract_deliveries(extracts).distinct())
-    sliced = sorted_into_slices(delivered.selectExpr(*BAR_KEY, *VERSION, f"{struct(BAR_VALUES)} AS bar"), BAR_KEY + VERSION)
+    sliced = sorted_into_slices(
+        delivered.selectExpr(*BAR_KEY, *VERSION, f"{struct(BAR_VALUES)} AS bar"), BAR_KEY + VERSION
+    )
     in_slice = f"PARTITION BY {', '.join(_SLICE)}"
     in_order = f"OVER ({in_slice} ORDER BY _row)"
     placed = with_columns(

@@ -4,9 +4,9 @@ This is locality-sensitive hashing (Andoni et al., "Practical and Optimal LSH fo
 *deal*, random projections sort the members so that similar ones tend to lie together, that order is cut into buckets of
 bounded size, and the members of a bucket are compared exactly. Deals are repeated until the lists stop improving.
 
-Nothing is fitted or sampled. How many deals it takes depends on the data and is judged from all members' lists: when few
-of the pairs in them were met only once, few better ones are still unmet. Strong structure needs a handful of deals. Pure
-noise is the worst case, where their number grows about with the square root of the market.
+Nothing is fitted or sampled. How many deals it takes depends on the data and is judged from all members' lists: when
+few of the pairs in them were met only once, few better ones are still unmet. Strong structure needs a handful of deals.
+Pure noise is the worst case, where their number grows about with the square root of the market.
 """
 
 from __future__ import annotations

@@ -32,7 +32,9 @@ def _tiles(series: DataFrame, block_tickers: int) -> GroupedData:
     sizes = series.groupBy("industry").agg(*named(blocks=f"ceil(count(*) / {block_tickers:d})"))
     sized = join_summary(series, sizes, ["industry"], spread_by="ticker")
     placed = with_columns(sized, block="pmod(xxhash64(ticker), blocks)")
-    packed = placed.groupBy("industry", "blocks", "block").agg(*named(series="collect_list(struct(ticker, ages, returns))"))
+    packed = placed.groupBy("industry", "blocks", "block").agg(
+        *named(series="collect_list(struct(ticker, ages, returns))")
+    )
     dealt = packed.selectExpr("*", "explode(sequence(0, blocks - 1)) AS other")
     tiled = with_columns(dealt, low_block="least(block, other)", high_block="greatest(block, other)")
     return tiled.groupBy("industry", "low_block", "high_block")

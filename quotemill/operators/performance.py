@@ -57,9 +57,13 @@ def daily_ranks(rows: DataFrame, *names: str) -> DataFrame:
     through one range-partitioned sort together. ``rows`` is read twice and should be stored.
     """
     ranks = dict(enumerate(names or RANKED_BY))
-    stacked = rows.selectExpr(*BAR_KEY, one_row_each({"rank": n, "value": RANKED_BY[name]} for n, name in ranks.items()))
+    stacked = rows.selectExpr(
+        *BAR_KEY, one_row_each({"rank": n, "value": RANKED_BY[name]} for n, name in ranks.items())
+    )
     placed = numbered_within(stacked, ["rank", "date"], [F.desc_nulls_first("value"), "ticker"])
-    return placed.groupBy(*BAR_KEY).agg(*named(**{name: f"min(if(rank = {n}, place, NULL))" for n, name in ranks.items()}))
+    return placed.groupBy(*BAR_KEY).agg(
+        *named(**{name: f"min(if(rank = {n}, place, NULL))" for n, name in ranks.items()})
+    )
 
 
 def with_daily_ranks(rows: DataFrame, *names: str) -> DataFrame:
@@ -93,7 +97,7 @@ def daily_metrics(indicators: DataFrame) -> DataFrame:
 
 
 def fct_daily_performance(indicators: DataFrame, instruments: DataFrame, first_day: date = date.min) -> DataFrame:
-    """The daily mart, or its rows from ``first_day`` on, for which the stored ``indicators`` must cover that whole year.
+    """The daily mart, or its rows from ``first_day`` on. The stored ``indicators`` must cover that whole year.
 
     The wide rows never go through the sort that ranks them; they meet their ranks in one join.
     """

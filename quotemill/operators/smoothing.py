@@ -44,11 +44,13 @@ def with_recursions(rows: DataFrame, **recursions: Recursion) -> DataFrame:
         }
         ends = {f"_ends_{name}": f"collect_list(if(_step = {length}, {name}, NULL)) {before}" for name in alike}
         carried = {
-            name: f"{name} + {weights[name]} * aggregate(_ends_{name}, 0D, (y, own) -> y * {literal(decay**length)} + own)"
+            name: f"{name} + {weights[name]}"
+            f" * aggregate(_ends_{name}, 0D, (y, own) -> y * {literal(decay**length)} + own)"
             for name, (decay, _) in alike.items()
         }
         blocked = with_columns(rows, _block=f"(_bar - 1) div {length}", _step=f"(_bar - 1) % {length} + 1")
-        rows = with_columns(with_columns(with_columns(blocked, **own), **ends), **carried).drop("_block", "_step", *ends)
+        summed = with_columns(with_columns(blocked, **own), **ends)
+        rows = with_columns(summed, **carried).drop("_block", "_step", *ends)
     return rows
 
 

@@ -6,7 +6,8 @@ WITH keys AS (
     SELECT 'market_indices', index_name, date, count(*), count(DISTINCT (close_price, volume)) > 1
     FROM market_indices GROUP BY index_name, date
 )
-SELECT table_name, series_name, date, row_count, row_count - 1 AS surplus_rows, conflicting FROM keys WHERE row_count > 1
+SELECT table_name, series_name, date, row_count, row_count - 1 AS surplus_rows, conflicting
+FROM keys WHERE row_count > 1
 UNION ALL
 SELECT table_name, NULL, NULL, coalesce(sum(row_count), 0)::BIGINT, coalesce(sum(row_count - 1), 0)::BIGINT,
     coalesce(bool_or(conflicting), false)

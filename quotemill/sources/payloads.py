@@ -90,8 +90,8 @@ def _castable_price(text: str) -> str:
 def _typed_bars() -> str:
     """The last bar of each date, with null for every unusable field.
 
-    Usually the dates are distinct and the numerals plain digits, and the whole array is cast in compiled code. Otherwise
-    each bar is first cleared of the texts that a cast would read too generously.
+    Usually the dates are distinct and the numerals plain digits, and the whole array is cast in compiled code.
+    Otherwise each bar is first cleared of the texts that a cast would read too generously.
     """
     no_repeats = "size(array_distinct(_texts.date)) = size(_texts)"
     numerals = ", ".join(f"_texts.quote.{name}" for name in (*PRICE_KEYS, "volume"))

@@ -175,7 +175,7 @@ class Table:
         self.replace(self.read())
 
     def unused_folders(self, *still_needed: Table) -> list[str]:
-        """Data folders that neither this commit nor a ``still_needed`` one uses. Those of running jobs are among them."""
+        """Data folders that neither this commit nor a ``still_needed`` one uses, also those of running jobs."""
         segments = (segment for table in (self, *still_needed) for segment in table._segments)
         used = {segment.path.split("/")[1] for segment in segments if not segment.is_adopted}
         return [f"{self.folder}/data/{name}" for name in self._storage.names(f"{self.folder}/data") if name not in used]

@@ -95,7 +95,7 @@ class Warehouse:
         return rows
 
     def unused_folders(self, name: str) -> list[str]:
-        """A base table's folders that may be removed. Those of the prices that the marts were built from still count."""
+        """A base table's folders that may be removed. Those that the marts were built from are still needed."""
         built_from = self.table(INDICATORS).notes.get("prices") if name == PRICES else None
         return self.table(name).unused_folders(self.table(name, built_from))
 

@@ -44,12 +44,13 @@ def stream_latest_prices(warehouse: Warehouse, landing: str, pace: Pace = DRAIN)
 
 
 def _last_bars(prices: Table, tickers: DataFrame, newest: date) -> DataFrame:
-    """At least the last `FRAME_BARS` staged bars of each ticker. Earlier months are opened only while some lack them."""
+    """At least the last `FRAME_BARS` staged bars of each ticker. Older months are read only if needed."""
     found, last = [], date.max
     for first in (*(date.fromordinal(max(2, newest.toordinal() - days)) for days in REACH_DAYS), date.min):
         found.append(stored(stg_stock_prices(prices.read_since(first, last).join(tickers, "ticker", "left_semi"))))
         bars = reduce(DataFrame.union, found)
-        tickers = stored(tickers.join(bars.groupBy("ticker").count().where(f"count >= {FRAME_BARS}"), "ticker", "left_anti"))
+        complete = bars.groupBy("ticker").count().where(f"count >= {FRAME_BARS}")
+        tickers = stored(tickers.join(complete, "ticker", "left_anti"))
         if first == date.min or tickers.isEmpty():
             return bars
         last = first - timedelta(1)
@@ -78,7 +79,8 @@ def stream_indicators(warehouse: Warehouse, landing: str, pace: Pace = DRAIN) ->
         published = warehouse.table(CURRENT_INDICATORS)
         delivered = stored(extract_deliveries(extracts).groupBy("ticker").agg(*named(newest="max(date)")))
         tickers, newest = delivered.select("ticker"), delivered.selectExpr("max(newest)").first()[0]
-        revised = tickers.join(latest_indicators(_last_bars(warehouse.table(PRICES), tickers, newest)), "ticker", "left")
+        bars = _last_bars(warehouse.table(PRICES), tickers, newest)
+        revised = tickers.join(latest_indicators(bars), "ticker", "left")
         published.append(with_columns(revised, revision=str(published.commit + 1)))
         if published.commit % COMPACT_EVERY == 0:
             published.replace(_newest_revisions(published))

@@ -36,7 +36,8 @@ def stream_rating_changes(
     if not first.exists:
         bars = stg_stock_prices(warehouse.read(PRICES))
         daily = daily_metrics(fct_technical_indicators(bars, run_date or utc_now().date(), windows))
-        first.replace(with_ratings(period_metrics(trailing_period(daily))).unpivot("ticker", RATINGS, "rating", "old_value"))
+        rated = with_ratings(period_metrics(trailing_period(daily)))
+        first.replace(rated.unpivot("ticker", RATINGS, "rating", "old_value"))
 
     def publish(summary: RefreshSummary) -> None:
         current = warehouse.read(PORTFOLIO).unpivot("ticker", RATINGS, "rating", "new_value")

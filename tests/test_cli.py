@@ -95,7 +95,9 @@ def test_reports_are_published_and_served_in_reading_order_from_one_build(spark,
         rows = pq.read_table(sorted((tmp_path / "out" / name).rglob("*.parquet"))).to_pylist()
         assert [row.pop("line_number") for row in rows] == list(range(1, len(rows) + 1))
         assert rows == [row.asDict() for row in served[name]]
-        by_ticker = "place" not in published.columns or name in ("indicator_history", "recent_indicators", "last_sessions")
+        by_ticker = "place" not in published.columns or name in (
+            "indicator_history", "recent_indicators", "last_sessions"
+        )
         order = [
             (lists.index(row.get("list_name")), by_ticker and row.get("ticker", row.get("sector")), row.get("place"))
             for row in rows

@@ -55,12 +55,15 @@ def test_a_missing_sharpe_ratio_outranks_a_negative_one_and_ties_go_by_return(po
 def test_high_risk_lies_strictly_above_the_interpolated_quartile(portfolio):
     shown = ("place", "ticker", "cutoff")
     assert values(reports.high_risk_screen(portfolio(volatility_30d=[None, 2.0, 4.0, 8.0])), *shown) == [(1, "D", 5)]
-    assert values(reports.high_risk_screen(portfolio(volatility_30d=[1.0, 2.0, 3.0, 4.0, 5.0])), *shown) == [(1, "E", 4)]
+    assert values(
+        reports.high_risk_screen(portfolio(volatility_30d=[1.0, 2.0, 3.0, 4.0, 5.0])), *shown
+    ) == [(1, "E", 4)]
 
 
 def test_a_value_on_a_line_is_in_the_lower_quadrant(portfolio):
     mart = portfolio(volatility_30d=[None, 2.0, 9.0], return_20d=[0.01, 0.0, None])
-    assert values(reports.risk_return_quadrants(mart), "ticker", "median_volatility", "high_volatility", "positive_return") == [
+    shown = ("ticker", "median_volatility", "high_volatility", "positive_return")
+    assert values(reports.risk_return_quadrants(mart), *shown) == [
         ("A", 2, False, True),
         ("B", 2, False, False),
         ("C", 2, True, False),
@@ -89,7 +92,9 @@ def test_the_latest_price_is_shown_even_if_it_is_missing_or_its_ticker_inactive(
 
 def test_gains_reach_back_beyond_the_retained_days_but_the_previous_close_does_not(run):
     result = run("gain_loss", raw_stock_prices=history("A", [10, 16, 13], last=date(2022, 6, 28)))
-    assert values(result.drop("ticker")) == [(date(2022, 6, 27), 16, None, 6, 0, 3, 0), (date(2022, 6, 28), 13, 16, 0, 3, 2, 1)]
+    assert values(result.drop("ticker")) == [
+        (date(2022, 6, 27), 16, None, 6, 0, 3, 0), (date(2022, 6, 28), 13, 16, 0, 3, 2, 1)
+    ]
 
 
 def test_the_leaderboard_covers_ninety_days_and_ranks_a_missing_change_first(run):
@@ -156,12 +161,16 @@ def test_a_ticker_is_fetched_again_unless_the_day_brought_one_good_response(run)
 
 def test_a_gap_counts_trading_days_between_clean_bars(run):
     bars = [bar("A", june(17), 1), bar("A", june(20), None), bar("A", june(24), 2), bar("B", june(18), 1), bar("B", june(20), 1)]
-    result = run("missing_sessions", raw_stock_prices=bars, market_indices=calendar(map(june, [17, 18, 20, 21, 24, 25])))
+    result = run(
+        "missing_sessions", raw_stock_prices=bars, market_indices=calendar(map(june, [17, 18, 20, 21, 24, 25]))
+    )
     assert values(result) == [("A", june(18), june(21), 3, 1, 2)]
 
 
 def test_a_run_ends_as_its_last_row_says_and_no_earlier_error_stands_in(run):
-    events = [("FAILED", None, "first"), ("SUCCESS", hour(1), None), ("FAILED", hour(2), None), ("RUNNING", hour(2), None)]
+    events = [
+        ("FAILED", None, "first"), ("SUCCESS", hour(1), None), ("FAILED", hour(2), None), ("RUNNING", hour(2), None)
+    ]
     same = {"job_name": "load", "execution_date": RUN_DATE}
     log = [
         {**same, "id": str(n), "status": status, "created_at": at, "error_message": error, "records_processed": n}
@@ -181,7 +190,9 @@ def test_a_week_can_span_two_months_and_keeps_a_missing_first_open(run):
 
 
 def test_a_period_starts_at_the_last_close_on_or_before_its_first_day(run):
-    bars = [bar("A", RUN_DATE - timedelta(days), close) for days, close in [(0, 12), (29, 1), (30, 8), (61, 9), (99, 0)]]
+    bars = [
+        bar("A", RUN_DATE - timedelta(days), close) for days, close in [(0, 12), (29, 1), (30, 8), (61, 9), (99, 0)]
+    ]
     result = values(run("asof_returns", raw_stock_prices=bars), "lookback_days", "base_close", "return_pct")
     assert result == [(30, 8, 50), (60, 9, 33.33), (90, 0, None), (180, None, None), (365, None, None)]
 
@@ -260,7 +271,9 @@ def test_beta_is_the_slope_over_twenty_common_steps(run):
 def test_the_daily_load_reaches_seven_calendar_days_also_over_a_holiday(run):
     # 19 June is a holiday, so five sessions can reach back eight days.
     bars = [bar("A", june(17), 1), bar("B", june(18), 1), bar("C", june(25), 1)]
-    tables = {"stock_metadata": list(map(instrument, "ABCD")), "market_indices": calendar(map(june, [17, 18, 20, 21, 24, 25]))}
+    tables = {
+        "stock_metadata": list(map(instrument, "ABCD")), "market_indices": calendar(map(june, [17, 18, 20, 21, 24, 25]))
+    }
     result = run("price_freshness", {"as_of": june(26)}, raw_stock_prices=bars, **tables)
     assert values(result.drop("last_date")) == [
         ("A", 5, "backfill", False),

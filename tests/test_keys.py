@@ -94,7 +94,9 @@ def test_an_import_is_refused_if_it_repeats_a_key_or_contradicts_a_stored_row(sp
 @pytest.mark.parametrize("load", [loads.upsert_extracts, loads.insert_missing_bars])
 def test_the_foreign_key_quarantines_bars_of_unknown_tickers(spark, warehouse, faulty, load):
     warehouse.adopt(faulty, METADATA)
-    extracts = frame(spark, "price_extracts", [extract(n, ticker, RUN_DATE, 1.0) for n, ticker in enumerate(["A", "a", None])])
+    extracts = frame(
+        spark, "price_extracts", [extract(n, ticker, RUN_DATE, 1.0) for n, ticker in enumerate(["A", "a", None])]
+    )
     assert load(warehouse, extracts, foreign_key=True) == 1
     assert column(warehouse.read(REJECTED_EXTRACTS), "reason", "extract_id") == ["ticker: unknown", "ticker: not_null"]
     with pytest.raises(QualityFailure, match="does not know Z"):

@@ -152,7 +152,9 @@ def test_a_correction_that_spoils_a_bar_withdraws_it_from_the_indicators(warehou
 def test_a_batch_opens_older_months_only_for_a_ticker_that_needs_them(warehouse, tmp_path, monkeypatch):
     monkeypatch.setattr(prices, "COMPACT_EVERY", 2)
     *past, today = weekdays(500)
-    first = [extract(number, "BUSY", day, 1.0) for number, day in enumerate(past)] + [extract(600, "RARE", past[0], 1.0)]
+    first = [
+        extract(number, "BUSY", day, 1.0) for number, day in enumerate(past)
+    ] + [extract(600, "RARE", past[0], 1.0)]
     landing = land(tmp_path / "in", price_extracts=first)
     prices.stream_indicators(warehouse, landing)
 
