@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import threading
 from collections.abc import Iterator
 
 import pytest
@@ -37,6 +38,23 @@ def as_if_large(spark: SparkSession) -> Iterator[None]:
         yield
 
 
+@pytest.fixture
+def vanishing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Take all shuffle files away again and again, as the loss of executors does."""
+    environment, finished = spark._jvm.org.apache.spark.SparkEnv.get(), threading.Event()
+
+    def lose_shuffle_files() -> None:
+        for _ in range(40):
+            if not finished.wait(0.15):
+                environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+
+    saboteur = threading.Thread(target=lose_shuffle_files)
+    saboteur.start()
+    yield
+    finished.set()
+    saboteur.join()
+
+
 @pytest.fixture
 def warehouse(spark: SparkSession, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))
