@@ -41,6 +41,9 @@ def text_chunks(batches: Iterable[pa.Array], max_bytes: int = CHUNK_BYTES) -> It
         _, starts = np.unique((np.cumsum(sizes) - sizes) // max_bytes, return_index=True)
         for start, stop in zip(starts, [*starts[1:], len(texts)]):
             yield texts[start:stop]
+        # Workers are reused, and would otherwise keep the peak of every operator that they have ever run.
+        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+            pool.release_unused()
 
 
 def parts_of(lists: pa.ListArray) -> Parts:

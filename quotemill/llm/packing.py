@@ -29,11 +29,11 @@ from quotemill.session import stored, working_tables
 ID_TYPE = np.dtype("<u4")
 
 # The more text is encoded together, the more often its words repeat.
-CHUNK_BYTES = 16 * 1024 * 1024
+CHUNK_BYTES = 6 * 1024 * 1024
 WORDS_PER_CALL = 100
 
 # A worker remembers the ids of the first words that it meets, which include the frequent ones, up to this size.
-REMEMBERED_BYTES = 48 * 1024 * 1024
+REMEMBERED_BYTES = 32 * 1024 * 1024
 
 
 class _Encoder:

@@ -13,17 +13,18 @@ from collections import Counter, defaultdict
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from functools import lru_cache
-from itertools import chain, compress
+from itertools import compress, count
 from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from quotemill.functions.sql import literal, named, with_columns
-from quotemill.llm.batches import text_chunks
+from quotemill.llm.batches import Parts, text_chunks
 from quotemill.llm.frames import unwrapped
 from quotemill.llm.label_model import fit_classifier
 from quotemill.llm.lexicon import STEM_MARK, WORD, LexiconAutomaton, Match, plain_form
@@ -33,7 +34,7 @@ STEM_LENGTHS = (4, 5, 6, 7)
 # A text counts towards a term with at most so many uses, and a term is tested only if it has more than that in all.
 USES_PER_TEXT = 3
 REMEMBERED_WORDS = 1 << 18
-TALLY_CHUNK_BYTES = 8 * 1024 * 1024
+TALLY_CHUNK_BYTES = 5 * 1024 * 1024
 
 # How many words on either side of a hit are its context.
 WINDOW = 4
@@ -83,33 +84,43 @@ class Lexicon:
     calibration: Sequence[float] = (2.0, 4.0, 0.0)
 
 
-def _terms(word: str) -> tuple[str, ...]:
-    plain = plain_form(word)
-    return plain, *(plain[:length] + STEM_MARK for length in STEM_LENGTHS if length <= len(plain))
+def _plain_words(texts: pa.Array) -> Parts:
+    numbers: dict[str, int] = defaultdict(count().__next__)
+    codes = [np.fromiter(map(numbers.__getitem__, WORD.findall(text.as_py())), np.int32) for text in texts]
+    owner = np.repeat(np.arange(len(texts), dtype=np.int32), list(map(len, codes)))
+    return Parts(owner, np.concatenate(codes), pa.array(map(plain_form, numbers), pa.string()))
 
 
-def _tally_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _tallies(words: Parts, is_toxic: np.ndarray) -> Iterator[pa.RecordBatch]:
     """Count the uses of each term in clean and toxic texts, and mark the words beside it in toxic ones in two bitmaps."""
-    terms_of = lru_cache(REMEMBERED_WORDS)(_terms)
+    bits = 1 << np.fromiter((crc32(word.encode()) % 63 for word in words.distinct.to_pylist()), np.int64)
+    in_toxic = is_toxic[words.owner]
+    toxic_owner, toxic_code = words.owner[in_toxic], words.code[in_toxic]
+    beside = {
+        side: np.where(np.roll(toxic_owner, shift) == toxic_owner, np.roll(bits[toxic_code], shift), 1)
+        for side, shift in (("left", 1), ("right", -1))
+    }
+    for length in (0, *STEM_LENGTHS):
+        stems = pc.binary_join_element_wise(pc.utf8_slice_codeunits(words.distinct, 0, length), STEM_MARK, "")
+        terms = (stems if length else words.distinct).dictionary_encode()
+        term_of, size = terms.indices.to_numpy(), len(terms.dictionary)
+        pairs, uses = np.unique(words.owner * np.int64(size) + term_of[words.code], return_counts=True)
+        columns = {"term": terms.dictionary}
+        for name, counted in (("clean", ~is_toxic), ("toxic", is_toxic)):
+            weights = np.minimum(uses, USES_PER_TEXT) * counted[pairs // size]
+            columns[name] = np.bincount(pairs % size, weights, size).astype(np.int64)
+        for side, neighbours in beside.items():
+            columns[side] = np.zeros(size, np.int64)
+            np.bitwise_or.at(columns[side], term_of[toxic_code], neighbours)
+        yield pa.record_batch(columns).filter(pc.greater(pc.utf8_length(terms.dictionary), length))
+
+
+def _tally_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        labels = iter(batch["toxic"].to_pylist())
+        labels = batch["toxic"].to_numpy(zero_copy_only=False)
         for texts in text_chunks([batch["text"]], TALLY_CHUNK_BYTES):
-            clean, toxic, left, right = (defaultdict(int) for _ in range(4))
-            for text, is_toxic in zip(texts.to_pylist(), labels):
-                words = list(map(terms_of, WORD.findall(text)))
-                tally = toxic if is_toxic else clean
-                for term, uses in Counter(chain.from_iterable(words)).items():
-                    tally[term] += min(uses, USES_PER_TEXT)
-                if is_toxic:
-                    bits = [1, *(1 << crc32(terms[0].encode()) % 63 for terms in words), 1]
-                    for terms, before, after in zip(words, bits, bits[2:]):
-                        for term in terms:
-                            left[term] |= before
-                            right[term] |= after
-            seen = list(clean.keys() | toxic.keys())
-            tallies = {"clean": clean, "toxic": toxic, "left": left, "right": right}
-            columns = {name: pa.array(map(tally.get, seen), pa.int64()).fill_null(0) for name, tally in tallies.items()}
-            yield pa.record_batch({"term": pa.array(seen, pa.string()), **columns})
+            is_toxic, labels = np.split(labels, [len(texts)])
+            yield from _tallies(_plain_words(texts), is_toxic)
 
 
 def _telling_terms(vocabulary: DataFrame, toxic_share: float, min_precision: float, max_terms: int) -> dict[str, float]:
@@ -192,14 +203,14 @@ class _Reader:
     """Finds and weighs the hits of texts."""
 
     def __init__(self, lexicon: Lexicon):
-        self._lexicon = lexicon
-        self._automaton = LexiconAutomaton(lexicon.weights)
-        self._confusable = Counter(lexicon.lookalikes.values())
-        self._match = lru_cache(REMEMBERED_WORDS)(self._look_up)
-
-    def _look_up(self, word: str) -> Match | None:
-        plain = plain_form(word)
-        return None if plain in self._lexicon.lookalikes else self._automaton.match(plain)
+        automaton = LexiconAutomaton(lexicon.weights)
+
+        @lru_cache(REMEMBERED_WORDS)
+        def match(word: str) -> Match | None:
+            plain = plain_form(word)
+            return None if plain in lexicon.lookalikes else automaton.match(plain)
+
+        self._lexicon, self._match, self._confusable = lexicon, match, Counter(lexicon.lookalikes.values())
 
     def _weigh(self, words: list[re.Match], place: int, is_quoted: bool) -> dict:
         word = words[place]
