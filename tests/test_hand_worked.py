@@ -128,7 +128,7 @@ def test_schema_limits_count_code_points_and_rounded_prices(run):
 
 
 def test_copies_deliveries_batches_and_values_of_a_key_are_counted_apart(run):
-    rows = [extract(number, "A", RUN_DATE, close, batch_id=number // 3) for number, close in enumerate([0.0, -0.0, None, 1.0])]
+    rows = [extract(n, "A", RUN_DATE, close, batch_id=n // 3) for n, close in enumerate([0.0, -0.0, None, 1.0])]
     result = run("duplicate_keys", price_extracts=[*rows, rows[0], *[extract(9, None, RUN_DATE, 1.0)] * 2])
     assert values(result) == [("A", RUN_DATE, 5, 4, 2, 3)]
 
@@ -160,7 +160,8 @@ def test_a_ticker_is_fetched_again_unless_the_day_brought_one_good_response(run)
 
 
 def test_a_gap_counts_trading_days_between_clean_bars(run):
-    bars = [bar("A", june(17), 1), bar("A", june(20), None), bar("A", june(24), 2), bar("B", june(18), 1), bar("B", june(20), 1)]
+    bars = [bar("A", june(17), 1), bar("A", june(20), None), bar("A", june(24), 2)]
+    bars += [bar("B", june(18), 1), bar("B", june(20), 1)]
     result = run(
         "missing_sessions", raw_stock_prices=bars, market_indices=calendar(map(june, [17, 18, 20, 21, 24, 25]))
     )
