@@ -76,7 +76,7 @@ def _net(points: np.ndarray, scale: float) -> np.ndarray:
 
 
 def build_tree(ids: np.ndarray, weights: np.ndarray, vectors: np.ndarray) -> CoverTree:
-    """Split each node by a net at the next power of two below its radius; levels that would split nothing are left out."""
+    """Split each node by a net at the next power of two below its radius. Levels that split nothing are left out."""
     unit, order = directions(vectors), np.arange(len(vectors))
     spans, families, radii = [(0, len(vectors))], [], []
     for node, (start, size) in enumerate(spans):

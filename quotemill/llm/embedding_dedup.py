@@ -39,7 +39,7 @@ def _distinct_vectors(rows: DataFrame, store: Store) -> tuple[DataFrame, DataFra
 
 
 def _assign(members: pa.Table, centres: pa.Table) -> pa.Table:
-    """Move each member to the cell of its nearest centre. Ties go by a hash of both, so that every cell can be split."""
+    """Move each member to the cell of its nearest centre. Ties go by a hash of both, so every cell can be split."""
     points, pivots = directions(matrix(members["vector"])), directions(matrix(centres["vector"]))
     distances = chord(points @ pivots.T)
     jitter = (members["draw"].to_numpy()[:, None] * (centres["child"].to_numpy() | 1)) / 2.0**63 * SLACK
@@ -81,7 +81,8 @@ def _descend(pairs: DataFrame, cells: DataFrame, threshold: float) -> DataFrame:
     squares = "zip_with(a_child.centre, b_child.centre, (x, y) -> (x - y) * (x - y))"
     apart = f"sqrt(aggregate({squares}, 0D, (total, square) -> total + square))"
     reach = f"a_child.radius + b_child.radius + {literal(float(chord(threshold)) + SLACK)}"
-    near = pairs.where(f"(a <> b OR a_child.cell <= b_child.cell) AND (a_child.cell = b_child.cell OR {apart} <= {reach})")
+    each_once = pairs.where("a <> b OR a_child.cell <= b_child.cell")
+    near = each_once.where(f"a_child.cell = b_child.cell OR {apart} <= {reach}")
     return near.selectExpr("a_child.cell AS a", "b_child.cell AS b")
 
 
@@ -161,11 +162,11 @@ def _list_pairs(left: CoverTree, right: CoverTree, threshold: float) -> Iterator
 def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.9, tree_size: int = TREE_SIZE) -> DataFrame:
     """Link all rows whose ``embedding`` have a cosine of ``threshold`` or more, in double precision.
 
-    Gives each row's ``vec_id``, ``n_links`` (the other rows linked with it), ``component_id`` (the least id that a chain
-    of links reaches) and ``kept``, which is true for one row of each group. No pair becomes a row.
+    Gives each row's ``vec_id``, ``n_links`` (the other rows linked with it), ``component_id`` (the least id that a
+    chain of links reaches) and ``kept``, which is true for one row of each group. No pair becomes a row.
 
-    A vector that is null, empty or zero, or holds a null or non-finite number, links with nothing and is kept. So do
-    vectors of different lengths with each other. Repeated rows are linked like any copies, and one is kept. A row
+    A vector that is null, empty or zero, or holds a null or non-finite number, links with nothing and is kept.
+    Vectors of different lengths are never linked. Repeated rows are linked like any copies, and one is kept. A row
     without an id is the first of its group only if none there has one; ``component_id`` is then null. Other columns
     are ignored, and no rows give no rows.
     """

@@ -26,12 +26,13 @@ GIVEN_NAMES = """ahmed alejandro alice ana andrea andreas andrew anna anne antho
     maria marie marta martin mary maría matthew michael michel miguel mohammed monika nancy nathalie nicolas olivia
     pablo patricia paul pedro peter petra philippe pierre priya richard robert sabine sarah sophie stefan steven susan
     thomas ursula wei william wolfgang"""
-FAMILY_NAMES = """anderson becker bernard brown chen clark davis doe dubois dupont durand fernández fischer garcia garcía
-    gonzález harris hernández hoffmann jackson johnson jones khan kim kumar lee lefebvre leroy lewis lópez martin
+FAMILY_NAMES = """anderson becker bernard brown chen clark davis doe dubois dupont durand fernández fischer garcia
+    garcía gonzález harris hernández hoffmann jackson johnson jones khan kim kumar lee lefebvre leroy lewis lópez martin
     martínez meyer miller moore moreau müller nguyen patel petit pérez robinson rodríguez schmidt schneider schulz singh
     smith sánchez taylor thompson wagner walker wang weber williams wilson zhang"""
-NOT_PERSONS = """airport avenue bank center church city college company corporation county foundation group hospital hotel
-    inc institute island lake licence license ltd museum park prize public river road school states street university"""
+NOT_PERSONS = """airport avenue bank center church city college company corporation county foundation group hospital
+    hotel inc institute island lake licence license ltd museum park prize public river road school states street
+    university"""
 TITLES = "mr mrs ms miss dr prof herr frau mme monsieur madame sr sra señor señora"
 OPENERS = "a an and ask but by call contact dear email for from hello hi if in meet on please thanks the to when with"
 

@@ -116,8 +116,8 @@ def _near_repeats(entries: DataFrame, max_edits: int, tile_lines: int, store: St
     tiles, stripes = f"ceil(crowd / {tile_lines})", "coalesce(stripes, 1)"
 
     def spread(side: DataFrame, own: str, own_count: str, every: str, every_count: str) -> DataFrame:
-        cell = [f"pmod(xxhash64(row, line_no), {own_count}) AS {own}", f"explode(sequence(0, {every_count} - 1)) AS {every}"]
-        return look_up(side, grids, "bucket", "left").selectExpr("bucket", *ENTRY, *cell)
+        cell = {own: f"pmod(xxhash64(row, line_no), {own_count})", every: f"explode(sequence(0, {every_count} - 1))"}
+        return look_up(side, grids, "bucket", "left").select("bucket", *ENTRY, *named(**cell))
 
     same_cell = " AND ".join(f"{key} = earlier_{key}" for key in ("bucket", "stripe", "tile"))
     found = spread(probes, "stripe", stripes, "tile", tiles).join(

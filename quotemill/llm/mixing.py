@@ -21,7 +21,7 @@ from quotemill.session import Store, stored, working_tables
 WORD = r"[^\x20\x09-\x0D]+"
 
 # A source's name as a key that is never null, so that documents without a source form a queue too.
-QUEUE = "coalesce('=' || {source}, '')"
+QUEUE = "coalesce('=' || source, '')"
 
 
 @dataclass(frozen=True)
@@ -103,9 +103,9 @@ def mix_sources(
     if max_epochs < 1:
         raise ValueError("max_epochs must be at least 1")
     rows = keyed(docs)
-    size = f"bigint(coalesce(regexp_count(doc.text, {literal(WORD)}), 0))"
-    sizes = stored(rows.select("row", "doc.doc_id", "doc.source", *named(queue=QUEUE.format(source="doc.source"), size=size)))
-    weighed = weights.where("weight > 0").groupBy(*named(queue=QUEUE.format(source="source"))).sum("weight")
+    size = f"bigint(coalesce(regexp_count(doc.text, {literal(WORD)}), 0)) AS size"
+    sizes = stored(with_columns(rows.selectExpr("row", "doc.doc_id", "doc.source", size), queue=QUEUE))
+    weighed = weights.where("weight > 0").groupBy(*named(queue=QUEUE)).sum("weight")
     totals = sizes.groupBy("queue").agg(*named(source_size="sum(size)", ceiling=f"{max_epochs} * sum(size)"))
     with working_tables(docs.sparkSession) as store:
         sources = store(totals.join(weighed.toDF("queue", "weight"), "queue", "left").fillna({"weight": 0}))

@@ -1,13 +1,15 @@
 """Near-duplicate documents, by b-bit MinHash.
 
-1. One pass sketches every text. Documents with equal shingle sets are linked to their first and set aside.
-2. Sets that share a band's bucket are *candidates*. Chains of candidates form *neighbourhoods*, found from one link per
-   member of a bucket. Only the texts of their members are read again.
-3. Tasks work through *tiles* of a neighbourhood, of bounded size. They estimate each candidate pair from its packed
-   bits, confirm the plausible ones on full sets, skip those that are connected already, and emit a spanning forest.
-
-No pair ever becomes a row. A neighbourhood too large for one tile is first linked along a chain of overlapping tiles,
-which joins up its bulk in linear time. Only the members left outside then meet all their other candidates.
+1. One pass sketches every text. Documents with equal shingle sets are linked to their first and set aside. 2. Sets that
+share a band's bucket are *candidates*. A crowded bucket mostly holds pages of one template, so those of its members
+leave it that have too many shingles of their own to be linked with any other. 3. Chains of candidates form
+*neighbourhoods*, found from one link per member of a bucket. They are cut into blocks of bounded size, with the members
+of a bucket side by side. 4. A task takes a *tile* of one or two blocks. It estimates each candidate pair from its
+packed bits, confirms the plausible ones on full sets, skips those that are connected already, and emits a spanning
+forest.
+
+No pair ever becomes a row. A neighbourhood of many blocks is first linked along a chain of overlapping tiles, which
+joins up its bulk in linear time. Only the members that are then outside their bucket's bulk meet all the rest of it.
 """
 
 from __future__ import annotations
@@ -18,13 +20,13 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.functions.sql import named, with_columns
 from quotemill.llm.batches import list_column, matrix, text_chunks
 from quotemill.llm.components import LINKS, components, duplicates
-from quotemill.llm.frames import keyed, look_up
+from quotemill.llm.frames import keyed, look_up, running_total
 from quotemill.llm.sketches import MinHash, shingle_sets
 from quotemill.session import Store, stored, working_tables
 
@@ -33,6 +35,9 @@ from quotemill.session import Store, stored, working_tables
 BLOCK_LOAD = 500_000
 MEMBER_LOAD = 1_000
 
+# From this many members on, counting their shingles is cheaper than letting them all meet.
+CROWDED_BUCKET = 16
+
 
 @dataclass(frozen=True)
 class _Linker:
@@ -42,7 +47,7 @@ class _Linker:
     threshold: Fraction
     minhash: MinHash
 
-    def _is_similar(self, common: np.ndarray | int, both_sizes: np.ndarray | int) -> np.ndarray | bool:
+    def is_similar[T: (int, np.ndarray, Column)](self, common: T, both_sizes: T) -> T:
         return common * self.threshold.denominator >= (both_sizes - common) * self.threshold.numerator
 
     def spanning_links(self, tile: pa.Table) -> pa.Table:
@@ -58,13 +63,13 @@ class _Linker:
         component, in_member = known.copy(), np.zeros(len(holders), bool)
         for member in range(1, len(sets)):
             most_in_common = np.minimum(n_shared[:member], n_shared[member])
-            is_possible = self._is_similar(most_in_common, sizes[:member] + sizes[member])
+            is_possible = self.is_similar(most_in_common, sizes[:member] + sizes[member])
             others = np.flatnonzero(is_possible & (component[:member] != component[member]))
             others = others[(buckets[others] == buckets[member]).any(axis=1)]
             others = others[self.minhash.estimate(signatures[others], signatures[member]) >= least_estimate]
             in_member[shared[member]] = True
             for other in others.tolist():
-                if component[other] != component[member] and self._is_similar(
+                if component[other] != component[member] and self.is_similar(
                     np.count_nonzero(in_member[shared[other]]), sizes[member] + sizes[other]
                 ):
                     component[component == component[member]] = component[other]
@@ -87,11 +92,12 @@ def _sketch(rows: DataFrame, linker: _Linker) -> DataFrame:
     return rows.select("row", "doc.doc_id", sketched("doc.text").alias("sketch")).select("row", "doc_id", "sketch.*")
 
 
-def _link(rows: DataFrame, members: DataFrame, linker: _Linker) -> DataFrame:
-    """Send each of the stored ``members`` with its text to its ``tiles``, and find the links there."""
-    texts = look_up(rows.select("row", "doc.text"), members, "row")
+def _link(rows: DataFrame, sketches: DataFrame, members: DataFrame, linker: _Linker, store: Store) -> DataFrame:
+    """Send each member with its text to its ``tiles``, and find the links there that join another ``component``."""
+    described = sketches.select("row", "buckets", "signature").join(members.select("row", "component", "tiles"), "row")
+    texts = look_up(rows.select("row", "doc.text"), store(described), "row")
     dealt = texts.selectExpr("explode(tiles) AS tile", "component", "buckets", "signature", "text")
-    return dealt.groupBy("tile").applyInArrow(lambda tile: linker.spanning_links(tile), LINKS)
+    return store(dealt.groupBy("tile").applyInArrow(lambda tile: linker.spanning_links(tile), LINKS))
 
 
 def _to_first(rows: DataFrame, keys: list[str], store: Store) -> DataFrame:
@@ -100,29 +106,62 @@ def _to_first(rows: DataFrame, keys: list[str], store: Store) -> DataFrame:
     return look_up(rows, store(firsts), keys).where("row > parent").selectExpr("row AS node", "parent")
 
 
-def _in_blocks(members: DataFrame, keys: list[str], block_load: int, store: Store) -> DataFrame:
-    """Deal the stored members with equal ``keys`` evenly to as many ``blocks`` as their load needs."""
-    needed = members.groupBy(*keys).agg(*named(blocks=f"least(count(*), ceil(sum(load) / {block_load}))"))
-    counted = look_up(members, store(needed.where("blocks > 1")), keys, "left").fillna({"blocks": 1})
-    return with_columns(counted, block="pmod(xxhash64(row), blocks)")
-
-
-def _remaining_tiles(crowded: DataFrame, found: DataFrame, block_load: int, store: Store) -> DataFrame:
-    """Tiles in which each member outside its neighbourhood's largest component meets all that share a bucket with it."""
-    joined = look_up(crowded, store(components(found)).withColumnRenamed("node", "row"), "row", "left")
-    labelled = store(with_columns(joined, component="coalesce(parent, row)").drop("parent", "blocks", "block", "tiles"))
-    sizes = labelled.groupBy("neighbourhood", "component").count()
-    largest = sizes.groupBy("neighbourhood").agg(*named(bulk="max(struct(count, component)).component"))
-    sided = with_columns(look_up(labelled, store(largest), "neighbourhood"), in_bulk="component = bulk")
-    dealt = _in_blocks(sided, ["neighbourhood", "in_bulk"], block_load, store)
-    members = store(with_columns(dealt, block="xxhash64(neighbourhood, in_bulk, block)"))
-    entries = members.selectExpr("row", "block", "in_bulk", "explode(buckets) AS bucket")
-    hosts = store(entries.selectExpr("bucket", "block AS host", "in_bulk AS host_in_bulk").distinct())
-    visits = look_up(entries, hosts.where("NOT host_in_bulk"), "bucket").union(
-        look_up(entries.where("NOT in_bulk"), hosts.where("host_in_bulk"), "bucket")
+def _own_shingles(rows: DataFrame, linker: _Linker) -> DataFrame:
+    """How many of each text's shingles no other of these texts has."""
+
+    @F.arrow_udf("array<bigint>")
+    def shingles(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in text_chunks(batches):
+            yield pa.array([one.view(np.int64) for one in shingle_sets(texts, linker.shingle_words)])
+
+    held = rows.select("row", F.explode(shingles("doc.text")).alias("shingle"))
+    holders = held.groupBy("shingle").agg(*named(row="min(row)", holders="count(*)"))
+    return holders.where("holders = 1").groupBy("row").agg(*named(n_own="count(*)"))
+
+
+def _candidates(rows: DataFrame, sets: DataFrame, linker: _Linker, store: Store) -> DataFrame:
+    """Each ``row`` with each ``bucket`` in which it may find a near duplicate.
+
+    In a crowded bucket a text has at best all but its own shingles in common with another, which is no smaller than
+    the smallest there. If even that is not similar enough, it has nothing to find.
+    """
+    entries = sets.selectExpr("row", "n_shingles", "explode(buckets) AS bucket")
+    crowds = entries.groupBy("bucket").agg(*named(crowd="count(*)", smallest="min(n_shingles)"))
+    shared = store(look_up(entries, store(crowds.where("crowd > 1")), "bucket"))
+    in_crowds = store(shared.where(f"crowd >= {CROWDED_BUCKET}").select("row").distinct())
+    counted = look_up(shared, store(_own_shingles(look_up(rows, in_crowds, "row"), linker)), "row", "left")
+    common = F.expr("n_shingles - coalesce(n_own, 0)")
+    is_hopeful = linker.is_similar(common, F.col("n_shingles") + F.greatest(common, "smallest"))
+    return store(counted.where((F.col("crowd") < CROWDED_BUCKET) | is_hopeful).select("row", "bucket"))
+
+
+def _neighbourhoods(candidates: DataFrame, store: Store) -> DataFrame:
+    """Each candidate's ``neighbourhood``, and its ``leader``: the first row of all its buckets."""
+    chained = store(_to_first(candidates, ["bucket"], store))
+    leaders = chained.union(chained.select("parent", "parent")).groupBy("node").agg(*named(leader="min(parent)"))
+    joined = leaders.join(components(chained), "node", "left")
+    return store(joined.selectExpr("node AS row", "coalesce(parent, node) AS neighbourhood", "leader"))
+
+
+def _in_blocks(members: DataFrame, order: list[str], block_load: int, store: Store) -> DataFrame:
+    """Cut each neighbourhood, in the given order, into blocks that count from 0."""
+    filled = running_total(members, ["neighbourhood"], [*order, "row"], "load", "filled", store)
+    return filled.selectExpr(*members.columns, f"(filled - load) DIV {block_load} AS block")
+
+
+def _remaining_tiles(candidates: DataFrame, members: DataFrame, store: Store) -> DataFrame:
+    """Tiles in which each of the stored members outside a bucket's largest component meets the rest of that bucket."""
+    placed = members.selectExpr("row", "component", "xxhash64(neighbourhood, block) AS block")
+    entries = look_up(candidates, placed, "row")
+    parts = entries.groupBy("bucket", "component").count()
+    largest = parts.groupBy("bucket").agg(*named(bulk="max(struct(count, component)).component", parts="count(*)"))
+    divided = look_up(entries, store(largest.where("parts > 1")), "bucket")
+    hosts = store(divided.groupBy("bucket", *named(host="block")).agg(*named(has_outsider="any(component <> bulk)")))
+    visits = look_up(divided, hosts.where("has_outsider"), "bucket").union(
+        look_up(divided.where("component <> bulk"), hosts.where("NOT has_outsider"), "bucket")
     )
     tiles = visits.groupBy("row").agg(*named(tiles="collect_set(xxhash64(least(block, host), greatest(block, host)))"))
-    return store(members.join(tiles, "row"))
+    return members.join(tiles, "row")
 
 
 def near_duplicates(
@@ -164,17 +203,20 @@ def _find(rows: DataFrame, linker: _Linker, block_load: int) -> tuple[DataFrame,
         filled = sketches.where("n_shingles > 0")
         copies = store(_to_first(filled, ["high", "low"], store))
         sets = look_up(filled, copies.selectExpr("node AS row"), "row", "left_anti")
-        chains = components(store(_to_first(sets.selectExpr("row", "explode(buckets) AS bucket"), ["bucket"], store)))
-        neighbours = store(chains.union(chains.select("parent", "parent").distinct()).toDF("row", "neighbourhood"))
-        described = look_up(sketches, neighbours, "row").selectExpr(
-            "row", "neighbourhood", "buckets", "signature", "row AS component", f"n_shingles + {MEMBER_LOAD} AS load"
-        )
-        own_and_next = "sequence(greatest(block - 1, 0), greatest(least(block, blocks - 2), 0))"
-        dealt = _in_blocks(store(described), ["neighbourhood"], block_load, store)
-        members = with_columns(dealt, tiles=f"transform({own_and_next}, tile -> xxhash64(neighbourhood, tile))")
-        links = store(_link(rows, members, linker))
-        crowded = members.where("blocks > 2")
-        if not crowded.isEmpty():
-            links = links.union(store(_link(rows, _remaining_tiles(crowded, links, block_load, store), linker)))
+        candidates = _candidates(rows, sets, linker, store)
+        loads = sketches.selectExpr("row", f"n_shingles + {MEMBER_LOAD} AS load")
+        members = look_up(loads, _neighbourhoods(candidates, store), "row")
+
+        own_and_previous = "transform(sequence(greatest(block - 1, 0), block), tile -> xxhash64(neighbourhood, tile))"
+        blocks = store(_in_blocks(members, ["leader"], block_load, store))
+        links = _link(rows, sketches, with_columns(blocks, component="row", tiles=own_and_previous), linker, store)
+        large = store(blocks.where("block > 1").select("neighbourhood").distinct())
+        if not large.isEmpty():
+            joined = look_up(members, large, "neighbourhood").join(
+                components(links).toDF("row", "parent"), "row", "left"
+            )
+            labelled = store(with_columns(joined, component="coalesce(parent, row)"))
+            blocks = store(_in_blocks(labelled, ["parent", "leader"], block_load, store))
+            links = links.union(_link(rows, sketches, _remaining_tiles(candidates, blocks, store), linker, store))
         later = duplicates(links.union(copies), sketches.selectExpr("row", "doc_id AS id"), store)
         return stored(sketches.select("row", "doc_id", "n_shingles")), later

@@ -104,7 +104,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, max_tokens: int, end_id:
 
 
 def best_fit(lengths: list[int], capacity: int) -> tuple[np.ndarray, np.ndarray]:
-    """Put each item in turn into the fullest bin with room. Gives its bin, named by the first item there, and offset."""
+    """Put each item in turn into the fullest bin with room. Gives its bin (the first item there) and offset."""
     rooms: list[tuple[int, int]] = []
     bins, offsets = np.zeros(len(lengths), np.int64), np.zeros(len(lengths), np.int64)
     for item, length in enumerate(lengths):

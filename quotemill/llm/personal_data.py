@@ -137,8 +137,8 @@ def redact(found: DataFrame) -> DataFrame:
     """Replace the spans of `find_personal_data` in ``text`` by tags such as ``<EMAIL>``. Null stays null."""
     pieces = (
         "aggregate(spans, struct('' AS done, 0 AS reached), (so_far, span) -> struct("
-        " so_far.done || substr(text, so_far.reached + 1, span.start - so_far.reached) || '<' || upper(span.kind) || '>'"
-        " AS done, greatest(so_far.reached, span.`end`) AS reached),"
+        " so_far.done || substr(text, so_far.reached + 1, span.start - so_far.reached)"
+        " || '<' || upper(span.kind) || '>' AS done, greatest(so_far.reached, span.`end`) AS reached),"
         " so_far -> so_far.done || substr(text, so_far.reached + 1))"
     )
     return with_columns(found, text=pieces).drop("spans")

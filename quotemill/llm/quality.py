@@ -139,7 +139,9 @@ def quality_ledger(docs: DataFrame, rules: Mapping[str, str] = RULES) -> DataFra
 
 def apply_policy(ledger: DataFrame, policy: Policy = STANDARD, rules: Mapping[str, str] = RULES) -> DataFrame:
     """Add the verdict ``kept``, and the version of the ``policy`` that gave it."""
-    return with_columns(ledger, kept=f"failure_bits & {policy_mask(policy, rules)}L = 0", policy=literal(policy.version))
+    return with_columns(
+        ledger, kept=f"failure_bits & {policy_mask(policy, rules)}L = 0", policy=literal(policy.version)
+    )
 
 
 def rule_ablations(

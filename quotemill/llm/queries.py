@@ -50,7 +50,9 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 def token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's bytes and byte-level BPE tokens, and whether it is over a limit of 512 tokens."""
     counted = count_tokens(read_table(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.json"))
-    return counted.selectExpr("doc_id", f"{TEXT_BYTES} AS n_bytes", "n_tokens", f"n_tokens > {TOKEN_LIMIT} AS over_limit")
+    return counted.selectExpr(
+        "doc_id", f"{TEXT_BYTES} AS n_bytes", "n_tokens", f"n_tokens > {TOKEN_LIMIT} AS over_limit"
+    )
 
 
 def quality_rules(spark: SparkSession, folder: str) -> DataFrame:

@@ -92,7 +92,7 @@ def _plain_words(texts: pa.Array) -> Parts:
 
 
 def _tallies(words: Parts, is_toxic: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """Count the uses of each term in clean and toxic texts, and mark the words beside it in toxic ones in two bitmaps."""
+    """Count each term's uses in clean and toxic texts, and mark its neighbours in toxic ones in two bitmaps."""
     bits = 1 << np.fromiter((crc32(word.encode()) % 63 for word in words.distinct.to_pylist()), np.int64)
     in_toxic = is_toxic[words.owner]
     toxic_owner, toxic_code = words.owner[in_toxic], words.code[in_toxic]
@@ -131,11 +131,11 @@ def _telling_terms(vocabulary: DataFrame, toxic_share: float, min_precision: flo
     """
     tested = vocabulary.where(f"clean + toxic > {USES_PER_TEXT}")
     neighbours = "-63 * ln(1 - least(bit_count(`left`), bit_count(`right`)) / 63)"
-    rated = with_columns(with_columns(tested, support=f"least(toxic, {neighbours})"), rate="support / (support + clean)")
-    evidence = (
-        f"support * ln(rate / {literal(toxic_share)}) + coalesce(clean * ln((1 - rate) / {literal(1 - toxic_share)}), 0)"
-    )
-    telling = with_columns(rated.where(f"rate >= {min_precision}"), evidence=evidence)
+    rated = with_columns(tested, support=f"least(toxic, {neighbours})")
+    rated = with_columns(rated, rate="support / (support + clean)").where(f"rate >= {min_precision}")
+    for_toxic = f"support * ln(rate / {literal(toxic_share)})"
+    for_clean = f"coalesce(clean * ln((1 - rate) / {literal(1 - toxic_share)}), 0)"
+    telling = with_columns(rated.where(f"rate > {literal(toxic_share)}"), evidence=f"{for_toxic} + {for_clean}")
     telling = telling.where(f"evidence >= {literal(math.log(1 + tested.count()))}")
     best = telling.orderBy(F.desc("evidence"), "term").limit(max_terms).collect()
     weights = {row.term: (row.support + 1) / (row.support + row.clean + 2) for row in best}
@@ -234,7 +234,7 @@ class _Reader:
             quote_edges = [edge for quotation in QUOTATION.finditer(text) for edge in quotation.span()]
             for place in compress(range(len(words)), matches):
                 hits.append(hit := self._weigh(words, place, bisect_right(quote_edges, words[place].start()) % 2 == 1))
-                witness = None if hit["is_mention"] or hit["edits"] else plain_form(words[place][0])
+                witness = None if hit["is_mention"] else hit["term"] if hit["edits"] else plain_form(words[place][0])
                 strongest[witness] = max(strongest[witness], hit["abuse"])
         evidence = -sum(math.log(max(1 - abuse, 1e-12)) for abuse in strongest.values())
         return {"hits": hits, "evidence": evidence, "n_words": len(matches)}
@@ -254,12 +254,12 @@ def _reading(lexicon: Lexicon) -> Column:
 def score_toxicity(docs: DataFrame, lexicon: Lexicon) -> DataFrame:
     """Add each whole text's ``hits``, its ``score`` from 0 to 1, and ``predicted``, which is 1 from 0.5 up.
 
-    A hit has its ``term``, ``start``, ``end`` and ``edits``. It ``is_mention`` if it stands in quotation marks, or after
-    a reporting word with nobody addressed; its weight as ``abuse`` is then low. Outside quotation marks, a hit beside a
-    word that addresses the reader counts twice.
+    A hit has its ``term``, ``start``, ``end`` and ``edits``. It ``is_mention`` if it stands in quotation marks, or
+    after a reporting word with nobody addressed; its weight as ``abuse`` is then low. Outside quotation marks, a hit
+    beside a word that addresses the reader counts twice.
 
-    Different, rightly spelled words are independent evidence. Of all mentions and misspellings only the strongest
-    counts, so that neither a report that quotes many insults nor the near-misses of a long text add up to abuse.
+    Different words are independent evidence, and a misspelling is the word that it stands for. Of all mentions only the
+    strongest counts, so that a report which quotes many insults does not add up to abuse.
 
     A null or empty text has no hits and scores 0. Only the text is looked at, so ids, repeated rows and other columns
     make no difference, and no rows give no rows.

@@ -16,8 +16,8 @@ ODD_TEXTS = [
     " \t\r\n\v\f ",
     "one",
     "Two words",
-    "no break or\u0085other\x1cspace \x00 parts words",
-    "ÉCOLE Straße İstanbul ΟΔΟΣ 你好，世界 👩‍👩‍👧 é ́",
+    "no\u00a0break\u2003or\u0085other\x1cspace \x00 parts words",
+    "ÉCOLE Straße İstanbul ΟΔΟΣ 你好，世界 👩\u200d👩\u200d👧 e\u0301 \u0301",
     "it's  we'll\n\n\nthey'RE   'd 1,234.5 ½² x_y <|endoftext|><|endoftext|> end <|startoftext|> ",
     "line\r\nline\r\nline\n",
     "a" * 20_000,
@@ -37,7 +37,9 @@ def prose(draw: random.Random, count: int) -> str:
     return " ".join("".join(draw.choices(syllables, k=draw.randint(1, 3))) for _ in range(count))
 
 
-def corpus(spark: SparkSession, texts: Iterable[str | None], ids: Sequence[int | None] | None = None, **others) -> DataFrame:
+def corpus(
+    spark: SparkSession, texts: Iterable[str | None], ids: Sequence[int | None] | None = None, **others
+) -> DataFrame:
     texts = list(texts)
     columns = {"doc_id": pa.array(range(len(texts)) if ids is None else ids, pa.int64())}
     strings = {name: pa.array(values, pa.string()) for name, values in {"text": texts, **others}.items()}
@@ -65,7 +67,9 @@ def levenshtein(first: str, second: str, swaps: bool = False) -> int:
     table = [[max(row, column) for column in range(len(second) + 1)] for row in range(len(first) + 1)]
     for row, ours in enumerate(first, 1):
         for column, theirs in enumerate(second, 1):
-            options = [table[row - 1][column] + 1, table[row][column - 1] + 1, table[row - 1][column - 1] + (ours != theirs)]
+            options = [
+                table[row - 1][column] + 1, table[row][column - 1] + 1, table[row - 1][column - 1] + (ours != theirs)
+            ]
             if swaps and row > 1 and column > 1 and (first[row - 2], ours) == (theirs, second[column - 2]):
                 options.append(table[row - 2][column - 2] + 1)
             table[row][column] = min(options)

@@ -4,7 +4,17 @@ import pytest
 
 from quotemill.llm.edit_distance import character_tally, edit_distance, tallies_allow
 from quotemill.llm.line_dedup import dedup_lines
-from tests.llm.support import CLASHING, ODD_TEXTS, by_id, corpus, edited, levenshtein, prose, with_clashing_columns, words
+from tests.llm.support import (
+    CLASHING,
+    ODD_TEXTS,
+    by_id,
+    corpus,
+    edited,
+    levenshtein,
+    prose,
+    with_clashing_columns,
+    words,
+)
 
 LINE = "The quick brown fox jumps over the lazy dog"
 
@@ -19,7 +29,9 @@ def brute_force(texts, max_edits, min_length):
                 for other in earlier
                 if min(len(line), len(other)) >= min_length and abs(len(line) - len(other)) <= max_edits
             )
-            if not words(line) or not (line in earlier or any(levenshtein(line, one) <= max_edits for one in comparable)):
+            if not words(line) or not (
+                line in earlier or any(levenshtein(line, one) <= max_edits for one in comparable)
+            ):
                 kept.append(line)
             earlier += [line] if words(line) else []
         cleaned.append("\n".join(kept))
@@ -29,10 +41,14 @@ def brute_force(texts, max_edits, min_length):
 @pytest.mark.parametrize("max_edits", [0, 1, 3, 6])
 def test_banded_distance_equals_the_full_table_and_tallies_never_dismiss_a_match(spark, max_edits):
     draw = random.Random(max_edits)
-    firsts = ["".join(draw.choices("abé 😀"[: draw.randint(1, 5)], k=draw.choice([0, 1, 3, 9, 70]))) for _ in range(1500)]
+    firsts = [
+        "".join(draw.choices("abé 😀"[: draw.randint(1, 5)], k=draw.choice([0, 1, 3, 9, 70]))) for _ in range(1500)
+    ]
     pairs = [(first, edited(draw, first, draw.randint(0, 2 * max_edits + 2))) for first in firsts]
     plausible = tallies_allow(character_tally("a"), character_tally("b"), "abs(length(a) - length(b))", max_edits)
-    result = spark.createDataFrame(pairs, "a string, b string").selectExpr("*", edit_distance("a", "b", max_edits), plausible)
+    result = spark.createDataFrame(pairs, "a string, b string").selectExpr(
+        "*", edit_distance("a", "b", max_edits), plausible
+    )
     for first, second, distance, is_plausible in result.collect():
         assert distance == min(levenshtein(first, second), max_edits + 1), (first, second)
         assert is_plausible or distance > max_edits

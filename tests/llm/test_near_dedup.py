@@ -1,10 +1,12 @@
 import itertools
 import random
 import re
+from unittest import mock
 
 import numpy as np
 import pytest
 
+from quotemill.llm import near_dedup
 from quotemill.llm.components import LINKS, components
 from quotemill.llm.near_dedup import drop_near_duplicates, near_duplicates
 from quotemill.llm.sketches import MinHash
@@ -49,7 +51,9 @@ def families(seed, sizes):
 @pytest.mark.parametrize(("width", "percent"), [(3, 85), (5, 80)])
 def test_groups_equal_brute_force(spark, width, percent):
     long_text = prose(random.Random(0), 60_000)
-    texts = [*families(width, [1, 2, 2, 3, 5, 8] * 8), *ODD_TEXTS, *ODD_TEXTS, "two  WORDS", long_text, long_text + " x"]
+    texts = [
+        *families(width, [1, 2, 2, 3, 5, 8] * 8), *ODD_TEXTS, *ODD_TEXTS, "two  WORDS", long_text, long_text + " x"
+    ]
     result = near_duplicates(with_clashing_columns(corpus(spark, texts), "kept"), width, percent / 100)
     assert by_id(result) == brute_force(texts, width, percent)
 
@@ -60,6 +64,22 @@ def test_a_crowded_neighbourhood_is_tiled_without_losing_a_link(spark):
     assert by_id(near_duplicates(corpus(spark, texts), 3, 0.85, block_load=12_000)) == brute_force(texts, 3, 85)
 
 
+def test_pages_of_one_template_leave_its_crowded_buckets_and_their_own_copies_are_still_found(spark):
+    draw, kept_entries, chain = random.Random(2), [], near_dedup._neighbourhoods
+    template = prose(draw, 150)
+    pages = [f"{template} {prose(draw, 25)}" for _ in range(600)]
+    texts = [*pages, f"{pages[7]} and more"]
+
+    def count_and_chain(candidates, store):
+        kept_entries.append(candidates.count())
+        return chain(candidates, store)
+
+    with mock.patch.object(near_dedup, "_neighbourhoods", count_and_chain):
+        assert by_id(near_duplicates(corpus(spark, texts), 3, 0.85)) == brute_force(texts, 3, 85)
+    # A page shares about twelve of its buckets with the template.
+    assert kept_entries[0] < 2 * len(pages)
+
+
 def test_a_pair_exactly_on_the_threshold_is_linked(spark):
     def numbers(letter, count):
         return " ".join(f"{letter}{number}" for number in range(count + 2))
@@ -95,4 +115,6 @@ def test_components_that_span_many_tasks(spark):
     draw = random.Random(3)
     links = [(draw.randrange(400), draw.randrange(400)) for _ in range(300)]
     found = components(spark.createDataFrame(links, LINKS), links_per_task=20)
-    assert dict(found.collect()) == {node: first for node, first in least_reachable(range(400), links).items() if node != first}
+    assert dict(found.collect()) == {
+        node: first for node, first in least_reachable(range(400), links).items() if node != first
+    }

@@ -15,7 +15,9 @@ from tests.llm.support import ODD_TEXTS, corpus, prose, with_clashing_columns
 
 
 def library_ids(name, texts):
-    encoded = Tokenizer.from_file(tokenizer_file(name)).encode_batch([text or "" for text in texts], add_special_tokens=False)
+    encoded = Tokenizer.from_file(tokenizer_file(name)).encode_batch(
+        [text or "" for text in texts], add_special_tokens=False
+    )
     return [[*one.ids, 1] for one in encoded]
 
 
@@ -59,7 +61,9 @@ def test_a_deep_tree_of_small_groups_wastes_little(spark):
 
 
 def test_unpackable_repeated_and_null_rows_are_all_placed_with_their_columns(spark):
-    pieces = with_clashing_columns(spark.createDataFrame([(None, 6)] * 200 + [(1, None)], "doc_id int, length int"), "item")
+    pieces = with_clashing_columns(
+        spark.createDataFrame([(None, 6)] * 200 + [(1, None)], "doc_id int, length int"), "item"
+    )
     packed = pack_pieces(pieces, 10, group_size=20, fan_in=4).collect()
     assert Counter(row[:-2] for row in packed) == Counter(row[:] for row in pieces.collect())
     assert count_gapless_sequences(packed, 10) == 200

@@ -41,7 +41,9 @@ def base_spans(text):
 @pytest.mark.usefixtures("without_python")
 def test_base_spans_equal_plain_regular_expressions_on_hostile_text(spark):
     draw = random.Random(0)
-    parts = ["a", "b.c", "@", "_", ".", "-", " ", "+", "(", "0", "12", "256", "😀", "é", "\n", "1.2.3", "x@y.z", "+49 30"]
+    parts = [
+        "a", "b.c", "@", "_", ".", "-", " ", "+", "(", "0", "12", "256", "😀", "é", "\n", "1.2.3", "x@y.z", "+49 30"
+    ]
     parts += ["4111 1111 1111 1111", "4111111111111112", "0000000000255.0.0.1", "555-0100"]
     texts = ["".join(draw.choices(parts, k=40)) for _ in range(1500)]
     for row in by_id(find_personal_data(corpus(spark, texts))):
@@ -67,7 +69,9 @@ def test_the_labelers_add_what_the_base_patterns_miss_and_leave_lookalikes_alone
         "Look at example.com, or set password=changeme at George Washington University.",
     ]
     texts = [*cases, *harmless]
-    assert [row["text"] for row in by_id(redact(find_personal_data(corpus(spark, texts))))] == [*cases.values(), *harmless]
+    assert [
+        row["text"] for row in by_id(redact(find_personal_data(corpus(spark, texts))))
+    ] == [*cases.values(), *harmless]
 
 
 def test_the_query_counts_and_digests_the_base_spans(spark, given):

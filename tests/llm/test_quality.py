@@ -17,7 +17,9 @@ def brute_force(text):
         "word_chars": sum(map(len, found)),
         "n_symbols": len(re.findall("[#*$%&|<>]", text or "")),
         "n_dup_lines": len(lines) - len(set(lines)),
-        "n_repeat_words": len({at + step for at, window in enumerate(windows) if times[window] > 1 for step in range(3)}),
+        "n_repeat_words": len(
+            {at + step for at, window in enumerate(windows) if times[window] > 1 for step in range(3)}
+        ),
         "n_lines": len(lines),
         "n_letter_words": sum(any(map(str.isalpha, word)) for word in found),
         "n_upper_words": sum(map(str.isupper, found)),
@@ -32,7 +34,9 @@ def distinct_words(count):
 def test_measurements_equal_brute_force_also_for_odd_texts_repeated_rows_and_clashing_columns(spark):
     draw = random.Random(0)
     parts = ["a", "a ", "B ", "é#", "|", " ", "\n", "\r\n", "\t", "7 "]
-    texts = [*ODD_TEXTS, *ODD_TEXTS, prose(draw, 500_000), *("".join(draw.choices(parts, k=n % 60)) for n in range(600))]
+    texts = [
+        *ODD_TEXTS, *ODD_TEXTS, prose(draw, 500_000), *("".join(draw.choices(parts, k=n % 60)) for n in range(600))
+    ]
     docs = with_clashing_columns(corpus(spark, texts, ids=[None] * len(texts)), "n_words", "failure_bits")
     measured = quality.quality_ledger(docs).select(*quality.MEASUREMENTS)
     assert [row.asDict() for row in measured.collect()] == [brute_force(text) for text in texts]

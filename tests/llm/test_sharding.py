@@ -33,7 +33,9 @@ def test_slots_follow_the_ids_without_gaps_and_a_shard_depends_on_no_other_row(s
     for row in placed:
         assert row["slot"] == filled[row["shard"]]
         filled[row["shard"]] += 1
-    assert [row["shard"] for row in by_id(assign_shards(docs.where("doc_id < 50"), 3))] == [row["shard"] for row in placed[:50]]
+    assert [
+        row["shard"] for row in by_id(assign_shards(docs.where("doc_id < 50"), 3))
+    ] == [row["shard"] for row in placed[:50]]
 
 
 def test_odd_texts_repeated_keys_and_clashing_columns_survive_a_round_trip(spark, tmp_path):

@@ -11,7 +11,7 @@ from quotemill.llm.tables import read_table, tokenizer_file
 from quotemill.llm.token_counts import TokenCounter, count_tokens
 from tests.llm.support import ODD_TEXTS, by_id, corpus, prose, with_clashing_columns
 
-FRAGMENTS = [*" \n\t\x1c\x85  '_.,!0²é՘", "'s", "'ll", "the", "aaa", "<|endoftext|>", "<|end"]
+FRAGMENTS = [*" \n\t\x1c\x85\u00a0\u2028'_.,!0²é\u0558", "'s", "'ll", "the", "aaa", "<|endoftext|>", "<|end"]
 
 
 @pytest.fixture(scope="module")

@@ -24,12 +24,14 @@ def test_the_automaton_finds_the_nearest_term_that_brute_force_finds():
     automaton = LexiconAutomaton(terms)
     for _ in range(1500):
         word = edited(draw, draw.choice(terms), draw.randint(0, 3), "abcé")
-        distances = ((levenshtein(word[1:], term[1:], swaps=True), -len(term), term) for term in terms if term[0] == word[:1])
+        distances = (
+            (levenshtein(word[1:], term[1:], swaps=True), -len(term), term) for term in terms if term[0] == word[:1]
+        )
         nearest = min((found for found in distances if found[0] <= allowed_edits(found[2])), default=None)
         assert automaton.match(word) == (nearest and nearest[::2]), word
 
 
-@pytest.mark.parametrize("word", ["NITWIT", "n1tw!t", "niiiitwit", "nit​wit", "ｎｉｔｗｉｔ"])
+@pytest.mark.parametrize("word", ["NITWIT", "n1tw!t", "niiiitwit", "nit\u200bwit", "ｎｉｔｗｉｔ"])
 def test_disguises_are_undone(word):
     assert plain_form(word) == "nitwit"
 
@@ -55,13 +57,17 @@ def test_abuse_is_told_from_quotation_and_misspellings_from_ordinary_words(spark
     result = by_id(score_toxicity(corpus(spark, abusive + harmless), LEXICON))
     assert [row["predicted"] for row in result] == [1] * len(abusive) + [0] * len(harmless)
     assert result[0]["score"] > result[1]["score"] > result[len(abusive)]["score"] > 0
-    assert [(hit["term"], hit["start"], hit["end"], hit["edits"]) for hit in result[1]["hits"]] == [("nitwit", 7, 13, 1)]
+    assert [
+        (hit["term"], hit["start"], hit["end"], hit["edits"]) for hit in result[1]["hits"]
+    ] == [("nitwit", 7, 13, 1)]
 
 
 def test_learning_finds_terms_and_stems_but_not_the_words_of_a_much_copied_text(spark):
     draw = random.Random(1)
     clean = [prose(draw, 60) + " loner" for _ in range(400)]
-    toxic = [f"{prose(draw, 30)} {term} {prose(draw, 30)}" for n in range(20) for term in ("loser", f"dunder{chr(97 + n)}")]
+    toxic = [
+        f"{prose(draw, 30)} {term} {prose(draw, 30)}" for n in range(20) for term in ("loser", f"dunder{chr(97 + n)}")
+    ]
     copied = [f"{prose(draw, 1)} a zebra xylophone and loser {prose(draw, 1)}" for _ in range(30)]
     texts = clean + toxic + copied
     known = [(number, int(number >= len(clean))) for number in range(len(texts))]
@@ -73,7 +79,9 @@ def test_learning_finds_terms_and_stems_but_not_the_words_of_a_much_copied_text(
 
 def test_held_out_documents_are_judged_well(spark):
     folder = given_tables("sf0.1")
-    judged = queries.toxicity_scores(spark, folder).where("held_out").join(read_table(spark, folder, "labels"), "doc_id")
+    judged = queries.toxicity_scores(spark, folder).where("held_out").join(
+        read_table(spark, folder, "labels"), "doc_id"
+    )
     # Some junk keeps the label of a text whose words it has lost, so recall can be asked only of legible documents.
     figures = ("avg(predicted) FILTER (WHERE toxic = 1 AND quality = 1)", "avg(toxic) FILTER (WHERE predicted = 1)")
     recall, precision = judged.selectExpr(*figures).first()
@@ -81,7 +89,9 @@ def test_held_out_documents_are_judged_well(spark):
 
 
 def test_odd_texts_repeated_rows_and_clashing_columns(spark):
-    docs = with_clashing_columns(corpus(spark, [*ODD_TEXTS, "dolt", "dolt"], ids=[None] * len(ODD_TEXTS) + [1, 1]), "hits")
+    docs = with_clashing_columns(
+        corpus(spark, [*ODD_TEXTS, "dolt", "dolt"], ids=[None] * len(ODD_TEXTS) + [1, 1]), "hits"
+    )
     assert [row["score"] for row in by_id(score_toxicity(docs, LEXICON))] == [0.95, 0.95, *[0] * len(ODD_TEXTS)]
     assert drop_toxic(docs, LEXICON).collect() == docs.where("doc_id IS NULL").collect()
 
