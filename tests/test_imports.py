@@ -20,7 +20,8 @@ def test_an_export_comes_back_unchanged_even_if_imported_twice(warehouse, awkwar
     wanted = duck(awkward, f"COPY {table} TO '{export}'; FROM {table}")
     for _ in range(2):
         assert main(["import", table, str(export), "--format", kind, "--warehouse", warehouse.folder]) == 0
-    assert_same_rows(warehouse.read(table).select(*SCHEMAS[table]), wanted)
+    # The run log keeps its counts in a wider type than an export has.
+    assert_same_rows(warehouse.read(table).select(*SCHEMAS[table]).toArrow().cast(wanted.schema), wanted)
 
 
 def test_a_seed_list_gets_defaults(spark, warehouse, tmp_path):
