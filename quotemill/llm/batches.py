@@ -12,6 +12,9 @@ from pyspark.sql import SparkSession
 
 CHUNK_BYTES = 2 * 1024 * 1024
 
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 4 * 1024 * 1024
+
 
 class Parts(NamedTuple):
     """The words or lines of some texts in reading order: each one's text, and its place in ``distinct``."""
@@ -21,6 +24,15 @@ class Parts(NamedTuple):
     distinct: pa.Array
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Limit the session's Arrow batches to `BATCH_BYTES`, unless it has a limit of its own.
+
+    A batch is copied several times outside the heap on its way to Python, and texts fill batches of any size.
+    """
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+
+
 def per_worker[T](spark: SparkSession, make: Callable[[str], T], definition: str) -> Callable[[], T]:
     """Give tasks ``make(definition)``, built once in each Python worker, so that what it remembers outlasts a task."""
     shared = spark.sparkContext.broadcast({"definition": definition})

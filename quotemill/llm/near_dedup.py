@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.functions.sql import named, with_columns
-from quotemill.llm.batches import list_column, matrix, text_chunks
+from quotemill.llm.batches import list_column, matrix, text_chunks, use_small_batches
 from quotemill.llm.components import LINKS, components, duplicates
 from quotemill.llm.frames import keyed, look_up, running_total
 from quotemill.llm.sketches import MinHash, shingle_sets
@@ -198,6 +198,7 @@ def drop_near_duplicates(
 
 def _find(rows: DataFrame, linker: _Linker, block_load: int) -> tuple[DataFrame, DataFrame]:
     """Each row's number of shingles, and the `duplicates` among them."""
+    use_small_batches(rows.sparkSession)
     with working_tables(rows.sparkSession) as store:
         sketches = store(_sketch(rows, linker))
         filled = sketches.where("n_shingles > 0")

@@ -9,6 +9,7 @@ through the tree.
 from __future__ import annotations
 
 import math
+import os
 from bisect import bisect_left, insort
 from collections.abc import Iterator
 from pathlib import Path
@@ -21,36 +22,37 @@ from pyspark.sql import functions as F
 from tokenizers import AddedToken, Tokenizer
 
 from quotemill.functions.sql import named, with_columns
-from quotemill.llm.batches import per_worker, ranges, text_chunks, words_of
+from quotemill.llm.batches import BATCH_BYTES, per_worker, ranges, text_chunks, use_small_batches, words_of
 from quotemill.llm.frames import look_up, unwrapped
 from quotemill.session import stored, working_tables
 
 # Token ids are kept as binary values of little-endian unsigned 32-bit numbers.
 ID_TYPE = np.dtype("<u4")
 
-# The more text is encoded together, the more often its words repeat.
-CHUNK_BYTES = 6 * 1024 * 1024
 WORDS_PER_CALL = 100
 
 # A worker remembers the ids of the first words that it meets, which include the frequent ones, up to this size.
-REMEMBERED_BYTES = 32 * 1024 * 1024
+REMEMBERED_BYTES = 20 * 1024 * 1024
 
 
 class _Encoder:
     """A tokenizer that encodes each distinct word only once, if white space does nothing in it but part words."""
 
     def __init__(self, definition: str):
+        # A task has one core, and every further thread would keep memory of its own.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self._id_type = np.min_scalar_type(max(self._tokenizer.get_vocab().values()) + 1)
         self._is_wordwise = self._drops_white_space()
         if self._is_wordwise:
             self._tokenizer.add_tokens([AddedToken("\n", normalized=False)])
         # The known words, and their ids with that of a line break after each.
-        self._words, self._ids = pa.array([], pa.large_string()), np.zeros(0, ID_TYPE)
+        self._words, self._ids = pa.array([], pa.string()), np.zeros(0, self._id_type)
 
     def _encode(self, text: str) -> np.ndarray:
-        return np.array(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, ID_TYPE)
+        return np.array(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, self._id_type)
 
     def _drops_white_space(self) -> bool:
         words = ["One", "two,", "(3)", "it's", "é", "!", "x"]
@@ -59,7 +61,7 @@ class _Encoder:
 
     def _wordwise(self, texts: pa.Array) -> Iterator[np.ndarray]:
         words = words_of(texts)
-        distinct = words.distinct.cast(pa.large_string())
+        distinct = words.distinct.cast(pa.string())
         place_of_known = pc.index_in(self._words, distinct).fill_null(-1).to_numpy()
         numbers = np.full(len(distinct), -1, np.int32)
         numbers[place_of_known[place_of_known >= 0]] = np.flatnonzero(place_of_known >= 0)
@@ -86,16 +88,17 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, max_tokens: int, end_id:
     `ID_TYPE`). A null or empty text is one piece that holds ``end_id``. A row that is repeated or has no id is encoded
     like any other, other columns are ignored, and no rows give no rows.
     """
+    use_small_batches(docs.sparkSession)
     encoder = per_worker(docs.sparkSession, _Encoder, Path(tokenizer_path).read_text(encoding="utf-8"))
     ending, step = np.array([end_id], ID_TYPE).tobytes(), max_tokens * ID_TYPE.itemsize
 
     def cut(ids: np.ndarray) -> list[bytes]:
-        whole = ids.tobytes() + ending
+        whole = ids.astype(ID_TYPE).tobytes() + ending
         return [whole[at : at + step] for at in range(0, len(whole), step)]
 
     @F.arrow_udf("array<binary>")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in text_chunks(batches, CHUNK_BYTES):
+        for texts in text_chunks(batches, BATCH_BYTES):
             yield pa.array(map(cut, encoder().encode_all(texts)), pa.list_(pa.binary()))
 
     pieces = docs.select("doc_id", F.posexplode(encode("text")).alias("piece", "ids"))

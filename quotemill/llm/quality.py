@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.functions.sql import literal, named, one_row_each, with_columns
-from quotemill.llm.batches import Parts, parts_of, text_chunks, words_of
+from quotemill.llm.batches import Parts, parts_of, text_chunks, use_small_batches, words_of
 
 MEASUREMENTS = (
     "n_words",
@@ -132,6 +132,7 @@ def quality_ledger(docs: DataFrame, rules: Mapping[str, str] = RULES) -> DataFra
     def measure(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         return map(_measure, text_chunks(batches))
 
+    use_small_batches(docs.sparkSession)
     measured = measure("text")
     failures = " | ".join(f"IF({rules[name]}, {bit}L, 0L)" for name, bit in _bits(rules).items())
     return with_columns(docs.withColumns({name: measured[name] for name in MEASUREMENTS}), failure_bits=failures)

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers.pre_tokenizers import ByteLevel
 
-from quotemill.llm.batches import per_worker, text_chunks
+from quotemill.llm.batches import per_worker, text_chunks, use_small_batches
 
 # A worker remembers the counts of so many stretches, each of at most so many characters.
 REMEMBERED_STRETCHES = 690_000
@@ -138,6 +138,7 @@ def count_tokens(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
     # An unsuitable file is refused here, and not in the middle of a job.
     parse_vocabulary(definition)
+    use_small_batches(docs.sparkSession)
     counter = per_worker(docs.sparkSession, TokenCounter, definition)
 
     @F.arrow_udf("bigint")

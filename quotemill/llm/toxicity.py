@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from quotemill.functions.sql import literal, named, with_columns
-from quotemill.llm.batches import Parts, text_chunks
+from quotemill.llm.batches import BATCH_BYTES, Parts, text_chunks, use_small_batches
 from quotemill.llm.frames import unwrapped
 from quotemill.llm.label_model import fit_classifier
 from quotemill.llm.lexicon import STEM_MARK, WORD, LexiconAutomaton, Match, plain_form
@@ -34,7 +34,6 @@ STEM_LENGTHS = (4, 5, 6, 7)
 # A text counts towards a term with at most so many uses, and a term is tested only if it has more than that in all.
 USES_PER_TEXT = 3
 REMEMBERED_WORDS = 1 << 18
-TALLY_CHUNK_BYTES = 5 * 1024 * 1024
 
 # How many words on either side of a hit are its context.
 WINDOW = 4
@@ -118,7 +117,7 @@ def _tallies(words: Parts, is_toxic: np.ndarray) -> Iterator[pa.RecordBatch]:
 def _tally_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         labels = batch["toxic"].to_numpy(zero_copy_only=False)
-        for texts in text_chunks([batch["text"]], TALLY_CHUNK_BYTES):
+        for texts in text_chunks([batch["text"]], BATCH_BYTES):
             is_toxic, labels = np.split(labels, [len(texts)])
             yield from _tallies(_plain_words(texts), is_toxic)
 
@@ -184,6 +183,7 @@ def learn_lexicon(
     null, have no id or no document are ignored, and of repeated labels a toxic one counts. Without examples of both
     kinds the lexicon is empty.
     """
+    use_small_batches(docs.sparkSession)
     known = labels.select("doc_id", "toxic").dropna().join(docs.select("doc_id"), "doc_id", "left_semi")
     chosen = known.groupBy("doc_id").agg(*named(toxic="max(toxic) > 0")).orderBy(F.xxhash64("doc_id"), "doc_id")
     with working_tables(docs.sparkSession) as store:
@@ -264,6 +264,7 @@ def score_toxicity(docs: DataFrame, lexicon: Lexicon) -> DataFrame:
     A null or empty text has no hits and scores 0. Only the text is looked at, so ids, repeated rows and other columns
     make no difference, and no rows give no rows.
     """
+    use_small_batches(docs.sparkSession)
     read = docs.select(F.struct("*").alias("doc"), _reading(lexicon)).select("doc", "reading.*")
     odds = " + ".join(f"{literal(float(weight))} * {feature}" for weight, feature in zip(lexicon.calibration, FEATURES))
     scored = with_columns(read, score=f"IF(evidence > 0, least(1 - exp(-evidence), 1 / (1 + exp(-({odds})))), 0)")
