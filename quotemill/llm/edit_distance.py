@@ -28,7 +28,7 @@ def tallies_allow(first: str, second: str, length_gap: str, max_edits: int) -> s
     return f"{length_gap} <= {max_edits} AND bit_count({first} ^ {second}) <= {2 * max_edits} - {length_gap}"
 
 
-def _common_length(end: str, first: str, second: str, most: str) -> str:
+def common_length(end: str, first: str, second: str, most: str) -> str:
     """How many characters, up to ``most``, two strings share at their ``left`` or ``right`` end; by bisection."""
     longer = "found + shiftleft(1, step)"
     fits = f"{longer} <= {most} AND {end}({first}, {longer}) = {end}({second}, {longer})"
@@ -72,8 +72,8 @@ def edit_distance(first: str, second: str, max_edits: int) -> str:
 
     bindings = {
         "shorter": f"least(length({first}), length({second}))",
-        "head": _common_length("left", first, second, "shorter"),
-        "tail": _common_length("right", first, second, "shorter - head"),
+        "head": common_length("left", first, second, "shorter"),
+        "tail": common_length("right", first, second, "shorter - head"),
         "down": middle(first),
         "across": middle(second),
     }

@@ -5,16 +5,21 @@ segment than there may be edits, so any line close to it holds one of them uncha
 probes with the few substrings for which that is possible, and a banded bit-parallel edit distance has the last word.
 
 Exact copies are set aside before the search, and only the lines that share a segment are read again as text. The join
-is a semi-join: a line stops at its first match, and no pair becomes a row. Crowded buckets are split into tiles.
+is a semi-join: a line stops at its first match, and no pair becomes a row.
+
+The lines of a very crowded bucket are partitioned again by what is left of them without the text that they all share,
+for as long as that lowers the work. Whatever stays crowded is split into tiles.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.functions.sql import literal, named, with_columns
-from quotemill.llm.edit_distance import character_tally, edit_distance, tallies_allow
+from quotemill.llm.edit_distance import character_tally, common_length, edit_distance, tallies_allow
 from quotemill.llm.frames import keyed, look_up, unwrapped
 from quotemill.session import Store, stored, working_tables
 
@@ -25,6 +30,9 @@ WIDTH_STEP = 4
 # About the most lines of one bucket that a task compares with one another.
 TILE_LINES = 512
 
+# Partitioning again copies a line about this often, so it cannot pay for a bucket of fewer tiles.
+REFINE_FROM_TILES = 8
+
 BLANKS = literal(" \t\v\f\r")
 LINES = "split(doc.text, '\\n')"
 PLACE = ["row", "line_no"]
@@ -40,40 +48,44 @@ def _segment_width(length: str, max_edits: int) -> str:
     return f"IF({even_share} < {4 * WIDTH_STEP}, {even_share}, {even_share} - {even_share} % {WIDTH_STEP})"
 
 
-def _segment_keys(width: str, max_edits: int, shifted: bool) -> str:
-    """The buckets of a line's segments of ``width``, or of the substrings to which edits can have ``shifted`` them.
+def _segments(text: str, width: str, max_edits: int, shifted: bool, describe: Callable[[str, str, str], str]) -> str:
+    """The segments of ``width`` in a ``text`` of ``length``, or the substrings that edits can have ``shifted``.
 
     Some unchanged segment has no more edits before it than segments, and no more after it. So the earlier segments are
-    measured from the start of the line and the later ones from its end, and the outermost cannot move at all.
+    measured from the start of the text and the later ones from its end, and the outermost cannot move at all.
     """
-    keys = []
+    found = []
     for segment in range(max_edits + 1):
         outer = min(segment, max_edits - segment)
-        start = f"1 + {outer} * {width}" if segment == outer else f"1 + length - {outer + 1} * {width}"
-        shifts = [shift for shift in range(-outer, outer + 1) if bool(shift) == shifted]
-        keys += [f"xxhash64({segment}, {width}, substr(line, {start} + {shift}, {width}))" for shift in shifts]
-    return f"array({', '.join(keys)})"
+        home = f"1 + {outer} * {width}" if segment == outer else f"1 + length - {outer + 1} * {width}"
+        for start in (f"{home} + {shift}" for shift in range(-outer, outer + 1) if bool(shift) == shifted):
+            found.append(describe(f"xxhash64({segment}, {width}, substr({text}, {start}, {width}))", start, width))
+    return f"array({', '.join(found)})"
 
 
-def _describe(rows: DataFrame, max_edits: int, min_length: int) -> DataFrame:
-    """Each line that is not blank, as a 128-bit digest and its buckets. It is indexed in the first ``max_edits + 1``.
+def _with_probes(rows: DataFrame, text: str, max_edits: int, describe: Callable[[str, str, str], str]) -> DataFrame:
+    """Add ``probes``, which ``describe`` makes of each one's bucket, start and width.
 
-    A line also probes with the widths of all lengths within ``max_edits`` of its own, which are at most two more.
+    A text is indexed by the first ``max_edits + 1``. It also probes with the widths of all lengths within ``max_edits``
+    of its own, which are at most two more.
     """
-    lines = with_columns(_lines(rows).where(f"trim(LEADING {BLANKS} FROM line) <> ''"), length="length(line)")
-    sized = with_columns(
-        lines,
-        width=_segment_width("length", max_edits),
-        narrower=_segment_width(f"length - {max_edits}", max_edits),
-        wider=_segment_width(f"length + {max_edits}", max_edits),
-    )
+    widths = {"width": "length", "narrower": f"greatest(length - {max_edits}, 0)", "wider": f"length + {max_edits}"}
+    measured = with_columns(rows, length=f"length({text})")
+    sized = with_columns(measured, **{name: _segment_width(length, max_edits) for name, length in widths.items()})
     own, narrower, wider = (
-        f"concat({_segment_keys(width, max_edits, False)}, {_segment_keys(width, max_edits, True)})"
-        for width in ("width", "narrower", "wider")
+        f"concat({', '.join(_segments(text, width, max_edits, shifted, describe) for shifted in (False, True))})"
+        for width in widths
     )
-    keys = f"concat({own}, IF(narrower < width, {narrower}, array()), IF(wider > width, {wider}, array()))"
+    others = f"IF(narrower < width, {narrower}, array()), IF(wider > width, {wider}, array())"
+    return with_columns(sized, probes=f"array_distinct(concat({own}, {others}))")
+
+
+def _describe(rows: DataFrame, max_edits: int, min_length: int) -> DataFrame:
+    """Each line that is not blank, as a 128-bit digest and the buckets of its probes."""
+    filled = _lines(rows).where(f"trim(LEADING {BLANKS} FROM line) <> ''")
+    probing = _with_probes(filled, "line", max_edits, lambda bucket, start, width: bucket)
     digest = named(high="xxhash64(line)", low="xxhash64(length, line)")
-    return sized.select(*PLACE, *digest, *named(buckets=f"IF(length >= {min_length}, array_distinct({keys}), NULL)"))
+    return probing.select(*PLACE, *digest, *named(buckets=f"IF(length >= {min_length}, probes, NULL)"))
 
 
 def _shared_entries(rows: DataFrame, originals: DataFrame, max_edits: int, store: Store) -> DataFrame:
@@ -88,6 +100,53 @@ def _shared_entries(rows: DataFrame, originals: DataFrame, max_edits: int, store
     return described.selectExpr(*ENTRY, "inline(entries)")
 
 
+def _sub_entries(parents: DataFrame, max_edits: int) -> DataFrame:
+    """An entry for each probe of each parent's ``core``, with the ``rest`` of the core once that probe is cut out."""
+
+    def with_rest(bucket: str, start: str, width: str) -> str:
+        return f"struct({bucket} AS bucket, left(core, {start} - 1) || substr(core, {start} + {width}) AS rest)"
+
+    probing = _with_probes(parents, "core", max_edits, with_rest).selectExpr("*", "posexplode(probes) AS (nth, probe)")
+    inherited = (*PLACE, "line", "length(line) AS length", "tally", "bucket AS parent", "crowd")
+    return probing.selectExpr(*inherited, "probe.*", f"is_indexed AND nth <= {max_edits} AS is_indexed")
+
+
+def _with_cores(entries: DataFrame, store: Store) -> DataFrame:
+    """Add the ``core`` of each ``rest``: without the beginning and the end that all rests of its bucket share."""
+    by_start = named(first="min(rest)", last="max(rest)")
+    by_end = named(first_by_end="reverse(min(reverse(rest)))", last_by_end="reverse(max(reverse(rest)))")
+    extremes = entries.groupBy("bucket").agg(*by_start, *by_end, *named(shortest="min(length(rest))"))
+    heads = with_columns(extremes, head=common_length("left", "first", "last", "shortest"))
+    tail = common_length("right", "first_by_end", "last_by_end", "shortest - head")
+    shared = store(heads.selectExpr("bucket", "head", f"{tail} AS tail"))
+    return with_columns(look_up(entries, shared, "bucket"), core="substr(rest, head + 1, length(rest) - head - tail)")
+
+
+def _refined(entries: DataFrame, max_edits: int, tile_lines: int, store: Store) -> DataFrame:
+    """Replace very crowded buckets by the buckets of their lines' cores, unless these would take clearly more work.
+
+    No match is lost, since cutting the same text out of two lines where they agree cannot take them further apart.
+    """
+    is_crowded, work = f"crowd > {REFINE_FROM_TILES * tile_lines}", f"crowd * (1 + crowd / {tile_lines})"
+    final = entries.where(f"NOT {is_crowded}")
+    crowded = _sub_entries(with_columns(entries.where(is_crowded), core="line"), max_edits).where("bucket = parent")
+    while not crowded.isEmpty():
+        children = _sub_entries(_with_cores(crowded, store), max_edits).drop("crowd")
+        children = with_columns(children, bucket="xxhash64(parent, bucket)")
+        crowds = children.groupBy("parent", "bucket").agg(*named(crowd="count(*)", has_index="any(is_indexed)"))
+        crowds = store(crowds.where("crowd > 1 AND has_index").drop("has_index"))
+        after = crowds.groupBy(*named(bucket="parent")).agg(*named(after=f"sum({work})"))
+        unhelped = store(
+            crowded.select("bucket", "crowd").distinct().join(after, "bucket").where(f"after > 1.5 * {work}")
+        )
+        helped = look_up(crowds, unhelped.selectExpr("bucket AS parent"), "parent", "left_anti")
+        children = store(look_up(children, helped, ["parent", "bucket"]))
+        for settled in (look_up(crowded, unhelped, "bucket", "left_semi"), children.where(f"NOT {is_crowded}")):
+            final = final.union(settled.select(*entries.columns))
+        crowded = children.where(is_crowded)
+    return final
+
+
 def _as_earlier(entries: DataFrame) -> DataFrame:
     return entries.toDF(*(f"earlier_{column}" for column in entries.columns))
 
@@ -147,7 +206,8 @@ def dedup_lines(docs: DataFrame, max_edits: int = 3, min_length: int = 30, tile_
         marked = look_up(lines, repeated, ["high", "low"], "left")
         copies = marked.where("first < struct(row, line_no)")
         originals = marked.where("first IS NULL OR first = struct(row, line_no)")
-        variants = _near_repeats(_shared_entries(rows, originals, max_edits, store), max_edits, tile_lines, store)
+        entries = _refined(_shared_entries(rows, originals, max_edits, store), max_edits, tile_lines, store)
+        variants = _near_repeats(entries, max_edits, tile_lines, store)
         removals = copies.selectExpr("row", "line_no AS copied", "NULL AS similar").union(
             variants.selectExpr("row", "NULL", "line_no")
         )

@@ -1,7 +1,9 @@
 import random
+from unittest import mock
 
 import pytest
 
+from quotemill.llm import line_dedup
 from quotemill.llm.edit_distance import character_tally, edit_distance, tallies_allow
 from quotemill.llm.line_dedup import dedup_lines
 from tests.llm.support import (
@@ -55,7 +57,7 @@ def test_banded_distance_equals_the_full_table_and_tallies_never_dismiss_a_match
 
 
 @pytest.mark.usefixtures("without_python")
-@pytest.mark.parametrize(("max_edits", "min_length", "tile_lines"), [(3, 30, 512), (2, 1, 4)])
+@pytest.mark.parametrize(("max_edits", "min_length", "tile_lines"), [(3, 30, 512), (2, 1, 1)])
 def test_removes_what_brute_force_removes(spark, max_edits, min_length, tile_lines):
     draw = random.Random(tile_lines)
     bases = [prose(draw, 30)[:length] for length in (2, 5, 29, 31, 47, 48, 62, 63, 64, 65, 79, 80, 81)]
@@ -83,6 +85,23 @@ def test_a_flood_of_variants_and_copies_leaves_one_line(spark):
     assert [row["text"] for row in result] == [texts[0], *[""] * 999]
 
 
+@pytest.mark.usefixtures("without_python")
+@pytest.mark.parametrize("template", ["This page was last changed by {}", "{} is listed under the heading {}"])
+def test_lines_of_one_template_are_partitioned_again_and_lose_no_match(spark, template):
+    draw, largest_crowds, search = random.Random(5), [], line_dedup._near_repeats
+    lines = [template.format(*(f"{draw.getrandbits(64):016x}" for _ in range(2))) for _ in range(120)]
+    lines += [edited(draw, line, draw.randint(1, 4)) for line in lines[:6]]
+
+    def measure_and_search(entries, *arguments):
+        largest_crowds.append(entries.selectExpr("max(crowd)").first()[0])
+        return search(entries, *arguments)
+
+    with mock.patch.object(line_dedup, "_near_repeats", measure_and_search):
+        result = by_id(dedup_lines(corpus(spark, lines), tile_lines=4))
+    assert [row["text"] for row in result] == brute_force(lines, 3, 30)
+    assert largest_crowds[0] <= 32
+
+
 def test_odd_and_very_long_texts_and_clashing_columns(spark):
     long_line = prose(random.Random(1), 40_000)
     texts = [*ODD_TEXTS, long_line, f"x{long_line}y", "\n".join(["again"] * 50_000)]
