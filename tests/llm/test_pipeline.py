@@ -7,6 +7,7 @@ import pytest
 import corpus_pipeline
 from quotemill.llm.tables import SCHEMAS, read_table
 from tests.llm.support import ODD_TEXTS, by_id, corpus, prose, with_clashing_columns, words
+from tests.llm.test_near_dedup import brute_force
 
 
 def test_each_stage_works_on_what_the_one_before_kept_and_a_second_run_resumes(spark, given, tmp_path):
@@ -22,8 +23,10 @@ def test_each_stage_works_on_what_the_one_before_kept_and_a_second_run_resumes(s
 
     lines = [line for row in trimmed for line in row["text"].split("\n") if words(line)]
     assert len(lines) == len(set(lines)) and all(row["n_chars"] == len(row["text"]) for row in trimmed)
-    assert len(distinct) < len(trimmed) < len(civil)
-    assert all(row in trimmed for row in distinct) and all(row in distinct for row in mixed)
+    assert len(trimmed) < len(civil)
+    verdicts = brute_force([row["text"] for row in trimmed], width=5, percent=80)
+    assert distinct == [row for row, verdict in zip(trimmed, verdicts) if verdict["kept"]]
+    assert all(row in distinct for row in mixed)
     assert {1, 2} <= set(Counter(row["doc_id"] for row in mixed).values()) <= {1, 2, 3}
     assert [row["doc_id"] for row in by_id(packed.where("piece = 0"))] == [row["doc_id"] for row in mixed]
 
