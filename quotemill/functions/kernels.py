@@ -146,7 +146,8 @@ def _patches(series: pa.Table, min_common: int) -> Iterator[Patch]:
 
 def best_peers_in_tile(blocks: pa.Table, min_common: int, count: int) -> pa.Table:
     """Each ticker's ``count`` best partners within the tile."""
-    series, found = _unpacked(blocks), []
+    series, nothing = _unpacked(blocks), np.empty(0, int)
+    found = [(nothing, nothing, nothing, np.empty(0))]
     for patch in _patches(series, min_common):
         mirrored = Patch(patch.right, patch.left, patch.common.T, patch.correlation.T)
         for left, right, common, correlation in [patch] if patch.left is patch.right else [patch, mirrored]:
