@@ -20,6 +20,7 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -37,6 +38,7 @@ MEMBER_LOAD = 1_000
 
 # From this many members on, counting their shingles is cheaper than letting them all meet.
 CROWDED_BUCKET = 16
+SHINGLES_PER_TASK = 250_000
 
 
 @dataclass(frozen=True)
@@ -106,17 +108,39 @@ def _to_first(rows: DataFrame, keys: list[str], store: Store) -> DataFrame:
     return look_up(rows, store(firsts), keys).where("row > parent").selectExpr("row AS node", "parent")
 
 
-def _own_shingles(rows: DataFrame, linker: _Linker) -> DataFrame:
-    """How many of each text's shingles no other of these texts has."""
+def _sole_holders(held: pa.Table) -> pa.Table:
+    """Reduce rows of ``shingle``, ``row`` and ``holders`` to one for each shingle."""
+    reduced = held.group_by("shingle", use_threads=False).aggregate([("row", "min"), ("holders", "sum")])
+    return reduced.rename_columns({"row_min": "row", "holders_sum": "holders"}).select(held.column_names)
 
-    @F.arrow_udf("array<bigint>")
-    def shingles(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in text_chunks(batches):
-            yield pa.array([one.view(np.int64) for one in shingle_sets(texts, linker.shingle_words)])
 
-    held = rows.select("row", F.explode(shingles("doc.text")).alias("shingle"))
-    holders = held.groupBy("shingle").agg(*named(row="min(row)", holders="count(*)"))
-    return holders.where("holders = 1").groupBy("row").agg(*named(n_own="count(*)"))
+def _own_shingles(rows: DataFrame, total_shingles: int, linker: _Linker) -> DataFrame:
+    """How many of each text's shingles no other of these texts has.
+
+    Each task counts its own texts first, which leaves little of what they share, and sends the rest in packed shares.
+    """
+    shares = 1 + total_shingles // SHINGLES_PER_TASK
+
+    def count_locally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sets = [one for texts in text_chunks([batch["text"]]) for one in shingle_sets(texts, linker.shingle_words)]
+            owners = np.repeat(batch["row"].to_numpy(), list(map(len, sets)))
+            held = {"shingle": np.concatenate(sets).view(np.int64), "row": owners, "holders": np.ones_like(owners)}
+            reduced = _sole_holders(pa.table(held))
+            share = reduced["shingle"].to_numpy() % shares
+            names, sizes = np.unique(share, return_counts=True)
+            in_order = reduced.take(np.argsort(share)).to_struct_array().combine_chunks()
+            yield pa.record_batch({"share": names, "held": pa.ListArray.from_arrays([0, *sizes.cumsum()], in_order)})
+
+    def count_share(packed: pa.Table) -> pa.Table:
+        reduced = _sole_holders(pa.Table.from_struct_array(pc.list_flatten(packed["held"])))
+        owners, counts = np.unique(reduced.filter(pc.field("holders") == 1)["row"].to_numpy(), return_counts=True)
+        return pa.table({"row": owners, "n_own": counts})
+
+    schema = "share bigint, held array<struct<shingle: bigint, row: bigint, holders: bigint>>"
+    packed = rows.select("row", "doc.text").mapInArrow(count_locally, schema)
+    counted = packed.groupBy("share").applyInArrow(count_share, "row bigint, n_own bigint")
+    return counted.groupBy("row").agg(*named(n_own="sum(n_own)"))
 
 
 def _candidates(rows: DataFrame, sets: DataFrame, linker: _Linker, store: Store) -> DataFrame:
@@ -128,8 +152,10 @@ def _candidates(rows: DataFrame, sets: DataFrame, linker: _Linker, store: Store)
     entries = sets.selectExpr("row", "n_shingles", "explode(buckets) AS bucket")
     crowds = entries.groupBy("bucket").agg(*named(crowd="count(*)", smallest="min(n_shingles)"))
     shared = store(look_up(entries, store(crowds.where("crowd > 1")), "bucket"))
-    in_crowds = store(shared.where(f"crowd >= {CROWDED_BUCKET}").select("row").distinct())
-    counted = look_up(shared, store(_own_shingles(look_up(rows, in_crowds, "row"), linker)), "row", "left")
+    in_crowds = store(shared.where(f"crowd >= {CROWDED_BUCKET}").select("row", "n_shingles").distinct())
+    total_shingles = in_crowds.selectExpr("coalesce(sum(n_shingles), 0)").first()[0]
+    own = store(_own_shingles(look_up(rows, in_crowds, "row"), total_shingles, linker))
+    counted = look_up(shared, own, "row", "left")
     common = F.expr("n_shingles - coalesce(n_own, 0)")
     is_hopeful = linker.is_similar(common, F.col("n_shingles") + F.greatest(common, "smallest"))
     return store(counted.where((F.col("crowd") < CROWDED_BUCKET) | is_hopeful).select("row", "bucket"))
