@@ -1,6 +1,6 @@
 -- uses: storable_extracts
 WITH judged AS (
-    SELECT DISTINCT extract_id, batch_id, extract_id NOT IN (SELECT extract_id FROM storable_extracts) AS invalid,
+    SELECT DISTINCT extract_id, batch_id, extract_id NOT IN (SELECT delivery_id FROM storable_extracts) AS invalid,
         ticker NOT IN (SELECT ticker FROM stock_metadata) AS orphaned
     FROM price_extracts
 ), batches AS (
