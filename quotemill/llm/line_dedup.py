@@ -128,6 +128,8 @@ def _refined(entries: DataFrame, max_edits: int, tile_lines: int, store: Store)
     No match is lost, since cutting the same text out of two lines where they agree cannot take them further apart.
     """
     is_crowded, work = f"crowd > {REFINE_FROM_TILES * tile_lines}", f"crowd * (1 + crowd / {tile_lines})"
+    if entries.where(is_crowded).isEmpty():
+        return entries
     final = entries.where(f"NOT {is_crowded}")
     crowded = _sub_entries(with_columns(entries.where(is_crowded), core="line"), max_edits).where("bucket = parent")
     while not crowded.isEmpty():
