@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from quotemill.llm.frames import look_up
+from quotemill.llm.frames import look_up, look_up_groups
 from quotemill.operators.components import connected_components
 from quotemill.session import Store, stored
 
@@ -66,6 +66,7 @@ def components(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFr
 def duplicates(links: DataFrame, ids: DataFrame, store: Store) -> DataFrame:
     """Each linked ``row`` but the first of its group, with the ``id`` of that first row as ``component_id``."""
     stars = store(components(links))
-    firsts = store(look_up(ids, store(stars.selectExpr("parent AS row").distinct()), "row"))
-    named = look_up(stars, firsts.selectExpr("row AS parent", "id AS component_id"), "parent")
+    sizes = store(stars.groupBy("parent").count())
+    firsts = store(look_up(ids.selectExpr("row AS parent", "id AS component_id"), sizes, "parent"))
+    named = look_up_groups(stars, firsts, ["parent"], "count", spread_by="node")
     return stored(named.selectExpr("node AS row", "component_id", "true AS is_duplicate"))

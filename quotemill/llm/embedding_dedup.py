@@ -20,7 +20,7 @@ from quotemill.functions.sql import literal, named, with_columns
 from quotemill.llm.batches import list_column, matrix, ranges
 from quotemill.llm.components import Forest, duplicates
 from quotemill.llm.cover_tree import SLACK, CoverTree, build_tree, chord, directions, linked_nodes, read_tree
-from quotemill.llm.frames import keyed, look_up
+from quotemill.llm.frames import keyed, look_up, look_up_groups
 from quotemill.session import Store, stored, working_tables
 
 # The most vectors in one task's tree, and the most children of a cell above.
@@ -34,7 +34,8 @@ def _distinct_vectors(rows: DataFrame, store: Store) -> tuple[DataFrame, DataFra
     """The first ``row`` and the ``weight`` of each distinct usable vector, and a link to it from each later copy."""
     usable = rows.selectExpr("row", "doc.embedding AS vector").where(IS_USABLE)
     points = store(usable.groupBy("vector").agg(*named(row="min(row)", weight="count(*)")))
-    copied = look_up(usable, store(points.where("weight > 1").selectExpr("vector", "row AS parent")), "vector")
+    repeated = store(points.where("weight > 1").withColumnRenamed("row", "parent"))
+    copied = look_up_groups(usable, repeated, ["vector"], "weight")
     return points, copied.where("row > parent").selectExpr("row AS node", "parent")
 
 
@@ -108,8 +109,8 @@ def _traverse(
     cells = store(with_columns(roots, radius="2D", centre="CAST(NULL AS ARRAY<DOUBLE>)"))
     pairs, settled = cells.selectExpr("cell AS a", "cell AS b"), members.limit(0)
     while not (crowded := cells.where(f"size > {tree_size}").select("cell", "size")).isEmpty():
-        settled = settled.union(look_up(members, crowded, "cell", "left_anti"))
-        members, children = _split(look_up(members, crowded, "cell"), tree_size, store)
+        settled = settled.union(look_up_groups(members, crowded, ["cell"], "size", "left_anti"))
+        members, children = _split(look_up_groups(members, crowded, ["cell"], "size"), tree_size, store)
         cells = children.unionByName(with_columns(cells.where(f"size <= {tree_size}"), parent="cell"))
         pairs = store(_descend(pairs, cells, threshold))
     trees = store(settled.union(members).groupBy("cell").applyInArrow(_plant, "cell bigint, tree binary"))
@@ -179,7 +180,9 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.9, tree_size
         found = store(_traverse(points, _summarise, schema, threshold, tree_size, store))
         later = duplicates(found.where("node <> parent").drop("linked").union(copies), ids, store)
         counts = store(found.groupBy(*named(parent="node")).agg(*named(n_links="sum(linked) - 1")).where("n_links > 0"))
-        counts = stored(counts.union(look_up(copies, counts, "parent").drop("parent")).toDF("row", "n_links"))
+        originals = store(counts.join(copies.groupBy("parent").count(), "parent"))
+        inherited = look_up_groups(copies, originals, ["parent"], "count", spread_by="node")
+        counts = stored(counts.union(inherited.select("node", "n_links")).toDF("row", "n_links"))
     return ids.join(later, "row", "left").join(counts, "row", "left").selectExpr(
         "id AS vec_id",
         "coalesce(n_links, 0) AS n_links",

@@ -7,9 +7,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from quotemill.functions.sql import named, with_columns
 from quotemill.operators.ordering import numbered
 from quotemill.operators.skew import broadcast_if_small
-from quotemill.session import Store
+from quotemill.session import Store, is_small
+
+# The most 64-bit words in the Bloom filter of `fetch`. It holds back nine in ten unwanted rows at ten million keys.
+FILTER_WORDS = 1 << 20
 
 
 def keyed(rows: DataFrame, id_column: str = "doc_id") -> DataFrame:
@@ -35,11 +39,42 @@ def unwrapped(rows: DataFrame, /, **changes: str) -> DataFrame:
 
 
 def look_up(rows: DataFrame, table: DataFrame, keys: str | list[str], how: str = "inner") -> DataFrame:
-    """Join ``rows`` to a stored ``table``, which is broadcast if its measured size allows.
+    """Join ``rows`` to a stored ``table``, which is broadcast if its measured size allows. No key may be hot."""
+    return rows.join(broadcast_if_small(table), keys, how)
+
+
+def look_up_groups(
+    rows: DataFrame, groups: DataFrame, keys: list[str], size: str, how: str = "inner", spread_by: str = "row"
+) -> DataFrame:
+    """A `look_up` in a table with one row for each group, whose column ``size`` grows with the group's rows.
 
-    Otherwise both sides are shuffled with no aggregate in between, so adaptive execution can split a hot key.
+    Where the table is shuffled, a group is salted over as many parts as it has fair shares of a partition. Fewer groups
+    than there are partitions can have more than one share, and only their keys are broadcast.
     """
-    return rows.join(broadcast_if_small(table), keys, how)
+    if is_small(groups):
+        return rows.join(F.broadcast(groups), keys, how)
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    share = 1 + groups.selectExpr(f"coalesce(sum({size}), 0)").first()[0] // partitions
+    hot = groups.where(f"{size} >= {share}").selectExpr(*keys, f"1 + {size} DIV {share} AS salts")
+    marked = rows.join(F.broadcast(hot), keys, "left")
+    salted = with_columns(marked, salt=f"pmod(xxhash64({spread_by}), coalesce(salts, 1))").drop("salts")
+    copies = with_columns(groups, salt=f"explode(sequence(0, {size} DIV {share}))")
+    return salted.join(copies, [*keys, "salt"], how).drop("salt")
+
+
+def fetch(texts: DataFrame, wanted: DataFrame, keys: list[str]) -> DataFrame:
+    """A `look_up` of the few rows of ``texts`` that are ``wanted``. The keys must have the same types in both.
+
+    Where the texts are shuffled, a Bloom filter of bounded size first holds back most of those that nobody wants.
+    """
+    if is_small(wanted):
+        return texts.join(F.broadcast(wanted), keys)
+    digest = f"xxhash64({', '.join(keys)})"
+    word = f"pmod({digest}, {FILTER_WORDS})"
+    bits = " | ".join(f"shiftleft(1L, int(shiftright({digest}, {shift}) & 63))" for shift in (52, 58))
+    bloom = wanted.groupBy(*named(filter_word=word)).agg(*named(filter_bits=f"bit_or({bits})"))
+    may_be_wanted = F.expr(f"{word} = filter_word AND (filter_bits | {bits}) = filter_bits")
+    return texts.join(F.broadcast(bloom), may_be_wanted, "left_semi").join(wanted, keys)
 
 
 def running_total(

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from quotemill.functions.sql import literal, named, with_columns
 from quotemill.llm.edit_distance import character_tally, common_length, edit_distance, tallies_allow
-from quotemill.llm.frames import keyed, look_up, unwrapped
+from quotemill.llm.frames import fetch, keyed, look_up, look_up_groups, unwrapped
 from quotemill.session import Store, stored, working_tables
 
 # Lines whose lengths differ by less than this many characters per segment mostly share a segment width, and so can
@@ -93,9 +93,10 @@ def _shared_entries(rows: DataFrame, originals: DataFrame, max_edits: int, store
     entries = originals.selectExpr(*PLACE, "posexplode(buckets) AS (nth, bucket)")
     entries = with_columns(entries, is_indexed=f"nth <= {max_edits}")
     crowds = entries.groupBy("bucket").agg(*named(crowd="count(*)", has_index="any(is_indexed)"))
-    shared = look_up(entries, store(crowds.where("crowd > 1 AND has_index").drop("has_index")), "bucket")
+    crowds = store(crowds.where("crowd > 1 AND has_index").drop("has_index"))
+    shared = look_up_groups(entries, crowds, ["bucket"], "crowd")
     wanted = store(shared.groupBy(*PLACE).agg(*named(entries="collect_list(struct(bucket, is_indexed, crowd))")))
-    texts = look_up(_lines(rows), wanted, PLACE)
+    texts = fetch(_lines(rows), wanted, PLACE)
     described = store(with_columns(texts, length="length(line)", tally=character_tally("line")))
     return described.selectExpr(*ENTRY, "inline(entries)")
 
@@ -115,11 +116,12 @@ def _with_cores(entries: DataFrame, store: Store) -> DataFrame:
     """Add the ``core`` of each ``rest``: without the beginning and the end that all rests of its bucket share."""
     by_start = named(first="min(rest)", last="max(rest)")
     by_end = named(first_by_end="reverse(min(reverse(rest)))", last_by_end="reverse(max(reverse(rest)))")
-    extremes = entries.groupBy("bucket").agg(*by_start, *by_end, *named(shortest="min(length(rest))"))
+    extremes = entries.groupBy("bucket").agg(*by_start, *by_end, *named(shortest="min(length(rest))", rests="count(*)"))
     heads = with_columns(extremes, head=common_length("left", "first", "last", "shortest"))
     tail = common_length("right", "first_by_end", "last_by_end", "shortest - head")
-    shared = store(heads.selectExpr("bucket", "head", f"{tail} AS tail"))
-    return with_columns(look_up(entries, shared, "bucket"), core="substr(rest, head + 1, length(rest) - head - tail)")
+    shared = store(heads.selectExpr("bucket", "rests", "head", f"{tail} AS tail"))
+    measured = look_up_groups(entries, shared, ["bucket"], "rests")
+    return with_columns(measured, core="substr(rest, head + 1, length(rest) - head - tail)")
 
 
 def _refined(entries: DataFrame, max_edits: int, tile_lines: int, store: Store) -> DataFrame:
@@ -141,9 +143,11 @@ def _refined(entries: DataFrame, max_edits: int, tile_lines: int, store: Store)
         unhelped = store(
             crowded.select("bucket", "crowd").distinct().join(after, "bucket").where(f"after > 1.5 * {work}")
         )
-        helped = look_up(crowds, unhelped.selectExpr("bucket AS parent"), "parent", "left_anti")
-        children = store(look_up(children, helped, ["parent", "bucket"]))
-        for settled in (look_up(crowded, unhelped, "bucket", "left_semi"), children.where(f"NOT {is_crowded}")):
+        as_parents = unhelped.selectExpr("bucket AS parent", "crowd")
+        helped = store(look_up_groups(crowds, as_parents, ["parent"], "crowd", "left_anti", spread_by="bucket"))
+        children = store(look_up_groups(children, helped, ["parent", "bucket"], "crowd"))
+        left_whole = look_up_groups(crowded, unhelped, ["bucket"], "crowd", "left_semi")
+        for settled in (left_whole, children.where(f"NOT {is_crowded}")):
             final = final.union(settled.select(*entries.columns))
         crowded = children.where(is_crowded)
     return final
@@ -167,18 +171,22 @@ def _near_repeats(entries: DataFrame, max_edits: int, tile_lines: int, store: St
     time. All lines that are still open then meet every indexed line of their buckets, stripe by tile.
     """
     crowded = entries.where(f"crowd > {tile_lines}")
-    earliest = crowded.where("is_indexed").groupBy("bucket").agg(F.min(F.struct(*ENTRY)).alias("entry"))
-    leaders = store(_as_earlier(earliest.select("bucket", "entry.*")).withColumnRenamed("earlier_bucket", "bucket"))
-    settled = store(look_up(crowded, leaders, "bucket").where(_repeats_earlier(max_edits)).select(*PLACE))
+    earliest = crowded.where("is_indexed").groupBy("bucket", "crowd").agg(F.min(F.struct(*ENTRY)).alias("entry"))
+    earliest = _as_earlier(earliest.select("bucket", "crowd", "entry.*"))
+    leaders = store(earliest.withColumnRenamed("earlier_bucket", "bucket"))
+    led = look_up_groups(crowded, leaders, ["bucket"], "earlier_crowd")
+    settled = store(led.where(_repeats_earlier(max_edits)).select(*PLACE))
 
     probes, index = look_up(entries, settled, PLACE, "left_anti"), entries.where("is_indexed")
     open_lines = probes.where(f"crowd > {tile_lines}").groupBy("bucket").count()
-    grids = store(open_lines.selectExpr("bucket", f"ceil(count / {tile_lines}) AS stripes"))
+    counted = leaders.select("bucket", "earlier_crowd").join(open_lines, "bucket", "left")
+    grids = store(counted.selectExpr("bucket", "earlier_crowd", f"ceil(count / {tile_lines}) AS stripes"))
     tiles, stripes = f"ceil(crowd / {tile_lines})", "coalesce(stripes, 1)"
 
     def spread(side: DataFrame, own: str, own_count: str, every: str, every_count: str) -> DataFrame:
         cell = {own: f"pmod(xxhash64(row, line_no), {own_count})", every: f"explode(sequence(0, {every_count} - 1))"}
-        return look_up(side, grids, "bucket", "left").select("bucket", *ENTRY, *named(**cell))
+        striped = look_up_groups(side, grids, ["bucket"], "earlier_crowd", "left")
+        return striped.select("bucket", *ENTRY, *named(**cell))
 
     same_cell = " AND ".join(f"{key} = earlier_{key}" for key in ("bucket", "stripe", "tile"))
     found = spread(probes, "stripe", stripes, "tile", tiles).join(
@@ -204,8 +212,7 @@ def dedup_lines(docs: DataFrame, max_edits: int = 3, min_length: int = 30, tile_
     with working_tables(docs.sparkSession) as store:
         lines = store(_describe(rows, max_edits, min_length))
         firsts = lines.groupBy("high", "low").agg(*named(first="min(struct(row, line_no))", times="count(*)"))
-        repeated = store(firsts.where("times > 1").drop("times"))
-        marked = look_up(lines, repeated, ["high", "low"], "left")
+        marked = look_up_groups(lines, store(firsts.where("times > 1")), ["high", "low"], "times", "left")
         copies = marked.where("first < struct(row, line_no)")
         originals = marked.where("first IS NULL OR first = struct(row, line_no)")
         entries = _refined(_shared_entries(rows, originals, max_edits, store), max_edits, tile_lines, store)

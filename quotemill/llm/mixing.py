@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.functions.sql import literal, named, with_columns
-from quotemill.llm.frames import keyed, look_up, running_total
+from quotemill.llm.frames import keyed, look_up, look_up_groups, running_total
 from quotemill.operators.ordering import numbered
 from quotemill.session import Store, stored, working_tables
 
@@ -24,6 +24,10 @@ WORD = r"[^\x20\x09-\x0D]+"
 QUEUE = "coalesce('=' || source, '')"
 
 
+def _with_targets(rows: DataFrame, targets: DataFrame) -> DataFrame:
+    return look_up_groups(rows, targets, ["queue"], "documents")
+
+
 @dataclass(frozen=True)
 class Mix:
     """A planned mix, which can be read in three ways."""
@@ -38,7 +42,7 @@ class Mix:
 
     def ledger(self) -> DataFrame:
         """Each given row's ``size``, its source's size and ``target``, and the words and ``copies`` that are taken."""
-        counted = look_up(self._sizes, self._targets, "queue").join(self._copies(), "row", "left")
+        counted = _with_targets(self._sizes, self._targets).join(self._copies(), "row", "left")
         copies = "coalesce(copies, 0)"
         return counted.selectExpr(
             "doc_id", "size", "source_size", "target", f"size * {copies} AS taken", f"{copies} AS copies", "source"
@@ -81,7 +85,7 @@ def _queue_up(sizes: DataFrame, targets: DataFrame, max_epochs: int, seed: int,
     """Each copy of a document that starts before its source's target, with its virtual ``finish`` time."""
     shuffled = sizes.where("size > 0").selectExpr("row", "doc_id", "queue", "size", f"xxhash64({seed}L, row) AS draw")
     queued = running_total(shuffled, ["queue"], ["draw", "row"], "size", "in_epoch", store)
-    copies = look_up(queued, targets, "queue").selectExpr("*", f"explode(sequence(0, {max_epochs - 1})) AS epoch")
+    copies = _with_targets(queued, targets).selectExpr("*", f"explode(sequence(0, {max_epochs - 1})) AS epoch")
     sent = with_columns(copies, sent="epoch * source_size + in_epoch").where("sent - size < target")
     return sent.selectExpr("row", "doc_id", "epoch", "size", "sent / target AS finish")
 
@@ -106,13 +110,14 @@ def mix_sources(
     size = f"bigint(coalesce(regexp_count(doc.text, {literal(WORD)}), 0)) AS size"
     sizes = stored(with_columns(rows.selectExpr("row", "doc.doc_id", "doc.source", size), queue=QUEUE))
     weighed = weights.where("weight > 0").groupBy(*named(queue=QUEUE)).sum("weight")
-    totals = sizes.groupBy("queue").agg(*named(source_size="sum(size)", ceiling=f"{max_epochs} * sum(size)"))
+    figures = named(documents="count(*)", source_size="sum(size)", ceiling=f"{max_epochs} * sum(size)")
+    totals = sizes.groupBy("queue").agg(*figures)
     with working_tables(docs.sparkSession) as store:
         sources = store(totals.join(weighed.toDF("queue", "weight"), "queue", "left").fillna({"weight": 0}))
         if budget is None:
             budget = sources.selectExpr("coalesce(sum(source_size), 0)").first()[0]
         target = f"least(double(ceiling), weight * {literal(_words_per_weight(sources, budget))})"
-        targets = stored(sources.selectExpr("queue", "source_size", f"{target} AS target"))
+        targets = stored(sources.selectExpr("queue", "documents", "source_size", f"{target} AS target"))
         waiting = store(_queue_up(sizes, targets, max_epochs, seed, store))
         served = running_total(waiting, [], ["finish", "row", "epoch"], "size", "spent", store)
         taken = served.where(f"spent <= {budget}L")

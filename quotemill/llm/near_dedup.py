@@ -1,12 +1,12 @@
 """Near-duplicate documents, by b-bit MinHash.
 
-1. One pass sketches every text. Documents with equal shingle sets are linked to their first and set aside. 2. Sets that
-share a band's bucket are *candidates*. A crowded bucket mostly holds pages of one template, so those of its members
-leave it that have too many shingles of their own to be linked with any other. 3. Chains of candidates form
-*neighbourhoods*, found from one link per member of a bucket. They are cut into blocks of bounded size, with the members
-of a bucket side by side. 4. A task takes a *tile* of one or two blocks. It estimates each candidate pair from its
-packed bits, confirms the plausible ones on full sets, skips those that are connected already, and emits a spanning
-forest.
+1. One pass sketches every text. Documents with equal shingle sets are linked to their first and set aside.
+2. Sets that share a band's bucket are *candidates*. A crowded bucket mostly holds pages of one template, so those of
+   its members leave it that have too many shingles of their own to be linked with any other.
+3. Chains of candidates form *neighbourhoods*, found from one link per member of a bucket. They are cut into blocks of
+   bounded size, with the members of a bucket side by side.
+4. A task takes a *tile* of one or two blocks. It estimates each candidate pair from its packed bits, confirms the
+   plausible ones on full sets, skips those that are connected already, and emits a spanning forest.
 
 No pair ever becomes a row. A neighbourhood of many blocks is first linked along a chain of overlapping tiles, which
 joins up its bulk in linear time. Only the members that are then outside their bucket's bulk meet all the rest of it.
@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from quotemill.functions.sql import named, with_columns
 from quotemill.llm.batches import list_column, matrix, text_chunks, use_small_batches
 from quotemill.llm.components import LINKS, components, duplicates
-from quotemill.llm.frames import keyed, look_up, running_total
+from quotemill.llm.frames import fetch, keyed, look_up, look_up_groups, running_total
 from quotemill.llm.sketches import MinHash, shingle_sets
 from quotemill.session import Store, stored, working_tables
 
@@ -40,6 +40,9 @@ MEMBER_LOAD = 1_000
 CROWDED_BUCKET = 16
 SHINGLES_PER_TASK = 250_000
 
+# About the most members of one bucket that a task sends to their tiles.
+PARTY_SIZE = 10_000
+
 
 @dataclass(frozen=True)
 class _Linker:
@@ -97,15 +100,15 @@ def _sketch(rows: DataFrame, linker: _Linker) -> DataFrame:
 def _link(rows: DataFrame, sketches: DataFrame, members: DataFrame, linker: _Linker, store: Store) -> DataFrame:
     """Send each member with its text to its ``tiles``, and find the links there that join another ``component``."""
     described = sketches.select("row", "buckets", "signature").join(members.select("row", "component", "tiles"), "row")
-    texts = look_up(rows.select("row", "doc.text"), store(described), "row")
+    texts = fetch(rows.select("row", "doc.text"), store(described), ["row"])
     dealt = texts.selectExpr("explode(tiles) AS tile", "component", "buckets", "signature", "text")
     return store(dealt.groupBy("tile").applyInArrow(lambda tile: linker.spanning_links(tile), LINKS))
 
 
 def _to_first(rows: DataFrame, keys: list[str], store: Store) -> DataFrame:
     """Link each row to the first one with the same ``keys``."""
-    firsts = rows.groupBy(*keys).agg(*named(parent="min(row)", last="max(row)")).where("parent < last").drop("last")
-    return look_up(rows, store(firsts), keys).where("row > parent").selectExpr("row AS node", "parent")
+    firsts = store(rows.groupBy(*keys).agg(*named(parent="min(row)", times="count(*)")).where("times > 1"))
+    return look_up_groups(rows, firsts, keys, "times").where("row > parent").selectExpr("row AS node", "parent")
 
 
 def _sole_holders(held: pa.Table) -> pa.Table:
@@ -151,10 +154,10 @@ def _candidates(rows: DataFrame, sets: DataFrame, linker: _Linker, store: Store)
     """
     entries = sets.selectExpr("row", "n_shingles", "explode(buckets) AS bucket")
     crowds = entries.groupBy("bucket").agg(*named(crowd="count(*)", smallest="min(n_shingles)"))
-    shared = store(look_up(entries, store(crowds.where("crowd > 1")), "bucket"))
+    shared = store(look_up_groups(entries, store(crowds.where("crowd > 1")), ["bucket"], "crowd"))
     in_crowds = store(shared.where(f"crowd >= {CROWDED_BUCKET}").select("row", "n_shingles").distinct())
     total_shingles = in_crowds.selectExpr("coalesce(sum(n_shingles), 0)").first()[0]
-    own = store(_own_shingles(look_up(rows, in_crowds, "row"), total_shingles, linker))
+    own = store(_own_shingles(fetch(rows, in_crowds, ["row"]), total_shingles, linker))
     counted = look_up(shared, own, "row", "left")
     common = F.expr("n_shingles - coalesce(n_own, 0)")
     is_hopeful = linker.is_similar(common, F.col("n_shingles") + F.greatest(common, "smallest"))
@@ -180,11 +183,16 @@ def _remaining_tiles(candidates: DataFrame, members: DataFrame, store: Store) ->
     placed = members.selectExpr("row", "component", "xxhash64(neighbourhood, block) AS block")
     entries = look_up(candidates, placed, "row")
     parts = entries.groupBy("bucket", "component").count()
-    largest = parts.groupBy("bucket").agg(*named(bulk="max(struct(count, component)).component", parts="count(*)"))
-    divided = look_up(entries, store(largest.where("parts > 1")), "bucket")
-    hosts = store(divided.groupBy("bucket", *named(host="block")).agg(*named(has_outsider="any(component <> bulk)")))
-    visits = look_up(divided, hosts.where("has_outsider"), "bucket").union(
-        look_up(divided.where("component <> bulk"), hosts.where("NOT has_outsider"), "bucket")
+    figures = named(bulk="max(struct(count, component)).component", parts="count(*)", crowd="sum(count)")
+    largest = store(parts.groupBy("bucket").agg(*figures).where("parts > 1"))
+    divided = look_up_groups(entries, largest, ["bucket"], "crowd")
+    blocks = divided.groupBy("bucket", "crowd", *named(host="block")).agg(*named(has_outsider="any(component <> bulk)"))
+    # A bucket's members set out in parties of bounded size, each with its own copy of the list of blocks.
+    last_party, keys = f"crowd DIV {PARTY_SIZE}", ["bucket", "party"]
+    hosts = store(blocks.selectExpr("bucket", "host", "has_outsider", f"explode(sequence(0, {last_party})) AS party"))
+    guests = with_columns(divided, party=f"pmod(xxhash64(row), 1 + {last_party})")
+    visits = look_up(guests, hosts.where("has_outsider"), keys).union(
+        look_up(guests.where("component <> bulk"), hosts.where("NOT has_outsider"), keys)
     )
     tiles = visits.groupBy("row").agg(*named(tiles="collect_set(xxhash64(least(block, host), greatest(block, host)))"))
     return members.join(tiles, "row")
@@ -237,11 +245,10 @@ def _find(rows: DataFrame, linker: _Linker, block_load: int) -> tuple[DataFrame,
         own_and_previous = "transform(sequence(greatest(block - 1, 0), block), tile -> xxhash64(neighbourhood, tile))"
         blocks = store(_in_blocks(members, ["leader"], block_load, store))
         links = _link(rows, sketches, with_columns(blocks, component="row", tiles=own_and_previous), linker, store)
-        large = store(blocks.where("block > 1").select("neighbourhood").distinct())
+        large = store(blocks.where("block > 1").groupBy("neighbourhood").agg(*named(last_block="max(block)")))
         if not large.isEmpty():
-            joined = look_up(members, large, "neighbourhood").join(
-                components(links).toDF("row", "parent"), "row", "left"
-            )
+            in_large = look_up_groups(members, large, ["neighbourhood"], "last_block", "left_semi")
+            joined = in_large.join(components(links).toDF("row", "parent"), "row", "left")
             labelled = store(with_columns(joined, component="coalesce(parent, row)"))
             blocks = store(_in_blocks(labelled, ["parent", "leader"], block_load, store))
             links = links.union(_link(rows, sketches, _remaining_tiles(candidates, blocks, store), linker, store))

@@ -59,6 +59,7 @@ def test_groups_equal_brute_force(spark, width, percent):
 
 
 @pytest.mark.usefixtures("as_if_large")
+@mock.patch.object(near_dedup, "PARTY_SIZE", 20)
 def test_a_crowded_neighbourhood_is_tiled_without_losing_a_link(spark):
     texts = families(1, [250, 40, 2]) + ["the same text again"] * 100
     assert by_id(near_duplicates(corpus(spark, texts), 3, 0.85, block_load=12_000)) == brute_force(texts, 3, 85)
