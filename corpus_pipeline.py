@@ -10,6 +10,7 @@ repeats; no rows give no rows throughout.
 from __future__ import annotations
 
 import argparse
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -65,17 +66,37 @@ STAGES = [
 ]
 
 
+def _claim(storage: Storage, output: str, docs: DataFrame) -> None:
+    """Note in ``output`` which files it is made from, or refuse it if it was made from others."""
+    note, digest = f"{output}/_INPUT", hashlib.sha256("\n".join(sorted(docs.inputFiles())).encode()).hexdigest()
+    if not storage.exists(note):
+        storage.publish_text(note, digest)
+    elif storage.read_text(note) != digest:
+        raise ValueError(f"{output} holds the stages of other documents; choose a new folder")
+
+
+def _stage_folder(storage: Storage, first_choice: str) -> str:
+    """The first of ``name``, ``name.2``, ``name.3``, ... that is complete or does not exist."""
+    path, attempt = first_choice, 1
+    while storage.exists(path) and not storage.exists(f"{path}/_SUCCESS"):
+        attempt += 1
+        path = f"{first_choice}.{attempt}"
+    return path
+
+
 def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Apply `STAGES` to the folder's documents. Each result is written as Parquet and read again by the next stage.
 
     Results go to subfolders of ``output``, by default a scratch folder. A stage that is complete there is not run
-    again, so a run that was broken off resumes. Nothing is overwritten: a half-written stage has to be removed first.
+    again, so a run that was broken off resumes; a folder that was begun with other input files is refused. Nothing is
+    overwritten or removed: beside a half-written ``mixing``, the next attempt writes ``mixing.2``.
     """
     output = output or scratch_folder(spark, "corpus")
-    docs = read_table(spark, sf_dir, "documents")
+    docs, storage = read_table(spark, sf_dir, "documents"), Storage(spark, output)
+    _claim(storage, output, docs)
     for name, stage in STAGES:
-        path = f"{output}/{name}"
-        if not Storage(spark, path).exists(f"{path}/_SUCCESS"):
+        path = _stage_folder(storage, f"{output}/{name}")
+        if not storage.exists(path):
             stage(spark, docs, sf_dir).write.parquet(path)
         docs = spark.read.parquet(path)
     return docs

@@ -8,6 +8,7 @@ import corpus_pipeline
 from quotemill.llm.tables import SCHEMAS, read_table
 from tests.llm.support import ODD_TEXTS, by_id, corpus, prose, with_clashing_columns, words
 from tests.llm.test_near_dedup import brute_force
+from tests.support import given_tables
 
 
 def test_each_stage_works_on_what_the_one_before_kept_and_a_second_run_resumes(spark, given, tmp_path):
@@ -34,6 +35,24 @@ def test_each_stage_works_on_what_the_one_before_kept_and_a_second_run_resumes(s
         assert corpus_pipeline.run(spark, given, str(tmp_path)).count() == packed.count()
 
 
+def test_a_run_that_died_while_writing_resumes_but_not_with_other_documents(spark, given, tmp_path):
+    def keeping(condition):
+        return lambda spark, docs, folder: docs.where(condition)
+
+    def run(folder, first, second):
+        with mock.patch.object(corpus_pipeline, "STAGES", [("first", first), ("second", second)]):
+            return corpus_pipeline.run(spark, folder, str(tmp_path))
+
+    with pytest.raises(Exception, match="stopped for the test"):
+        run(given, keeping("n_chars > 500"), keeping("assert_true(n_chars < 0, 'stopped for the test') IS NULL"))
+    resumed = run(given, None, keeping("n_chars < 900"))
+    assert by_id(resumed) == by_id(read_table(spark, given, "documents").where("n_chars BETWEEN 501 AND 899"))
+    assert sorted(path.name for path in tmp_path.iterdir() if path.is_dir()) == ["first", "second", "second.2"]
+    assert run(given, None, None).inputFiles() == resumed.inputFiles()
+    with pytest.raises(ValueError, match="other documents"):
+        run(given_tables("sf0.001"), None, None)
+
+
 def test_a_document_goes_if_it_loses_all_its_words_but_not_if_it_had_none(spark, given):
     docs = corpus(spark, ["first\nsecond", "second\n\nfirst", "first\nthird", None, ""])
     kept = corpus_pipeline.remove_repeated_lines(spark, docs, given)
