@@ -107,7 +107,9 @@ def _sub_entries(parents: DataFrame, max_edits: int) -> DataFrame:
     def with_rest(bucket: str, start: str, width: str) -> str:
         return f"struct({bucket} AS bucket, left(core, {start} - 1) || substr(core, {start} + {width}) AS rest)"
 
-    probing = _with_probes(parents, "core", max_edits, with_rest).selectExpr("*", "posexplode(probes) AS (nth, probe)")
+    # Probes are never empty. An inner generator would make Catalyst test that, with two more copies of their formula.
+    each_probe = "posexplode_outer(probes) AS (nth, probe)"
+    probing = _with_probes(parents, "core", max_edits, with_rest).selectExpr("*", each_probe)
     inherited = (*PLACE, "line", "length(line) AS length", "tally", "bucket AS parent", "crowd")
     return probing.selectExpr(*inherited, "probe.*", f"is_indexed AND nth <= {max_edits} AS is_indexed")
 
@@ -133,7 +135,8 @@ def _refined(entries: DataFrame, max_edits: int, tile_lines: int, store: Store)
     if entries.where(is_crowded).isEmpty():
         return entries
     final = entries.where(f"NOT {is_crowded}")
-    crowded = _sub_entries(with_columns(entries.where(is_crowded), core="line"), max_edits).where("bucket = parent")
+    whole_lines = with_columns(entries.where(is_crowded), core="line")
+    crowded = _sub_entries(whole_lines, max_edits).where("bucket = parent")
     while not crowded.isEmpty():
         children = _sub_entries(_with_cores(crowded, store), max_edits).drop("crowd")
         children = with_columns(children, bucket="xxhash64(parent, bucket)")

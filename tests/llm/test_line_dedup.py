@@ -17,6 +17,7 @@ from tests.llm.support import (
     with_clashing_columns,
     words,
 )
+from tests.support import settings
 
 LINE = "The quick brown fox jumps over the lazy dog"
 
@@ -87,7 +88,7 @@ def test_a_flood_of_variants_and_copies_leaves_one_line(spark):
 
 @pytest.mark.usefixtures("without_python")
 @pytest.mark.parametrize("template", ["This page was last changed by {}", "{} is listed under the heading {}"])
-def test_lines_of_one_template_are_partitioned_again_and_lose_no_match(spark, template):
+def test_lines_of_one_template_are_partitioned_again_and_lose_no_match(spark, written_plans, template):
     draw, largest_crowds, search = random.Random(5), [], line_dedup._near_repeats
     lines = [template.format(*(f"{draw.getrandbits(64):016x}" for _ in range(2))) for _ in range(120)]
     lines += [edited(draw, line, draw.randint(1, 4)) for line in lines[:6]]
@@ -96,10 +97,15 @@ def test_lines_of_one_template_are_partitioned_again_and_lose_no_match(spark, te
         largest_crowds.append(entries.selectExpr("max(crowd)").first()[0])
         return search(entries, *arguments)
 
-    with mock.patch.object(line_dedup, "_near_repeats", measure_and_search):
+    with (
+        mock.patch.object(line_dedup, "_near_repeats", measure_and_search),
+        settings(spark, {"spark.sql.codegen.fallback": "false"}),
+    ):
         result = by_id(dedup_lines(corpus(spark, lines), tile_lines=4))
     assert [row["text"] for row in result] == brute_force(lines, 3, 30)
     assert largest_crowds[0] <= 32
+    conditions = [step for plan in written_plans for step in plan.split("\n") if "Filter " in step or "Join " in step]
+    assert not any("array_distinct" in step for step in conditions)
 
 
 def test_odd_and_very_long_texts_and_clashing_columns(spark):
