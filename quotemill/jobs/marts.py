Shuffle the daily mart's wide rows once

Symptom: daily_refresh shuffled 635 MB for 0.067 GB of input, and every job that builds the marts paid the same way.
Evidence: The daily mart took 350 MB of that. Its wide rows were shuffled for the year-to-date window (69 MB), for the join with the ranks (82 MB) and for the write by month (120 MB), and once more whenever the instruments were too large to broadcast.
Fix: Deal the rows once into pieces of months, as many as each month's size needs, send ranks, company details and each year's first close to the same pieces, and write from there. To make room for counting the months without more jobs, the ranks no longer salt a join by a column that is already its key.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1352 -> 1339 s, shuffle 5.96 -> 3.27 GB, spill 0.00 -> 0.00 GB, read 1.83 -> 2.16 GB, longest task 28 -> 26 s, peak JVM execution memory of a task 403 -> 302 MB; at 6 GB of input CPU 5318 -> 5337 s, shuffle 36.50 -> 19.55 GB, spill 0.00 -> 0.00 GB, read 11.00 -> 12.75 GB, longest task 54 -> 55 s, peak JVM execution memory of a task 805 -> 604 MB; with hot keys, at 1 GB of input CPU 461 -> 429 s, shuffle 0.09 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.37 GB, longest task 28 -> 28 s, peak JVM execution memory of a task 103 -> 103 MB.

@@ -61,7 +61,9 @@ def build_indicators(warehouse: Warehouse, as_of: date, windows: Windows = DEFAU
 def _build_daily(warehouse: Warehouse) -> DataFrame:
     indicators, dimension = warehouse.table(INDICATORS), warehouse.table(METADATA)
     mart = fct_daily_performance(indicators.read(), active_instruments(dimension.read()))
-    return warehouse.materialize(mart, PERFORMANCE, indicators=indicators.commit, metadata=dimension.commit)
+    return warehouse.materialize(
+        mart, PERFORMANCE, rebalance=False, indicators=indicators.commit, metadata=dimension.commit
+    )
 
 
 def _build_portfolio(warehouse: Warehouse) -> DataFrame:

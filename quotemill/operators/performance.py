@@ -12,6 +12,7 @@ from quotemill.functions.exact import hundredths, percent_change, ticks
 from quotemill.functions.frames import earlier
 from quotemill.functions.sql import named, one_row_each, with_columns
 from quotemill.operators.ordering import numbered_within
+from quotemill.operators.pieces import PIECE, MonthPieces
 from quotemill.operators.staging import since
 from quotemill.sources.schemas import BAR_KEY
 
@@ -28,6 +29,8 @@ PERFORMANCE_COLUMNS = (
     *RANKED_BY,
     *("ytd_return_pct", "trading_signal", "risk_category"),
 )
+# A mart row in memory: eight bytes for each column, and about as much again for the texts.
+_ROW_BYTES = 16 * len(PERFORMANCE_COLUMNS)
 
 
 def enrich_with_metadata(rows: DataFrame, instruments: DataFrame) -> DataFrame:
@@ -43,27 +46,45 @@ def previous_close(bars: DataFrame) -> DataFrame:
     return with_columns(bars, prev_close=earlier("close"))
 
 
-def ytd_return(bars: DataFrame) -> DataFrame:
-    """Add the percent change since the ticker's first close of the calendar year among these bars."""
+def year_bases(bars: DataFrame) -> DataFrame:
+    """Each ticker's first close of each calendar year as ``year_base``, with its first and last date in that year."""
+    figures = named(year_base="min_by(close, date)", first_date="min(date)", last_date="max(date)")
+    return bars.groupBy("ticker", *named(year="year(date)")).agg(*figures)
+
+
+def ytd_return(bars: DataFrame, year_base: str | None = None) -> DataFrame:
+    """Add the percent change since the ticker's first close of the calendar year among these bars.
+
+    If the bars already carry that close, naming its column as ``year_base`` saves the window and its shuffle.
+    """
     this_year = "OVER (PARTITION BY ticker, year(date) ORDER BY date ROWS UNBOUNDED PRECEDING)"
-    based = with_columns(bars, _base=f"first({ticks('close')}) {this_year}")
+    based = with_columns(bars, _base=ticks(year_base) if year_base else f"first({ticks('close')}) {this_year}")
     return based.selectExpr(*bars.columns, f"{percent_change(ticks('close'), '_base')} AS ytd_return_pct")
 
 
-def daily_ranks(rows: DataFrame, *names: str) -> DataFrame:
+def daily_ranks(rows: DataFrame, *names: str, pieces: MonthPieces | None = None) -> DataFrame:
     """Each bar's named ranks, or all three. A rank numbers a date's rows downwards, nulls first and ties by ticker.
 
     A date holds a row for every ticker, so it gets no window. The ranked values are stacked as whole numbers and go
-    through one range-partitioned sort together. ``rows`` is read twice and should be stored.
+    through one range-partitioned sort together. ``rows`` is read twice and should be stored. With ``pieces``, the
+    shuffle that brings a bar's ranks together also deals them into these.
     """
     ranks = dict(enumerate(names or RANKED_BY))
     stacked = rows.selectExpr(
         *BAR_KEY, one_row_each({"rank": n, "value": RANKED_BY[name]} for n, name in ranks.items())
     )
     placed = numbered_within(stacked, ["rank", "date"], [F.desc_nulls_first("value"), "ticker"])
-    return placed.groupBy(*BAR_KEY).agg(
-        *named(**{name: f"min(if(rank = {n}, place, NULL))" for n, name in ranks.items()})
-    )
+    places = {name: f"min(if(rank = {n}, place, NULL))" for n, name in ranks.items()}
+    if pieces is None:
+        return placed.groupBy(*BAR_KEY).agg(*named(**places))
+
+    # A window shares its sort with the join that follows, where a grouping would hold two hash tables beside it.
+    keys = (PIECE, *BAR_KEY)
+    bar = f"PARTITION BY {', '.join(keys)} ORDER BY rank"
+    whole_bar = f"OVER ({bar} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
+    gathered = {name: f"{place} {whole_bar}" for name, place in places.items()}
+    side_by_side = with_columns(pieces.deal(placed), **gathered, _nth=f"row_number() OVER ({bar})")
+    return side_by_side.where("_nth = 1").select(*keys, *places)
 
 
 def with_daily_ranks(rows: DataFrame, *names: str) -> DataFrame:
@@ -86,10 +107,10 @@ def volatility_rank(indicators: DataFrame) -> DataFrame:
     return with_daily_ranks(indicators, "volatility_rank")
 
 
-def daily_metrics(indicators: DataFrame) -> DataFrame:
+def daily_metrics(indicators: DataFrame, year_base: str | None = None) -> DataFrame:
     """The daily mart's columns that depend on one ticker's bars alone. Reuses the indicators' shuffle by ticker."""
     return with_columns(
-        ytd_return(indicators),
+        ytd_return(indicators, year_base),
         price="close",
         trading_signal=labels.trading_signal(),
         risk_category=labels.daily_risk_category(),
@@ -99,7 +120,16 @@ def daily_metrics(indicators: DataFrame) -> DataFrame:
 def fct_daily_performance(indicators: DataFrame, instruments: DataFrame, first_day: date = date.min) -> DataFrame:
     """The daily mart, or its rows from ``first_day`` on. The stored ``indicators`` must cover that whole year.
 
-    The wide rows never go through the sort that ranks them; they meet their ranks in one join.
+    The wide rows are shuffled once, into pieces of months that can be written as they are. Their ranks are sent to the
+    same pieces, and so are the company details and the year's first close, in one row for each ticker and month.
     """
-    ranked = since(daily_metrics(indicators), first_day).join(daily_ranks(since(indicators, first_day)), list(BAR_KEY))
-    return enrich_with_metadata(ranked, instruments).select(*PERFORMANCE_COLUMNS)
+    rows = since(indicators, first_day)
+    pieces = MonthPieces(rows, _ROW_BYTES)
+    years = enrich_with_metadata(year_bases(indicators), instruments)
+    months = with_columns(years, date="explode(sequence(trunc(first_date, 'month'), last_date, INTERVAL 1 MONTH))")
+    details = pieces.deal(months).drop("date")
+
+    # Both sides of each join grow with the tickers, so neither is broadcast.
+    ranked = pieces.deal(rows).join(daily_ranks(rows, pieces=pieces).hint("merge"), [PIECE, *BAR_KEY])
+    detailed = ranked.join(details.hint("merge"), [PIECE, "ticker"])
+    return daily_metrics(detailed, "year_base").select(*PERFORMANCE_COLUMNS)

@@ -28,12 +28,15 @@ def join_summary(
 
     Spark cannot foresee how small an aggregate is, so the summary is computed first. It is broadcast if its measured
     size allows. Otherwise each key is salted by ``spread_by``, and its summary row is copied to the salts that occur.
+    Keys that include ``spread_by`` are spread already and need no salt.
     """
     if is_small(rows):
         return rows.join(summary, list(keys), how)
     summary = checkpointed(summary)
     if is_small(summary):
         return rows.join(F.broadcast(summary), list(keys), how)
+    if spread_by in keys:
+        return rows.join(summary, list(keys), how)
     salted = with_columns(rows, _salt=salt(rows, spread_by))
     copies = salted.select(*keys, "_salt").distinct().join(summary, list(keys))
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")

@@ -88,6 +88,12 @@ def working_tables(spark: SparkSession) -> Iterator[Store]:
         yield lambda rows: _written(rows, folder)
 
 
+def advised_partition_bytes(spark: SparkSession) -> int:
+    """The size that the session wants a shuffle partition to have."""
+    size = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    return spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(size)
+
+
 def is_small(rows: DataFrame) -> bool:
     """Whether the files and checkpoints that ``rows`` reads are small. Goes by their sizes and starts no job."""
     spark = rows.sparkSession

@@ -155,10 +155,13 @@ class Table:
         if not self.exists:
             self._publish([self._adopted(adopt)] if adopt else [])
 
-    def replace(self, rows: DataFrame) -> None:
-        """Make ``rows`` the whole content, and their columns the schema."""
+    def replace(self, rows: DataFrame, rebalance: bool = True) -> None:
+        """Make ``rows`` the whole content, and their columns the schema.
+
+        Rows whose partitions each hold one period, or a piece of one, need no ``rebalance``.
+        """
         self.schema = dict(rows.dtypes)
-        self._publish(self._write(rows))
+        self._publish(self._write(rows, rebalance=rebalance))
 
     def append(self, rows: DataFrame, periods: Collection[str] | None = None) -> None:
         """Add ``rows``. Naming the ``periods`` that they lie in can save a shuffle."""
@@ -200,7 +203,7 @@ class Table:
         rows = self.spark.read.schema(ddl(self.schema)).parquet(*paths)
         return rows.where(f"({self.partitioning.within(superseded)}) IS NOT TRUE") if superseded else rows
 
-    def _write(self, rows: DataFrame, periods: Collection[str] | None = None) -> list[Segment]:
+    def _write(self, rows: DataFrame, periods: Collection[str] | None = None, rebalance: bool = True) -> list[Segment]:
         self.schema = self.schema or dict(rows.dtypes)
         columns = [f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in self.schema.items()]
         path = f"data/{self.commit + 1:08d}-{uuid.uuid4().hex}"
@@ -211,7 +214,7 @@ class Table:
 
         day, unit = self.partitioning
         by_period = rows.selectExpr(*columns, f"{self.partitioning.period} AS {unit}")
-        if periods is None or len(periods) > FEW_PERIODS:
+        if rebalance and (periods is None or len(periods) > FEW_PERIODS):
             # Rebalancing splits a large period over many tasks and gives files of the advisory size.
             by_period = by_period.hint("rebalance", unit)
         order = [column for column in ("ticker", day) if column in self.schema]

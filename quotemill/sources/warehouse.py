@@ -80,16 +80,22 @@ class Warehouse:
             self.table(name).create(adopt=table_path(source_folder, name))
 
     def materialize(
-        self, rows: DataFrame, name: str, kind: Literal["table", "view"] = "table", **notes: object
+        self,
+        rows: DataFrame,
+        name: str,
+        kind: Literal["table", "view"] = "table",
+        rebalance: bool = True,
+        **notes: object,
     ) -> DataFrame:
         """Publish ``rows`` under a name that SQL can query, and return what was published.
 
         A table is written with its ``notes`` and replaces the earlier one entirely; a view only keeps the plan.
+        `Table.replace` says which rows need no ``rebalance``.
         """
         if kind == "table":
             table = self.table(name)
             table.notes = notes
-            table.replace(rows)
+            table.replace(rows, rebalance)
             rows = table.read()
         rows.createOrReplaceTempView(name)
         return rows

@@ -54,6 +54,39 @@ def test_a_first_bar_outranks_real_gains_and_ties_go_by_ticker(spark):
     assert column(today, "ticker", "daily_gain_rank") == ["NEW", "ALSO", "UP"]
 
 
+def indicator_rows(spark, rows):
+    """Indicator rows with the given ticker, date, close and volume, and no other value."""
+    figures = ("daily_return_pct", "pct_change_1d", "pct_change_20d", "volatility_30d", "rsi_14", "volume_ratio")
+    return spark.createDataFrame(rows, "ticker string, date date, close double, volume bigint").selectExpr(
+        "*",
+        *(f"double(NULL) AS {name}" for name in (*figures, "sma_20", "sma_50", "macd")),
+        *(f"string(NULL) AS {name}" for name in ("trend_signal", "rsi_signal")),
+    )
+
+
+@pytest.mark.parametrize("first_day", [date.min, date(2024, 3, 5), date(2025, 1, 1)])
+def test_the_daily_mart_of_null_keys_repeated_keys_and_months_without_bars(spark, first_day):
+    december, january, monday, tuesday = date(2023, 12, 29), date(2024, 1, 31), date(2024, 3, 4), date(2024, 3, 5)
+    rows = [("GAP", december, 5.0, 1), ("GAP", january, 10.0, 1), ("GAP", monday, 11.0, 1), ("GAP", tuesday, 12.0, 1)]
+    rows += [("", january, None, 2), ("", tuesday, 3.0, 2), *[("TWICE", tuesday, 4.0, 3)] * 2]
+    rows += [(None, tuesday, 1.0, 4), ("GAP", None, 1.0, 1)]
+    known = [instrument("GAP"), instrument("", company_name="One"), instrument("", company_name="Other")]
+    daily = performance.fct_daily_performance(
+        indicator_rows(spark, rows), frame(spark, "stock_metadata", known), first_day
+    )
+
+    wanted = [
+        *(("", day, name, rank, None) for day, rank in ((january, 1), (tuesday, 4)) for name in ("One", "Other")),
+        ("GAP", december, "GAP Works", 1, 0),
+        ("GAP", january, "GAP Works", 2, 0),
+        ("GAP", monday, "GAP Works", 1, 10),
+        ("GAP", tuesday, "GAP Works", 5, 20),
+        *[("TWICE", tuesday, None, 2, 0)] * 2,
+    ]
+    shown = daily.select("ticker", "date", "company_name", "volume_rank", "ytd_return_pct")
+    assert sorted(shown.collect()) == [row for row in wanted if row[1] >= first_day]
+
+
 @pytest.mark.parametrize("rank", [performance.daily_gain_rank, performance.volume_rank, performance.volatility_rank])
 def test_a_single_rank_equals_the_marts(spark, awkward, rank):
     shown = ["ticker", "date", rank.__name__]

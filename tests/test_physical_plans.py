@@ -6,17 +6,20 @@ from datetime import date, datetime, timedelta
 from unittest import mock
 
 import pytest
-from pyspark.sql import Window
+from pyspark.sql import DataFrameWriter, Window
 from pyspark.sql import functions as F
 
+from quotemill.jobs import marts
 from quotemill.operators import feed, quality, runs
 from quotemill.operators.ordering import numbered, numbered_within
 from quotemill.operators.performance import fct_daily_performance
+from quotemill.operators.pieces import MonthPieces
 from quotemill.operators.skew import join_summary
 from quotemill.plans import inputs
 from quotemill.plans.catalog import QUERIES
 from quotemill.session import SMALL_INPUT_SETTING, stored
 from quotemill.sources.schemas import PRICE_COLUMNS
+from quotemill.sources.warehouse import METADATA, PERFORMANCE, PRICES
 from tests.support import RUN_DATE, assert_same_rows, column, frame, settings
 
 
@@ -68,6 +71,34 @@ def test_the_daily_ranks_take_one_sort_and_few_jobs_at_any_size(spark, given, sm
     assert len(context.statusTracker().getJobIdsForGroup(f"ranks-{small_bytes}")) <= 16
 
 
+def shuffles_carrying(rows, name):
+    """How many of the plan's shuffles move the named column."""
+    plan = rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
+    return sum(f"{name}#" in moved for moved in re.findall(r"\) Exchange\nInput (.*)", plan))
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_the_daily_marts_wide_rows_are_shuffled_once_from_scan_to_files(warehouse, given):
+    warehouse.adopt(given, PRICES, METADATA)
+    with mock.patch.object(DataFrameWriter, "parquet", autospec=True, side_effect=DataFrameWriter.parquet) as write:
+        daily = marts.build_marts(warehouse, RUN_DATE)[PERFORMANCE]
+    [writer] = (call.args[0] for call in write.call_args_list if PERFORMANCE in call.args[1])
+    assert shuffles_carrying(writer._df, "sma_20") == 1
+    assert len(daily.inputFiles()) == daily.select(F.trunc("date", "month")).distinct().count()
+
+
+@pytest.mark.parametrize("tickers", [10_000, 40_000])
+def test_the_pieces_of_a_crowded_month_grow_in_number_and_not_in_size(spark, tickers):
+    day = "if(id % 2 = 0, DATE '2024-06-03', date_sub(DATE '2024-06-03', int(id % 100)))"
+    rows = spark.range(tickers).selectExpr("string(id) AS ticker", f"{day} AS date")
+    with settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "1000k"}):
+        dealt = MonthPieces(rows, row_bytes=1024).deal(rows)
+    tasks = dealt.groupBy(F.spark_partition_id().alias("task"), F.trunc("date", "month")).count().collect()
+    assert len({row.task for row in tasks}) == len(tasks)
+    assert sum(row["count"] for row in tasks) == tickers
+    assert max(row["count"] for row in tasks) < 1200
+
+
 def test_latest_prices_need_no_sort(spark, given):
     assert "Sort" not in plan_of(QUERIES["latest_prices"](spark, given))
 
