Drop old months before shuffling the last sessions

Symptom: publish_reports shuffled 765 MB for 0.053 GB of input.
Evidence: After the mart build, its largest shuffle was that of last_sessions, which sent all 1,046,090 rows of the daily mart (95 MB) to a window that keeps 484,826. The mart is stored by month, so Spark's limit within each task dropped none.
Fix: Count each ticker's rows by month, and filter out months that are too old before the shuffle. The first months are broadcast for a fixed number of ticker buckets, so that table has at most 262,144 short rows at any size.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1352 -> 1518 s, shuffle 8.01 -> 5.21 GB, spill 0.00 -> 0.00 GB, read 2.04 -> 2.07 GB, longest task 11 -> 14 s, peak JVM execution memory of a task 403 -> 306 MB; at 6 GB of input CPU 5649 -> 5766 s, shuffle 49.46 -> 31.43 GB, spill 0.00 -> 0.00 GB, read 13.15 -> 12.53 GB, longest task 20 -> 19 s, peak JVM execution memory of a task 805 -> 679 MB; with hot keys, at 1 GB of input CPU 1454 -> 1386 s, shuffle 8.01 -> 5.21 GB, spill 0.00 -> 0.00 GB, read 2.04 -> 2.07 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 403 -> 306 MB.

@@ -68,7 +68,8 @@ def _report_rows(warehouse: Warehouse, name: str, as_of: date, lookback: int, ti
         case "recent_performance":
             return pages.recent_performance(warehouse.table(PERFORMANCE).read_since(first_day), as_of, lookback)
         case "last_sessions":
-            return pages.last_sessions(warehouse.read(PERFORMANCE), lookback, ticker)
+            recent = pages.last_months(warehouse.read(PERFORMANCE), lookback, ticker)
+            return pages.last_sessions(recent, lookback, ticker)
     raise ValueError(f"unknown report {name!r}; choose from {', '.join(REPORT_NAMES)}")
 
 

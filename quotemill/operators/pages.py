@@ -12,11 +12,13 @@ from pyspark.sql import functions as F
 
 from quotemill.functions import labels
 from quotemill.functions.frames import NEWEST_FIRST
-from quotemill.functions.sql import literal, with_columns
+from quotemill.functions.sql import literal, named, with_columns
 from quotemill.operators.reports import fill_portfolio_defaults
 from quotemill.operators.staging import since
 
 LOOKBACK_DAYS = 90
+# The most rows, each a number and a date, that `last_months` broadcasts, however many tickers there are.
+TICKER_BUCKETS = 2**18
 
 # Columns that the charts need, with the value to draw when a mart does not have the column at all.
 CHART_DEFAULTS = {
@@ -96,6 +98,20 @@ def recent_indicators(
     return _newest(rows, count).selectExpr("ticker", "place", *shown)
 
 
+def last_months(daily: DataFrame, count: int, ticker: str | None = None, buckets: int = TICKER_BUCKETS) -> DataFrame:
+    """Drop, without shuffling the rows, old months that hold none of a ticker's last ``count`` rows.
+
+    Tickers are hashed into ``buckets``, and each bucket keeps all months from the first that one of its tickers needs.
+    Rows without a date stay. ``daily`` is read twice and should be stored.
+    """
+    rows, bucket = _only(daily, ticker), f"pmod(xxhash64(ticker), {buckets:d})"
+    months = rows.groupBy("ticker", *named(month="trunc(date, 'month')")).count()
+    later_rows = "sum(count) OVER (PARTITION BY ticker ORDER BY month DESC) - count"
+    needed = with_columns(months, later_rows=later_rows).where(f"later_rows < {count:d}")
+    starts = needed.groupBy(*named(_bucket=bucket)).agg(*named(_start="min(month)"))
+    return rows.join(F.broadcast(starts), F.expr(f"{bucket} = _bucket AND (date < _start) IS NOT TRUE"), "left_semi")
+
+
 def last_sessions(daily: DataFrame, count: int = 90, ticker: str | None = None) -> DataFrame:
     """A ticker's last ``count`` rows of the daily mart, however old they are."""
     return _newest(_only(daily, ticker), count)

@@ -160,6 +160,24 @@ def test_the_fallback_risk_class_applies_only_if_the_column_has_no_value(spark,
     assert column(reports.fallback_risk_category(mart), "risk_category", "ticker") == wanted
 
 
+@pytest.mark.parametrize("buckets", [1, 2, pages.TICKER_BUCKETS])
+@pytest.mark.parametrize("count", [0, 19, 20, 500])
+def test_dropping_old_months_keeps_everyones_last_sessions(spark, count, buckets):
+    """June has 19 weekdays up to the run date, so the 20th row lies in May."""
+    days = {
+        "LONG": weekdays(200),
+        "GONE": weekdays(60, date(2023, 2, 1)),
+        "RARE": weekdays(400)[::30],
+        "TWICE": weekdays(50) * 2,
+        "UNDATED": [None],
+        "PARTLY": [None, RUN_DATE],
+        None: weekdays(70),
+    }
+    daily = spark.createDataFrame([(name, day) for name in days for day in days[name]], "ticker string, date date")
+    recent = pages.last_months(daily, count, buckets=buckets)
+    assert_same_rows(pages.last_sessions(recent, count), pages.last_sessions(daily, count))
+
+
 def test_charts_get_defaults_for_absent_columns(spark):
     old_mart = spark.sql(
         f"VALUES ('A', DATE '{RUN_DATE}', double(NULL)), ('B', DATE '{RUN_DATE}', 1D) AS t(ticker, date, macd)"

@@ -9,8 +9,8 @@ import pytest
 from pyspark.sql import DataFrameWriter, Window
 from pyspark.sql import functions as F
 
-from quotemill.jobs import marts
-from quotemill.operators import feed, quality, runs
+from quotemill.jobs import marts, reporting
+from quotemill.operators import feed, pages, quality, runs
 from quotemill.operators.ordering import numbered, numbered_within
 from quotemill.operators.performance import fct_daily_performance
 from quotemill.operators.pieces import MonthPieces
@@ -20,7 +20,7 @@ from quotemill.plans.catalog import QUERIES
 from quotemill.session import SMALL_INPUT_SETTING, stored
 from quotemill.sources.schemas import PRICE_COLUMNS
 from quotemill.sources.warehouse import METADATA, PERFORMANCE, PRICES
-from tests.support import RUN_DATE, assert_same_rows, column, frame, settings
+from tests.support import RUN_DATE, assert_same_rows, column, frame, history, settings
 
 
 def plan_of(rows):
@@ -99,6 +99,16 @@ def test_the_pieces_of_a_crowded_month_grow_in_number_and_not_in_size(spark, tic
     assert max(row["count"] for row in tasks) < 1200
 
 
+def test_only_the_months_of_the_last_sessions_reach_their_shuffle(spark, warehouse):
+    bars = history("LONG", [1] * 200) + history("GONE", [1] * 60, date(2023, 2, 10))
+    warehouse.materialize(frame(spark, PRICES, bars), PERFORMANCE)
+    with mock.patch.object(pages, "last_sessions", side_effect=pages.last_sessions) as last_sessions:
+        assert reporting.serve_report(warehouse, "last_sessions", RUN_DATE, lookback=5).count() == 10
+    offered = last_sessions.call_args.args[0]
+    assert shuffles_carrying(offered, "close") == 0
+    assert dict(offered.groupBy("ticker").count().collect()) == {"LONG": 19, "GONE": 8}
+
+
 def test_latest_prices_need_no_sort(spark, given):
     assert "Sort" not in plan_of(QUERIES["latest_prices"](spark, given))
 
