Test price ids for uniqueness by their hashes first

Symptom: stream_refresh shuffled 643 MB for 0.067 GB of input, and runs the data tests again after every batch.
Evidence: The uniqueness test sent all 1,205,031 stored ids through a shuffle as text (45 MB). Outside the mart build, it was the largest shuffle that grows with the price table.
Fix: Shuffle 64-bit hashes, then compare in full only the ids that share one. If more than 1,000 hashes are shared, all ids are compared as before, so the count is always exact.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1292 -> 1260 s, shuffle 6.04 -> 3.34 GB, spill 0.00 -> 0.00 GB, read 1.85 -> 2.17 GB, longest task 25 -> 27 s, peak JVM execution memory of a task 403 -> 302 MB; at 6 GB of input CPU 5356 -> 5023 s, shuffle 36.97 -> 20.00 GB, spill 0.00 -> 0.00 GB, read 11.07 -> 12.82 GB, longest task 61 -> 50 s, peak JVM execution memory of a task 772 -> 604 MB; with hot keys, at 1 GB of input CPU 427 -> 456 s, shuffle 0.15 -> 0.15 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.37 GB, longest task 26 -> 27 s, peak JVM execution memory of a task 106 -> 106 MB.

@@ -18,6 +18,8 @@ from quotemill.sources.schemas import BAR_VALUES
 from quotemill.sources.warehouse import INDICES, METADATA, PRICES, STAGED_METADATA, STAGED_PRICES
 
 GATE_DAYS = 7
+# Up to this many shared hashes are listed in a query. If there are more, all values are compared in full.
+FEW_REPEATS = 1000
 
 GATE_COUNTS = {
     "record_count": "count(*)",
@@ -69,13 +71,17 @@ def check_relationship(child: DataFrame, parent: DataFrame, key: str) -> DataFra
 
 @dataclass(frozen=True)
 class Check:
-    """A declared test of one column. It has a condition on single rows, or a parent, or else asks for uniqueness."""
+    """A declared test of one column. It has a condition on single rows, or a parent, or else asks for uniqueness.
+
+    ``long_values`` says that a unique column is much longer than its hash. It changes plans, never results.
+    """
 
     table: str
     column: str
     name: str
     failing: str | None = None
     parent: str | None = None
+    long_values: bool = False
 
     @property
     def label(self) -> dict[str, str]:
@@ -106,7 +112,7 @@ def at_least(table: str, column: str, min_value: float, inclusive: bool) -> Chec
 
 DECLARED_CHECKS = (
     *not_null(PRICES, "id", "ticker", "date", "close"),
-    Check(PRICES, "id", "unique"),
+    Check(PRICES, "id", "unique", long_values=True),
     *not_null(METADATA, "ticker"),
     Check(METADATA, "ticker", "unique"),
     *not_null(STAGED_PRICES, "ticker", "date", "close"),
@@ -128,6 +134,22 @@ def checked_relations(raw: DataFrame, metadata: DataFrame) -> dict[str, DataFram
     }
 
 
+def _suspected_repeats(rows: DataFrame, column: str) -> str:
+    """An expression for ``column`` that hides, as null, values known to be unique because their hash is.
+
+    Finding the shared hashes takes a scan of that column, and shuffles eight bytes for each value.
+    """
+    hashed = f"xxhash64({column})"
+    # Both steps of the count follow this shuffle, so it gets twice the usual tasks. Naming their number also keeps
+    # Spark from merging them by their few bytes, which would put more keys in each.
+    tasks = 2 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    hashes = rows.where(f"{column} IS NOT NULL").selectExpr(f"{hashed} AS hash").repartition(tasks, "hash")
+    shared = [f"{row.hash}L" for row in check_unique(hashes, ["hash"]).take(FEW_REPEATS + 1)]
+    if len(shared) > FEW_REPEATS:
+        return column
+    return f"if({hashed} IN ({', '.join(shared) or 'NULL'}), {column}, NULL)"
+
+
 def _count_failures(relations: Mapping[str, DataFrame], checks: Sequence[Check]) -> DataFrame:
     """Count, in one scan, the failures of checks on one relation, of which at most one is on a key."""
     rows = relations[checks[0].table]
@@ -135,7 +157,8 @@ def _count_failures(relations: Mapping[str, DataFrame], checks: Sequence[Check])
     for name, check in zip(list(counts), checks):
         if not check.failing:
             # Counting per key first sends keys through the shuffle and the join, not rows.
-            rows = rows.groupBy(check.column).agg(*named(**counts))
+            key = _suspected_repeats(rows, check.column) if check.long_values and not check.parent else check.column
+            rows = rows.groupBy(*named(**{check.column: key})).agg(*named(**counts))
             counts = {other: f"sum({other})" for other in counts}
             if check.parent:
                 known = relations[check.parent].selectExpr(check.column, "true AS known").distinct()
@@ -150,7 +173,8 @@ def _count_failures(relations: Mapping[str, DataFrame], checks: Sequence[Check])
 def quality_report(relations: Mapping[str, DataFrame], checks: Sequence[Check] = DECLARED_CHECKS) -> DataFrame:
     """One row per check with its number of failures. All checks run, whatever the others find.
 
-    Each check on a key needs a scan, and a relation's checks on single rows ride along with the first of those.
+    Each check on a key needs a scan, and a relation's checks on single rows ride along with the first of those. A check
+    on ``long_values`` first compares their hashes, and does so when this is called.
     """
     scans: list[list[Check]] = []
     for table in dict.fromkeys(check.table for check in checks):

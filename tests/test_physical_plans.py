@@ -219,6 +219,39 @@ def test_durations_do_not_depend_on_the_sessions_time_zone(spark):
         ) == [2400]
 
 
+def shuffled_rows(plan):
+    """How many rows the shuffles of an executed plan wrote."""
+    written, children = plan.metrics().get("shuffleRecordsWritten"), plan.children()
+    below = sum(shuffled_rows(children.apply(position)) for position in range(children.size()))
+    return below + (written.get().value() if written.isDefined() else 0)
+
+
+ID_CHECKS = [check for check in quality.DECLARED_CHECKS if check.column == "id"]
+
+
+def test_only_ids_that_share_a_hash_are_shuffled_in_full(spark):
+    ids = spark.range(5000, numPartitions=2).selectExpr("md5(string(id % 4997)) AS id")
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        report = quality.quality_report({PRICES: ids}, ID_CHECKS)
+        assert {row.check_name: row.failures for row in report.collect()} == {"not_null": 0, "unique": 3}
+    assert shuffled_rows(report._jdf.queryExecution().executedPlan()) < 50
+
+
+@pytest.mark.parametrize(
+    ("ids", "nulls", "repeated"),
+    [
+        ([], 0, 0),
+        ([None, None, "a", "A", "a "], 2, 0),
+        ([None, "", "", "a", "a", "a", "b"], 1, 2),
+        (["once", *(str(n // 2) for n in range(3000))], 0, 1500),
+    ],
+)
+def test_null_empty_and_repeated_ids_are_counted_exactly(spark, ids, nulls, repeated):
+    rows = frame(spark, PRICES, [{"id": value} for value in ids])
+    report = quality.quality_report({PRICES: rows}, ID_CHECKS)
+    assert {row.check_name: row.failures for row in report.collect()} == {"not_null": nulls, "unique": repeated}
+
+
 def test_the_reports_shared_scans_count_what_the_single_checks_find(spark, awkward):
     relations = quality.checked_relations(inputs.raw(spark, awkward), inputs.metadata(spark, awkward))
     checks = [*quality.DECLARED_CHECKS, quality.Check("raw_stock_prices", "ticker", "unique")]
