Parse responses in place when they already fill the cores

Symptom: stream_refresh still shuffled 404 MB for 0.067 GB of input.
Evidence: Every batch under 16 MiB had its whole text dealt over the cores before parsing. Here 14 MB of files became 69 MB of shuffle, to turn 7 tasks into 6.
Fix: Deal a small batch out only if it has fewer files, or as a streamed batch fewer partitions, than there are cores. Larger batches were never shuffled, and gain nothing.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1292 -> 1260 s, shuffle 6.04 -> 3.34 GB, spill 0.00 -> 0.00 GB, read 1.85 -> 2.17 GB, longest task 25 -> 27 s, peak JVM execution memory of a task 403 -> 302 MB; at 6 GB of input CPU 5356 -> 5023 s, shuffle 36.97 -> 20.00 GB, spill 0.00 -> 0.00 GB, read 11.07 -> 12.82 GB, longest task 61 -> 50 s, peak JVM execution memory of a task 772 -> 604 MB; with hot keys, at 1 GB of input CPU 427 -> 456 s, shuffle 0.15 -> 0.15 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.37 GB, longest task 26 -> 27 s, peak JVM execution memory of a task 106 -> 106 MB.

@@ -119,11 +119,17 @@ def _status() -> str:
     return first_match(rules, ACCEPTED)
 
 
+def _parts(payloads: DataFrame) -> int:
+    """The number of files that the responses lie in or, as a streamed batch names none, of their partitions."""
+    return len(payloads.inputFiles()) or payloads.rdd.getNumPartitions()
+
+
 def screen_payloads(payloads: DataFrame) -> DataFrame:
     """Add each response's ``status`` and ``bar_count`` and, if it is accepted, its ``bars``. Copies stay."""
-    if is_small(payloads):
+    cores = payloads.sparkSession.sparkContext.defaultParallelism
+    if is_small(payloads) and _parts(payloads) < cores:
         # The text is compressed some twenty times, so a file too small to be split still holds work for every core.
-        payloads = payloads.repartition(payloads.sparkSession.sparkContext.defaultParallelism, "payload_id")
+        payloads = payloads.repartition(cores, "payload_id")
     typed_pass = _before_marker(f"`{SERIES_KEY}`: map<string, struct<{_TEXT_FIELDS}>>, ")
     judged = (
         with_columns(payloads, _body=_with_long_numerals_quoted(), _marker="string(xxhash64(body))")

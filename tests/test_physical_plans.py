@@ -18,9 +18,10 @@ from quotemill.operators.skew import join_summary
 from quotemill.plans import inputs
 from quotemill.plans.catalog import QUERIES
 from quotemill.session import SMALL_INPUT_SETTING, stored
+from quotemill.sources.payloads import screen_payloads
 from quotemill.sources.schemas import PRICE_COLUMNS
 from quotemill.sources.warehouse import METADATA, PERFORMANCE, PRICES
-from tests.support import RUN_DATE, assert_same_rows, column, frame, history, settings
+from tests.support import RUN_DATE, assert_same_rows, column, frame, history, land, response, settings
 
 
 def plan_of(rows):
@@ -118,6 +119,19 @@ def test_no_response_is_shuffled_by_its_text(spark, given):
     assert keys and not any("body" in key for key in keys)
 
 
+def test_responses_are_not_shuffled_if_there_is_a_file_for_every_core(spark, tmp_path):
+    """The responses, the broken ones included, are made up for the test."""
+    cores = spark.sparkContext.defaultParallelism
+    batch = [*[response(1, "A", {RUN_DATE: 1})] * 2, response(2, "B", None), response(3, None, "")]
+    land(tmp_path / "one", quote_payloads=batch * cores)
+    for _ in range(cores):
+        land(tmp_path / "many", quote_payloads=batch)
+    one, many = (screen_payloads(inputs.responses(spark, str(tmp_path / name))) for name in ("one", "many"))
+    assert (shuffles(plan_of(one)), shuffles(plan_of(many))) == (cores > 1, 0)
+    assert sorted(many.collect()) == sorted(one.collect())
+    assert dict(many.groupBy("status").count().collect()) == {"ok": 2 * cores, "invalid_json": 2 * cores}
+
+
 def test_filters_and_column_choices_reach_the_scan(spark, given):
     with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
         gate = plan_of(QUERIES["quality_gate"](spark, given))
